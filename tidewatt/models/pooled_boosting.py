@@ -1,0 +1,129 @@
+"""Quantile boosting with one model for all series. Many candidate models share each pass over the rows."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+
+from tidewatt.conventions import TARGET
+from tidewatt.models.boosting import Booster, BoostingSettings, boost
+from tidewatt.models.pooled_trees import grow_trees
+from tidewatt.models.tree import Bins, Tree
+from tidewatt.operators.blocks import Block, Blocks
+
+FOLD = "fold_no"
+NO_FOLD = -1
+
+# Blocks carry a running forecast for this many models, and have it brought up to date after this many trees.
+_MODELS_AT_ONCE = 16
+_TREES_PER_CHECKPOINT = 10
+# Residuals of a z-scored target are counted on this grid, whose steps are about 2% of their distance from zero.
+_RESIDUAL_GRID = 0.003 * np.sinh(np.linspace(-10, 10, 1025))
+
+
+@dataclass(frozen=True)
+class Trial:
+    """One model to fit: its settings, and the fold of rows that it must not see."""
+
+    settings: BoostingSettings
+    held_out: int = NO_FOLD
+
+
+def fit_pooled(blocks: Blocks, bins: Bins, trial: Trial) -> Booster:
+    """Boost one model on all blocks."""
+    if blocks.n_blocks > 1:
+        return _boost_across_blocks(blocks, bins, [trial])[0]
+    [record] = blocks.add_up([trial], lambda block, item: _boost_in_block(block, bins, item).to_record(()))
+    return Booster.from_record(record)
+
+
+def held_out_losses(blocks: Blocks, bins: Bins, trials: Sequence[Trial], level: float) -> list[float | None]:
+    """Each trial's mean pinball loss at ``level`` on its held-out fold; None for an empty fold."""
+
+    def score(block: Block, item: tuple[Trial, Booster]) -> np.ndarray:
+        trial, booster = item
+        unseen = block[FOLD] == trial.held_out
+        error = block[TARGET][unseen] - booster.predict(block["codes"][unseen])
+        return np.array([np.maximum(level * error, (level - 1) * error).sum(), len(error)])
+
+    # Trials of similar cost sit side by side: that balances tasks, and lets the models of a group finish together.
+    queue = sorted(trials, key=lambda trial: trial.settings.n_trees * trial.settings.max_depth, reverse=True)
+    if blocks.n_blocks == 1:
+        sums = blocks.add_up(queue, lambda block, trial: score(block, (trial, _boost_in_block(block, bins, trial))))
+    else:
+        sums = []
+        for start in range(0, len(queue), _MODELS_AT_ONCE):
+            group = queue[start : start + _MODELS_AT_ONCE]
+            sums += blocks.add_up(list(zip(group, _boost_across_blocks(blocks, bins, group), strict=True)), score)
+    losses = {trial: float(total / n) if n else None for trial, (total, n) in zip(queue, sums, strict=True)}
+    return [losses[trial] for trial in trials]
+
+
+def _boost_in_block(block: Block, bins: Bins, trial: Trial) -> Booster:
+    seen = block[FOLD] != trial.held_out
+    return boost(bins, block["codes"][seen], block[TARGET][seen], trial.settings)
+
+
+@dataclass(frozen=True)
+class _Progress:
+    """A model in training: the block entry that holds its forecasts, and the trees not yet added to that entry."""
+
+    trial: Trial
+    entry: str
+    pending: tuple[Tree, ...] = ()
+
+    def forecast(self, block: Block) -> np.ndarray:
+        return sum((tree.predict(block["codes"]) for tree in self.pending), block.get(self.entry, 0.0))
+
+    def residuals(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        seen = block[FOLD] != self.trial.held_out
+        return block["codes"][seen], (block[TARGET] - self.forecast(block))[seen]
+
+    def sample(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        codes, residual = self.residuals(block)
+        return codes, self.trial.settings.descent(residual)
+
+
+def _boost_across_blocks(blocks: Blocks, bins: Bins, trials: Sequence[Trial]) -> list[Booster]:
+    """Add one tree to every unfinished model at a time: a pass for each level, and one for the leaf values."""
+    models = [_Progress(trial, f"forecast_{number}") for number, trial in enumerate(trials)]
+    bases = _leaf_quantiles(blocks, models, [Tree.seedling()] * len(models))
+    models = [
+        replace(model, pending=(replace(Tree.seedling(), value=base),))
+        for model, base in zip(models, bases, strict=True)
+    ]
+    trees: list[list[Tree]] = [[] for _ in trials]
+    for tree_no in range(max(trial.settings.n_trees for trial in trials)):
+        if tree_no and tree_no % _TREES_PER_CHECKPOINT == 0:
+            blocks, models = _absorb_pending(blocks, models)
+        active = [number for number, trial in enumerate(trials) if tree_no < trial.settings.n_trees]
+        learning = [models[number] for number in active]
+        grown = grow_trees(blocks, bins, [(model.sample, model.trial.settings.growth) for model in learning])
+        for number, tree, values in zip(active, grown, _leaf_quantiles(blocks, learning, grown), strict=True):
+            trees[number].append(trials[number].settings.shrunk(tree, values))
+            models[number] = replace(models[number], pending=(*models[number].pending, trees[number][-1]))
+    return [Booster(bins, float(base[0]), tuple(own)) for base, own in zip(bases, trees, strict=True)]
+
+
+def _absorb_pending(blocks: Blocks, models: Sequence[_Progress]) -> tuple[Blocks, list[_Progress]]:
+    updated = blocks.update(lambda block: block | {model.entry: model.forecast(block) for model in models})
+    return updated, [replace(model, pending=()) for model in models]
+
+
+def _leaf_quantiles(blocks: Blocks, models: Sequence[_Progress], trees: Sequence[Tree]) -> list[np.ndarray]:
+    """For each model, the quantile of its residuals in every node of its tree, from counts that add up over blocks."""
+    midpoints = (_RESIDUAL_GRID[1:] + _RESIDUAL_GRID[:-1]) / 2
+
+    def count(block: Block, item: tuple[_Progress, Tree]) -> np.ndarray:
+        model, tree = item
+        codes, residual = model.residuals(block)
+        counts = np.zeros((len(tree.value), len(_RESIDUAL_GRID)), np.int64)
+        np.add.at(counts, (tree.leaves(codes), np.searchsorted(midpoints, residual)), 1)
+        return counts
+
+    def pick(item: tuple[_Progress, Tree], counts: np.ndarray) -> np.ndarray:
+        running = counts.cumsum(axis=1)
+        reached = running >= item[0].trial.settings.quantile_level * running[:, -1:]
+        return np.where(running[:, -1] > 0, _RESIDUAL_GRID[reached.argmax(axis=1)], 0.0).astype(np.float32)
+
+    return blocks.add_up(list(zip(models, trees, strict=True)), count, pick)

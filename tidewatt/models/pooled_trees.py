@@ -1,0 +1,90 @@
+"""Growing trees on the rows of all series together, and storing trees as table rows."""
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewatt.conventions import TARGET
+from tidewatt.models.tree import EDGE_LEVELS, Bins, Growth, Tree, grow, open_histogram, split_level
+from tidewatt.operators.blocks import Block, Blocks
+
+# About 13 MB of binned features per block.
+BLOCK_ROWS = 250_000
+# The histograms that one task may hold at a time.
+HISTOGRAM_BYTES = 256 * 2**20
+
+TREE_FIELDS = (
+    "feature array<int>, right_bins array<bigint>, left array<int>, value array<float>, gain array<float>, depth int"
+)
+
+# The codes and row statistics of those rows of a block that a tree learns from.
+Sample = Callable[[Block], tuple[np.ndarray, np.ndarray]]
+
+
+def feature_matrix(rows: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
+    """The features as numbers. A null becomes 0: the mean of a z-score, an unset flag, no policy in force."""
+    return np.nan_to_num(rows[list(features)].to_numpy(float))
+
+
+def learn_bins(rows: DataFrame, features: Sequence[str], levels: Mapping[str, Sequence[float]]) -> tuple[Bins, int]:
+    """Bins from a quantile sketch of every feature, and the number of rows, in one pass."""
+    sketches = [F.percentile_approx(F.coalesce(name, F.lit(0.0)), EDGE_LEVELS, 1000) for name in features]
+    n_rows, *quantiles = rows.agg(F.count("*"), *sketches).first()
+    by_position = {features.index(name): values for name, values in levels.items()}
+    return Bins.from_quantiles([values or [0.0] for values in quantiles], by_position), n_rows
+
+
+def pack_binned(rows: DataFrame, n_rows: int, bins: Bins, features: Sequence[str], block_rows: int) -> Blocks:
+    """Blocks with the features as ``codes``, and every other column of ``rows`` under its own name."""
+
+    def to_block(members: pd.DataFrame) -> Block:
+        others = {name: members[name].to_numpy() for name in members.columns.difference([*features, "block_no"])}
+        return others | {"codes": bins.encode(feature_matrix(members, features))}
+
+    return Blocks.pack(rows.where(F.isnotnull(TARGET)), n_rows, block_rows, to_block)
+
+
+def grow_trees(blocks: Blocks, bins: Bins, orders: Sequence[tuple[Sample, Growth]]) -> list[Tree]:
+    """Grow one tree for each order on all blocks.
+
+    Trees advance one level per pass, as many at a time as their histograms allow. If the rows fill just one block,
+    a task's histogram is already the total, so it finishes its trees without a shuffle. The trees are the same.
+    """
+    if blocks.n_blocks == 1:
+        grown = blocks.add_up(orders, lambda block, order: vars(grow(bins, *order[0](block), order[1])))
+        return [Tree(**fields) for fields in grown]
+
+    def measure(block: Block, item: tuple[Tree, Sample, Growth]) -> np.ndarray:
+        tree, sample, _ = item
+        return open_histogram(tree, bins, *sample(block))
+
+    def split(item: tuple[Tree, Sample, Growth], sums: np.ndarray) -> dict:
+        tree, _, growth = item
+        return vars(split_level(tree, sums, bins, growth))
+
+    trees = [Tree.seedling()] * len(orders)
+    node_budget = HISTOGRAM_BYTES // (np.dtype(complex).itemsize * int(bins.starts[-1]))
+    while unfinished := [number for number, tree in enumerate(trees) if tree.open_nodes]:
+        affordable = np.searchsorted(np.cumsum([trees[number].open_nodes for number in unfinished]), node_budget)
+        wave = unfinished[: max(affordable, 1)]
+        deeper = blocks.add_up([(trees[number], *orders[number]) for number in wave], measure, split)
+        for number, fields in zip(wave, deeper, strict=True):
+            trees[number] = Tree(**fields)
+    return trees
+
+
+def to_records(trees: Iterable[Tree]) -> list[dict]:
+    """Finished trees in the layout of ``TREE_FIELDS``."""
+    return [{name: value for name, value in vars(tree).items() if name != "open_nodes"} for tree in trees]
+
+
+def from_records(records: Iterable[Mapping]) -> list[Tree]:
+    """The inverse of :func:`to_records`."""
+    arrays = {name: array.dtype for name, array in vars(Tree.seedling()).items() if isinstance(array, np.ndarray)}
+    return [
+        Tree(*(np.asarray(record[name], dtype) for name, dtype in arrays.items()), int(record["depth"]), open_nodes=0)
+        for record in records
+    ]

@@ -1,0 +1,215 @@
+"""One regression tree, grown level by level from histograms of binned features.
+
+MLlib's ensembles do not reveal their bootstrap samples and have no quantile loss, and out-of-bag errors and pinball
+boosting need both. A histogram holds each bin's weight and weighted target as one complex number, so one scatter
+fills both. Histograms of different rows simply add up, which lets a tree grow over any number of tasks.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+# A split is stored as the set of bins that go right, one bit each.
+MAX_BINS = 32
+EDGE_LEVELS = [step / MAX_BINS for step in range(MAX_BINS + 1)]
+
+# Work is cut into pieces that stay in the processor's cache.
+_ROWS_PER_SCATTER = 512
+_NODES_PER_SCAN = 32
+_MIN_GAIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Bins:
+    """The cut points of every feature. The bins of all features, side by side, are the *cells* of a histogram."""
+
+    edges: tuple[np.ndarray, ...]
+    categorical: tuple[int, ...] = ()
+
+    @classmethod
+    def from_quantiles(cls, quantiles: Sequence[Sequence[float]], levels: dict[int, Sequence[float]]) -> "Bins":
+        """Cut each feature at its ``EDGE_LEVELS`` quantiles, and give each level of a categorical one its own bin."""
+        points = [np.unique(levels.get(feature, values[1:])) for feature, values in enumerate(quantiles)]
+        # A rare low value, such as the zeros of a flag that is nearly always set, still gets a bin if one is free.
+        points = [
+            np.union1d(found, values[0]) if len(found) < MAX_BINS else found
+            for found, values in zip(points, quantiles, strict=True)
+        ]
+        return cls(tuple(found[:-1] for found in points), tuple(levels))
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Each feature's first cell, followed by the number of cells."""
+        return np.cumsum([0, *(len(edges) + 1 for edges in self.edges)]).astype(np.int16)
+
+    @cached_property
+    def feature_of_cell(self) -> np.ndarray:
+        """The feature that each cell belongs to."""
+        return np.repeat(np.arange(len(self.edges)), np.diff(self.starts))
+
+    def encode(self, x: np.ndarray) -> np.ndarray:
+        """The bin of every value of a rows by features matrix."""
+        columns = [np.searchsorted(edges, values) for edges, values in zip(self.edges, x.T, strict=True)]
+        return np.column_stack(columns).astype(np.uint8)
+
+
+@dataclass(frozen=True)
+class Growth:
+    """The limits of one tree. With ``features_per_split``, every node draws that many candidates from ``seed``."""
+
+    max_depth: int
+    min_leaf: int = 1
+    features_per_split: int | None = None
+    seed: tuple[int, ...] = ()
+
+
+@dataclass(frozen=True)
+class Tree:
+    """Nodes in level order. A node's children are ``left`` and ``left + 1``; a leaf is its own left child.
+
+    The last ``open_nodes`` nodes have not been tried for a split yet.
+    """
+
+    feature: np.ndarray
+    right_bins: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+    depth: int = 0
+    open_nodes: int = 1
+
+    @classmethod
+    def seedling(cls) -> "Tree":
+        """A tree of one open node."""
+        return cls(*(np.zeros(1, dtype) for dtype in (np.int32, np.int64, np.int32, np.float32, np.float32)))
+
+    def leaves(self, codes: np.ndarray) -> np.ndarray:
+        """The node in which each encoded row ends."""
+        row_starts, nodes = np.arange(len(codes)) * codes.shape[1], np.zeros(len(codes), np.intp)
+        for _ in range(self.depth):
+            nodes = self.descend(codes, row_starts, nodes)
+        return nodes
+
+    def descend(self, codes: np.ndarray, row_starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move rows, given by their offsets in ``codes``, one level down."""
+        bins = codes.take(row_starts + self.feature.take(nodes))
+        return self.left.take(nodes) + (self.right_bins.take(nodes) >> bins & 1)
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        """The leaf value of each encoded row."""
+        return self.value.take(self.leaves(codes))
+
+
+def row_statistics(target: np.ndarray, weight: np.ndarray | float = 1.0) -> np.ndarray:
+    """Weight and weighted target of each row. Targets are put on a fine grid so that sums ignore their order."""
+    return weight * (1 + 1j * np.round(target.astype(np.float64) * 2**16) / 2**16)
+
+
+def histogram(bins: Bins, codes: np.ndarray, statistics: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+    """Sum the rows' statistics by slot and cell."""
+    n_cells = int(bins.starts[-1])
+    sums = np.zeros(n_slots * n_cells, complex)
+    for start in range(0, len(codes), _ROWS_PER_SCATTER):
+        part = slice(start, start + _ROWS_PER_SCATTER)
+        cells = (codes[part] + bins.starts[:-1]) + (slots[part] * n_cells)[:, None]
+        np.add.at(sums, cells.ravel(), np.repeat(statistics[part], codes.shape[1]))
+    return sums.reshape(n_slots, n_cells)
+
+
+def open_histogram(tree: Tree, bins: Bins, codes: np.ndarray, statistics: np.ndarray) -> np.ndarray:
+    """These rows' share of the histogram that :func:`split_level` needs next."""
+    slots = tree.leaves(codes) - (len(tree.left) - tree.open_nodes)
+    is_open = slots >= 0
+    return histogram(bins, codes[is_open], statistics[is_open], slots[is_open], tree.open_nodes)
+
+
+def split_level(tree: Tree, sums: np.ndarray, bins: Bins, growth: Growth) -> Tree:
+    """Give each open node the split that lowers its squared error most, from the histogram of all its rows."""
+    candidates = np.ones((tree.open_nodes, len(bins.edges)), bool)
+    if growth.features_per_split:
+        draws = np.random.default_rng([*growth.seed, tree.depth]).random(candidates.shape)
+        candidates = draws.argsort() < growth.features_per_split
+    total = sums[:, : bins.starts[1]].sum(axis=1)
+    batches = [slice(start, start + _NODES_PER_SCAN) for start in range(0, tree.open_nodes, _NODES_PER_SCAN)]
+    cuts = [_best_cuts(sums[nodes], total[nodes], candidates[nodes], bins, growth.min_leaf) for nodes in batches]
+    gain, feature, right_bins, left_total = map(np.concatenate, zip(*cuts, strict=True))
+
+    split = np.flatnonzero(gain > _MIN_GAIN)
+    children = np.column_stack([left_total, total - left_total])[split].ravel()
+    size, first_open = len(tree.left), len(tree.left) - tree.open_nodes
+    child_ids = size + np.arange(len(children))
+
+    def extended(old: np.ndarray, of_parents, of_children) -> np.ndarray:
+        new = np.empty(size + len(children), old.dtype)
+        new[:size], new[first_open + split], new[size:] = old, of_parents, of_children
+        return new
+
+    value = extended(tree.value, 0, children.imag / children.real)
+    value[first_open:size] = total.imag / np.maximum(total.real, 1)
+    return Tree(
+        extended(tree.feature, feature[split], 0),
+        extended(tree.right_bins, right_bins[split], 0),
+        extended(tree.left, child_ids[::2], child_ids),
+        value,
+        extended(tree.gain, gain[split], 0),
+        tree.depth + 1,
+        len(children) if tree.depth + 1 < growth.max_depth else 0,
+    )
+
+
+def grow(bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth) -> Tree:
+    """Grow a tree whose rows all lie in one task.
+
+    Only the smaller child of each split is summed; its sibling's histogram is what remains of the parent's.
+    """
+    rows, nodes = np.arange(len(codes)), np.zeros(len(codes), np.intp)
+    sums = histogram(bins, codes, statistics, nodes, 1)
+    tree = split_level(Tree.seedling(), sums, bins, growth)
+    while tree.open_nodes:
+        first_open = len(tree.left) - tree.open_nodes
+        nodes = tree.descend(codes, rows * codes.shape[1], nodes)
+        rows, nodes = rows[nodes >= first_open], nodes[nodes >= first_open]
+        pair, side = (nodes - first_open) >> 1, (nodes - first_open) & 1
+        smaller = np.bincount(nodes - first_open, minlength=tree.open_nodes).reshape(-1, 2).argmin(axis=1)
+        summed = np.flatnonzero(side == smaller.take(pair))
+        part = histogram(bins, codes.take(rows[summed], axis=0), statistics[rows[summed]], pair[summed], len(smaller))
+        parents = sums[tree.left[first_open - len(sums) : first_open] >= first_open]
+        sums = np.empty((tree.open_nodes, sums.shape[1]), complex)
+        smaller += np.arange(0, tree.open_nodes, 2)
+        sums[smaller], sums[smaller ^ 1] = part, parents - part
+        tree = split_level(tree, sums, bins, growth)
+    return tree
+
+
+def _best_cuts(
+    sums: np.ndarray, total: np.ndarray, candidates: np.ndarray, bins: Bins, min_leaf: int
+) -> tuple[np.ndarray, ...]:
+    """Each node's best split: its gain, its feature, the bins that go right and the statistics that go left."""
+    weight = total.real[:, None]
+    mean = total.imag[:, None] / np.maximum(weight, 1)
+
+    # Categories are scanned in the order of their mean target, which finds the best of all their subsets.
+    running, orders, nodes = sums.copy(), {}, np.arange(len(sums))
+    for feature in bins.categorical:
+        cells = running[:, bins.starts[feature] : bins.starts[feature + 1]]
+        orders[feature] = np.argsort((cells.imag - cells.real * mean) / np.maximum(cells.real, 1))
+        cells[:] = cells[nodes[:, None], orders[feature]]
+
+    # One running sum serves all features, because each earlier feature has added exactly the node's total.
+    np.cumsum(running, axis=1, out=running)
+    left_weight = running.real - bins.feature_of_cell * weight
+    balance = left_weight * (weight - left_weight)
+    allowed = balance >= min_leaf * np.maximum(weight - min_leaf, min_leaf)
+    allowed &= candidates.take(bins.feature_of_cell, axis=1)
+    gains = np.divide(np.square(running.imag - running.real * mean), balance, np.zeros_like(balance), where=allowed)
+
+    best = gains.argmax(axis=1)
+    features = bins.feature_of_cell[best]
+    n_left = best - bins.starts[features] + 1
+    right_bins = (1 << MAX_BINS) - (1 << n_left)
+    for feature, order in orders.items():
+        chosen = features == feature
+        right_bins[chosen] = ((np.arange(order.shape[1]) >= n_left[chosen, None]) << order[chosen]).sum(axis=1)
+    return gains[nodes, best] * total.real, features, right_bins, running[nodes, best] - features * total

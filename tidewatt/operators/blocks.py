@@ -1,0 +1,123 @@
+"""Training rows packed into numeric blocks of bounded size, for pooled models that pass over them many times."""
+
+import math
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewatt.conventions import DAY_KEY
+from tidewatt.sources.workspace import checkpointed
+
+# A row's random draws derive from this hash of its key, so a retried task repeats them exactly.
+ROW_HASH = "row_hash"
+
+Block = dict[str, np.ndarray]
+
+_PARCELS = "number int, payload binary"
+_FAN_IN = 32
+
+
+def with_row_hash(panel: DataFrame) -> DataFrame:
+    """Add ``row_hash``."""
+    return panel.withColumn(ROW_HASH, F.xxhash64(*DAY_KEY))
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """A checkpointed table with one block per row.
+
+    Rows are dealt to blocks by their hash, so blocks are equally large whatever the skew between series or areas.
+    """
+
+    table: DataFrame
+    n_blocks: int
+    n_tasks: int
+
+    @classmethod
+    def pack(cls, rows: DataFrame, n_rows: int, block_rows: int, to_block: Callable[[pd.DataFrame], Block]) -> "Blocks":
+        """Deal ``n_rows`` hashed rows to blocks of about ``block_rows`` at most."""
+        n_blocks = max(1, math.ceil(n_rows / block_rows))
+        n_tasks = min(n_blocks, rows.sparkSession.sparkContext.defaultParallelism)
+
+        def pack_one(members: pd.DataFrame) -> pd.DataFrame:
+            block = to_block(members.sort_values(ROW_HASH))
+            return pd.DataFrame({"number": members["block_no"].iloc[:1], "payload": [pickle.dumps(block)]})
+
+        dealt = rows.withColumn("block_no", F.pmod(ROW_HASH, F.lit(n_blocks)).cast("int"))
+        packed = dealt.repartitionById(n_tasks, "block_no").groupBy("block_no").applyInPandas(pack_one, _PARCELS)
+        return cls(checkpointed(packed), n_blocks, n_tasks)
+
+    def update(self, change: Callable[[Block], Block]) -> "Blocks":
+        """The blocks after a change to each."""
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_parcel(number, change(block)) for number, block in _unwrap(batches))
+
+        return replace(self, table=checkpointed(self.table.mapInArrow(run, _PARCELS)))
+
+    def add_up(
+        self, items: Sequence, measure: Callable[[Block, Any], Any], finish: Callable[[Any, Any], Any] | None = None
+    ) -> list:
+        """For each item, such as a tree or a network, the sum of ``measure(block, item)`` over all blocks.
+
+        A task adds up its own blocks first, so what is shuffled depends on the number of tasks and not of rows.
+        Sums too large to collect are reduced on the executors by ``finish(item, total)``. When there are fewer blocks
+        than cores, the items are shared out as well. Results must be plain arrays, numbers and containers.
+        """
+        cores = self.table.sparkSession.sparkContext.defaultParallelism
+        lanes = max(1, min(len(items), cores // self.n_blocks))
+        work = self.table.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        tasks = self.n_tasks * lanes
+        if lanes > 1:
+            work = work.repartitionById(tasks, F.spark_partition_id() * lanes + F.col("number"))
+
+        def measure_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shares = (
+                (number, measure(block, items[number]))
+                for lane, block in _unwrap(batches)
+                for number in range(lane, len(items), lanes)
+            )
+            return (_parcel(number, total) for number, total in _totals(shares).items())
+
+        def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_parcel(number, total) for number, total in _totals(_unwrap(batches)).items())
+
+        def conclude(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = _totals(_unwrap(batches))
+            return (_parcel(number, finish(items[number], total)) for number, total in totals.items())
+
+        partial = work.mapInArrow(measure_blocks, _PARCELS)
+        shares_per_item = self.n_tasks
+        while shares_per_item > _FAN_IN:
+            shares_per_item = math.ceil(shares_per_item / _FAN_IN)
+            branch = F.col("number") * shares_per_item + F.spark_partition_id() % shares_per_item
+            partial = partial.repartitionById(min(cores, len(items) * shares_per_item), branch)
+            partial = partial.mapInArrow(combine, _PARCELS)
+        if finish:
+            partial = partial.repartitionById(min(cores, len(items)), "number").mapInArrow(conclude, _PARCELS)
+        totals = _totals(_unwrap(partial.toArrow().to_batches()))
+        return [totals[number] for number in range(len(items))]
+
+
+def _parcel(number: int, content: Any) -> pa.RecordBatch:
+    return pa.record_batch({"number": pa.array([number], pa.int32()), "payload": [pickle.dumps(content)]})
+
+
+def _unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
+    for batch in batches:
+        for number, payload in zip(batch["number"], batch["payload"], strict=True):
+            yield number.as_py(), pickle.loads(payload.as_buffer())
+
+
+def _totals(shares: Iterable[tuple[int, Any]]) -> dict[int, Any]:
+    totals: dict[int, Any] = {}
+    for number, share in shares:
+        totals[number] = totals[number] + share if number in totals else share
+    return totals
