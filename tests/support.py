@@ -92,3 +92,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
             np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=tolerance, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
+
+
+def assert_matches(actual: pa.Table, expected: pd.DataFrame, tolerance: float = 1e-7) -> None:
+    """Like :func:`assert_same_table`, against a non-empty result computed in pandas."""
+    assert actual.column_names == list(expected.columns) and len(expected)
+    nullable = pa.schema([(field.name, field.type) for field in actual.schema])
+    assert_same_table(actual, pa.Table.from_pandas(expected, nullable, preserve_index=False), tolerance)

@@ -53,9 +53,11 @@ def grow_trees(blocks: Blocks, bins: Bins, orders: Sequence[tuple[Sample, Growth
     Trees advance one level per pass, as many at a time as their histograms allow. If the rows fill just one block,
     a task's histogram is already the total, so it finishes its trees without a shuffle. The trees are the same.
     """
-    if blocks.n_blocks == 1:
-        grown = blocks.add_up(orders, lambda block, order: vars(grow(bins, *order[0](block), order[1])))
-        return [Tree(**fields) for fields in grown]
+
+    def grow_whole(block: Block, order: tuple[Sample, Growth]) -> dict:
+        sample, growth = order
+        tree, _ = grow(bins, *sample(block), growth)
+        return vars(tree)
 
     def measure(block: Block, item: tuple[Tree, Sample, Growth]) -> np.ndarray:
         tree, sample, _ = item
@@ -65,6 +67,9 @@ def grow_trees(blocks: Blocks, bins: Bins, orders: Sequence[tuple[Sample, Growth
         tree, _, growth = item
         return vars(split_level(tree, sums, bins, growth))
 
+    if blocks.n_blocks == 1:
+        return [Tree(**fields) for fields in blocks.add_up(orders, grow_whole)]
+
     trees = [Tree.seedling()] * len(orders)
     node_budget = HISTOGRAM_BYTES // (np.dtype(complex).itemsize * int(bins.starts[-1]))
     while unfinished := [number for number, tree in enumerate(trees) if tree.open_nodes]:

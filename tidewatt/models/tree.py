@@ -83,7 +83,7 @@ class Tree:
     @classmethod
     def seedling(cls) -> "Tree":
         """A tree of one open node."""
-        return cls(*(np.zeros(1, dtype) for dtype in (np.int32, np.int64, np.int32, np.float32, np.float32)))
+        return cls(*(np.zeros(1, dtype) for dtype in (np.int64, np.int64, np.int64, np.float32, np.float32)))
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The node in which each encoded row ends."""
@@ -113,8 +113,10 @@ def histogram(bins: Bins, codes: np.ndarray, statistics: np.ndarray, slots: np.n
     sums = np.zeros(n_slots * n_cells, complex)
     for start in range(0, len(codes), _ROWS_PER_SCATTER):
         part = slice(start, start + _ROWS_PER_SCATTER)
-        cells = (codes[part] + bins.starts[:-1]) + (slots[part] * n_cells)[:, None]
-        np.add.at(sums, cells.ravel(), np.repeat(statistics[part], codes.shape[1]))
+        cells = (codes[part] + bins.starts[:-1]).ravel().astype(np.intp)
+        if n_slots > 1:
+            cells += (slots[part] * n_cells).repeat(codes.shape[1])
+        np.add.at(sums, cells, statistics[part].repeat(codes.shape[1]))
     return sums.reshape(n_slots, n_cells)
 
 
@@ -127,14 +129,12 @@ def open_histogram(tree: Tree, bins: Bins, codes: np.ndarray, statistics: np.nda
 
 def split_level(tree: Tree, sums: np.ndarray, bins: Bins, growth: Growth) -> Tree:
     """Give each open node the split that lowers its squared error most, from the histogram of all its rows."""
-    candidates = np.ones((tree.open_nodes, len(bins.edges)), bool)
+    candidates = None
     if growth.features_per_split:
-        draws = np.random.default_rng([*growth.seed, tree.depth]).random(candidates.shape)
-        candidates = draws.argsort() < growth.features_per_split
+        drawn = np.tile(np.arange(len(bins.edges)) < growth.features_per_split, (tree.open_nodes, 1))
+        candidates = np.random.default_rng([*growth.seed, tree.depth]).permuted(drawn, axis=1)
     total = sums[:, : bins.starts[1]].sum(axis=1)
-    batches = [slice(start, start + _NODES_PER_SCAN) for start in range(0, tree.open_nodes, _NODES_PER_SCAN)]
-    cuts = [_best_cuts(sums[nodes], total[nodes], candidates[nodes], bins, growth.min_leaf) for nodes in batches]
-    gain, feature, right_bins, left_total = map(np.concatenate, zip(*cuts, strict=True))
+    gain, feature, right_bins, left_total = _best_cuts(sums, total, candidates, bins, growth.min_leaf)
 
     split = np.flatnonzero(gain > _MIN_GAIN)
     children = np.column_stack([left_total, total - left_total])[split].ravel()
@@ -159,57 +159,69 @@ def split_level(tree: Tree, sums: np.ndarray, bins: Bins, growth: Growth) -> Tre
     )
 
 
-def grow(bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth) -> Tree:
-    """Grow a tree whose rows all lie in one task.
+def grow(bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth) -> tuple[Tree, np.ndarray]:
+    """Grow a tree whose rows all lie in one task, and return it with the leaf of each row.
 
     Only the smaller child of each split is summed; its sibling's histogram is what remains of the parent's.
     """
-    rows, nodes = np.arange(len(codes)), np.zeros(len(codes), np.intp)
+    row_starts, nodes = np.arange(len(codes)) * codes.shape[1], np.zeros(len(codes), np.intp)
     sums = histogram(bins, codes, statistics, nodes, 1)
     tree = split_level(Tree.seedling(), sums, bins, growth)
     while tree.open_nodes:
         first_open = len(tree.left) - tree.open_nodes
-        nodes = tree.descend(codes, rows * codes.shape[1], nodes)
-        rows, nodes = rows[nodes >= first_open], nodes[nodes >= first_open]
-        pair, side = (nodes - first_open) >> 1, (nodes - first_open) & 1
-        smaller = np.bincount(nodes - first_open, minlength=tree.open_nodes).reshape(-1, 2).argmin(axis=1)
-        summed = np.flatnonzero(side == smaller.take(pair))
-        part = histogram(bins, codes.take(rows[summed], axis=0), statistics[rows[summed]], pair[summed], len(smaller))
-        parents = sums[tree.left[first_open - len(sums) : first_open] >= first_open]
+        nodes = tree.descend(codes, row_starts, nodes)
+        sizes = np.bincount(nodes, minlength=len(tree.left))[first_open:]
+        smaller = sizes.reshape(-1, 2).argmin(axis=1) + np.arange(0, tree.open_nodes, 2)
+        is_smaller = np.zeros(len(tree.left), bool)
+        is_smaller[first_open + smaller] = True
+        rows = np.flatnonzero(is_smaller.take(nodes))
+        part = histogram(bins, codes.take(rows, axis=0), statistics[rows], (nodes[rows] - first_open) >> 1, len(smaller))
+        rest = sums[tree.left[first_open - len(sums) : first_open] >= first_open]
+        rest -= part
         sums = np.empty((tree.open_nodes, sums.shape[1]), complex)
-        smaller += np.arange(0, tree.open_nodes, 2)
-        sums[smaller], sums[smaller ^ 1] = part, parents - part
+        sums[smaller], sums[smaller ^ 1] = part, rest
         tree = split_level(tree, sums, bins, growth)
-    return tree
+    return tree, tree.descend(codes, row_starts, nodes)
 
 
 def _best_cuts(
-    sums: np.ndarray, total: np.ndarray, candidates: np.ndarray, bins: Bins, min_leaf: int
+    sums: np.ndarray, total: np.ndarray, candidates: np.ndarray | None, bins: Bins, min_leaf: int
 ) -> tuple[np.ndarray, ...]:
     """Each node's best split: its gain, its feature, the bins that go right and the statistics that go left."""
-    weight = total.real[:, None]
+    weight, nodes = total.real[:, None], np.arange(len(sums))
     mean = total.imag[:, None] / np.maximum(weight, 1)
+    least_balance = min_leaf * np.maximum(weight - min_leaf, min_leaf)
 
     # Categories are scanned in the order of their mean target, which finds the best of all their subsets.
-    running, orders, nodes = sums.copy(), {}, np.arange(len(sums))
+    orders, reordered = {}, {}
     for feature in bins.categorical:
-        cells = running[:, bins.starts[feature] : bins.starts[feature + 1]]
+        cells = sums[:, bins.starts[feature] : bins.starts[feature + 1]]
         orders[feature] = np.argsort((cells.imag - cells.real * mean) / np.maximum(cells.real, 1))
-        cells[:] = cells[nodes[:, None], orders[feature]]
+        reordered[bins.starts[feature]] = cells[nodes[:, None], orders[feature]]
+
+    best, gain, left_total = np.empty(len(sums), np.intp), np.empty(len(sums)), np.empty_like(total)
+    for first in range(0, len(sums), _NODES_PER_SCAN):
+        part = slice(first, first + _NODES_PER_SCAN)
+        running = sums[part].copy()
+        for start, cells in reordered.items():
+            running[:, start : start + cells.shape[1]] = cells[part]
+        # Each feature's cells add up to the node's total, so taking that off restarts the running sum for the next.
+        running[:, bins.starts[1:-1]] -= total[part, None]
+        np.add.accumulate(running, axis=1, out=running)
+        left_weight = running.real.copy()
+        balance = left_weight * (weight[part] - left_weight)
+        allowed = balance >= least_balance[part]
+        if candidates is not None:
+            allowed &= candidates[part].take(bins.feature_of_cell, axis=1)
+        gains = np.square(running.imag - left_weight * mean[part]) * allowed / (balance + 1e-30)
+        best[part] = gains.argmax(axis=1)
+        chosen = nodes[: len(gains)], best[part]
+        gain[part], left_total[part] = gains[chosen], running[chosen]
 
-    # One running sum serves all features, because each earlier feature has added exactly the node's total.
-    np.cumsum(running, axis=1, out=running)
-    left_weight = running.real - bins.feature_of_cell * weight
-    balance = left_weight * (weight - left_weight)
-    allowed = balance >= min_leaf * np.maximum(weight - min_leaf, min_leaf)
-    allowed &= candidates.take(bins.feature_of_cell, axis=1)
-    gains = np.divide(np.square(running.imag - running.real * mean), balance, np.zeros_like(balance), where=allowed)
-
-    best = gains.argmax(axis=1)
     features = bins.feature_of_cell[best]
     n_left = best - bins.starts[features] + 1
     right_bins = (1 << MAX_BINS) - (1 << n_left)
     for feature, order in orders.items():
-        chosen = features == feature
-        right_bins[chosen] = ((np.arange(order.shape[1]) >= n_left[chosen, None]) << order[chosen]).sum(axis=1)
-    return gains[nodes, best] * total.real, features, right_bins, running[nodes, best] - features * total
+        uses = features == feature
+        right_bins[uses] = ((np.arange(order.shape[1]) >= n_left[uses, None]) << order[uses]).sum(axis=1)
+    return gain * total.real, features, right_bins, left_total

@@ -51,7 +51,8 @@ def holdout_refit(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
     stored = Workspace(spark, output_dir).save("linear_coefficients", series_with_at_least(fits, 1, is_validated))
 
-    later = inputs.days(TARGET, "weekdays", required=LINEAR_INPUTS).where(~through(TRAIN_END))
+    days = inputs.days(TARGET, "weekdays", required=LINEAR_INPUTS)
+    later = days.where(~through(TRAIN_END) & (F.col("is_future") | F.isnotnull(TARGET)))
     joined = one_hot(later.withColumn("split_name", split_name()).join(stored, [SERIES, "split_name"]), WEEKDAY_LEVELS)
     error = residual(TARGET, "forecast")
     return joined.withColumn("forecast", dot("coefficients", LINEAR_FEATURES)).select(
