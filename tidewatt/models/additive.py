@@ -12,7 +12,7 @@ from tidewatt.models.smoothing import PenalizedFit, choose_smoothing
 from tidewatt.models.tails import f_tail
 from tidewatt.models.terms import Term, cyclic, factor, input_columns, interaction, linear, smooth, smooth_by, tensor
 from tidewatt.operators.folds import FitPredict
-from tidewatt.operators.per_series import per_fitted_series, per_series
+from tidewatt.operators.per_series import per_fitted_series, per_series, spread_series
 
 # A yearly cycle and a trend can be told apart only in two years of data.
 MIN_TRAINING_ROWS = 730
@@ -79,7 +79,7 @@ def fit_additive(
         return pd.DataFrame([_fit(rows, terms, target)]) if len(rows) >= min_rows else None
 
     labelled = panel.where(F.isnotnull(target)).select(*DAY_KEY, target, *input_columns(terms))
-    return per_series(labelled, fit, _MODEL_FIELDS)
+    return per_series(spread_series(labelled), fit, _MODEL_FIELDS)
 
 
 def explain(panel: DataFrame, models: DataFrame, terms: Sequence[Term], keep: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from tidewatt.conventions import TARGET
-from tidewatt.models.boosting import Booster, BoostingSettings, boost
+from tidewatt.models.boosting import RESIDUAL_GRID, Booster, BoostingSettings, boost, nearest_grid_point
 from tidewatt.models.pooled_trees import grow_trees
 from tidewatt.models.tree import Bins, Tree
 from tidewatt.operators.blocks import Block, Blocks
@@ -17,8 +17,6 @@ NO_FOLD = -1
 # Blocks carry a running forecast for this many models, and have it brought up to date after this many trees.
 _MODELS_AT_ONCE = 16
 _TREES_PER_CHECKPOINT = 10
-# Residuals of a z-scored target are counted on this grid, whose steps are about 2% of their distance from zero.
-_RESIDUAL_GRID = 0.003 * np.sinh(np.linspace(-10, 10, 1025))
 
 
 @dataclass(frozen=True)
@@ -112,18 +110,17 @@ def _absorb_pending(blocks: Blocks, models: Sequence[_Progress]) -> tuple[Blocks
 
 def _leaf_quantiles(blocks: Blocks, models: Sequence[_Progress], trees: Sequence[Tree]) -> list[np.ndarray]:
     """For each model, the quantile of its residuals in every node of its tree, from counts that add up over blocks."""
-    midpoints = (_RESIDUAL_GRID[1:] + _RESIDUAL_GRID[:-1]) / 2
 
     def count(block: Block, item: tuple[_Progress, Tree]) -> np.ndarray:
         model, tree = item
         codes, residual = model.residuals(block)
-        counts = np.zeros((len(tree.value), len(_RESIDUAL_GRID)), np.int64)
-        np.add.at(counts, (tree.leaves(codes), np.searchsorted(midpoints, residual)), 1)
+        counts = np.zeros((len(tree.value), len(RESIDUAL_GRID)), np.int64)
+        np.add.at(counts, (tree.leaves(codes), nearest_grid_point(residual)), 1)
         return counts
 
     def pick(item: tuple[_Progress, Tree], counts: np.ndarray) -> np.ndarray:
         running = counts.cumsum(axis=1)
         reached = running >= item[0].trial.settings.quantile_level * running[:, -1:]
-        return np.where(running[:, -1] > 0, _RESIDUAL_GRID[reached.argmax(axis=1)], 0.0).astype(np.float32)
+        return np.where(running[:, -1] > 0, RESIDUAL_GRID[reached.argmax(axis=1)], 0)
 
     return blocks.add_up(list(zip(models, trees, strict=True)), count, pick)

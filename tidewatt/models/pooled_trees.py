@@ -1,5 +1,6 @@
 """Growing trees on the rows of all series together, and storing trees as table rows."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
@@ -7,14 +8,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import TARGET
-from tidewatt.models.tree import EDGE_LEVELS, Bins, Growth, Tree, grow, open_histogram, split_level
+from tidewatt.models.tree import EDGE_LEVELS, Bins, Growth, Tree, candidate_histogram, grow, split_candidates
 from tidewatt.operators.blocks import Block, Blocks
 
-# About 13 MB of binned features per block.
-BLOCK_ROWS = 250_000
+# About 70 MB per block. Every task ships a histogram per node, which only pays if it has summed this many rows.
+BLOCK_ROWS = 1_000_000
+# Rows take eight times the space until they are binned, so that is done in pieces of a block.
+_PIECES_PER_BLOCK = 50
 # The histograms that one task may hold at a time.
 HISTOGRAM_BYTES = 256 * 2**20
+# Each feature is counted in this many ranges, which are 0.005 wide around zero and widen outwards.
+_NARROW_RANGES = 4000
 
 TREE_FIELDS = (
     "feature array<int>, right_bins array<bigint>, left array<int>, value array<float>, gain array<float>, depth int"
@@ -30,11 +34,20 @@ def feature_matrix(rows: pd.DataFrame, features: Sequence[str]) -> np.ndarray:
 
 
 def learn_bins(rows: DataFrame, features: Sequence[str], levels: Mapping[str, Sequence[float]]) -> tuple[Bins, int]:
-    """Bins from a quantile sketch of every feature, and the number of rows, in one pass."""
-    sketches = [F.percentile_approx(F.coalesce(name, F.lit(0.0)), EDGE_LEVELS, 1000) for name in features]
-    n_rows, *quantiles = rows.agg(F.count("*"), *sketches).first()
+    """Bins at the quantiles of every feature, and the number of rows, in one pass.
+
+    Values are counted in a fixed number of narrow ranges. Unlike a sketch, this does not depend on the partitioning,
+    so the same rows always give the same trees.
+    """
+    values = rows.select(F.posexplode(F.array(*features)).alias("feature", "value")).fillna(0.0)
+    narrow_range = F.width_bucket(F.asinh("value"), F.lit(-10.0), F.lit(10.0), _NARROW_RANGES)
+    counted = values.groupBy("feature", narrow_range).agg(F.max("value").alias("top"), F.count("*").alias("n"))
+    table = counted.toArrow().sort_by("top").to_pandas()
+    quantiles = [[0.0]] * len(features)
+    for feature, own in table.groupby("feature"):
+        quantiles[feature] = np.quantile(own["top"], EDGE_LEVELS, weights=own["n"], method="inverted_cdf")
     by_position = {features.index(name): values for name, values in levels.items()}
-    return Bins.from_quantiles([values or [0.0] for values in quantiles], by_position), n_rows
+    return Bins.from_quantiles(quantiles, by_position), int(table["n"].sum()) // len(features)
 
 
 def pack_binned(rows: DataFrame, n_rows: int, bins: Bins, features: Sequence[str], block_rows: int) -> Blocks:
@@ -44,7 +57,7 @@ def pack_binned(rows: DataFrame, n_rows: int, bins: Bins, features: Sequence[str
         others = {name: members[name].to_numpy() for name in members.columns.difference([*features, "block_no"])}
         return others | {"codes": bins.encode(feature_matrix(members, features))}
 
-    return Blocks.pack(rows.where(F.isnotnull(TARGET)), n_rows, block_rows, to_block)
+    return Blocks.pack(rows, n_rows, math.ceil(block_rows / _PIECES_PER_BLOCK), to_block).merged(_PIECES_PER_BLOCK)
 
 
 def grow_trees(blocks: Blocks, bins: Bins, orders: Sequence[tuple[Sample, Growth]]) -> list[Tree]:
@@ -60,12 +73,12 @@ def grow_trees(blocks: Blocks, bins: Bins, orders: Sequence[tuple[Sample, Growth
         return vars(tree)
 
     def measure(block: Block, item: tuple[Tree, Sample, Growth]) -> np.ndarray:
-        tree, sample, _ = item
-        return open_histogram(tree, bins, *sample(block))
+        tree, sample, growth = item
+        return candidate_histogram(tree, bins, *sample(block), growth)
 
     def split(item: tuple[Tree, Sample, Growth], sums: np.ndarray) -> dict:
         tree, _, growth = item
-        return vars(split_level(tree, sums, bins, growth))
+        return vars(split_candidates(tree, sums, bins, growth))
 
     if blocks.n_blocks == 1:
         return [Tree(**fields) for fields in blocks.add_up(orders, grow_whole)]

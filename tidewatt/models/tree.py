@@ -64,6 +64,14 @@ class Growth:
     features_per_split: int | None = None
     seed: tuple[int, ...] = ()
 
+    def candidates(self, tree: "Tree", n_features: int) -> np.ndarray:
+        """Which features each open node may split on. Every task draws the same ones."""
+        drawn = np.ones((tree.open_nodes, n_features), bool)
+        if self.features_per_split:
+            drawn[:, self.features_per_split :] = False
+            np.random.default_rng([*self.seed, tree.depth]).permuted(drawn, axis=1, out=drawn)
+        return drawn
+
 
 @dataclass(frozen=True)
 class Tree:
@@ -120,19 +128,28 @@ def histogram(bins: Bins, codes: np.ndarray, statistics: np.ndarray, slots: np.n
     return sums.reshape(n_slots, n_cells)
 
 
-def open_histogram(tree: Tree, bins: Bins, codes: np.ndarray, statistics: np.ndarray) -> np.ndarray:
-    """These rows' share of the histogram that :func:`split_level` needs next."""
+def candidate_histogram(tree: Tree, bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth) -> np.ndarray:
+    """These rows' share of the open nodes' histograms, cut down to the cells of each node's candidate features."""
     slots = tree.leaves(codes) - (len(tree.left) - tree.open_nodes)
     is_open = slots >= 0
-    return histogram(bins, codes[is_open], statistics[is_open], slots[is_open], tree.open_nodes)
+    sums = histogram(bins, codes[is_open], statistics[is_open], slots[is_open], tree.open_nodes)
+    return sums[growth.candidates(tree, len(bins.edges))[:, bins.feature_of_cell]]
+
+
+def split_candidates(tree: Tree, candidate_sums: np.ndarray, bins: Bins, growth: Growth) -> Tree:
+    """Grow a level from the sum of :func:`candidate_histogram` over all tasks."""
+    candidates = growth.candidates(tree, len(bins.edges))
+    sums = np.zeros((tree.open_nodes, bins.starts[-1]), complex)
+    sums[candidates[:, bins.feature_of_cell]] = candidate_sums
+    # To the search, a feature that was left out looks like a constant: all of the node's rows in its first bin.
+    total = np.add.reduceat(sums, bins.starts[:-1], axis=1)[np.arange(len(sums)), candidates.argmax(axis=1)]
+    sums[:, bins.starts[:-1]] += total[:, None] * ~candidates
+    return split_level(tree, sums, bins, growth)
 
 
 def split_level(tree: Tree, sums: np.ndarray, bins: Bins, growth: Growth) -> Tree:
     """Give each open node the split that lowers its squared error most, from the histogram of all its rows."""
-    candidates = None
-    if growth.features_per_split:
-        drawn = np.tile(np.arange(len(bins.edges)) < growth.features_per_split, (tree.open_nodes, 1))
-        candidates = np.random.default_rng([*growth.seed, tree.depth]).permuted(drawn, axis=1)
+    candidates = growth.candidates(tree, len(bins.edges))
     total = sums[:, : bins.starts[1]].sum(axis=1)
     gain, feature, right_bins, left_total = _best_cuts(sums, total, candidates, bins, growth.min_leaf)
 
@@ -185,7 +202,7 @@ def grow(bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth)
 
 
 def _best_cuts(
-    sums: np.ndarray, total: np.ndarray, candidates: np.ndarray | None, bins: Bins, min_leaf: int
+    sums: np.ndarray, total: np.ndarray, candidates: np.ndarray, bins: Bins, min_leaf: int
 ) -> tuple[np.ndarray, ...]:
     """Each node's best split: its gain, its feature, the bins that go right and the statistics that go left."""
     weight, nodes = total.real[:, None], np.arange(len(sums))
@@ -210,9 +227,7 @@ def _best_cuts(
         np.add.accumulate(running, axis=1, out=running)
         left_weight = running.real.copy()
         balance = left_weight * (weight[part] - left_weight)
-        allowed = balance >= least_balance[part]
-        if candidates is not None:
-            allowed &= candidates[part].take(bins.feature_of_cell, axis=1)
+        allowed = (balance >= least_balance[part]) & candidates[part].take(bins.feature_of_cell, axis=1)
         gains = np.square(running.imag - left_weight * mean[part]) * allowed / (balance + 1e-30)
         best[part] = gains.argmax(axis=1)
         chosen = nodes[: len(gains)], best[part]

@@ -53,17 +53,26 @@ def expand(rows: DataFrame, column: str, names: Sequence[str], cyclic: bool = Fa
     knots, bends, width = f"{column}_knots", f"{column}_curvatures", len(names)
     last = width if cyclic else width - 1
     x = f"{knots}[0] + pmod({column} - {knots}[0], {knots}[{last}] - {knots}[0])" if cyclic else column
-    interval = " + ".join(["0", *(f"int(_x >= {knots}[{inner}])" for inner in range(1, last))])
+    earlier_intervals = " ".join(f"WHEN _x < get({knots}, {end}) THEN {end - 1}" for end in range(1, last))
     located = (
         rows.withColumn("_x", F.expr(x))
-        .withColumn("_at", F.expr(interval))
-        .withColumn("_gap", F.expr(f"{knots}[_at + 1] - {knots}[_at]"))
-        .withColumn("_along", F.expr(f"(_x - {knots}[_at]) / _gap"))
-        .withColumns({"_left": _bend_weight(1 - F.col("_along")), "_right": _bend_weight(F.col("_along"))})
+        .withColumn("_at", F.expr(f"CASE {earlier_intervals} ELSE {last - 1} END"))
+        .withColumn("_gap", F.expr(f"get({knots}, _at + 1) - get({knots}, _at)"))
+        .withColumn("_after", F.expr(f"(_x - get({knots}, _at)) / _gap"))
+        .withColumns(
+            {
+                "_before": 1 - F.col("_after"),
+                "_next": (F.col("_at") + 1) % width,
+                "_left": F.slice(bends, F.col("_at") * width + 1, width),
+                "_right": F.slice(bends, (F.col("_at") + 1) * width + 1, width),
+                "_left_weight": _bend_weight(1 - F.col("_after")),
+                "_right_weight": _bend_weight(F.col("_after")),
+            }
+        )
+        .withColumn("_bent", F.expr("zip_with(_left, _right, (l, r) -> l * _left_weight + r * _right_weight)"))
     )
     functions = [
-        f"(1 - _along) * int(_at = {j}) + _along * int((_at + 1) % {width} = {j})"
-        f" + _left * {bends}[_at * {width} + {j}] + _right * {bends}[_at * {width} + {width + j}] AS {name}"
+        f"if(_at = {j}, _before, if(_next = {j}, _after, 0D)) + get(_bent, {j}) AS {name}"
         for j, name in enumerate(names)
     ]
     return located.selectExpr(*(name for name in rows.columns if name not in (knots, bends)), *functions)

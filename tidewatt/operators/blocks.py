@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.conventions import DAY_KEY
+from tidewatt.operators.columns import union_all
 from tidewatt.sources.workspace import checkpointed
 
 # A row's random draws derive from this hash of its key, so a retried task repeats them exactly.
@@ -21,7 +22,9 @@ ROW_HASH = "row_hash"
 Block = dict[str, np.ndarray]
 
 _PARCELS = "number int, payload binary"
+# Partial sums are merged this many at a time, and a block is read by at most this many tasks.
 _FAN_IN = 32
+_MAX_LANES = 64
 
 
 def with_row_hash(panel: DataFrame) -> DataFrame:
@@ -54,6 +57,19 @@ class Blocks:
         packed = dealt.repartitionById(n_tasks, "block_no").groupBy("block_no").applyInPandas(pack_one, _PARCELS)
         return cls(checkpointed(packed), n_blocks, n_tasks)
 
+    def merged(self, factor: int) -> "Blocks":
+        """Fewer and larger blocks, each made of up to ``factor`` of these."""
+        n_blocks = math.ceil(self.n_blocks / factor)
+        n_tasks = min(n_blocks, self.n_tasks)
+
+        def join(key: tuple, parcels: pa.Table) -> pa.Table:
+            parts = [block for _, block in _unwrap(parcels.sort_by("number").to_batches())]
+            block = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+            return pa.Table.from_batches([_parcel(key[0].as_py(), block)])
+
+        grouped = self.table.withColumn("block_no", F.col("number") % n_blocks).repartitionById(n_tasks, "block_no")
+        return Blocks(checkpointed(grouped.groupBy("block_no").applyInArrow(join, _PARCELS)), n_blocks, n_tasks)
+
     def update(self, change: Callable[[Block], Block]) -> "Blocks":
         """The blocks after a change to each."""
 
@@ -72,11 +88,8 @@ class Blocks:
         than cores, the items are shared out as well. Results must be plain arrays, numbers and containers.
         """
         cores = self.table.sparkSession.sparkContext.defaultParallelism
-        lanes = max(1, min(len(items), cores // self.n_blocks))
-        work = self.table.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        tasks = self.n_tasks * lanes
-        if lanes > 1:
-            work = work.repartitionById(tasks, F.spark_partition_id() * lanes + F.col("number"))
+        lanes = max(1, min(len(items), cores // self.n_blocks, _MAX_LANES))
+        work = union_all(*(self.table.withColumn("number", F.lit(lane)) for lane in range(lanes)))
 
         def measure_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shares = (

@@ -33,6 +33,15 @@ def assemble_features(rows: DataFrame, keep: Sequence[str], features: Sequence[s
     return rows.select(*keep, *(F.col(name).cast("double") for name in features))
 
 
+def to_long(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
+    """Turn columns of one type into rows of their ``name`` and ``value``, nulls included.
+
+    Unlike ``unpivot``, this keeps the partitioning, so work per series that follows needs no further shuffle.
+    """
+    pairs = ", ".join(f"'{column}', `{column}`" for column in columns)
+    return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS ({name}, {value})")
+
+
 def by_model(rows: DataFrame, keep: Sequence[str], models: Sequence[str]) -> DataFrame:
-    """Turn one forecast column per model into rows of ``model_name`` and ``forecast``, nulls included."""
-    return rows.unpivot(list(keep), list(models), "model_name", "forecast")
+    """Turn one forecast column per model into rows of ``model_name`` and ``forecast``."""
+    return to_long(rows, keep, models, "model_name", "forecast")

@@ -7,7 +7,7 @@ only means more tasks.
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.conventions import DATE, SERIES
@@ -15,13 +15,13 @@ from tidewatt.operators.panel import whole_series
 
 
 def spread_series(rows: DataFrame) -> DataFrame:
-    """Partition by series into a fixed number of tasks. Adaptive execution would merge them by bytes, but fits cost CPU.
+    """Partition by series into several tasks per core, ahead of a routine that costs far more than its shuffle.
 
-    Call it ahead of any windows over the series, and they share this one shuffle with the fit that follows.
+    Adaptive execution sizes tasks by their bytes, and would leave most cores idle during such a fit.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, SERIES)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(configured + 2 * spark.sparkContext.defaultParallelism, SERIES)
 
 
 def series_with_at_least(panel: DataFrame, rows: int, where: Column | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def per_series(panel: DataFrame, routine: Callable[[pd.DataFrame], pd.DataFrame
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         return _keyed(routine(_in_date_order(rows)), rows)
 
-    return _by_series(panel).applyInPandas(run, _with_key(panel, schema))
+    return panel.groupBy(SERIES).applyInPandas(run, _with_key(panel, schema))
 
 
 def per_fitted_series(
@@ -62,11 +62,7 @@ def per_fitted_series(
 
     # Fresh aliases keep the two sides apart when the models were fitted to this very panel.
     own_models = models.select(*(F.col(name).alias(name) for name in models.columns))
-    return _by_series(panel).cogroup(_by_series(own_models)).applyInPandas(run, _with_key(panel, schema))
-
-
-def _by_series(rows: DataFrame) -> GroupedData:
-    return spread_series(rows).groupBy(SERIES)
+    return panel.groupBy(SERIES).cogroup(own_models.groupBy(SERIES)).applyInPandas(run, _with_key(panel, schema))
 
 
 def _with_key(panel: DataFrame, schema: str) -> str:

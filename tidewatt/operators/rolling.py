@@ -36,13 +36,15 @@ def rolling_apply(
     """Add ``<column>_<suffix>``: the caller's ``aggregate`` of this row and the ``width - 1`` rows before it.
 
     ``aggregate`` maps an array column, oldest value first, to one value. It can be an expression or a pandas UDF.
-    The result is null unless all values of the frame exist.
+    Unless all values of a frame exist, the array and the result are null.
     """
     frame = in_time().rowsBetween(1 - width, 0)
-    frames = {f"{name}_{suffix}": F.collect_list(name).over(frame) for name in columns}
-    return panel.withColumns(frames).withColumns(
-        {name: F.when(F.size(name) == width, aggregate(F.col(name))) for name in frames}
-    )
+    frames = {
+        f"{name}_{suffix}": F.when(F.count(name).over(frame) == width, F.collect_list(name).over(frame))
+        for name in columns
+    }
+    results = {name: F.when(F.isnotnull(name), aggregate(F.col(name))) for name in frames}
+    return panel.withColumns(frames).withColumns(results)
 
 
 def with_trailing_means(panel: DataFrame, means: dict[str, tuple[Column, int]]) -> DataFrame:

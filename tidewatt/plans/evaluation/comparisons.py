@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewatt.conventions import AREA, DATE, DAY_KEY, HISTORY_END, QUANTILES, SERIES
 from tidewatt.functions.calendar import through
 from tidewatt.functions.metrics import bias, mse, residual
-from tidewatt.operators.columns import by_model
+from tidewatt.operators.columns import by_model, to_long
 from tidewatt.operators.panel import join_days, whole_series
 from tidewatt.operators.profiling import histogram
 from tidewatt.operators.selection import mark_best
@@ -22,7 +22,7 @@ def model_disagreement(spark: SparkSession, input_dir: str) -> DataFrame:
     gaps = {f"{first}-{second}": residual(first, second) for first, second in COMPARED_PAIRS}
     pairs = future.withColumns({name: gap * gap for name, gap in gaps.items()})
     day_rank = F.rank().over(whole_series("pair_name").orderBy(F.desc_nulls_last("squared_gap")))
-    return pairs.unpivot(DAY_KEY, list(gaps), "pair_name", "squared_gap").withColumns(
+    return to_long(pairs, DAY_KEY, list(gaps), "pair_name", "squared_gap").withColumns(
         {
             "month_mean": F.avg("squared_gap").over(whole_series("pair_name", F.trunc(DATE, "month"))),
             "day_rank": F.when(F.isnotnull("squared_gap"), day_rank),

@@ -57,6 +57,29 @@ def prepare_features(spark: SparkSession, input_dir: str, output_dir: str | None
         return workspace.save(TREATED_TABLE, _scale_and_enrich(engineered, inputs, through(HISTORY_END)))
 
 
+def cloud_repair_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per series, year and cloud-cover column what the repair of the unstable years does to it.
+
+    ``n_lost`` counts the values that become null because the sensor was stuck for the whole year.
+    """
+    days = Inputs(spark, input_dir).days("cal_year", *CLOUD_BOUNDS)
+    versions = [
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw"), repaired.alias("repaired"))
+        for name, repaired in _repaired_cloud_cover().items()
+    ]
+    summaries = [
+        aggregate(version).alias(f"{version}_{name}")
+        for version in ("raw", "repaired")
+        for name, aggregate in {"min": F.min, "mean": F.avg, "max": F.max}.items()
+    ]
+    return (
+        days.withColumn("versions", F.array(*versions))
+        .select(SERIES, "cal_year", F.inline("versions"))
+        .groupBy(SERIES, "cal_year", "column_name")
+        .agg(F.count("raw").alias("n_values"), (F.count("raw") - F.count("repaired")).alias("n_lost"), *summaries)
+    )
+
+
 def treat(inputs: Inputs, training: Column | None = None) -> DataFrame:
     """The treated features as a plan, z-scored with the statistics of the ``training`` days or else of the history."""
     training = through(HISTORY_END) if training is None else training
@@ -70,10 +93,7 @@ def treated_table(inputs: Inputs, workspace: Workspace) -> DataFrame:
 
 def engineer(days: DataFrame) -> DataFrame:
     """Repair the cloud cover and derive the ratio, trend and calendar features, all still in their own units."""
-    repaired = days.withColumns(
-        {name: scaling.rescale_years(name, UNSTABLE_CLOUD_YEARS, bounds) for name, bounds in CLOUD_BOUNDS.items()}
-    )
-    derived = repaired.withColumns(
+    derived = days.withColumns(_repaired_cloud_cover()).withColumns(
         {
             "wind_weighted_ratio": ratio("wind_weighted", "wind"),
             "nebulosity_weighted_ratio": ratio("nebulosity_weighted", "nebulosity"),
@@ -88,6 +108,10 @@ def engineer(days: DataFrame) -> DataFrame:
     )
 
 
+def _repaired_cloud_cover() -> dict[str, Column]:
+    return {name: scaling.rescale_years(name, UNSTABLE_CLOUD_YEARS, bounds) for name, bounds in CLOUD_BOUNDS.items()}
+
+
 def _days_by_series(inputs: Inputs) -> DataFrame:
     """The raw days, partitioned once for all the windows that follow, by series or by series and year."""
     return inputs.days(AREA, TARGET, *COVARIATES).repartition(SERIES)

@@ -17,16 +17,21 @@ from tidewatt.models.additive import (
     explain,
     fit_additive,
 )
-from tidewatt.models.spline_fits import with_verdict
+from tidewatt.models.spline_fits import find_missed_effects, with_verdict
 from tidewatt.models.terms import Term, input_columns
 from tidewatt.operators.columns import drop_incomplete
 from tidewatt.operators.folds import out_of_block_forecasts
-from tidewatt.operators.per_series import series_with_at_least
-from tidewatt.plans.features.treated import treated_table
+from tidewatt.operators.panel import join_days
+from tidewatt.operators.per_series import series_with_at_least, spread_series
+from tidewatt.plans.features.treated import TREND, WEATHER_FEATURES, treated_table
 from tidewatt.sources.inputs import Inputs
+from tidewatt.sources.schemas import LAGS
 from tidewatt.sources.workspace import Workspace
 
 VALIDATION_LEVEL = 0.95
+BLOCK_RESIDUALS = "additive_block_residuals"
+# Numeric features that the base model leaves out.
+UNUSED_COVARIATES = [name for name in (*LAGS, TREND, *WEATHER_FEATURES) if name not in input_columns(BASE_MODEL)]
 
 
 def model_rows(treated: DataFrame, terms: Sequence[Term]) -> DataFrame:
@@ -41,13 +46,10 @@ def additive_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     Saves ``additive_block_residuals`` and ``additive_validation_models``.
     """
     workspace = Workspace(spark, output_dir)
-    rows = _base_rows(spark, input_dir, workspace).select(*DAY_KEY, TARGET, *input_columns(BASE_MODEL))
-    labelled = rows.where(F.isnotnull(TARGET))
+    labelled = _base_rows(spark, input_dir, workspace).where(F.isnotnull(TARGET))
     training, last_year = labelled.where(through(TRAIN_END)), labelled.where(~through(TRAIN_END))
-
-    blocks = out_of_block_forecasts(series_with_at_least(training, MIN_TRAINING_ROWS), additive_fit_predict(BASE_MODEL))
     cross_validated = (
-        workspace.save("additive_block_residuals", blocks)
+        workspace.save(BLOCK_RESIDUALS, _block_residuals(training))
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("n_train"),
@@ -73,6 +75,17 @@ def additive_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     )
 
 
+def additive_candidate_terms(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Test per series which of the features that the base model leaves out would explain its out-of-block residuals.
+
+    Reuses the residuals of :func:`additive_validation` if the output folder has them, and saves them otherwise.
+    """
+    workspace = Workspace(spark, output_dir)
+    training = _base_rows(spark, input_dir, workspace).where(F.isnotnull(TARGET) & through(TRAIN_END))
+    residuals = workspace.read_or_build(BLOCK_RESIDUALS, lambda: _block_residuals(training))
+    return find_missed_effects(join_days(residuals, training), "residual", UNUSED_COVARIATES)
+
+
 def additive_corrected_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each future day with the base model, plus a second additive model of the base model's residuals.
 
@@ -136,5 +149,10 @@ def _base_rows(spark: SparkSession, input_dir: str, workspace: Workspace) -> Dat
     return model_rows(treated_table(Inputs(spark, input_dir), workspace), BASE_MODEL)
 
 
+def _block_residuals(training: DataFrame) -> DataFrame:
+    rows = spread_series(training.select(*DAY_KEY, TARGET, *input_columns(BASE_MODEL)))
+    return out_of_block_forecasts(series_with_at_least(rows, MIN_TRAINING_ROWS), additive_fit_predict(BASE_MODEL))
+
+
 def _fit_base(rows: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.save("additive_models", fit_additive(rows, BASE_MODEL))

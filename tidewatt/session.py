@@ -8,7 +8,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording a Python call site for every column expression triples the time it takes to build wide plans.
+    # The plans are wide: keep their generated code, and split methods that the JVM would refuse to compile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A stream that catches up on a backlog holds many open days per series, more than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
