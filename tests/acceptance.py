@@ -7,7 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.brute_force import TERMS, days_of, filter_designs, pinball, root_mean_square, textbook_filter, textbook_smoother
+from tests.brute_force import (
+    TERMS,
+    days_of,
+    filter_designs,
+    pinball,
+    root_mean_square,
+    textbook_filter,
+    textbook_smoother,
+)
 from tests.support import KEY
 from tidewatt.conventions import HISTORY_END, QUANTILE_LEVELS, QUANTILES, TRAIN_END
 
@@ -128,11 +136,12 @@ def additive_terms(result: pd.DataFrame, folder: str) -> None:
 
 
 def additive_summary(result: pd.DataFrame, folder: str) -> None:
-    days, fits = additive_days(folder, BASE_INPUTS).dropna(subset="net_demand"), result.set_index("series_id").sort_index()
-    targets = days.groupby("series_id").actual
+    days = additive_days(folder, BASE_INPUTS).dropna(subset="net_demand")
+    fits = result.set_index("series_id").sort_index()
+    targets, naive = days.groupby("series_id").actual, (days.actual - days.net_demand_1).groupby(days.series_id)
     assert fits.n_rows.to_dict() == targets.size().to_dict()
     np.testing.assert_allclose(fits.total_ss, targets.var(ddof=0) * targets.size())
-    np.testing.assert_allclose(fits.naive_rmse, (days.actual - days.net_demand_1).groupby(days.series_id).agg(root_mean_square))
+    np.testing.assert_allclose(fits.naive_rmse, naive.agg(root_mean_square))
     np.testing.assert_allclose(fits.deviance_explained, 1 - fits.rss / fits.total_ss)
     np.testing.assert_allclose(fits.root_gcv, np.sqrt(fits.n_rows * fits.rss) / (fits.n_rows - fits.edf))
     assert fits.edf.between(7, 230).all()
@@ -276,7 +285,8 @@ def approx_quantile_shift(result: pd.DataFrame, folder: str) -> None:
         assert (row.n_train, row.n_validation) == (len(earlier), len(later))
         _assert_near_quantile(earlier.r / earlier.deviation, row.shift_factor, 0.8)
         error = later.r - row.shift_factor * later.deviation
-        assert (row.pinball, row.coverage) == pytest.approx((pinball(error).mean(), (error <= 1e-9).mean()), nan_ok=True)
+        assert row.pinball == pytest.approx(pinball(error).mean(), nan_ok=True)
+        assert row.coverage == pytest.approx((error <= 1e-9).mean(), nan_ok=True)
 
 
 def _assert_near_quantile(values: pd.Series, estimate: float, level: float) -> None:
@@ -314,7 +324,8 @@ def _grid_scores(x: np.ndarray, y: np.ndarray, exponents: np.ndarray) -> tuple[n
         if not np.isnan(target):
             variance, error = 1 + covariance @ row @ row, target - theta @ row
             gain = covariance @ row / variance[:, None]
-            theta, covariance = theta + gain * error[:, None], covariance - gain[:, :, None] * (row @ covariance)[:, None]
+            theta = theta + gain * error[:, None]
+            covariance = covariance - gain[:, :, None] * (row @ covariance)[:, None]
             log_variance, squares = log_variance + np.log(variance), squares + error**2 / variance
         covariance = covariance + drift
     n = np.isfinite(y).sum()

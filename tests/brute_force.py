@@ -131,7 +131,8 @@ def residual_smooth_test(folder: str) -> pd.DataFrame:
             if r.nunique() == 1:
                 rows.append((series_id, name, len(r), None, None, None, None))
                 continue
-            rss, total, spare = least_squares(natural_basis(x, knots_of(x, 5)), r)[1], r.var() * (len(r) - 1), len(r) - 5
+            _, rss = least_squares(natural_basis(x, knots_of(x, 5)), r)
+            total, spare = r.var() * (len(r) - 1), len(r) - 5
             p_value = max((rss / total) ** (spare / 2) * (1 + spare / 2 * (1 - rss / total)), 1e-8)
             statistic = (total - rss) / 4 / (rss / spare)
             rows.append((series_id, name, len(r), 1 - rss / total, statistic, p_value, p_value < 0.05))
@@ -178,7 +179,7 @@ def holdout_refit(folder: str) -> pd.DataFrame:
         if len(earlier) < 366 or not is_unique(_linear_design(earlier)):
             continue
         both = pd.concat(
-            rows.assign(split_name=name, forecast=_linear_design(rows) @ least_squares(_linear_design(seen), seen.net_demand)[0])
+            rows.assign(split_name=name, forecast=_linear_forecast(seen, rows))
             for name, seen, rows in (("validation", earlier, later), ("test", history, future))
         )
         error = both.net_demand - both.forecast
@@ -323,5 +324,9 @@ def _day_numbers(days: pd.DataFrame) -> np.ndarray:
     return np.array([day.toordinal() for day in days.obs_date], float)
 
 
+def _linear_forecast(seen: pd.DataFrame, days: pd.DataFrame) -> np.ndarray:
+    return _linear_design(days) @ least_squares(_linear_design(seen), seen.net_demand)[0]
+
+
 def _linear_design(days: pd.DataFrame) -> np.ndarray:
     return np.hstack([days[INPUTS].to_numpy(), np.eye(7)[days.weekdays]])

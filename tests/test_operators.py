@@ -85,7 +85,8 @@ def test_scaling_learns_from_training_rows_only(spark):
 
 
 def test_only_the_chosen_years_are_rescaled(spark):
-    rows = panel_of(spark, {1: {0: 10, 1: 20, 2: 30, 400: 5, 401: 5, 800: 1}}).withColumn("cal_year", F.year("obs_date"))
+    rows = panel_of(spark, {1: {0: 10, 1: 20, 2: 30, 400: 5, 401: 5, 800: 1}})
+    rows = rows.withColumn("cal_year", F.year("obs_date"))
     assert computed(rows, scaling.rescale_years("x", [2020, 2021], (58, 96))) == [58, 77, 96, None, None, 1]
 
 
@@ -104,7 +105,7 @@ def test_gaussian_shift(spark):
 
 @pytest.mark.parametrize("by", ["series_id", "area_id"])
 def test_hinges_are_medians_of_halves(spark, by):
-    rows = panel_of(spark, {1: range(1, 7), 2: [5, None], 3: [1, 1, 1, 1, 50]}).withColumn("area_id", F.col("series_id"))
+    rows = panel_of(spark, {1: range(1, 7), 2: [5, None], 3: [1, 1, 1, 1, 50]}).withColumn(by, F.col("series_id"))
     assert frame(box_stats(rows, [by], "x"), [by]).values.tolist() == [
         [1, 6, 1, 2, 3.5, 5, 6, 0],
         [2, 1, 5, 5, 5, 5, 5, 0],
@@ -131,7 +132,8 @@ def test_too_many_groups_are_joined_over_salted_keys(spark):
 
 
 def test_histogram_edges(spark):
-    bins = frame(histogram(panel_of(spark, {1: [0, 1, 4, None], 2: [7, 7]}), ["series_id"], "x", 4), ["series_id", "bin_no"])
+    rows = panel_of(spark, {1: [0, 1, 4, None], 2: [7, 7]})
+    bins = frame(histogram(rows, ["series_id"], "x", 4), ["series_id", "bin_no"])
     assert bins.n_values.tolist() == [1, 1, 0, 1, 2, 0, 0, 0]
     assert bins.bin_end.tolist() == [1, 2, 3, 4, 7, 7, 7, 7]
 
@@ -169,7 +171,8 @@ def test_near_ties_go_to_the_preferred_candidate(spark):
 
 
 def test_scorers_bring_their_own_arguments_and_direction(spark):
-    rows = panel_of(spark, {1: range(4), 2: range(2)}).selectExpr("*", "x AS net_demand", "x - 1 AS low", "x + 2 AS high")
+    rows = panel_of(spark, {1: range(4), 2: range(2)})
+    rows = rows.selectExpr("*", "x AS net_demand", "x - 1 AS low", "x + 2 AS high")
     scorers = {
         "covered": Scorer(metrics.coverage, greater_is_better=True),
         "low_quantile": Scorer(metrics.pinball, {"level": 0.25}),

@@ -96,10 +96,8 @@ def test_boosting_across_blocks_scores_like_boosting_in_a_block(rows, monkeypatc
         pooled_boosting.Trial(BoostingSettings(5, 2, 0.6, quantile_level=0.8), held_out=0),
         pooled_boosting.Trial(BoostingSettings(3, 1, 0.5, quantile_level=0.3), held_out=2),
     ]
-    together, spread = (
-        pooled_boosting.held_out_losses(pooled_trees.pack_binned(hashed, N_ROWS, bins, FEATURES, size), bins, trials, 0.8)
-        for size in (100 * N_ROWS, 1500)
-    )
+    layouts = [pooled_trees.pack_binned(hashed, N_ROWS, bins, FEATURES, size) for size in (100 * N_ROWS, 1500)]
+    together, spread = (pooled_boosting.held_out_losses(blocks, bins, trials, 0.8) for blocks in layouts)
     assert spread == pytest.approx(together, rel=1e-9) and together[0] < together[1] / 3
 
 

@@ -21,7 +21,7 @@ from tidewatt.sources.workspace import Workspace, shared_folder
 
 def test_inputs_with_wrong_types_or_absent_columns_are_refused(spark, tmp_path):
     pd.DataFrame({"series_id": ["a"], "obs_date": [date(2020, 1, 1)]}).to_parquet(tmp_path / "preds_additive.parquet")
-    with pytest.raises(InputError, match="series_id should be bigint but is string.*additive should be double but is absent"):
+    with pytest.raises(InputError, match="series_id should be bigint but is string; .*additive .* is absent"):
         Inputs(spark, str(tmp_path)).check("preds_additive")
 
 
@@ -97,7 +97,7 @@ def test_a_submission_keeps_each_series_together_in_line_order(spark, generated,
     exports.submission_export(spark, generated, str(tmp_path))
     returned = exports.submission_export(spark, generated, str(tmp_path)).toPandas()
     paths = list((tmp_path / "submission_csv" / "v00002").glob("*.csv"))
-    assert all(path.read_text().startswith("series_id,Id,Net_demand\n") and '"' not in path.read_text() for path in paths)
+    assert all(text.startswith("series_id,Id,Net_demand\n") and '"' not in text for text in map(Path.read_text, paths))
     lines = pd.concat(map(pd.read_csv, paths), ignore_index=True)
     assert len(lines) == len(returned) == len(synthetic.tables()["submission_template"])
     assert (lines.series_id.diff() != 0).sum() == lines.series_id.nunique()
@@ -131,7 +131,8 @@ def test_one_series_goes_from_plain_csv_files_to_treated_features(spark, generat
     outputs = Workspace(spark, str(tmp_path / "out"))
     scaling = outputs.table("feature_scaling").read().toPandas().set_index("feature_name")
     history = pd.read_csv(files["demand_history"])
-    assert (scaling.center["load_7"], scaling.spread["temp_k"]) == pytest.approx((history["Load.1"].mean(), history.Temp.std()))
+    assert scaling.center["load_7"] == pytest.approx(history["Load.1"].mean())
+    assert scaling.spread["temp_k"] == pytest.approx(history.Temp.std())
     missing = outputs.table("missing_values").read().toPandas().set_index(["is_future", "column_name"])
     assert missing.null_share[True, "net_demand"] == 1
 

@@ -1,6 +1,6 @@
 """Names, dates and levels that all jobs agree on."""
 
-from datetime import date
+from datetime import date, timedelta
 
 SERIES = "series_id"
 AREA = "area_id"
@@ -11,11 +11,12 @@ DAY_KEY = [SERIES, DATE]
 # Models are validated on the year after TRAIN_END and forecast the days after HISTORY_END.
 TRAIN_END = date(2021, 9, 1)
 HISTORY_END = date(2022, 9, 1)
+VALIDATION_YEAR = (TRAIN_END + timedelta(days=1), HISTORY_END)
 
 # The sequence model looks back one year, so no ensemble covers a series' first year.
 WARMUP_DAYS = 366
 
-# Published forecasts are judged as estimates of this quantile: a shortfall costs four times a surplus.
+# Published forecasts are scored as estimates of this quantile: a shortfall costs four times a surplus.
 SCORED_LEVEL = 0.8
 
 # Columns of a quantile forecast and their levels.

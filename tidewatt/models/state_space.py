@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Targets are absorbed this many at a time when only the likelihood is needed, which turns the loop into matrix work.
+# Targets are absorbed this many at a time, which turns a loop over rows into matrix work with the same result.
 _CHUNK = 32
 
 
@@ -38,18 +38,28 @@ class Evidence:
 def run_filter(
     x: np.ndarray, y: np.ndarray, start: Belief, drift: np.ndarray | float = 0.0, noise: float = 1.0
 ) -> tuple[np.ndarray, np.ndarray, Belief]:
-    """Each row's predictive mean and deviation before its target is seen, and the belief after the last row."""
-    theta, covariance = start.theta.copy(), start.covariance.copy()
-    step = np.eye(len(theta)) * drift
+    """Each row's predictive mean and deviation before its target is seen, and the belief after the last row.
+
+    Within a chunk, the Cholesky factor of the targets' covariance turns them into independent pieces of news, in time
+    order. A row's forecast takes in the news of the rows before it only.
+    """
+    belief, drift = start, np.broadcast_to(drift, len(start.theta))
     means, variances = np.empty((2, len(y)))
-    for at, (row, target, is_known) in enumerate(zip(x, y, ~np.isnan(y), strict=True)):
-        reach = covariance @ row
-        means[at], variances[at] = row @ theta, noise + row @ reach
-        if is_known:
-            theta += reach * ((target - means[at]) / variances[at])
-            covariance -= reach[:, None] * reach / variances[at]
-        covariance += step
-    return means, np.sqrt(variances), Belief(theta, covariance)
+    for first in range(0, len(y), _CHUNK):
+        rows = slice(first, first + _CHUNK)
+        design, known = x[rows], np.flatnonzero(~np.isnan(y[rows]))
+        steps = np.arange(len(design))
+        joint, reach = _covariances(design, steps, belief.covariance, drift, noise)
+        expected = design @ belief.theta
+        to_news = np.linalg.inv(np.linalg.cholesky(joint[known][:, known]))
+        news, on_theta = to_news @ (y[rows] - expected)[known], to_news @ reach.T[known]
+        on_later_rows = to_news @ joint[known] * (known[:, None] < steps)
+        means[rows] = expected + news @ on_later_rows
+        variances[rows] = joint.diagonal() - np.square(on_later_rows).sum(axis=0)
+        belief = Belief(
+            belief.theta + news @ on_theta, belief.covariance + np.diag(drift * len(design)) - on_theta.T @ on_theta
+        )
+    return means, np.sqrt(variances), belief
 
 
 def score_drifts(x: np.ndarray, y: np.ndarray, drifts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,29 +96,26 @@ def weigh_evidence(x: np.ndarray, y: np.ndarray, start: Belief, drift: np.ndarra
     for first in range(0, len(known), _CHUNK):
         rows = known[first : first + _CHUNK]
         design, steps = x[rows], (rows - origin).astype(float)
-        shared_steps = np.minimum.outer(steps, steps)
-        reach, drifted = covariance @ design.T, design * drift
-        joint = design @ reach + drifted @ design.T * shared_steps
-        joint.flat[:: len(rows) + 1] += noise
+        joint, reach = _covariances(design, steps, covariance, drift, noise)
         precision, error = np.linalg.inv(joint), y[rows] - design @ theta
-        surprise, reach = precision @ error, reach + drifted.T * steps
-        gain = reach @ precision
+        surprise, gain = precision @ error, reach @ precision
         log_likelihood -= np.log(np.linalg.cholesky(joint).diagonal()).sum() + error @ surprise / 2
         theta, covariance = theta + gain @ error, covariance + np.diag(drift * steps[-1]) - gain @ reach.T
         covariance, origin = (covariance + covariance.T) / 2, rows[-1]
-        chunks.append((rows, design, steps, shared_steps, precision, surprise, gain))
+        chunks.append((rows, design, steps, precision, surprise, gain))
 
     size = x.shape[1]
     later_pull, later_certainty = np.zeros(size), np.zeros((size, size))
     pulls, noise_slope, drift_slopes = np.zeros(len(y)), 0.0, np.zeros(size)
-    for rows, design, steps, shared_steps, precision, surprise, gain in reversed(chunks):
+    for rows, design, steps, precision, surprise, gain in reversed(chunks):
         passed_on = later_certainty @ gain
         pull, certainty = surprise - later_pull @ gain, precision + gain.T @ passed_on
         excess = pull[:, None] * pull - certainty
         pulls[rows] = pull
         noise_slope += excess.trace() / 2
-        through_chunk = excess * shared_steps @ design / 2 + ((later_pull[:, None] * pull + passed_on) * steps).T
-        drift_slopes += (through_chunk * design).sum(axis=0)
+        within = excess * np.minimum.outer(steps, steps) @ design / 2
+        with_later = (later_pull[:, None] * pull + passed_on) * steps
+        drift_slopes += ((within + with_later.T) * design).sum(axis=0)
         drift_slopes += steps[-1] * (later_pull * later_pull - later_certainty.diagonal()) / 2
         mixed = passed_on @ design
         later_pull = later_pull + pull @ design
@@ -123,3 +130,13 @@ def smooth(x: np.ndarray, y: np.ndarray, start: Belief, drift: np.ndarray, noise
     from_here_on = np.cumsum(pulls[::-1], axis=0)[::-1]
     first = start.theta + start.covariance @ from_here_on[0]
     return np.cumsum(np.vstack([first, drift * from_here_on[1:]]), axis=0)
+
+
+def _covariances(
+    design: np.ndarray, steps: np.ndarray, covariance: np.ndarray, drift: np.ndarray, noise: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """For targets ``steps`` rows after a belief: their covariance, and that of later coefficients with them."""
+    reach, drifted = covariance @ design.T, design * drift
+    joint = design @ reach + drifted @ design.T * np.minimum.outer(steps, steps)
+    joint.flat[:: len(design) + 1] += noise
+    return joint, reach + drifted.T * steps

@@ -128,7 +128,9 @@ def histogram(bins: Bins, codes: np.ndarray, statistics: np.ndarray, slots: np.n
     return sums.reshape(n_slots, n_cells)
 
 
-def candidate_histogram(tree: Tree, bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth) -> np.ndarray:
+def candidate_histogram(
+    tree: Tree, bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth
+) -> np.ndarray:
     """These rows' share of the open nodes' histograms, cut down to the cells of each node's candidate features."""
     slots = tree.leaves(codes) - (len(tree.left) - tree.open_nodes)
     is_open = slots >= 0
@@ -192,7 +194,8 @@ def grow(bins: Bins, codes: np.ndarray, statistics: np.ndarray, growth: Growth)
         is_smaller = np.zeros(len(tree.left), bool)
         is_smaller[first_open + smaller] = True
         rows = np.flatnonzero(is_smaller.take(nodes))
-        part = histogram(bins, codes.take(rows, axis=0), statistics[rows], (nodes[rows] - first_open) >> 1, len(smaller))
+        pairs = (nodes[rows] - first_open) // 2
+        part = histogram(bins, codes.take(rows, axis=0), statistics[rows], pairs, len(smaller))
         rest = sums[tree.left[first_open - len(sums) : first_open] >= first_open]
         rest -= part
         sums = np.empty((tree.open_nodes, sums.shape[1]), complex)

@@ -63,16 +63,15 @@ def expand(rows: DataFrame, column: str, names: Sequence[str], cyclic: bool = Fa
             {
                 "_before": 1 - F.col("_after"),
                 "_next": (F.col("_at") + 1) % width,
-                "_left": F.slice(bends, F.col("_at") * width + 1, width),
-                "_right": F.slice(bends, (F.col("_at") + 1) * width + 1, width),
-                "_left_weight": _bend_weight(1 - F.col("_after")),
-                "_right_weight": _bend_weight(F.col("_after")),
+                "_bends": F.slice(bends, F.col("_at") * width + 1, 2 * width),
+                "_left": _bend_weight(1 - F.col("_after")),
+                "_right": _bend_weight(F.col("_after")),
             }
         )
-        .withColumn("_bent", F.expr("zip_with(_left, _right, (l, r) -> l * _left_weight + r * _right_weight)"))
     )
     functions = [
-        f"if(_at = {j}, _before, if(_next = {j}, _after, 0D)) + get(_bent, {j}) AS {name}"
+        f"if(_at = {j}, _before, if(_next = {j}, _after, 0D))"
+        f" + _left * get(_bends, {j}) + _right * get(_bends, {width + j}) AS {name}"
         for j, name in enumerate(names)
     ]
     return located.selectExpr(*(name for name in rows.columns if name not in (knots, bends)), *functions)

@@ -16,5 +16,6 @@ WITH days AS (
     GROUP BY d.series_id, n_rows
 )
 SELECT *,
-    n_rows = n_days AND missing_days + null_targets + lag_1_mismatches + lag_7_mismatches + balance_errors = 0 AS is_clean
+    n_rows = n_days
+        AND missing_days + null_targets + lag_1_mismatches + lag_7_mismatches + balance_errors = 0 AS is_clean
 FROM report

@@ -1,2 +1,2 @@
--- The round trip through CSV loses nothing.
+-- Writing as CSV and reading back loses nothing.
 SELECT * FROM ${prepare_features}

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import AREA, DAY_KEY, HISTORY_END, SERIES, TARGET, TRAIN_END
+from tidewatt.conventions import AREA, DAY_KEY, HISTORY_END, SERIES, TARGET, VALIDATION_YEAR
 from tidewatt.functions.calendar import through
 from tidewatt.functions.metrics import pinball_loss, residual
 from tidewatt.functions.transforms import mean_of
 from tidewatt.operators.alignment import after_warmup
 from tidewatt.operators.blending import blend_at_step, sweep_weights
 from tidewatt.operators.columns import union_all
-from tidewatt.operators.panel import join_days
+from tidewatt.operators.panel import between_dates, join_days
 from tidewatt.operators.selection import mark_best
 from tidewatt.plans.delivered import FAMILIES, FORECAST_COLUMNS, common_forecasts, delivered
 from tidewatt.sources.inputs import Inputs
@@ -62,7 +62,7 @@ def best_blend_forecast(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
     members = common_forecasts(inputs, WEIGHTED_MODELS)
-    last_year = join_days(inputs.history(TARGET), members).where(~through(TRAIN_END) & through(HISTORY_END))
+    last_year = between_dates(join_days(inputs.history(TARGET), members), *VALIDATION_YEAR)
     best = mark_best(sweep_weights(last_year, *WEIGHTED_MODELS), [SERIES], "pinball", "weight_step").where("is_best")
     weights = workspace.save(
         "blend_weights", best.select(SERIES, "weight_step", F.col("pinball").alias("validation_pinball"))

@@ -9,5 +9,6 @@ WITH days AS (
     FROM days WHERE time_idx >= 0 WINDOW k AS (PARTITION BY series_id)
 )
 SELECT series_id, obs_date, is_future, (target - center) / nullif(spread, 0) AS target, dayofyear_scaled, year_scaled,
-    time_idx, (q0 - center) / nullif(spread, 0) AS q0, (additive - center) / nullif(spread, 0) AS additive, center, spread
+    time_idx, (q0 - center) / nullif(spread, 0) AS q0, (additive - center) / nullif(spread, 0) AS additive,
+    center, spread
 FROM ${align_forecasts} JOIN kept USING (series_id, obs_date)

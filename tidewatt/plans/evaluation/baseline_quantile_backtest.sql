@@ -1,6 +1,7 @@
 WITH days AS (SELECT DISTINCT series_id, obs_date, net_demand FROM demand_history WHERE net_demand IS NOT NULL),
 simple AS (
-    SELECT *, lag(net_demand) OVER w AS lag_1, avg(net_demand) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS mean_7
+    SELECT *, lag(net_demand) OVER w AS lag_1,
+        avg(net_demand) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS mean_7
     FROM days WINDOW w AS (PARTITION BY series_id ORDER BY obs_date)
     QUALIFY lag(obs_date, 7) OVER w = obs_date - 7
 ), shifts AS (

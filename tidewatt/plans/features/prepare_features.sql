@@ -18,7 +18,8 @@ WITH repaired AS (
     FROM repaired
     WINDOW s AS (PARTITION BY series_id)
 ), means AS (
-    SELECT series_id, avg(COLUMNS('^(temp|wind|nebulosity|load|solar|trend)')) FROM derived WHERE NOT is_future GROUP BY ALL
+    SELECT series_id, avg(COLUMNS('^(temp|wind|nebulosity|load|solar|trend)'))
+    FROM derived WHERE NOT is_future GROUP BY ALL
 ), deviations AS (
     SELECT series_id, nullif(stddev_samp(COLUMNS('^(temp|wind|nebulosity|load|solar|trend)')), 0)
     FROM derived WHERE NOT is_future GROUP BY ALL
@@ -40,7 +41,8 @@ SELECT series_id, area_id, obs_date, net_demand, net_demand_1, net_demand_7,
     (d.wind - m.wind) / s.wind AS wind,
     (d.wind_weighted_ratio - m.wind_weighted_ratio) / s.wind_weighted_ratio AS wind_weighted_ratio,
     (d.nebulosity - m.nebulosity) / s.nebulosity AS nebulosity,
-    (d.nebulosity_weighted_ratio - m.nebulosity_weighted_ratio) / s.nebulosity_weighted_ratio AS nebulosity_weighted_ratio,
+    (d.nebulosity_weighted_ratio - m.nebulosity_weighted_ratio) / s.nebulosity_weighted_ratio
+        AS nebulosity_weighted_ratio,
     toy, year_scaled, weekdays, bh_before, bh, bh_after, dls, summer_break, christmas_break,
     holiday, holiday_zone_a, holiday_zone_b, holiday_zone_c, bh_holiday,
     (d.trend - m.trend) / s.trend AS net_demand_1_trend,

@@ -9,6 +9,7 @@ WITH split AS (
 SELECT series_id, obs_date, split_name,
     CASE WHEN split_name = 'train' AND n > 10
         THEN list_max([k FOR k IN range(10) IF 1 + k * (n - 1) // 10 <= row_no]) END::INT AS block_no,
-    CASE WHEN NOT is_future THEN ntile(3) OVER (PARTITION BY series_id, is_future ORDER BY obs_date) - 1 END::INT AS fold_no,
+    CASE WHEN NOT is_future
+        THEN ntile(3) OVER (PARTITION BY series_id, is_future ORDER BY obs_date) - 1 END::INT AS fold_no,
     NOT is_future AND row_number() OVER (PARTITION BY series_id, is_future ORDER BY obs_date DESC) <= 2 AS is_holdout
 FROM split

@@ -40,7 +40,7 @@ def model_rows(treated: DataFrame, terms: Sequence[Term]) -> DataFrame:
 
 
 def additive_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge each series' base model by ten-block cross-validation, and on the last history year.
+    """Score each series' base model by ten-block cross-validation, and on the last history year.
 
     That year is also scored as a 0.95 quantile, with a Gaussian ``shift`` from the out-of-block residuals.
     Saves ``additive_block_residuals`` and ``additive_validation_models``.

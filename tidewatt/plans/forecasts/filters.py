@@ -83,7 +83,8 @@ def kalman_resume(spark: SparkSession, input_dir: str, output_dir: str | None =
     saved = workspace.save("states_saved", trained_states(earlier))
     resumed = workspace.save("states_resumed", kalman.advance_states(saved, later, FILTER_INPUTS))
 
-    states = union_all(saved.withColumn("state_name", F.lit("saved")), resumed.withColumn("state_name", F.lit("resumed")))
+    named = {"saved": saved, "resumed": resumed}
+    states = union_all(*(table.withColumn("state_name", F.lit(name)) for name, table in named.items()))
     at = F.col("position")
     return states.select("*", F.posexplode(F.lit(FEATURES)).alias("position", "term_name")).select(
         *(SERIES, "state_name", "term_name"),
@@ -104,7 +105,8 @@ def kalman_adaptation_backtest(spark: SparkSession, input_dir: str) -> DataFrame
     A ``frozen`` filter stops learning with the history, a ``static`` one goes on, and a ``dynamic`` one also drifts.
     """
     inputs = Inputs(spark, input_dir)
-    days = join_days(inputs.days(TARGET, required=FILTER_INPUTS), current_actuals(inputs.raw("demand_feed")), how="left")
+    actuals = current_actuals(inputs.raw("demand_feed"))
+    days = join_days(inputs.days(TARGET, required=FILTER_INPUTS), actuals, how="left")
     design = _design(days.withColumn("observed", F.when(F.col("is_future"), F.col("actual")).otherwise(F.col(TARGET))))
     methods = {"frozen": (TARGET, 0.0), "static": ("observed", 0.0), "dynamic": ("observed", DEFAULT_DRIFT)}
     forecasts = kalman.compare_filters(design, FEATURES, methods, keep=["is_future", "actual"])

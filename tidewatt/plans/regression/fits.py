@@ -45,7 +45,8 @@ def holdout_refit(spark: SparkSession, input_dir: str, output_dir: str | None =
     inputs = Inputs(spark, input_dir)
     history = one_hot(inputs.history("weekdays", required=[TARGET, *LINEAR_INPUTS]), WEEKDAY_LEVELS)
     serves = F.when(through(TRAIN_END), F.lit(["validation", "test"])).otherwise(F.lit(["test"]))
-    fits = fit_least_squares(history.withColumn("split_name", F.explode(serves)), [SERIES, "split_name"], LINEAR_FEATURES)
+    training = history.withColumn("split_name", F.explode(serves))
+    fits = fit_least_squares(training, [SERIES, "split_name"], LINEAR_FEATURES)
     is_validated = (
         (F.col("split_name") == "validation") & (F.col("n_rows") >= MIN_LINEAR_ROWS) & F.isnotnull("coefficients")
     )

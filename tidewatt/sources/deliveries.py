@@ -27,6 +27,7 @@ FORECAST_FIELDS = {
 
 FILE_COLUMNS = ["file_id", SERIES, "file_kind", "received_at"]
 _LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text"]
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _WHOLE = r"\A[+-]?\d++\z"
 
@@ -111,7 +112,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def _split_lines(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("csv_text", r"\A﻿", "")
+    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
     return files.select(*FILE_COLUMNS, F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))
 
 
