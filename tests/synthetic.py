@@ -147,7 +147,7 @@ def _inbox(truth: pd.DataFrame) -> pd.DataFrame:
     extract = restated.rename(columns={"obs_date": "Date", "load_mw": "Load", "load_1": "Load.1"}).to_csv(index=False)
     files = [
         (STEADY, "daily", 1, extract),
-        (STEADY, "daily", 2, '\ufeff"Date","NET_DEMAND",Note,BH\r\n\r\n2019-12-20, "7e2" ,révisé,1\r\n2019-12-20,NA,x,'),
+        (STEADY, "daily", 2, '\ufeff"Date",NET_DEMAND,Note,BH\r\n\r\n2019-12-20, "7e2" ,révisé,1\r\n2019-12-20,NA,x,'),
         (STEADY, "daily", 2, "Date,Net_demand\n2019-12-21,5\n2012-01-01,.5\n2019-02-30,1\n2019-12-22\n2019-12-23,x\n"),
         (NEW, "daily", 0, "Year,Date\n2020.0,2020-01-01\n9999999999,2020-01-02\n2020,2020-1-3\n2020,\n2020,2020-01-05"),
         (STEADY, "daily", 3, "Date,Load.1,load_1\n2019-12-20,1,2\n"),

@@ -40,6 +40,7 @@ def plan_of(spark, generated, capsys):
         ("mean_blend", 4),
         ("model_disagreement", 4),
         ("point_metrics", 5),
+        ("blend_sweep", 5),
         ("custom_scorer_selection", 5),
     ],
 )

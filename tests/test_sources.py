@@ -55,7 +55,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert table.read().count() == 0
     table.write(table_of(spark, [(2020, "a", 1), (2021, "b", 1), (2021, "c", 1)], schema))
     changes = table_of(spark, [(2021, "b", 5), (2022, "d", 5)], schema)
-    table.merge(changes, lambda rows: rows.groupBy("year", "name").agg(F.max("value").alias("value")))
+    table.merge(changes, ["name"], lambda rows: rows.groupBy("year", "name").agg(F.max("value").alias("value")))
     assert sorted(table.read().collect()) == [(2020, "a", 1), (2021, "b", 5), (2021, "c", 1), (2022, "d", 5)]
     assert sorted(path.name for path in (tmp_path / "values" / "v00002").glob("part=*")) == ["part=2021", "part=2022"]
 

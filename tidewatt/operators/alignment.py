@@ -5,26 +5,27 @@ from pyspark.sql import functions as F
 
 from tidewatt.conventions import DATE, DAY_KEY, HISTORY_END, SERIES, TARGET, WARMUP_DAYS
 from tidewatt.functions.calendar import nth_day, nth_future_day, through
-from tidewatt.operators.panel import whole_series
 
 
-def date_by_position(lines: DataFrame, history: DataFrame) -> DataFrame:
+def with_first_day(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``first_day``: the series' first day in ``history``, or null if it has none."""
+    return rows.join(history.groupBy(SERIES).agg(F.min(DATE).alias("first_day")), SERIES, "left")
+
+
+def date_by_position(lines: DataFrame) -> DataFrame:
     """Replace ``split_name`` and ``line_no`` by the day they stand for, so that a missing line shifts nothing.
 
-    ``train`` lines count from the series' first day in ``history``, and ``test`` lines from the first future day.
-    Lines of other splits are dropped, and so are train lines that have no history or run past its end.
+    ``train`` lines count from the series' ``first_day``, and ``test`` lines from the first future day. Lines of other
+    splits are dropped, and so are train lines that have no history or run past its end.
     """
-    first_days = history.groupBy(SERIES).agg(F.min(DATE).alias("first_day"))
     is_train, is_test = F.col("split_name") == "train", F.col("split_name") == "test"
     day = F.when(is_train, nth_day("first_day", "line_no")).otherwise(nth_future_day("line_no"))
-    dated = lines.join(first_days, SERIES, "left").withColumn(DATE, day)
-    return dated.where(is_test | (is_train & through(HISTORY_END))).drop("split_name", "line_no", "first_day")
+    return lines.withColumn(DATE, day).where(is_test | (is_train & through(HISTORY_END))).drop("split_name", "line_no")
 
 
 def after_warmup(days: DataFrame, warmup_days: int = WARMUP_DAYS) -> DataFrame:
-    """The days at least ``warmup_days`` after their series' first history day, which ``time_idx`` counts from 0."""
-    first_day = F.min(F.when(through(HISTORY_END), F.col(DATE))).over(whole_series())
-    return days.withColumn("time_idx", F.datediff(DATE, first_day) - warmup_days).where(F.col("time_idx") >= 0)
+    """The days at least ``warmup_days`` after their series' ``first_day``, which ``time_idx`` counts from 0."""
+    return days.withColumn("time_idx", F.datediff(DATE, "first_day") - warmup_days).where(F.col("time_idx") >= 0)
 
 
 def fill_template(template: DataFrame, future: DataFrame, forecasts: DataFrame, column: str) -> DataFrame:

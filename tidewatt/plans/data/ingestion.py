@@ -1,6 +1,6 @@
 """Reading delivered CSV files, and merging them into the stored history and the forecast store."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +43,11 @@ def merge_daily_files(spark: SparkSession, input_dir: str, output_dir: str | Non
     original history: ``kept``, ``updated`` or ``inserted``.
     """
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
-
-    def resolve(rows: DataFrame) -> DataFrame:
-        return latest_by(rows, DAY_KEY, DELIVERY_ORDER, **{AREA: F.max(AREA), "is_original": F.max("is_original")})
-
     original = inputs.history().withColumn("is_original", F.lit(True))
     changes = _daily_lines(inputs, workspace).withColumn("is_original", F.lit(False))
+    store = _merge_into(workspace, "history_store", DAY_KEY, original, changes, lasting=[AREA, "is_original"])
     change_kind = F.when(F.isnull("file_id"), "kept").when(F.col("is_original"), "updated").otherwise("inserted")
-    return _merge_into(workspace, "history_store", original, changes, resolve).select(
+    return store.select(
         *DAY_KEY, change_kind.alias("change_kind"), F.col("file_id").alias("source_file_id"), *DAILY_VALUES
     )
 
@@ -66,9 +63,9 @@ def forecast_store_upsert(spark: SparkSession, input_dir: str, output_dir: str |
     store = _merge_into(
         workspace,
         "forecast_store",
+        key,
         original.where(F.isnotnull("forecast")),
         _forecast_lines(inputs, workspace).where(F.isnotnull("forecast")),
-        lambda rows: latest_by(rows, key, DELIVERY_ORDER),
     )
     return store.select(*key, "forecast", F.col("file_id").alias("source_file_id"))
 
@@ -87,13 +84,22 @@ def _forecast_lines(inputs: Inputs, workspace: Workspace) -> DataFrame:
 
 
 def _merge_into(
-    workspace: Workspace, name: str, original: DataFrame, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+    workspace: Workspace,
+    name: str,
+    key: Sequence[str],
+    original: DataFrame,
+    changes: DataFrame,
+    lasting: Sequence[str] = (),
 ) -> DataFrame:
-    """Create a store by year if there is none yet, rewrite the years that have changes, and read it back."""
+    """Create a store by year if there is none yet, rewrite the years that have changes, and read it back.
+
+    The latest delivery replaces a key's whole row, except for the ``lasting`` columns.
+    """
     original, changes = (rows.withColumn("year", F.year(DATE)) for rows in (original, changes))
     original = union_all(original, changes.limit(0))
     store = workspace.partitioned(name, "year", original.schema)
     if not store.exists():
         store.write(original)
-    store.merge(changes, resolve)
+    carried_over = {column: F.max(column) for column in lasting}
+    store.merge(changes, key, lambda rows: latest_by(rows, key, DELIVERY_ORDER, **carried_over))
     return store.read()

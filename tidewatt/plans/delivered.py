@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tidewatt.conventions import QUANTILES, TARGET
 from tidewatt.functions.metrics import residual
-from tidewatt.operators.alignment import date_by_position
+from tidewatt.operators.alignment import after_warmup, date_by_position, with_first_day
 from tidewatt.operators.panel import join_days
 from tidewatt.sources.inputs import Inputs
 
@@ -16,9 +16,12 @@ FORECAST_COLUMNS = [column for columns in FAMILIES.values() for column in column
 
 
 def delivered(inputs: Inputs, family: str, complete: bool = False) -> DataFrame:
-    """One family's forecasts by series and day. With ``complete``, only the days on which none of them is null."""
+    """One family's forecasts by series and day. With ``complete``, only the days on which none of them is null.
+
+    The forest's rows keep the ``first_day`` from which they were dated.
+    """
     rows = inputs.table(f"preds_{family}", required=FAMILIES[family] if complete else ())
-    return date_by_position(rows, inputs.raw("demand_history")) if family == "forest" else rows
+    return date_by_position(with_first_day(rows, inputs.raw("demand_history"))) if family == "forest" else rows
 
 
 def common_forecasts(inputs: Inputs, families: Sequence[str] = tuple(FAMILIES), complete: bool = False) -> DataFrame:
@@ -26,6 +29,11 @@ def common_forecasts(inputs: Inputs, families: Sequence[str] = tuple(FAMILIES),
     return join_days(*(delivered(inputs, family, complete) for family in families))
 
 
+def aligned_with(inputs: Inputs, days: DataFrame) -> DataFrame:
+    """The days after the warm-up year on which all families have a row, with their forecasts."""
+    return after_warmup(join_days(days, common_forecasts(inputs)))
+
+
 def additive_residuals(inputs: Inputs, *columns: str) -> DataFrame:
     """The additive model's ``residual`` and further history columns, on the days with a target and a forecast."""
     days = join_days(inputs.history(*columns, required=[TARGET]), delivered(inputs, "additive", complete=True))

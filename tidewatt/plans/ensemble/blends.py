@@ -7,12 +7,12 @@ from tidewatt.conventions import AREA, DAY_KEY, HISTORY_END, SERIES, TARGET, VAL
 from tidewatt.functions.calendar import through
 from tidewatt.functions.metrics import pinball_loss, residual
 from tidewatt.functions.transforms import mean_of
-from tidewatt.operators.alignment import after_warmup
+from tidewatt.operators.alignment import after_warmup, with_first_day
 from tidewatt.operators.blending import blend_at_step, sweep_weights
 from tidewatt.operators.columns import union_all
 from tidewatt.operators.panel import between_dates, join_days
 from tidewatt.operators.selection import mark_best
-from tidewatt.plans.delivered import FAMILIES, FORECAST_COLUMNS, common_forecasts, delivered
+from tidewatt.plans.delivered import FAMILIES, FORECAST_COLUMNS, aligned_with, common_forecasts, delivered
 from tidewatt.sources.inputs import Inputs
 from tidewatt.sources.workspace import Workspace
 
@@ -26,7 +26,7 @@ def align_forecasts(spark: SparkSession, input_dir: str, output_dir: str | None
     Saves ``aligned_forecasts``, and in ``alignment_report`` how many of each model's days did not make it.
     """
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
-    joined = join_days(after_warmup(inputs.days(AREA, TARGET)), common_forecasts(inputs))
+    joined = aligned_with(inputs, inputs.days(AREA, TARGET))
     columns = [*DAY_KEY, AREA, "is_future", F.col(TARGET).alias("target"), *FORECAST_COLUMNS]
     aligned = workspace.save("aligned_forecasts", joined.select(*columns))
     offered = union_all(*(delivered(inputs, family).select(F.lit(family).alias("model_name")) for family in FAMILIES))
@@ -51,8 +51,8 @@ def mean_blend(spark: SparkSession, input_dir: str) -> DataFrame:
 def blend_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per series how the pinball loss changes as weight moves in tenths from the boosted to the additive model."""
     inputs = Inputs(spark, input_dir)
-    days = join_days(after_warmup(inputs.history(TARGET)), common_forecasts(inputs, WEIGHTED_MODELS, complete=True))
-    return sweep_weights(days, *WEIGHTED_MODELS)
+    days = join_days(inputs.history(required=[TARGET]), common_forecasts(inputs, WEIGHTED_MODELS, complete=True))
+    return sweep_weights(after_warmup(with_first_day(days, inputs.raw("demand_history"))), *WEIGHTED_MODELS)
 
 
 def best_blend_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

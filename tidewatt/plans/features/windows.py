@@ -1,6 +1,8 @@
 """Features and labels that depend on a day's place in its series: lags, rolling frames, folds and forecast origins."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.conventions import DATE, DAY_KEY, SERIES, TARGET
@@ -24,10 +26,17 @@ def lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
     return lagged.select(*DAY_KEY, time_index().alias("time_idx"), "is_gap", *MEASURES, *LAGS)
 
 
-def rolling_custom_aggregate(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give demand, load and temperature a robust trend: the mean of the last seven rows without their extremes."""
-    columns = ["net_demand_1", "load_1", "temp_k"]
-    trends = rolling_apply(Inputs(spark, input_dir).days(*columns), columns, 7, trimmed_mean, "trimmed")
+def rolling_custom_aggregate(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    columns: Sequence[str] = ("net_demand_1", "load_1", "temp_k"),
+    width: int = 7,
+    aggregate: Callable[[Column], Column] = trimmed_mean,
+    suffix: str = "trimmed",
+) -> DataFrame:
+    """Apply an aggregate to rolling frames. By default it is a robust trend: a week's mean without its extremes."""
+    trends = rolling_apply(Inputs(spark, input_dir).days(*columns), columns, width, aggregate, suffix)
     return trends.drop("is_future", *columns)
 
 

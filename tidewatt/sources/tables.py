@@ -92,14 +92,17 @@ class PartitionedTable(Versions):
         labelled = rows.select(*self.schema.names, F.col(self.partition).alias("part"))
         self.publish(labelled.write.format("parquet").partitionBy("part"))
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list:
+    def merge(self, changes: DataFrame, key: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> list:
         """Upsert ``changes``, and return the partitions they touch. No other partition is read or written.
 
-        ``resolve`` gets the stored and the new rows together and must return one row per key.
+        ``resolve`` gets the changes together with the stored rows of their keys, and must return one row per key.
+        The other stored rows are only copied, without a shuffle as long as Spark finds the keys few enough.
         """
         touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
         if touched:
-            self.write(resolve(self.read(touched).unionByName(changes, allowMissingColumns=True)))
+            stored, keys = self.read(touched), changes.select(*key).distinct()
+            contested = stored.join(keys, list(key), "left_semi").unionByName(changes, allowMissingColumns=True)
+            self.write(stored.join(keys, list(key), "left_anti").unionByName(resolve(contested)))
         return touched
 
 

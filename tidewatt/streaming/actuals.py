@@ -111,4 +111,4 @@ def _upsert(actuals: PartitionedTable, batch: DataFrame) -> list[date]:
     readings = batch.where(is_usable()).withColumns(
         {"first_received_at": F.col("received_at"), "is_revised": F.lit(False), MONTH: F.trunc(DATE, "month")}
     )
-    return actuals.merge(readings, lambda rows: latest_by(rows, DAY_KEY, MESSAGE_ORDER, **summary))
+    return actuals.merge(readings, DAY_KEY, lambda rows: latest_by(rows, DAY_KEY, MESSAGE_ORDER, **summary))

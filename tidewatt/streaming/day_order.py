@@ -12,7 +12,7 @@ from typing import Literal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -23,7 +23,7 @@ from tidewatt.sources.workspace import Workspace
 
 DEADLINE_DAYS = 3
 # How far files may stray from the order of receipt. Within one micro-batch any order is fine.
-ALLOWED_DISORDER = "1 hour"
+ALLOWED_DISORDER_MILLIS = 3_600_000
 
 _MILLIS_PER_DAY = 86_400_000
 _MESSAGE_FIELDS = f"{SERIES} bigint, day int, received_micros bigint, message_id bigint, {TARGET} double"
@@ -66,7 +66,7 @@ class DayOrder:
         stamped = messages.withColumn("received", F.timestamp_micros("received_micros"))
         arrays = ", ".join(f"{name} array<{sql_type}>" for name, sql_type in self._day_columns.items())
         finished = (
-            stamped.withWatermark("received", ALLOWED_DISORDER)
+            stamped.withWatermark("received", f"{ALLOWED_DISORDER_MILLIS} milliseconds")
             .groupBy(SERIES)
             .applyInPandasWithState(
                 self._update,
@@ -123,7 +123,9 @@ class DayOrder:
         if last_finished is not None:
             days = days[days["day"] > last_finished]
 
-        is_due = _deadline_millis(days["day"].astype(np.int64)) <= state.getCurrentWatermarkMs()
+        # The series' own messages show where the watermark is about to go, so a backlog never has to sit in the state.
+        own_clock = max(days["received_micros"], default=0) // 1000 - ALLOWED_DISORDER_MILLIS
+        is_due = _deadline_millis(days["day"].astype(np.int64)) <= max(state.getCurrentWatermarkMs(), own_clock)
         if is_due.any():
             carry, output = self.step(np.array(carry), days[is_due])
             last_finished, days = int(days["day"][is_due].max()), days[~is_due]
@@ -144,5 +146,5 @@ def as_dates(days: np.ndarray | pd.Series) -> np.ndarray:
     return np.asarray(days).astype("datetime64[D]").astype(object)
 
 
-def _deadline_millis(day):
+def _deadline_millis(day: int | pd.Series | Column) -> int | pd.Series | Column:
     return (day + DEADLINE_DAYS) * _MILLIS_PER_DAY
