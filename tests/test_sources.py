@@ -47,6 +47,7 @@ def test_a_failed_write_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp_
     assert table.read().count() == 3
     table.write(spark.range(5))
     assert (table.read().count(), first.count()) == (5, 3)
+    assert table.superseded()[0].endswith("v00001") and table.current() not in table.superseded()
 
 
 def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
@@ -58,6 +59,9 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table.merge(changes, ["name"], lambda rows: rows.groupBy("year", "name").agg(F.max("value").alias("value")))
     assert sorted(table.read().collect()) == [(2020, "a", 1), (2021, "b", 5), (2021, "c", 1), (2022, "d", 5)]
     assert sorted(path.name for path in (tmp_path / "values" / "v00002").glob("part=*")) == ["part=2021", "part=2022"]
+    assert table.superseded() == []
+    table.write(table_of(spark, [(2020, "a", 2)], schema))
+    assert [Path(folder).name for folder in table.superseded()] == ["v00001"]
 
 
 @pytest.mark.parametrize("job", [ingestion.merge_daily_files, ingestion.forecast_store_upsert])

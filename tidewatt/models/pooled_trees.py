@@ -60,15 +60,15 @@ def pack_binned(rows: DataFrame, n_rows: int, bins: Bins, features: Sequence[str
     return Blocks.pack(rows, n_rows, math.ceil(block_rows / _PIECES_PER_BLOCK), to_block).merged(_PIECES_PER_BLOCK)
 
 
-def grow_trees(blocks: Blocks, bins: Bins, orders: Sequence[tuple[Sample, Growth]]) -> list[Tree]:
-    """Grow one tree for each order on all blocks.
+def grow_trees(blocks: Blocks, bins: Bins, requests: Sequence[tuple[Sample, Growth]]) -> list[Tree]:
+    """Grow one tree for each request on all blocks.
 
     Trees advance one level per pass, as many at a time as their histograms allow. If the rows fill just one block,
     a task's histogram is already the total, so it finishes its trees without a shuffle. The trees are the same.
     """
 
-    def grow_whole(block: Block, order: tuple[Sample, Growth]) -> dict:
-        sample, growth = order
+    def grow_whole(block: Block, request: tuple[Sample, Growth]) -> dict:
+        sample, growth = request
         tree, _ = grow(bins, *sample(block), growth)
         return vars(tree)
 
@@ -81,14 +81,14 @@ def grow_trees(blocks: Blocks, bins: Bins, orders: Sequence[tuple[Sample, Growth
         return vars(split_candidates(tree, sums, bins, growth))
 
     if blocks.n_blocks == 1:
-        return [Tree(**fields) for fields in blocks.add_up(orders, grow_whole)]
+        return [Tree(**fields) for fields in blocks.add_up(requests, grow_whole)]
 
-    trees = [Tree.seedling()] * len(orders)
+    trees = [Tree.seedling()] * len(requests)
     node_budget = HISTOGRAM_BYTES // (np.dtype(complex).itemsize * int(bins.starts[-1]))
     while unfinished := [number for number, tree in enumerate(trees) if tree.open_nodes]:
         affordable = np.searchsorted(np.cumsum([trees[number].open_nodes for number in unfinished]), node_budget)
         wave = unfinished[: max(affordable, 1)]
-        deeper = blocks.add_up([(trees[number], *orders[number]) for number in wave], measure, split)
+        deeper = blocks.add_up([(trees[number], *requests[number]) for number in wave], measure, split)
         for number, fields in zip(wave, deeper, strict=True):
             trees[number] = Tree(**fields)
     return trees

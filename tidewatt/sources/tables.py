@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered folder, ``<table>/v00001`` and so on, and counts only once Spark has left its
 ``_SUCCESS`` marker there. A write that is stopped half-way is never read, readers of the previous version are not
-disturbed, and a rerun replaces rows instead of doubling them. Old versions are left to the storage's retention rules.
+disturbed, and a rerun replaces rows instead of doubling them. ``superseded`` lists what may be cleared away.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
@@ -44,6 +44,13 @@ class Versions:
             raise FileNotFoundError(f"nothing has been written completely to {self.path}")
         return finished[-1]
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will use. Age is no guide: an old one may hold a partition's current rows."""
+        if not self.exists():
+            return []
+        newest, in_use = _version_number(self.current()), self._in_use()
+        return sorted(folder for folder in set(self.matching("v[0-9]*")) - in_use if _version_number(folder) < newest)
+
     def publish(self, writer: DataFrameWriter) -> str:
         """Run a configured writer into the next free version, and return that folder."""
         number = max(map(_version_number, self.matching("v[0-9]*")), default=0) + 1
@@ -51,6 +58,9 @@ class Versions:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").save(folder)
         return folder
 
+    def _in_use(self) -> set[str]:
+        return {self.current()}
+
 
 @dataclass(frozen=True)
 class Table(Versions):
@@ -70,7 +80,7 @@ class Table(Versions):
 class PartitionedTable(Versions):
     """A Parquet table of which a write replaces only the partitions it has rows for, all of them at once.
 
-    The ``partition`` column must be coarse and never null, such as a year or a month.
+    The ``partition`` column must be a coarse number or date that is never null, such as a year or a month.
     """
 
     partition: str
@@ -78,10 +88,7 @@ class PartitionedTable(Versions):
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The current rows of all partitions or of some: each from the last finished version that holds it."""
-        finished = set(self.finished())
-        folders = [folder for folder in self.matching("v[0-9]*/part=*") if dirname(folder) in finished]
-        folders.sort(key=lambda folder: _version_number(dirname(folder)))
-        latest = {basename(folder).removeprefix("part="): folder for folder in folders}
+        latest = self._partition_folders()
         wanted = latest.keys() if partitions is None else latest.keys() & set(map(str, partitions))
         if not wanted:
             return self.spark.createDataFrame([], self.schema).limit(0)
@@ -105,6 +112,15 @@ class PartitionedTable(Versions):
             self.write(stored.join(keys, list(key), "left_anti").unionByName(resolve(contested)))
         return touched
 
+    def _partition_folders(self) -> dict[str, str]:
+        finished = set(self.finished())
+        folders = [folder for folder in self.matching("v[0-9]*/part=*") if dirname(folder) in finished]
+        folders.sort(key=lambda folder: _version_number(dirname(folder)))
+        return {basename(folder).removeprefix("part="): folder for folder in folders}
+
+    def _in_use(self) -> set[str]:
+        return set(map(dirname, self._partition_folders().values()))
+
 
 def records_to_table(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """A few records, such as a model's parameters, as a DataFrame. Their values may be NumPy arrays."""
