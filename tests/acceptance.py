@@ -131,6 +131,7 @@ def additive_terms(result: pd.DataFrame, folder: str) -> None:
         np.testing.assert_allclose(series.intercept, training.actual.mean())
         np.testing.assert_allclose(training[terms].mean(), 0, atol=1e-6)
         assert error_ratio(training, loss=np.square) < 0.7**2
+        assert training[terms].std().max() < training.actual.std(), "terms cancel each other out"
         for name in ("bh", "weekdays", "toy", "temp_k", "wind", "net_demand_1"):
             assert series.groupby(name)[f"term_{name}"].std(ddof=0).max() < 1e-7
 

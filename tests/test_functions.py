@@ -55,6 +55,19 @@ def test_splits_are_disjoint_at_their_boundaries(spark):
     assert names == ["train", "validation", "validation", "test"]
 
 
+def test_a_session_can_move_the_periods(spark):
+    settings = {"spark.tidewatt.trainEnd": "2024-12-31", "spark.tidewatt.historyEnd": "2025-06-30"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        splits = [calendar.split_name(F.lit(date(year, 1, 1))) for year in (2024, 2025, 2026)]
+        moved = evaluate(spark, *splits, calendar.nth_future_day(F.lit(1)))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert moved == ["train", "validation", "test", date(2025, 7, 1)]
+
+
 def test_only_real_iso_days_are_parsed(spark):
     texts = ["2020-02-29", "2021-02-29", "2020-2-9", "2020-02-09 ", "2020-02-09T00", "0000-01-01", "2020-02-09\n", ""]
     assert evaluate(spark, *(calendar.parse_date(F.lit(text)) for text in texts)) == [date(2020, 2, 29)] + [None] * 7

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from tidewatt.jobs import all_jobs, saves_outputs
@@ -19,13 +20,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
     parser.add_argument("input_dir", help="folder with the input tables")
     parser.add_argument("output_dir", help="folder for the result, and for the tables and models that the job saves")
+    parser.add_argument("--skip-result", action="store_true", help="keep only the tables that the job saves itself")
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tidewatt").setLevel(logging.INFO)
 
     spark, job = build_session(), jobs[options.job]
     folders = [options.input_dir, options.output_dir] if saves_outputs(job) else [options.input_dir]
-    result = Workspace(spark, options.output_dir).table(f"results/{options.job}")
-    result.write(job(spark, *folders))
-    print(result.current())
+    rows = job(spark, *folders)
+    if not options.skip_result:
+        result = Workspace(spark, options.output_dir).table(f"results/{options.job}")
+        result.write(rows)
+        print(result.current())
 
 
 if __name__ == "__main__":

@@ -1,6 +1,6 @@
 """Names, dates and levels that all jobs agree on."""
 
-from datetime import date, timedelta
+from datetime import date
 
 SERIES = "series_id"
 AREA = "area_id"
@@ -9,9 +9,9 @@ TARGET = "net_demand"
 DAY_KEY = [SERIES, DATE]
 
 # Models are validated on the year after TRAIN_END and forecast the days after HISTORY_END.
+# A session moves them with the settings spark.tidewatt.trainEnd and spark.tidewatt.historyEnd.
 TRAIN_END = date(2021, 9, 1)
 HISTORY_END = date(2022, 9, 1)
-VALIDATION_YEAR = (TRAIN_END + timedelta(days=1), HISTORY_END)
 
 # The sequence model looks back one year, so no ensemble covers a series' first year.
 WARMUP_DAYS = 366

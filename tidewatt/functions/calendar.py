@@ -1,9 +1,9 @@
 """Dates: strict parsing, time splits and calendar features."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.conventions import DATE, HISTORY_END, TRAIN_END
@@ -18,14 +18,34 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
-def through(last_day: date, day: ColumnOrName = DATE) -> Column:
-    """True up to and including ``last_day``."""
-    return as_column(day) <= F.lit(last_day)
+def train_end() -> date:
+    """The last day that a model may learn from before it is validated."""
+    return _session_date("spark.tidewatt.trainEnd", TRAIN_END)
 
 
-def split_name(day: ColumnOrName = DATE, train_end: date = TRAIN_END, history_end: date = HISTORY_END) -> Column:
+def history_end() -> date:
+    """The last day of the history."""
+    return _session_date("spark.tidewatt.historyEnd", HISTORY_END)
+
+
+def validation_period() -> tuple[date, date]:
+    """The first and the last history day after the training days."""
+    return train_end() + timedelta(days=1), history_end()
+
+
+def in_training(day: ColumnOrName = DATE) -> Column:
+    """True through :func:`train_end`."""
+    return as_column(day) <= F.lit(train_end())
+
+
+def in_history(day: ColumnOrName = DATE) -> Column:
+    """True through :func:`history_end`."""
+    return as_column(day) <= F.lit(history_end())
+
+
+def split_name(day: ColumnOrName = DATE) -> Column:
     """``train``, ``validation`` or ``test``: three disjoint, consecutive periods."""
-    return F.when(through(train_end, day), "train").when(through(history_end, day), "validation").otherwise("test")
+    return F.when(in_training(day), "train").when(in_history(day), "validation").otherwise("test")
 
 
 def nth_day(first_day: ColumnOrName, position: ColumnOrName) -> Column:
@@ -35,7 +55,7 @@ def nth_day(first_day: ColumnOrName, position: ColumnOrName) -> Column:
 
 def nth_future_day(position: ColumnOrName) -> Column:
     """The date of an undated forecast line, where line 1 is the day after the history."""
-    return F.date_add(F.lit(HISTORY_END), as_column(position))
+    return F.date_add(F.lit(history_end()), as_column(position))
 
 
 def month_label(day: ColumnOrName = DATE) -> Column:
@@ -53,6 +73,10 @@ def day_of_week_circle(day: ColumnOrName = DATE) -> tuple[Column, Column]:
     return _on_circle(F.dayofweek(day) - 1, 7)
 
 
+def _session_date(setting: str, default: date) -> date:
+    return date.fromisoformat(SparkSession.active().conf.get(setting, default.isoformat()))
+
+
 def _on_circle(step: Column, period: int) -> tuple[Column, Column]:
     angle = step * math.tau / period
     return F.cos(angle), F.sin(angle)

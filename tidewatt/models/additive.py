@@ -16,6 +16,8 @@ from tidewatt.operators.per_series import per_fitted_series, per_series, spread_
 
 # A yearly cycle and a trend can be told apart only in two years of data.
 MIN_TRAINING_ROWS = 730
+# Smooths that describe nearly the same thing, as the two yearly cycles do, would otherwise grow huge and cancel out.
+_OVERLAP_RIDGE = 1e-3
 
 
 def _demand_terms(lag_size: int, wind_size: int) -> tuple[Term, ...]:
@@ -121,7 +123,7 @@ def _fit(rows: pd.DataFrame, terms: Sequence[Term], target: str) -> dict:
 
     x = np.hstack(columns)
     gram = x.T @ x
-    fit = choose_smoothing(gram, x.T @ y, y @ y, len(y), all_penalties)
+    fit = choose_smoothing(gram, x.T @ y, y @ y, len(y), all_penalties, _OVERLAP_RIDGE)
     fitted_terms = [
         {
             "name": term.name,

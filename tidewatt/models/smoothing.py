@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Added to every coefficient's penalty, relative to its column, so that overlapping terms always have a solution.
-_RIDGE = 1e-8
+_MIN_RIDGE = 1e-8
 _LOG_SMOOTHING_RANGE = (-12.0, 20.0)
 _MAX_STEP = 4.0
 _MAX_ITERATIONS = 50
@@ -38,31 +38,32 @@ class PenalizedFit:
 
 
 def choose_smoothing(
-    gram: np.ndarray, moment: np.ndarray, total_ss: float, n_rows: int, penalties: np.ndarray
+    gram: np.ndarray, moment: np.ndarray, total_ss: float, n_rows: int, penalties: np.ndarray, ridge: float = 0.0
 ) -> PenalizedFit:
     """Minimise the GCV score over one parameter for each line of diagonal ``penalties``, by Newton's method.
 
-    ``gram``, ``moment`` and ``total_ss`` are X'X, X'y and y'y of the centred design and target.
+    ``gram``, ``moment`` and ``total_ss`` are X'X, X'y and y'y of the centred design and target. Every penalised
+    column also gets a fixed ``ridge``, as a share of its own sum of squares.
     """
     # Columns get unit length, and each penalty is scaled to halve a typical column of its own at smoothing 1.
     lengths = np.sqrt(np.where(gram.diagonal() > 1e-12, gram.diagonal(), 1.0))
     gram, moment, penalties = gram / np.outer(lengths, lengths), moment / lengths, penalties / lengths**2
     typical = np.array([np.median(line[line > 0]) for line in penalties])
-    penalties = penalties / typical[:, None]
+    penalties, fixed = penalties / typical[:, None], _MIN_RIDGE + ridge * penalties.any(axis=0)
 
     def solve(log_smoothing: np.ndarray) -> PenalizedFit:
         smoothing = np.exp(np.clip(log_smoothing, *_LOG_SMOOTHING_RANGE))
-        ridge = smoothing @ penalties + _RIDGE
-        inverse = np.linalg.inv(gram + np.diag(ridge))
+        total_penalty = smoothing @ penalties + fixed
+        inverse = np.linalg.inv(gram + np.diag(total_penalty))
         beta = inverse @ moment
         rss = max(total_ss - beta @ (2 * moment - gram @ beta), 0.0)
-        return PenalizedFit(smoothing, beta, inverse, 1 - ridge * inverse.diagonal(), rss, n_rows)
+        return PenalizedFit(smoothing, beta, inverse, 1 - total_penalty * inverse.diagonal(), rss, n_rows)
 
     fit = solve(np.full(len(penalties), -1.0))
     for _ in range(_MAX_ITERATIONS if len(penalties) else 0):
         if fit.rss <= 1e-12 * total_ss:
             break
-        step, before = _newton_step(fit, gram, moment, penalties), fit
+        step, before = _newton_step(fit, penalties, fixed), fit
         trials = (solve(np.log(before.smoothing) + step / 3**attempt) for attempt in range(5))
         fit = next((trial for trial in trials if trial.gcv < before.gcv), before)
         if fit.gcv > before.gcv * (1 - _TOLERANCE):
@@ -71,11 +72,11 @@ def choose_smoothing(
     return PenalizedFit(fit.smoothing / typical, fit.coefficients / lengths, inverse, fit.column_edf, fit.rss, n_rows)
 
 
-def _newton_step(fit: PenalizedFit, gram: np.ndarray, moment: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+def _newton_step(fit: PenalizedFit, penalties: np.ndarray, fixed: np.ndarray) -> np.ndarray:
     """A downhill step in the logarithms of the smoothing parameters, from the exact derivatives of ``log(gcv)``."""
     loads, beta, inverse = fit.smoothing[:, None] * penalties, fit.coefficients, fit.inverse
-    sandwich = inverse - (inverse * (loads.sum(axis=0) + _RIDGE)) @ inverse
-    pull = inverse @ (moment - gram @ beta)
+    shrinkage = inverse * (loads.sum(axis=0) + fixed)
+    sandwich, pull = inverse - shrinkage @ inverse, shrinkage @ beta
     spare = fit.n_rows - fit.edf
 
     rss_slope = loads @ (2 * pull * beta) / fit.rss

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import DATE, DAY_KEY, HISTORY_END, SERIES, TARGET, WARMUP_DAYS
-from tidewatt.functions.calendar import nth_day, nth_future_day, through
+from tidewatt.conventions import DATE, DAY_KEY, SERIES, TARGET, WARMUP_DAYS
+from tidewatt.functions.calendar import in_history, nth_day, nth_future_day
 
 
 def with_first_day(rows: DataFrame, history: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def date_by_position(lines: DataFrame) -> DataFrame:
     """
     is_train, is_test = F.col("split_name") == "train", F.col("split_name") == "test"
     day = F.when(is_train, nth_day("first_day", "line_no")).otherwise(nth_future_day("line_no"))
-    return lines.withColumn(DATE, day).where(is_test | (is_train & through(HISTORY_END))).drop("split_name", "line_no")
+    return lines.withColumn(DATE, day).where(is_test | (is_train & in_history())).drop("split_name", "line_no")
 
 
 def after_warmup(days: DataFrame, warmup_days: int = WARMUP_DAYS) -> DataFrame:

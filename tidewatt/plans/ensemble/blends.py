@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import AREA, DAY_KEY, HISTORY_END, SERIES, TARGET, VALIDATION_YEAR
-from tidewatt.functions.calendar import through
+from tidewatt.conventions import AREA, DAY_KEY, SERIES, TARGET
+from tidewatt.functions.calendar import in_history, validation_period
 from tidewatt.functions.metrics import pinball_loss, residual
 from tidewatt.functions.transforms import mean_of
 from tidewatt.operators.alignment import after_warmup, with_first_day
@@ -62,11 +62,11 @@ def best_blend_forecast(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
     members = common_forecasts(inputs, WEIGHTED_MODELS)
-    last_year = between_dates(join_days(inputs.history(TARGET), members), *VALIDATION_YEAR)
+    last_year = between_dates(join_days(inputs.history(TARGET), members), *validation_period())
     best = mark_best(sweep_weights(last_year, *WEIGHTED_MODELS), [SERIES], "pinball", "weight_step").where("is_best")
     weights = workspace.save(
         "blend_weights", best.select(SERIES, "weight_step", F.col("pinball").alias("validation_pinball"))
     )
-    future = members.where(~through(HISTORY_END)).join(weights, SERIES)
+    future = members.where(~in_history()).join(weights, SERIES)
     forecast = blend_at_step(*WEIGHTED_MODELS).alias("forecast")
     return workspace.save("blended_forecasts", future.select(*DAY_KEY, "weight_step", "validation_pinball", forecast))

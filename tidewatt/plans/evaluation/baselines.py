@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import AREA, DAY_KEY, SCORED_LEVEL, SERIES, TARGET, TIE_TOLERANCE, TRAIN_END
-from tidewatt.functions.calendar import through
+from tidewatt.conventions import AREA, DAY_KEY, SCORED_LEVEL, SERIES, TARGET, TIE_TOLERANCE
+from tidewatt.functions.calendar import in_training
 from tidewatt.functions.metrics import coverage, mae, pinball, residual
 from tidewatt.operators.calibration import gaussian_shift, with_pooled_shift
 from tidewatt.operators.columns import by_model, drop_incomplete
@@ -41,8 +41,8 @@ def baseline_quantile_backtest(spark: SparkSession, input_dir: str) -> DataFrame
     """Score yesterday's value, last week's mean and that mean with a Gaussian shift on each series' last year."""
     history = Inputs(spark, input_dir).history(required=[TARGET])
     simple = history.withColumns({"lag_1": days_earlier(TARGET, 1), "mean_7": previous_days_mean(TARGET, 7)})
-    shift = gaussian_shift(residual(TARGET, "mean_7"), SCORED_LEVEL, through(TRAIN_END))
-    validation = simple.withColumn("mean_7_shifted", F.col("mean_7") + shift).where(~through(TRAIN_END))
+    shift = gaussian_shift(residual(TARGET, "mean_7"), SCORED_LEVEL, in_training())
+    validation = simple.withColumn("mean_7_shifted", F.col("mean_7") + shift).where(~in_training())
     scores = (
         by_model(drop_incomplete(validation, BASELINES), [SERIES, TARGET], BASELINES)
         .groupBy(SERIES, "model_name")
@@ -53,7 +53,7 @@ def baseline_quantile_backtest(spark: SparkSession, input_dir: str) -> DataFrame
 
 def residual_quantile_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shift the additive forecast to two Gaussian quantiles of its training residuals, and score the last year."""
-    training = through(TRAIN_END)
+    training = in_training()
     shifts = [
         F.struct(F.lit(pct).alias("level_pct"), gaussian_shift(F.col("residual"), pct / 100, training).alias("shift"))
         for pct in SHIFT_LEVELS_PCT
@@ -78,7 +78,7 @@ def residual_quantile_shift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_quantile_shift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shift the additive forecast by a quantile of each grid area's pooled residuals, and score the last year."""
-    training = through(TRAIN_END)
+    training = in_training()
     residuals = additive_residuals(Inputs(spark, input_dir), AREA)
     error = F.when(~training, F.col("residual") - F.col("shift"))
     return (

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import AREA, DATE, DAY_KEY, HISTORY_END, QUANTILES, SERIES
-from tidewatt.functions.calendar import through
+from tidewatt.conventions import AREA, DATE, DAY_KEY, QUANTILES, SERIES
+from tidewatt.functions.calendar import in_history
 from tidewatt.functions.metrics import bias, mse, residual
 from tidewatt.operators.columns import by_model, to_long
 from tidewatt.operators.panel import join_days, whole_series
@@ -52,4 +52,4 @@ def quantile_gap_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _future_forecasts(inputs: Inputs, families: list[str], complete: bool = False) -> DataFrame:
-    return common_forecasts(inputs, families, complete).where(~through(HISTORY_END))
+    return common_forecasts(inputs, families, complete).where(~in_history())

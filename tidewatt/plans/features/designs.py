@@ -1,12 +1,10 @@
 """The tables that the tree models train on, and the encodings and scalings behind them."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import DATE, DAY_KEY, HISTORY_END, SERIES, TARGET
-from tidewatt.functions.calendar import month_label, split_name, through
+from tidewatt.conventions import DATE, DAY_KEY, SERIES, TARGET
+from tidewatt.functions.calendar import in_history, month_label, split_name
 from tidewatt.functions.transforms import inverse_softplus, membership_flag, softplus
 from tidewatt.operators import scaling
 from tidewatt.operators.categories import indicator_names, learn_levels, one_hot
@@ -44,22 +42,22 @@ FOREST_FEATURES = [
 FOREST_LEVELS = INDICATOR_LEVELS | {"month_label": list(range(1, 13))}
 
 
-def scale_target(treated: DataFrame, fit_through: date = HISTORY_END) -> DataFrame:
-    """Z-score the target and its lags per series, keeping the statistics that lead back to MW."""
-    return scaling.standardize(scaling.with_moments(treated, [TARGET], through(fit_through)), TARGET_FAMILY)
+def scale_target(treated: DataFrame, training: Column | None = None) -> DataFrame:
+    """Z-score the target and its lags by each series' ``training`` targets, or all, and keep the way back to MW."""
+    return scaling.standardize(scaling.with_moments(treated, [TARGET], training), TARGET_FAMILY)
 
 
-def boosting_design(treated: DataFrame, fit_through: date = HISTORY_END) -> DataFrame:
+def boosting_design(treated: DataFrame, training: Column | None = None) -> DataFrame:
     """The treated table with a scaled target and all of ``BOOSTING_FEATURES``."""
-    return one_hot(scale_target(treated.withColumn("time_idx", time_index()), fit_through), INDICATOR_LEVELS)
+    return one_hot(scale_target(treated.withColumn("time_idx", time_index()), training), INDICATOR_LEVELS)
 
 
-def forest_design(treated: DataFrame, fit_through: date = HISTORY_END) -> DataFrame:
+def forest_design(treated: DataFrame, training: Column | None = None) -> DataFrame:
     """The treated table with a scaled target and all of ``FOREST_FEATURES``.
 
     A tree splits on one column at a time, so plain calendar fields serve it better than sine and cosine pairs.
     """
-    return scale_target(treated, fit_through).withColumns(
+    return scale_target(treated, training).withColumns(
         {
             "dayofyear_scaled": scaling.range_scale(F.dayofyear(DATE)),
             "month_label": month_label(),
@@ -71,7 +69,7 @@ def forest_design(treated: DataFrame, fit_through: date = HISTORY_END) -> DataFr
 def boosting_design_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Assemble the z-scored target and the 51 numeric features that boosting trains on, by series and day."""
     design = boosting_design(treat(Inputs(spark, input_dir)))
-    labelled = design.withColumns({"is_future": ~through(HISTORY_END), "target": F.col(TARGET)})
+    labelled = design.withColumns({"is_future": ~in_history(), "target": F.col(TARGET)})
     return assemble_features(labelled, [*DAY_KEY, "is_future", "target"], BOOSTING_FEATURES)
 
 

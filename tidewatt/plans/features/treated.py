@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import AREA, DATE, HISTORY_END, SERIES, TARGET
-from tidewatt.functions.calendar import day_of_week_circle, day_of_year_circle, through
+from tidewatt.conventions import AREA, DATE, SERIES, TARGET
+from tidewatt.functions.calendar import day_of_week_circle, day_of_year_circle, in_history
 from tidewatt.functions.transforms import membership_flag, ratio, threshold_flag
 from tidewatt.operators import scaling
 from tidewatt.operators.panel import join_signals
@@ -52,9 +52,9 @@ def prepare_features(spark: SparkSession, input_dir: str, output_dir: str | None
     with cached(_days_by_series(inputs)) as days:
         workspace.save("missing_values", count_nulls(days, ["is_future"], [TARGET, *COVARIATES]))
         engineered = engineer(days)
-        moments = scaling.fit_moments(engineered, SCALED_FAMILIES, through(HISTORY_END))
+        moments = scaling.fit_moments(engineered, SCALED_FAMILIES, in_history())
         workspace.save("feature_scaling", scaling.moments_by_feature(moments, SCALED_FAMILIES))
-        return workspace.save(TREATED_TABLE, _scale_and_enrich(engineered, inputs, through(HISTORY_END)))
+        return workspace.save(TREATED_TABLE, _scale_and_enrich(engineered, inputs, in_history()))
 
 
 def cloud_repair_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def cloud_repair_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def treat(inputs: Inputs, training: Column | None = None) -> DataFrame:
     """The treated features as a plan, z-scored with the statistics of the ``training`` days or else of the history."""
-    training = through(HISTORY_END) if training is None else training
+    training = in_history() if training is None else training
     return _scale_and_enrich(engineer(_days_by_series(inputs)), inputs, training)
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import DAY_KEY, HISTORY_END, SERIES, TARGET, TRAIN_END
-from tidewatt.functions.calendar import through
+from tidewatt.conventions import DAY_KEY, SERIES, TARGET
+from tidewatt.functions.calendar import in_history, in_training
 from tidewatt.functions.metrics import bias, pinball, residual, rmse, sample_sd
 from tidewatt.functions.transforms import gaussian_quantile
 from tidewatt.models.additive import (
@@ -47,7 +47,7 @@ def additive_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     workspace = Workspace(spark, output_dir)
     labelled = _base_rows(spark, input_dir, workspace).where(F.isnotnull(TARGET))
-    training, last_year = labelled.where(through(TRAIN_END)), labelled.where(~through(TRAIN_END))
+    training, last_year = labelled.where(in_training()), labelled.where(~in_training())
     cross_validated = (
         workspace.save(BLOCK_RESIDUALS, _block_residuals(training))
         .groupBy(SERIES)
@@ -81,7 +81,7 @@ def additive_candidate_terms(spark: SparkSession, input_dir: str, output_dir: st
     Reuses the residuals of :func:`additive_validation` if the output folder has them, and saves them otherwise.
     """
     workspace = Workspace(spark, output_dir)
-    training = _base_rows(spark, input_dir, workspace).where(F.isnotnull(TARGET) & through(TRAIN_END))
+    training = _base_rows(spark, input_dir, workspace).where(F.isnotnull(TARGET) & in_training())
     residuals = workspace.read_or_build(BLOCK_RESIDUALS, lambda: _block_residuals(training))
     return find_missed_effects(join_days(residuals, training), "residual", UNUSED_COVARIATES)
 
@@ -99,7 +99,7 @@ def additive_corrected_forecast(spark: SparkSession, input_dir: str, output_dir:
     leftovers = fit_additive(fitted.withColumn("residual", residual(TARGET, "forecast")), RESIDUAL_MODEL, "residual")
     corrections = workspace.save("additive_residual_models", leftovers)
 
-    base = explain(rows.where(~through(HISTORY_END)), models, BASE_MODEL, kept)
+    base = explain(rows.where(~in_history()), models, BASE_MODEL, kept)
     both = explain(base.withColumnRenamed("forecast", "base_forecast"), corrections, RESIDUAL_MODEL, ["base_forecast"])
     return both.select(
         *DAY_KEY,

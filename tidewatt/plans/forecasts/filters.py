@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import DAY_KEY, HISTORY_END, SCORED_LEVEL, SERIES, TARGET, TRAIN_END
-from tidewatt.functions.calendar import through
+from tidewatt.conventions import DAY_KEY, SCORED_LEVEL, SERIES, TARGET
+from tidewatt.functions.calendar import in_history, in_training
 from tidewatt.functions.metrics import bias, pinball, pinball_loss, residual, rmse
 from tidewatt.functions.transforms import gaussian_quantile
 from tidewatt.models import kalman
@@ -79,7 +79,7 @@ def kalman_resume(spark: SparkSession, input_dir: str, output_dir: str | None =
     Saves ``states_saved`` and ``states_resumed``, and returns both with one row per coefficient.
     """
     history, workspace = Inputs(spark, input_dir).history(TARGET, required=FILTER_INPUTS), Workspace(spark, output_dir)
-    earlier, later = history.where(through(TRAIN_END)), history.where(~through(TRAIN_END))
+    earlier, later = history.where(in_training()), history.where(~in_training())
     saved = workspace.save("states_saved", trained_states(earlier))
     resumed = workspace.save("states_resumed", kalman.advance_states(saved, later, FILTER_INPUTS))
 
@@ -134,7 +134,7 @@ def _scaled_history(inputs: Inputs) -> DataFrame:
 
 
 def _design(days: DataFrame, *also_scaled: str) -> DataFrame:
-    scaled = kalman.regression_design(days, [*FILTER_INPUTS, *also_scaled], through(HISTORY_END))
+    scaled = kalman.regression_design(days, [*FILTER_INPUTS, *also_scaled], in_history())
     return drop_incomplete(scaled, FILTER_INPUTS)
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import DAY_KEY, HISTORY_END, TARGET
-from tidewatt.functions.calendar import through
+from tidewatt.conventions import DAY_KEY, TARGET
+from tidewatt.functions.calendar import in_history
 from tidewatt.functions.metrics import pinball, residual, rmse
 from tidewatt.operators.panel import join_days
 from tidewatt.operators.scaling import fit_moments, restore
@@ -14,7 +14,7 @@ from tidewatt.sources.workspace import Workspace
 
 def is_future() -> Column:
     """The ``is_future`` column of a published forecast."""
-    return (~through(HISTORY_END)).alias("is_future")
+    return (~in_history()).alias("is_future")
 
 
 def forecastable(design: DataFrame) -> DataFrame:

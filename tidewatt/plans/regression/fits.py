@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import AREA, DATE, DAY_KEY, SERIES, TARGET, TRAIN_END
-from tidewatt.functions.calendar import split_name, through
+from tidewatt.conventions import AREA, DATE, DAY_KEY, SERIES, TARGET
+from tidewatt.functions.calendar import in_training, split_name
 from tidewatt.functions.metrics import mse, pinball, residual
 from tidewatt.functions.transforms import dot
 from tidewatt.models.linear import fit_least_squares, linear_fit_predict
@@ -32,7 +32,7 @@ def blocked_cv_residuals(spark: SparkSession, input_dir: str, *, fit_predict: Fi
     The model is least squares on two lags, temperature, wind and the weekday, unless ``fit_predict`` replaces it.
     """
     history = Inputs(spark, input_dir).history("weekdays", required=[TARGET, *LINEAR_INPUTS])
-    training = one_hot(series_with_at_least(history.where(through(TRAIN_END)), MIN_LINEAR_ROWS), WEEKDAY_LEVELS)
+    training = one_hot(series_with_at_least(history.where(in_training()), MIN_LINEAR_ROWS), WEEKDAY_LEVELS)
     forecasts = out_of_block_forecasts(training, fit_predict or linear_fit_predict(LINEAR_FEATURES))
     return forecasts.withColumn("cv_rmse", F.sqrt(mse("residual").over(whole_series())))
 
@@ -44,7 +44,7 @@ def holdout_refit(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     inputs = Inputs(spark, input_dir)
     history = one_hot(inputs.history("weekdays", required=[TARGET, *LINEAR_INPUTS]), WEEKDAY_LEVELS)
-    serves = F.when(through(TRAIN_END), F.lit(["validation", "test"])).otherwise(F.lit(["test"]))
+    serves = F.when(in_training(), F.lit(["validation", "test"])).otherwise(F.lit(["test"]))
     training = history.withColumn("split_name", F.explode(serves))
     fits = fit_least_squares(training, [SERIES, "split_name"], LINEAR_FEATURES)
     is_validated = (
@@ -53,7 +53,7 @@ def holdout_refit(spark: SparkSession, input_dir: str, output_dir: str | None =
     stored = Workspace(spark, output_dir).save("linear_coefficients", series_with_at_least(fits, 1, is_validated))
 
     days = inputs.days(TARGET, "weekdays", required=LINEAR_INPUTS)
-    later = days.where(~through(TRAIN_END) & (F.col("is_future") | F.isnotnull(TARGET)))
+    later = days.where(~in_training() & (F.col("is_future") | F.isnotnull(TARGET)))
     joined = one_hot(later.withColumn("split_name", split_name()).join(stored, [SERIES, "split_name"]), WEEKDAY_LEVELS)
     error = residual(TARGET, "forecast")
     return joined.withColumn("forecast", dot("coefficients", LINEAR_FEATURES)).select(

@@ -5,6 +5,7 @@ Every write goes to a new numbered folder, ``<table>/v00001`` and so on, and cou
 disturbed, and a rerun replaces rows instead of doubling them. ``superseded`` lists what may be cleared away.
 """
 
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -56,6 +59,7 @@ class Versions:
         number = max(map(_version_number, self.matching("v[0-9]*")), default=0) + 1
         folder = f"{self.path}/v{number:05d}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").save(folder)
+        log.info("wrote %s", folder)
         return folder
 
     def _in_use(self) -> set[str]:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewatt.conventions import AREA, DATE, DAY_KEY, HISTORY_END, TARGET
-from tidewatt.functions.calendar import through
+from tidewatt.conventions import AREA, DATE, DAY_KEY, TARGET
+from tidewatt.functions.calendar import in_history
 from tidewatt.functions.metrics import bias, pinball, residual, rmse
 from tidewatt.operators.columns import by_model
 from tidewatt.operators.panel import join_days
@@ -67,7 +67,7 @@ def stream_forecast_scores(spark: SparkSession, input_dir: str, output_dir: str
 
 def scores_writer(feed: DataFrame, inputs: Inputs, workspace: Workspace) -> DataStreamWriter:
     """After every batch, score afresh the months that it touches. A revision so replaces what it revises."""
-    forecasts = [delivered(inputs, family).where(~through(HISTORY_END)) for family in MONITORED_MODELS]
+    forecasts = [delivered(inputs, family).where(~in_history()) for family in MONITORED_MODELS]
     models = list(MONITORED_MODELS.values())
     days = join_days(inputs.future(AREA), *forecasts, how="left")
     by_month = days.select(*DAY_KEY, AREA, *models, F.trunc(DATE, "month").alias(MONTH))
