@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 # Targets are absorbed this many at a time, which turns a loop over rows into matrix work with the same result.
-_CHUNK = 32
+_CHUNK = 40
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from tidewatt.plans.forecasts.adaptive import run_static_reweighting
 from tidewatt.plans.forecasts.boosted import run_boosting
 from tidewatt.plans.forecasts.forests import run_forest
 from tidewatt.plans.forecasts.quantiles import run_sequence_model
+from tidewatt.session import side_by_side
 from tidewatt.sources.inputs import Inputs
 from tidewatt.sources.workspace import Workspace
 
@@ -40,9 +41,12 @@ def forecast_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | N
         stored = workspace.read_or_build(f"{family}_forecasts", lambda: BASE_MODELS[family](inputs, workspace))
         return by_model(stored.withColumnRenamed("forecast", family), DAY_KEY, FAMILIES[family])
 
-    base = workspace.read_or_build("base_forecasts", lambda: union_all(*map(family_forecasts, BASE_MODELS)))
-    side_by_side = base.groupBy(*DAY_KEY).agg(
+    def base_forecasts() -> DataFrame:
+        return union_all(*side_by_side(spark, family_forecasts, BASE_MODELS, at_once=len(BASE_MODELS)))
+
+    base = workspace.read_or_build("base_forecasts", base_forecasts)
+    wide = base.groupBy(*DAY_KEY).agg(
         *(F.max(F.when(F.col("model_name") == name, F.col("forecast"))).alias(name) for name in FORECAST_COLUMNS)
     )
-    common = drop_incomplete(side_by_side, FORECAST_COLUMNS)
+    common = drop_incomplete(wide, FORECAST_COLUMNS)
     return workspace.read_or_build("stacked_forecasts", lambda: stack_and_submit(inputs, workspace, common))

@@ -30,6 +30,7 @@ TARGET_MOMENTS = scaling.moment_names(TARGET)
 INDICATOR_LEVELS = {"weekdays": [0, 1, 2, 3, 4, 5, 6], "bh_holiday": [0, 1, 10, 11]}
 WEEKEND = (5, 6)
 
+# The inputs of each tree model, in the order in which its saved trees number them.
 BOOSTING_FEATURES = [
     *("load_1", "load_7", *WEATHER_FEATURES, *BANK_HOLIDAY_FLAGS, "year_scaled", *SEASON_FLAGS, *SCHOOL_HOLIDAY_FLAGS),
     *("solar_power_1", "solar_power_7", "wind_power_1", "wind_power_7", "net_demand_1", "net_demand_7", TREND),

@@ -1,5 +1,9 @@
 """A Spark session with the settings the jobs are tuned for. The jobs also run in any other session."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -23,3 +27,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
     builder = SparkSession.builder.appName("tidewatt").config(map=DEFAULT_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, run: Callable, items: Iterable, at_once: int) -> list:
+    """``run`` for each item, a few at a time, so that the cluster stays busy while any one of them is between jobs.
+
+    If one fails, the others still finish before its error is raised.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+    return [future.result() for future in started]
