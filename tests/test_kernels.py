@@ -77,6 +77,17 @@ def test_chunked_evidence_equals_the_row_by_row_smoother(seed):
     assert noise + 2 * noise**2 * evidence.noise_slope / np.isfinite(y).sum() == pytest.approx(next_noise)
 
 
+@few_examples
+@any_seed
+def test_the_likelihood_stays_computable_when_a_series_is_fitted_exactly(seed):
+    random = np.random.default_rng(seed)
+    x = np.sin(np.arange(400)[:, None] / random.uniform(1, 300, 18))
+    y, model = x @ random.normal(size=18), (state_space.Belief.standard(18), np.full(18, 1e-12), 1e-6)
+    mean, sd, _ = state_space.run_filter(x, y, *model)
+    expected = -(np.log(2 * np.pi * sd**2) + ((y - mean) / sd) ** 2).sum() / 2
+    assert state_space.weigh_evidence(x, y, *model).log_likelihood == pytest.approx(expected)
+
+
 def test_newtons_method_finds_the_gcv_of_a_fine_grid():
     random = np.random.default_rng(3)
     x = random.normal(size=(200, 12))

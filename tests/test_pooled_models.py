@@ -45,6 +45,14 @@ def test_sums_over_blocks_count_every_row_once(rows, monkeypatch):
     assert blocks.add_up([2], lambda block, _: len(block["kind"]), lambda factor, total: factor * total) == [2 * N_ROWS]
 
 
+def test_bins_are_even_and_ignore_the_partitioning(rows):
+    (bins, n_rows), (other, _) = (pooled_trees.learn_bins(rows.repartition(n), FEATURES, LEVELS) for n in (1, 7))
+    np.testing.assert_equal(bins.edges, other.edges)
+    codes = bins.encode(pooled_trees.feature_matrix(rows.toPandas(), FEATURES))
+    np.testing.assert_allclose(np.bincount(codes[:, 0]).cumsum() / n_rows, np.arange(1, 33) / 32, atol=1 / 32)
+    assert np.bincount(codes[:, 2]).tolist() == [600] * 5
+
+
 def test_a_forest_grown_across_blocks_equals_one_grown_in_a_block(rows, monkeypatch):
     monkeypatch.setattr(pooled_trees, "HISTOGRAM_BYTES", 40_000)
     settings = ForestSettings(n_trees=6, features_per_split=2, max_depth=4)

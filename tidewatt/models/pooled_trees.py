@@ -5,10 +5,10 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatt.models.tree import EDGE_LEVELS, Bins, Growth, Tree, candidate_histogram, grow, split_candidates
+from tidewatt.models.tree import MAX_BINS, Bins, Growth, Tree, candidate_histogram, grow, split_candidates
 from tidewatt.operators.blocks import Block, Blocks
 
 # About 70 MB per block. Every task ships a histogram per node, which only pays if it has summed this many rows.
@@ -42,12 +42,18 @@ def learn_bins(rows: DataFrame, features: Sequence[str], levels: Mapping[str, Se
     values = rows.select(F.posexplode(F.array(*features)).alias("feature", "value")).fillna(0.0)
     narrow_range = F.width_bucket(F.asinh("value"), F.lit(-10.0), F.lit(10.0), _NARROW_RANGES)
     counted = values.groupBy("feature", narrow_range).agg(F.max("value").alias("top"), F.count("*").alias("n"))
-    table = counted.toArrow().sort_by("top").to_pandas()
-    quantiles = [[0.0]] * len(features)
-    for feature, own in table.groupby("feature"):
-        quantiles[feature] = np.quantile(own["top"], EDGE_LEVELS, weights=own["n"], method="inverted_cdf")
+    feature = Window.partitionBy("feature")
+    running, total = F.sum("n").over(feature.orderBy("top")), F.sum("n").over(feature)
+    fills_a_bin = F.floor(running * MAX_BINS / total) > F.floor((running - F.col("n")) * MAX_BINS / total)
+    summaries = (
+        counted.withColumn("edge", F.when(fills_a_bin, F.col("top")))
+        .groupBy("feature")
+        .agg(F.sum("n").alias("n_rows"), F.min("top").alias("lowest"), F.collect_list("edge").alias("edges"))
+        .collect()
+    )
+    quantiles = [[row.lowest, *row.edges] for row in sorted(summaries)] or [[0.0]] * len(features)
     by_position = {features.index(name): values for name, values in levels.items()}
-    return Bins.from_quantiles(quantiles, by_position), int(table["n"].sum()) // len(features)
+    return Bins.from_quantiles(quantiles, by_position), summaries[0].n_rows if summaries else 0
 
 
 def pack_binned(rows: DataFrame, n_rows: int, bins: Bins, features: Sequence[str], block_rows: int) -> Blocks:

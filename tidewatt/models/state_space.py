@@ -97,12 +97,12 @@ def weigh_evidence(x: np.ndarray, y: np.ndarray, start: Belief, drift: np.ndarra
         rows = known[first : first + _CHUNK]
         design, steps = x[rows], (rows - origin).astype(float)
         joint, reach = _covariances(design, steps, covariance, drift, noise)
-        precision, error = np.linalg.inv(joint), y[rows] - design @ theta
-        surprise, gain = precision @ error, reach @ precision
-        log_likelihood -= np.log(np.linalg.cholesky(joint).diagonal()).sum() + error @ surprise / 2
-        theta, covariance = theta + gain @ error, covariance + np.diag(drift * steps[-1]) - gain @ reach.T
-        covariance, origin = (covariance + covariance.T) / 2, rows[-1]
-        chunks.append((rows, design, steps, precision, surprise, gain))
+        to_news = np.linalg.inv(np.linalg.cholesky(joint))
+        news, on_theta = to_news @ (y[rows] - design @ theta), to_news @ reach.T
+        log_likelihood += np.log(to_news.diagonal()).sum() - news @ news / 2
+        theta, origin = theta + news @ on_theta, rows[-1]
+        covariance = covariance + np.diag(drift * steps[-1]) - on_theta.T @ on_theta
+        chunks.append((rows, design, steps, to_news.T @ to_news, news @ to_news, on_theta.T @ to_news))
 
     size = x.shape[1]
     later_pull, later_certainty = np.zeros(size), np.zeros((size, size))

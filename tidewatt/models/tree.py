@@ -30,7 +30,7 @@ class Bins:
 
     @classmethod
     def from_quantiles(cls, quantiles: Sequence[Sequence[float]], levels: dict[int, Sequence[float]]) -> "Bins":
-        """Cut each feature at its ``EDGE_LEVELS`` quantiles, and give each level of a categorical one its own bin."""
+        """Cut each feature at its ``EDGE_LEVELS`` quantiles, lowest first. Each level of a categorical one is a bin."""
         points = [np.unique(levels.get(feature, values[1:])) for feature, values in enumerate(quantiles)]
         # A rare low value, such as the zeros of a flag that is nearly always set, still gets a bin if one is free.
         points = [
