@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from posixpath import basename, dirname
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +20,12 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path. PySpark has no public way to list or remove folders."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 @dataclass(frozen=True)
 class Versions:
     """The numbered folders of one output."""
@@ -28,9 +35,8 @@ class Versions:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths below the output that match a glob pattern, on whichever file system holds it."""
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{pattern}")
-        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob)
-        return [status.getPath().toString() for status in found or []]
+        system, glob = file_system(self.spark, f"{self.path}/{pattern}")
+        return [status.getPath().toString() for status in system.globStatus(glob) or []]
 
     def finished(self) -> list[str]:
         """The completely written versions, oldest first."""

@@ -1,5 +1,6 @@
 """Where jobs put their outputs and their lineage cuts."""
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -8,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewatt.sources.tables import PartitionedTable, Table, Versions
+from tidewatt.sources.tables import PartitionedTable, Table, Versions, file_system
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -59,6 +60,32 @@ class Workspace:
         return table.read() if table.exists() else table.write(build())
 
 
+class Scratch:
+    """The intermediate tables of one ``with`` block. They lie in a new folder, which is removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folder = f"{shared_folder(spark)}/tidewatt-scratch-{uuid.uuid4().hex}"
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        system, path = file_system(self.spark, self._folder)
+        system.delete(path, True)
+
+    def path(self) -> str:
+        """A place that nothing has been written to yet."""
+        return f"{self._folder}/{next(self._numbers)}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Cut the lineage by writing the rows. They outlive any executor, but not the block."""
+        path = self.path()
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder, where they outlive any executor."""
     return Workspace(rows.sparkSession).save("rows", rows)
