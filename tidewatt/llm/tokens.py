@@ -42,7 +42,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast value from task to task, and so the encoder that is put there.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
+            shared.value["encoder"] = WordEncoder(shared.value["definition"])
         for rows in text_portions(batches):
             ids, bounds = shared.value["encoder"].encode(rows["text"])
             totals = np.diff(bounds) + 1
@@ -65,7 +65,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
     return texts.mapInArrow(cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
 
 
-class _Encoder:
+class WordEncoder:
     """A tokenizer that encodes each distinct word once, and remembers a bounded number of words.
 
     A plain byte-level tokenizer never joins a space and the word after it to what comes before, nor a letter to the
