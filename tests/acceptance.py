@@ -186,6 +186,92 @@ def stack_holdout(result: pd.DataFrame, folder: str) -> None:
     np.testing.assert_allclose(days.loss, pinball(days.actual - days.forecast))
     assert days.loss.mean() < pinball((days.target - days.q0) * days.spread).mean()
     assert root_mean_square(days.residual) <= 1.5 * root_mean_square((days.target - days.additive) * days.spread)
+    assert not np.allclose(days.forecast, days.additive * days.spread + days.center), "nothing was learned"
+
+
+def stack_fitted_values(result: pd.DataFrame, folder: str) -> None:
+    days = joined(result, days_of(folder, "stack_inputs").dropna().rename(columns={"additive": "additive_z"}))
+    np.testing.assert_allclose(days.actual, days.target * days.spread + days.center, atol=1e-6)
+    np.testing.assert_allclose(days.additive, days.additive_z * days.spread + days.center, atol=1e-6)
+    np.testing.assert_allclose(days.loss, pinball(days.actual - days.fitted))
+    np.testing.assert_allclose(days.train_pinball, days.loss.mean())
+    assert days.loss.mean() < pinball((days.target - days.q0) * days.spread).mean()
+    gain = root_mean_square((days.actual - days.fitted) / days.spread) / root_mean_square(days.target - days.additive_z)
+    assert gain < (0.97 if len(days) >= 5000 else 1)
+
+
+def out_of_fold_stack(result: pd.DataFrame, folder: str) -> None:
+    expected = additive_days(folder, ADAPTIVE_INPUTS).query("varies and position >= 366")
+    days = joined(result.drop(columns=["actual", "fold_no"]), expected)
+    given = result.merge(expected[[*KEY, "net_demand"]]).merge(days_of(folder, "time_folds"), on=KEY)
+    np.testing.assert_array_equal(given[["actual", "fold_no_x"]], given[["net_demand", "fold_no_y"]])
+    history = days[~days.is_future]
+    if len(history) >= 5000:
+        assert error_ratio(history) < error_ratio(history, "additive") and error_ratio(days[days.is_future]) < 1
+
+
+def daily_forecast_run(result: pd.DataFrame, folder: str) -> None:
+    days = truth(folder)
+    years = pd.to_datetime(days.obs_date).dt.year
+    seen = years.where(~days.is_future).groupby(days.series_id)
+    days["year"] = (years - seen.transform("min")) / (seen.transform("max") - seen.transform("min")).replace(0, np.nan)
+    trend = days.groupby("series_id").net_demand_1.transform(lambda lags: lags.rolling(7).mean())
+    seventh = trend.where((days.position == 6) & ~days.is_future).groupby(days.series_id).transform("max")
+    seen = trend.mask(days.position < 6, seventh).where(~days.is_future).groupby(days.series_id)
+    days["trend"] = (trend - seen.transform("mean")) / seen.transform("std").where(seen.transform("nunique") > 1)
+
+    treated = result.merge(days[[*KEY, "year", "trend"]])
+    np.testing.assert_allclose(treated[["year_scaled", "net_demand_1_trend"]], treated[["year", "trend"]], atol=1e-7)
+    for name in ("forest", "boosted", "additive"):
+        expected = additive_days(folder, ADAPTIVE_INPUTS) if name == "additive" else days.query("varies")
+        own = result.loc[result.model_name == name, [*KEY, "forecast"]]
+        assert error_ratio(joined(own, expected.query("is_future"))) < 1
+
+
+def sequence_softplus_backtest(result: pd.DataFrame, folder: str) -> None:
+    history = truth(folder).query("not is_future")
+    labels = history.net_demand.where((history.net_demand > 0) & (history.obs_date <= TRAIN_END))
+    eligible = history[labels.groupby(history.series_id).transform("nunique") > 1]
+    days = joined(result.drop(columns="actual"), eligible[(eligible.obs_date > TRAIN_END) & (eligible.position >= 366)])
+    np.testing.assert_array_equal(days.actual, result.actual)
+    assert (np.diff(days[QUANTILES], prepend=0) >= 0).all()
+    losses = pinball(days[QUANTILES].rsub(days.actual, axis=0)).groupby(days.series_id).mean().dropna()
+    assert days.best_quantile.fillna("").tolist() == days.series_id.map(losses.idxmin(axis=1)).fillna("").tolist()
+    positive = days[days.actual > 0]
+    assert error_ratio(positive, "q3") < 1
+    assert positive.actual.between(positive.q0, positive.q6).mean() >= 0.7
+    assert positive.actual.between(positive.q2, positive.q4).mean() <= 0.8
+
+
+def additive_kalman_quantile(result: pd.DataFrame, folder: str) -> None:
+    readings = days_of(folder, "current_readings")[[*KEY, "net_demand"]].rename(columns={"net_demand": "actual"})
+    future = additive_days(folder, ADAPTIVE_INPUTS).query("is_future").drop(columns="actual")
+    days = joined(result.drop(columns=["actual", "loss"]), future.merge(readings, how="left"))
+    assert (days.forecast_sd >= 1).all()
+    np.testing.assert_allclose(days.quantile_80, days.forecast + 0.8416212335729 * days.forecast_sd * days.residual_sd)
+    np.testing.assert_allclose([result.actual, result.loss], [days.actual, pinball(days.actual - days.quantile_80)])
+    scored = days.dropna(subset="actual")
+    assert (scored.actual <= scored.quantile_80).mean() >= 0.7 and error_ratio(scored, "quantile_80", pinball) < 1
+
+
+def additive_residual_diagnostics(result: pd.DataFrame, folder: str) -> None:
+    days = additive_days(folder, BASE_INPUTS, TRAIN_END).dropna(subset="net_demand")
+    days = days.loc[days.obs_date <= TRAIN_END, KEY].merge(days_of(folder))
+    figures = result.set_index(["series_id", "report_name", "figure_name", "item_no"], verify_integrity=True)
+    assert set(result.series_id) == set(days.series_id) and result.report_name.nunique() == 8
+    beats_naive = []
+    for series_id, own in days.groupby("series_id"):
+        report = figures.figure_value[series_id].sort_index()
+        assert report["residual", "residual"].index.tolist() == [int(f"{day:%Y%m%d}") for day in own.obs_date]
+        errors = pd.Series(report["residual", "residual"].to_numpy(), own.index)
+        np.testing.assert_allclose(report["box_weekdays", "median"], errors.groupby(own.weekdays).median())
+        np.testing.assert_allclose(report["histogram", "n_values"], np.histogram(errors, 50)[0])
+        np.testing.assert_allclose(report["profile_temp_s95", "max_abs"], errors.abs().groupby(own.temp_s95 // 1).max())
+        deviations = (errors - errors.mean()).set_axis(pd.to_datetime(own.obs_date)).asfreq("D")
+        weekly = (deviations * deviations.shift(7)).sum() / (deviations**2).sum()
+        assert report["acf", "autocorrelation"][7] == pytest.approx(weekly)
+        beats_naive.append(root_mean_square(errors) < root_mean_square(own.net_demand - own.net_demand_1))
+    assert np.mean(beats_naive) >= 0.8
 
 
 def stack_random_search(result: pd.DataFrame, folder: str) -> None:

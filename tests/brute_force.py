@@ -202,6 +202,15 @@ def textbook_filter(x: np.ndarray, y, drift=0.0, noise: float = 1.0) -> dict[str
     return dict(zip(("mean", "variance", "theta", "covariance"), map(np.array, zip(*steps, strict=True)), strict=True))
 
 
+def smoothed_start(x: np.ndarray, y: np.ndarray, drift: np.ndarray, noise: float) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of the first coefficients given all targets, by conditioning their joint Gaussian."""
+    known = np.flatnonzero(np.isfinite(y))
+    seen = x[known]
+    joint = seen @ seen.T + seen * drift @ seen.T * np.minimum.outer(known, known) + noise * np.eye(len(known))
+    gain = np.linalg.solve(joint, seen).T
+    return gain @ y[known], np.eye(x.shape[1]) - gain @ seen
+
+
 def textbook_smoother(x: np.ndarray, y, drift, noise: float = 1.0) -> tuple[np.ndarray, float, np.ndarray]:
     """The Rauch-Tung-Striebel means, and the noise and drift variances after one step of expectation-maximisation."""
     filtered = textbook_filter(x, y, drift, noise)

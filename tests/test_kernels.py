@@ -9,13 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tidewatt.models import splines, state_space, terms
+from tidewatt.models import smoothing, splines, state_space, terms
 from tidewatt.models.additive import additive_fit_predict
 from tidewatt.models.linear import least_squares
 from tidewatt.models.network import Network, NetworkSettings
 from tidewatt.models.smoothing import choose_smoothing
 from tidewatt.models.tails import chi_square_tail, f_tail
-from tidewatt.models.tree import EDGE_LEVELS, Bins, Growth, grow, row_statistics
 
 any_seed = given(st.integers(0, 2**32))
 few_examples = settings(max_examples=20, deadline=None, database=None, derandomize=True)
@@ -75,6 +74,9 @@ def test_chunked_evidence_equals_the_row_by_row_smoother(seed):
     np.testing.assert_allclose(state_space.smooth(x, y, start, drift, noise), paths, atol=1e-9)
     np.testing.assert_allclose(drift + 2 * drift**2 * evidence.drift_slopes / (n - 1), next_drift)
     assert noise + 2 * noise**2 * evidence.noise_slope / np.isfinite(y).sum() == pytest.approx(next_noise)
+    next_theta, next_covariance = brute_force.smoothed_start(x, y, drift, noise)
+    np.testing.assert_allclose(evidence.smoothed_start.theta, next_theta, atol=1e-9)
+    np.testing.assert_allclose(evidence.smoothed_start.covariance, next_covariance, atol=1e-9)
 
 
 @few_examples
@@ -88,19 +90,21 @@ def test_the_likelihood_stays_computable_when_a_series_is_fitted_exactly(seed):
     assert state_space.weigh_evidence(x, y, *model).log_likelihood == pytest.approx(expected)
 
 
-def test_newtons_method_finds_the_gcv_of_a_fine_grid():
+def test_newtons_method_finds_the_gcv_of_a_fine_grid(monkeypatch):
     random = np.random.default_rng(3)
     x = random.normal(size=(200, 12))
     y = x @ np.geomspace(1, 0.01, 12) + random.normal(size=200)
     x, y, penalties = x - x.mean(axis=0), y - y.mean(), np.kron(np.eye(2), np.arange(1.0, 7))
 
-    def gcv(smoothing) -> float:
-        hat = x @ np.linalg.solve(x.T @ x + np.diag(smoothing @ penalties), x.T)
+    def gcv(parameters) -> float:
+        hat = x @ np.linalg.solve(x.T @ x + np.diag(parameters @ penalties), x.T)
         return 200 * ((y - hat @ y) ** 2).sum() / (200 - 1 - np.trace(hat)) ** 2
 
     fit = choose_smoothing(x.T @ x, x.T @ y, y @ y, 200, penalties)
     assert fit.gcv == pytest.approx(gcv(fit.smoothing))
     assert fit.gcv <= 1.0001 * min(map(gcv, itertools.product(np.geomspace(1e-3, 1e6, 30), repeat=2)))
+    monkeypatch.setattr(smoothing, "_MAX_ITERATIONS", 1)
+    assert fit.converged and not choose_smoothing(x.T @ x, x.T @ y, y @ y, 200, penalties).converged
 
 
 def test_an_additive_model_recovers_curves_despite_degenerate_and_overlapping_terms():
@@ -116,33 +120,6 @@ def test_an_additive_model_recovers_curves_despite_degenerate_and_overlapping_te
     assert brute_force.root_mean_square(forecast - truth[1200:]) < 0.03
 
 
-@few_examples
-@any_seed
-def test_a_stump_is_the_best_of_all_thresholds_and_subsets(seed):
-    random = np.random.default_rng(seed)
-    x = random.integers(0, 5, (60, 3)).astype(float)
-    y = np.round(random.normal(size=5)[x[:, seed % 3].astype(int)] + random.normal(size=60), 2)
-    bins = Bins.from_quantiles(np.quantile(x, EDGE_LEVELS, axis=0, method="lower").T, {2: range(5)})
-    tree, leaves = grow(bins, bins.encode(x), row_statistics(y), Growth(max_depth=1))
-    splits = [x[:, feature] > cut for feature in (0, 1) for cut in bins.edges[feature]]
-    splits += [np.isin(x[:, 2], subset) for size in (1, 2) for subset in itertools.combinations(range(5), size)]
-    best = min(y[right].var() * right.sum() + y[~right].var() * (~right).sum() for right in splits)
-    assert ((y - tree.value[leaves]) ** 2).sum() == pytest.approx(best, rel=1e-4)
-    assert tree.gain.sum() == pytest.approx(y.var() * 60 - best, rel=1e-3)
-
-
-def test_deep_trees_respect_their_leaf_size_and_predict_leaf_means():
-    random = np.random.default_rng(1)
-    x, weight = random.normal(size=(2000, 4)), random.integers(1, 4, 2000)
-    y = x[:, 0] * x[:, 1]
-    bins = Bins.from_quantiles(np.quantile(x, EDGE_LEVELS, axis=0).T, {})
-    tree, leaves = grow(bins, bins.encode(x), row_statistics(y, weight), Growth(max_depth=9, min_leaf=15))
-    used = np.unique(leaves)
-    assert (tree.leaves(bins.encode(x)) == leaves).all() and np.bincount(leaves, weight)[used].min() >= 15
-    means = np.bincount(leaves, weight * y)[used] / np.bincount(leaves, weight)[used]
-    np.testing.assert_allclose(tree.value[used], means, atol=1e-4)
-
-
 @pytest.mark.parametrize("levels", [(), (0.1, 0.8)])
 def test_network_gradient_equals_finite_differences(levels):
     random = np.random.default_rng(2)

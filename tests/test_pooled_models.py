@@ -1,24 +1,25 @@
-"""Models for all series give the same answers when their rows are spread over many tasks."""
+"""Models for all series learn from rows that stay spread over tasks, and give answers that can be recomputed."""
 
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tidewatt.models import kalman, network, pooled_boosting, pooled_trees, sequence
-from tidewatt.models.boosting import BoostingSettings
-from tidewatt.models.forest import ForestSettings, TrainingSet, feature_importance, fit_forest, out_of_bag_curve
-from tidewatt.operators import blocks as block_module
-from tidewatt.operators.blocks import Blocks, with_row_hash
+from tidewatt.models import ensembles, kalman, network, sequence, training_rows
+from tidewatt.models import forest as forests
+from tidewatt.models.boosting import BoostingSettings, fit_booster
+from tidewatt.models.ensembles import Encoding, Ensemble, TrainingSet, read_trees
+from tidewatt.models.forest import ForestSettings, fit_forest
 from tidewatt.sources.tables import Table
 from tidewatt.sources.workspace import materialize
 
 N_ROWS = 3000
 FEATURES = ["a", "b", "kind", "noise"]
-LEVELS = {"kind": range(5)}
+ENCODING = Encoding(FEATURES, {"kind": range(5)})
 
 
 @pytest.fixture(scope="module")
@@ -37,84 +38,78 @@ def rows(spark):
     return materialize(panel)
 
 
-def test_sums_over_blocks_count_every_row_once(rows, monkeypatch):
-    monkeypatch.setattr(block_module, "_FAN_IN", 2)
-    blocks = Blocks.pack(with_row_hash(rows), N_ROWS, 200, lambda members: {"kind": members["kind"].to_numpy()})
-    for layout in (blocks, blocks.merged(6)):
-        assert layout.add_up(range(6), lambda block, kind: (block["kind"] == kind).sum()) == [600] * 5 + [0]
-    assert blocks.add_up([2], lambda block, _: len(block["kind"]), lambda factor, total: factor * total) == [2 * N_ROWS]
+def out_of_bag_errors(forest: forests.Forest, table: pd.DataFrame, x: np.ndarray) -> np.ndarray:
+    """The error with each number of trees, from predicting every row with every tree."""
+    predictions, unseen = np.array([tree.predict(x) for tree in forest.ensemble.trees]), np.stack(table.unseen).T
+    votes = np.where(unseen.cumsum(axis=0) > 0, unseen.cumsum(axis=0), np.nan)
+    return np.nanmean((table.label.to_numpy() - (predictions * unseen).cumsum(axis=0) / votes) ** 2, axis=1)
 
 
-def test_bins_are_even_and_ignore_the_partitioning(rows):
-    (bins, n_rows), (other, _) = (pooled_trees.learn_bins(rows.repartition(n), FEATURES, LEVELS) for n in (1, 7))
-    np.testing.assert_equal(bins.edges, other.edges)
-    codes = bins.encode(pooled_trees.feature_matrix(rows.toPandas(), FEATURES))
-    np.testing.assert_allclose(np.bincount(codes[:, 0]).cumsum() / n_rows, np.arange(1, 33) / 32, atol=1 / 32)
-    assert np.bincount(codes[:, 2]).tolist() == [600] * 5
+@pytest.mark.parametrize(("partition_bytes", "n_partitions"), [(1 << 40, 2), (120_000, 10)])
+def test_no_task_receives_all_training_rows(rows, monkeypatch, partition_bytes, n_partitions):
+    monkeypatch.setattr(training_rows, "PARTITION_BYTES", partition_bytes)
+    training = TrainingSet.of(rows.coalesce(1), ENCODING)
+    sizes = [count for _, count in training.rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == n_partitions and sum(sizes) == training.n_rows == N_ROWS
+    assert max(sizes) < 1.2 * N_ROWS / n_partitions
 
 
-def test_a_forest_grown_across_blocks_equals_one_grown_in_a_block(rows, monkeypatch):
-    monkeypatch.setattr(pooled_trees, "HISTOGRAM_BYTES", 40_000)
-    settings = ForestSettings(n_trees=6, features_per_split=2, max_depth=4)
-    together = TrainingSet.of(rows, FEATURES, LEVELS)
-    spread = replace(together, blocks=pooled_trees.pack_binned(together.rows, N_ROWS, together.bins, FEATURES, 1000))
-    assert (together.blocks.n_blocks, spread.blocks.n_blocks) == (1, 3)
-    for one, other in zip(fit_forest(together, settings).trees, fit_forest(spread, settings).trees, strict=True):
-        assert len(one.left) > 15
-        np.testing.assert_equal(vars(one), vars(other))
+def test_saved_trees_predict_what_mllib_predicts(spark, rows, monkeypatch):
+    monkeypatch.setattr(ensembles, "GROVE_NODES", 100)
+    training = TrainingSet.of(rows, ENCODING)
+    forest = RandomForestRegressor(numTrees=5, maxDepth=6, seed=1).fit(training.rows)
+    boosted = GBTRegressor(maxIter=6, maxDepth=2, stepSize=0.25, maxBins=256, seed=1).fit(training.rows)
+    own_forest = Ensemble(ENCODING, tuple(read_trees(forest)), weight=1 / 5)
+    own_boosted = fit_booster(training.rows, ENCODING, BoostingSettings(6, 2, learning_rate=0.5, seed=1))
+    assert any(tree.left_levels.any() for tree in own_forest.trees)
 
+    odd = rows.withColumns({"a": F.when(F.col("a") < 0.9, F.col("a")), "kind": F.col("kind") + F.col("fold_no")})
+    for model, own in ((forest, own_forest), (boosted, own_boosted)):
+        expected = frame(model.transform(odd.select("*", ENCODING.vector())).drop("features")).prediction
+        reloaded = Ensemble.from_table(materialize(own.to_table(spark)))
+        np.testing.assert_allclose(frame(reloaded.predict(odd)).prediction, expected, atol=1e-12)
 
-def test_out_of_bag_rows_were_really_unseen(rows):
+
+def test_out_of_bag_rows_were_really_unseen(rows, monkeypatch):
     """Deep trees memorise pure noise, so only rows that they have not seen can show its full variance."""
-    training = TrainingSet.of(rows.withColumn("net_demand", F.randn(1)), FEATURES, LEVELS)
+    monkeypatch.setattr(ensembles, "GROVE_NODES", 20_000)
+    training = TrainingSet.of(rows.withColumn("net_demand", F.randn(1)), ENCODING)
     forest = fit_forest(training, ForestSettings(n_trees=30, features_per_split=3, max_depth=20, min_leaf=1))
-    table = training.rows.toPandas()
-    predictions = np.array([tree.predict(forest.encode(table)) for tree in forest.trees])
-    assert np.mean((table.net_demand - predictions.mean(axis=0)) ** 2) < 0.6
-
-    unseen = np.array([np.isin(np.arange(N_ROWS), positions) for _, positions in forest.unseen(table)])
-    expected = np.mean((table.net_demand - (predictions * unseen).sum(axis=0) / unseen.sum(axis=0)) ** 2)
-    assert frame(out_of_bag_curve(forest, training), ["n_trees"]).oob_mse.iloc[-1] == pytest.approx(expected)
-    assert expected > 1
-
-
-def test_permutation_importance_equals_predicting_every_row_again(rows):
-    training = TrainingSet.of(rows, FEATURES, LEVELS)
-    training = replace(training, rows=training.rows.coalesce(1))
-    forest = fit_forest(training, ForestSettings(n_trees=30, features_per_split=3, max_depth=5))
-    table = training.rows.toPandas()
-
-    def error(features: pd.DataFrame) -> float:
-        total, votes = np.zeros((2, N_ROWS))
-        for tree, unseen in forest.unseen(table):
-            total[unseen] += tree.predict(forest.encode(features))[unseen]
-            votes[unseen] += 1
-        return np.mean((table.net_demand - total / votes) ** 2)
-
-    expected = [error(table.assign(**{name: np.roll(table[name], 1)})) - error(table) for name in FEATURES]
-    measured = frame(feature_importance(forest, training), ["feature_name"]).permutation_increase
-    np.testing.assert_allclose(measured, expected, atol=1e-6)
-
-
-def test_boosting_across_blocks_scores_like_boosting_in_a_block(rows, monkeypatch):
-    monkeypatch.setattr(pooled_boosting, "_TREES_PER_CHECKPOINT", 2)
-    hashed = with_row_hash(rows).drop("series_id", "obs_date")
-    bins, _ = pooled_trees.learn_bins(hashed, FEATURES, LEVELS)
-    trials = [
-        pooled_boosting.Trial(BoostingSettings(5, 2, 0.6, quantile_level=0.8), held_out=0),
-        pooled_boosting.Trial(BoostingSettings(3, 1, 0.5, quantile_level=0.3), held_out=2),
-    ]
-    layouts = [pooled_trees.pack_binned(hashed, N_ROWS, bins, FEATURES, size) for size in (100 * N_ROWS, 1500)]
-    together, spread = (pooled_boosting.held_out_losses(blocks, bins, trials, 0.8) for blocks in layouts)
-    assert spread == pytest.approx(together, rel=1e-9) and together[0] < together[1] / 3
-
-
-def test_averaged_blocks_learn_calibrated_quantiles(rows, monkeypatch):
-    monkeypatch.setattr(network, "BLOCK_ROWS", 500)
+    table = forest.marked_rows().toPandas()
+    x = np.stack(table.x)
+    assert np.mean((table.label - np.mean([tree.predict(x) for tree in forest.ensemble.trees], axis=0)) ** 2) < 0.6
+
+    expected = out_of_bag_errors(forest, table, x)
+    np.testing.assert_allclose(frame(forests.out_of_bag_curve(forest), ["n_trees"]).oob_mse, expected)
+    assert forests.out_of_bag_error(forest).first().oob_mse == pytest.approx(expected[-1]) and expected[-1] > 1
+
+
+def test_permutation_importance_equals_predicting_every_row_again(rows, monkeypatch):
+    monkeypatch.setattr(ensembles, "GROVE_NODES", 1000)
+    forest = fit_forest(TrainingSet.of(rows, ENCODING), ForestSettings(n_trees=30, features_per_split=3, max_depth=5))
+    table = forests.with_donor(forest.marked_rows().repartition(5), N_ROWS).toPandas()
+    x, donors = np.stack(table.x), np.stack(table.donor)
+    np.testing.assert_equal(np.sort(donors, axis=0), np.sort(x, axis=0))
+
+    errors = [out_of_bag_errors(forest, table, np.where(np.arange(4) == at, donors, x))[-1] for at in range(5)]
+    measured = frame(forests.feature_importance(forest), ["feature_name"]).permutation_increase
+    np.testing.assert_allclose(measured, np.subtract(errors[:4], errors[4]), atol=1e-9)
+
+
+def test_quantile_boosting_is_calibrated_for_extreme_features_and_targets(rows):
+    target = 1e7 * F.signum("a") + 1e4 * F.col("noise")
+    extreme = rows.withColumns({"a": 1e9 + 1e5 * F.signum("a"), "noise": F.lit(0.0), "net_demand": target})
+    settings = BoostingSettings(12, 1, learning_rate=0.9, seed=1, quantile_level=0.8)
+    booster = fit_booster(TrainingSet.of(extreme, ENCODING).rows, ENCODING, settings)
+    days = booster.predict(extreme.where("a <> 1e9"), ["a", "net_demand"]).toPandas()
+    np.testing.assert_allclose((days.net_demand <= days.prediction).groupby(days.a).mean(), 0.8, atol=0.02)
+
+
+def test_averaged_partitions_learn_calibrated_quantiles(rows):
     samples = rows.withColumn("y", 2 * F.col("a") + F.randn(3) / 4)
     settings = network.NetworkSettings(16, 0.01, 0.0, batch_size=50, max_passes=30, seed=1, levels=(0.1, 0.9))
     trial = network.Trial(network.Network.initial(["a"], 1, settings), settings)
-    [trained] = network.train(network.pack_samples(samples, N_ROWS, ["a"], ["y"]), [trial])
+    [trained] = network.train(network.deal_samples(samples, ["a"], ["y"])[0], [trial])
     bounds = network.predict(trained, samples, ["y"], ["low", "high"]).toPandas()
     assert bounds.y.between(bounds.low, bounds.high).mean() == pytest.approx(0.8, abs=0.05)
     assert (bounds.high - bounds.low).mean() == pytest.approx(2 * 1.2816 / 4, rel=0.15)
@@ -125,28 +120,29 @@ def test_a_watched_network_keeps_its_best_pass(rows):
     samples = rows.withColumns({"part": F.col("fold_no"), "y": F.col("a") * (1 - F.col("fold_no"))})
     settings = network.NetworkSettings(8, 0.001, 0.0, batch_size=100, max_passes=12, seed=1)
     plain = network.Trial(network.Network.initial(["a"], 1, settings), settings)
-    trained = network.train(network.pack_samples(samples, N_ROWS, ["a"], ["y"]), [plain, replace(plain, watches=(2,))])
+    trained = network.train(network.deal_samples(samples, ["a"], ["y"])[0], [plain, replace(plain, watches=(2,))])
     assert [one.passes for one in trained] == [12, 1]
 
 
 def test_stopped_training_resumes_to_the_same_network(spark, rows, tmp_path, monkeypatch):
     samples = rows.selectExpr("series_id", "obs_date", "a AS in_a", "net_demand AS move_1", "double(NULL) AS move_2")
-    settings = replace(sequence.SEQUENCE_TRAINING, max_passes=4, passes_per_average=2)
     whole, stopped = (Table(spark, str(tmp_path / name)) for name in ("whole", "stopped"))
     write = Table.write
 
-    def write_then_stop(self, table):
-        write(self, table)
-        raise InterruptedError
+    def fit(store: Table, trained_on: str) -> network.Network:
+        settings = replace(sequence.SEQUENCE_TRAINING, max_passes=4)
+        return sequence.fit_sequence_model(samples, store, trained_on, settings, passes_per_save=2)
+
+    def write_then_stop(self, table, basis):
+        if write(self, table, basis).first().passes:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "write", write_then_stop)
-        sequence.fit_sequence_model(samples, stopped, "these rows", settings)
-    resumed = sequence.fit_sequence_model(samples, stopped, "these rows", settings)
-    np.testing.assert_equal(vars(resumed), vars(sequence.fit_sequence_model(samples, whole, "these rows", settings)))
-    assert len(stopped.finished()) == 2
-    sequence.fit_sequence_model(samples, stopped, "other rows", settings)
-    assert len(stopped.finished()) == 4
+        fit(stopped, "these rows")
+    np.testing.assert_equal(vars(fit(stopped, "these rows")), vars(fit(whole, "these rows")))
+    fit(stopped, "other rows")
+    assert [spark.read.parquet(folder).first().passes for folder in stopped.finished()] == [0, 2, 4, 0, 2, 4]
 
 
 def test_days_that_a_filter_has_seen_change_nothing(rows):

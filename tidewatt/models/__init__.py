@@ -1,5 +1,5 @@
 """Model fitting.
 
-Per-series models are fitted in one task each and stored as one row per series. Pooled models are fitted from partial
-sums over blocks of rows, and only their parameters, whose size does not depend on the data, leave the executors.
+Per-series models are fitted in one task each and stored as one row per series. Models for all series are fitted from
+rows that stay spread over the cluster: trees by MLlib, and networks by averaging what each partition learns.
 """

@@ -55,7 +55,7 @@ RESIDUAL_MODEL = (
 ADAPTIVE_MODEL = (*_demand_terms(lag_size=12, wind_size=7), smooth("temp_s99_max"), smooth("wind_weighted_ratio", 3))
 
 _MODEL_FIELDS = """
-    n_rows bigint, total_ss double, rss double, edf double, intercept double,
+    n_rows bigint, total_ss double, rss double, edf double, converged boolean, intercept double,
     terms array<struct<
         name string, knots array<array<double>>, coefficients array<double>, smoothing array<double>,
         edf double, effect_sd double, f_statistic double, p_value double
@@ -78,7 +78,7 @@ def fit_additive(
     """
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame | None:
-        return pd.DataFrame([_fit(rows, terms, target)]) if len(rows) >= min_rows else None
+        return pd.DataFrame([fit_series(rows, terms, target)]) if len(rows) >= min_rows else None
 
     labelled = panel.where(F.isnotnull(target)).select(*DAY_KEY, target, *input_columns(terms))
     return per_series(spread_series(labelled), fit, _MODEL_FIELDS)
@@ -89,7 +89,7 @@ def explain(panel: DataFrame, models: DataFrame, terms: Sequence[Term], keep: Se
     names = term_columns(terms)
 
     def evaluate(rows: pd.DataFrame, model: pd.Series) -> pd.DataFrame:
-        parts = _contributions(rows, terms, model)
+        parts = contributions(rows, terms, model)
         forecast = model["intercept"] + parts.sum(axis=0)
         columns = dict(zip(names, parts, strict=True))
         return rows[[DATE, *keep]].assign(intercept=model["intercept"], **columns, forecast=forecast)
@@ -104,13 +104,14 @@ def additive_fit_predict(terms: Sequence[Term]) -> FitPredict:
     """The model for cross-validation. Knots and smoothing are chosen afresh, so held-out rows influence nothing."""
 
     def fit_predict(training: pd.DataFrame, held_out: pd.DataFrame) -> np.ndarray:
-        model = _fit(training, terms, TARGET)
-        return model["intercept"] + _contributions(held_out, terms, model).sum(axis=0)
+        model = fit_series(training, terms, TARGET)
+        return model["intercept"] + contributions(held_out, terms, model).sum(axis=0)
 
     return fit_predict
 
 
-def _fit(rows: pd.DataFrame, terms: Sequence[Term], target: str) -> dict:
+def fit_series(rows: pd.DataFrame, terms: Sequence[Term], target: str) -> dict:
+    """Within a task: the model of one series' labelled rows."""
     intercept = rows[target].mean()
     y = rows[target].to_numpy() - intercept
     knots = [term.learn_knots(rows) for term in terms]
@@ -135,11 +136,12 @@ def _fit(rows: pd.DataFrame, terms: Sequence[Term], target: str) -> dict:
         for term, own_knots, make_up, span, lines in zip(terms, knots, make_ups, spans, penalty_spans, strict=True)
     ]
     rss = np.square(y - x @ fit.coefficients).sum()
-    statistics = {"n_rows": len(y), "total_ss": y @ y, "rss": rss, "edf": fit.edf}
+    statistics = {"n_rows": len(y), "total_ss": y @ y, "rss": rss, "edf": fit.edf, "converged": fit.converged}
     return statistics | {"intercept": intercept, "terms": fitted_terms}
 
 
-def _contributions(rows: pd.DataFrame, terms: Sequence[Term], model: Mapping) -> np.ndarray:
+def contributions(rows: pd.DataFrame, terms: Sequence[Term], model: Mapping) -> np.ndarray:
+    """Within a task: one line per term, with its contribution to each row."""
     fitted = {entry["name"]: entry for entry in model["terms"]}
     return np.array(
         [term.evaluate(rows, fitted[term.name]["knots"]) @ fitted[term.name]["coefficients"] for term in terms]

@@ -3,7 +3,7 @@
 Everything here works on the cross-products of the design, so its cost does not depend on the number of rows.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,7 +17,10 @@ _TOLERANCE = 1e-4
 
 @dataclass(frozen=True)
 class PenalizedFit:
-    """The solution at one choice of smoothing. ``column_edf`` are the effective degrees of freedom by column."""
+    """The solution at one choice of smoothing. ``column_edf`` are the effective degrees of freedom by column.
+
+    ``converged`` is false if the search for the smoothing was still making progress when it ran out of steps.
+    """
 
     smoothing: np.ndarray
     coefficients: np.ndarray
@@ -25,6 +28,7 @@ class PenalizedFit:
     column_edf: np.ndarray
     rss: float
     n_rows: int
+    converged: bool = True
 
     @property
     def edf(self) -> float:
@@ -68,8 +72,10 @@ def choose_smoothing(
         fit = next((trial for trial in trials if trial.gcv < before.gcv), before)
         if fit.gcv > before.gcv * (1 - _TOLERANCE):
             break
+    else:
+        fit = replace(fit, converged=not len(penalties))
     inverse = fit.inverse / np.outer(lengths, lengths)
-    return PenalizedFit(fit.smoothing / typical, fit.coefficients / lengths, inverse, fit.column_edf, fit.rss, n_rows)
+    return replace(fit, smoothing=fit.smoothing / typical, coefficients=fit.coefficients / lengths, inverse=inverse)
 
 
 def _newton_step(fit: PenalizedFit, penalties: np.ndarray, fixed: np.ndarray) -> np.ndarray:

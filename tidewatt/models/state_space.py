@@ -27,12 +27,16 @@ class Belief:
 
 @dataclass(frozen=True)
 class Evidence:
-    """The log-likelihood of all targets, its slopes by the variances, and each row's pull on the coefficients."""
+    """The log-likelihood of all targets, its slopes by the variances, and each row's pull on the coefficients.
+
+    ``smoothed_start`` is the belief about the first row's coefficients given all targets.
+    """
 
     log_likelihood: float
     noise_slope: float
     drift_slopes: np.ndarray
     pulls: np.ndarray
+    smoothed_start: Belief
 
 
 def run_filter(
@@ -121,7 +125,9 @@ def weigh_evidence(x: np.ndarray, y: np.ndarray, start: Belief, drift: np.ndarra
         later_pull = later_pull + pull @ design
         later_certainty = later_certainty + design.T @ certainty @ design - mixed - mixed.T
         later_certainty = (later_certainty + later_certainty.T) / 2
-    return Evidence(float(log_likelihood), float(noise_slope), drift_slopes, pulls)
+    narrowed = start.covariance - start.covariance @ later_certainty @ start.covariance
+    smoothed_start = Belief(start.theta + start.covariance @ later_pull, (narrowed + narrowed.T) / 2)
+    return Evidence(float(log_likelihood), float(noise_slope), drift_slopes, pulls, smoothed_start)
 
 
 def smooth(x: np.ndarray, y: np.ndarray, start: Belief, drift: np.ndarray, noise: float) -> np.ndarray:

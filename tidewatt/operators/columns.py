@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatt.conventions import DAY_KEY
+
 
 def sanitize_names(rows: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """Lower-case the column names, replace dots (which Spark reads as struct access) and apply ``aliases``."""
@@ -45,3 +47,9 @@ def to_long(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], name:
 def by_model(rows: DataFrame, keep: Sequence[str], models: Sequence[str]) -> DataFrame:
     """Turn one forecast column per model into rows of ``model_name`` and ``forecast``."""
     return to_long(rows, keep, models, "model_name", "forecast")
+
+
+def by_day(forecasts: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The inverse of :func:`by_model`: one row per series and day, with a column for each model."""
+    columns = [F.max(F.when(F.col("model_name") == name, F.col("forecast"))).alias(name) for name in models]
+    return forecasts.groupBy(*DAY_KEY).agg(*columns)

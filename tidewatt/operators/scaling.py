@@ -52,6 +52,16 @@ def moments_by_feature(moments: DataFrame, families: Mapping[str, Sequence[str]]
     return moments.selectExpr(SERIES, f"inline(array({', '.join(entries)}))")
 
 
+def moments_by_series(by_feature: DataFrame, anchors: Iterable[str]) -> DataFrame:
+    """The inverse of :func:`moments_by_feature`."""
+    statistics = [
+        F.max(F.when(F.col("feature_name") == anchor, F.col(moment))).alias(name)
+        for anchor in anchors
+        for moment, name in zip(("center", "spread"), moment_names(anchor), strict=True)
+    ]
+    return by_feature.groupBy(SERIES).agg(*statistics)
+
+
 def standardize(panel: DataFrame, families: Mapping[str, Sequence[str]]) -> DataFrame:
     """Z-score each family of columns with its anchor's statistics, so that a value and its lags stay comparable."""
     return panel.withColumns(

@@ -1,52 +1,61 @@
 """From raw days to the submission in one restartable job."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewatt.conventions import DAY_KEY
-from tidewatt.operators.columns import by_model, drop_incomplete, union_all
+from tidewatt.models.sequence import SEQUENCE_TRAINING
+from tidewatt.models.stack import STACK_TRAINING
+from tidewatt.operators.columns import by_day, by_model, drop_incomplete, union_all
 from tidewatt.plans.delivered import FAMILIES, FORECAST_COLUMNS
-from tidewatt.plans.ensemble.stacking import stack_and_submit
-from tidewatt.plans.features.treated import TREATED_TABLE, prepare_features
+from tidewatt.plans.ensemble.stacking import submit, train_stack
+from tidewatt.plans.features.treated import RAW_TABLES, TREATED_TABLE, prepare_features, treated_basis
 from tidewatt.plans.forecasts.adaptive import run_static_reweighting
-from tidewatt.plans.forecasts.boosted import run_boosting
-from tidewatt.plans.forecasts.forests import run_forest
+from tidewatt.plans.forecasts.boosted import MEAN_BOOSTING, run_boosting
+from tidewatt.plans.forecasts.forests import FOREST, run_forest
 from tidewatt.plans.forecasts.quantiles import run_sequence_model
 from tidewatt.session import side_by_side
 from tidewatt.sources.inputs import Inputs
 from tidewatt.sources.workspace import Workspace
 
-BASE_MODELS = {
+BASE_MODELS: dict[str, Callable[..., DataFrame]] = {
     "forest": run_forest,
     "boosted": run_boosting,
     "quantile": run_sequence_model,
     "additive": run_static_reweighting,
 }
+SETTINGS = {"forest": FOREST, "boosted": MEAN_BOOSTING, "quantile": SEQUENCE_TRAINING, "stack": STACK_TRAINING}
 
 
-def forecast_end_to_end(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def forecast_end_to_end(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: Mapping[str, object] | None = None
+) -> DataFrame:
     """Prepare the features, fit the four base models, stack their forecasts and write the submission.
 
     Each stage ends by writing one table: ``treated``, ``<family>_forecasts``, ``base_forecasts`` by series, day and
     model, and ``stacked_forecasts``. Run again with the same ``output_dir``, the job redoes only the stages whose
-    table is not complete.
+    table is not complete, or was made from other inputs or ``settings``, which replace entries of ``SETTINGS``.
     """
-    inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
-    if workspace.table(TREATED_TABLE).exists():
-        inputs.check("demand_history", "demand_future")
+    inputs, workspace, chosen = Inputs(spark, input_dir), Workspace(spark, output_dir), SETTINGS | dict(settings or {})
+    if workspace.table(TREATED_TABLE).rests_on(inputs.fingerprint(*RAW_TABLES)):
+        inputs.check(*RAW_TABLES)
     else:
         prepare_features(spark, input_dir, workspace.folder)
 
     def family_forecasts(family: str) -> DataFrame:
-        stored = workspace.read_or_build(f"{family}_forecasts", lambda: BASE_MODELS[family](inputs, workspace))
+        own = [chosen[family]] if family in chosen else []
+        stored = workspace.read_or_build(
+            f"{family}_forecasts", treated_basis(workspace, *own), lambda: BASE_MODELS[family](inputs, workspace, *own)
+        )
         return by_model(stored.withColumnRenamed("forecast", family), DAY_KEY, FAMILIES[family])
 
-    def base_forecasts() -> DataFrame:
-        return union_all(*side_by_side(spark, family_forecasts, BASE_MODELS, at_once=len(BASE_MODELS)))
-
-    base = workspace.read_or_build("base_forecasts", base_forecasts)
-    wide = base.groupBy(*DAY_KEY).agg(
-        *(F.max(F.when(F.col("model_name") == name, F.col("forecast"))).alias(name) for name in FORECAST_COLUMNS)
+    families = side_by_side(spark, family_forecasts, BASE_MODELS, at_once=len(BASE_MODELS))
+    basis = " ".join(workspace.table(f"{family}_forecasts").current() for family in BASE_MODELS)
+    base = workspace.read_or_build("base_forecasts", basis, lambda: union_all(*families))
+    common = drop_incomplete(by_day(base, FORECAST_COLUMNS), FORECAST_COLUMNS)
+    return workspace.read_or_build(
+        "stacked_forecasts",
+        f"{basis} {chosen['stack']}",
+        lambda: submit(*train_stack(inputs, workspace, common, chosen["stack"]), workspace),
     )
-    common = drop_incomplete(wide, FORECAST_COLUMNS)
-    return workspace.read_or_build("stacked_forecasts", lambda: stack_and_submit(inputs, workspace, common))

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tidewatt.conventions import DATE, DAY_KEY, SERIES, TARGET
 from tidewatt.functions.calendar import in_history, month_label, split_name
 from tidewatt.functions.transforms import inverse_softplus, membership_flag, softplus
+from tidewatt.models.ensembles import Encoding
 from tidewatt.operators import scaling
-from tidewatt.operators.categories import indicator_names, learn_levels, one_hot
+from tidewatt.operators.categories import indicator_names, learn_levels, load_levels, one_hot
 from tidewatt.operators.columns import assemble_features
 from tidewatt.operators.panel import time_index
 from tidewatt.plans.features.treated import CIRCLE_FEATURES, TREND, WEATHER_FEATURES, treat
@@ -40,7 +41,8 @@ FOREST_FEATURES = [
     *(*LAGS, *WEATHER_FEATURES, "year_scaled", "weekdays", *DAY_FLAGS, "bh_holiday", TREND),
     *("monday_friday", "flag_temp", *POLICY_INDICES, "dayofyear_scaled", "month_label", "weekend"),
 ]
-FOREST_LEVELS = INDICATOR_LEVELS | {"month_label": list(range(1, 13))}
+FOREST_CATEGORIES = ["weekdays", "bh_holiday", "month_label"]
+BOOSTING_ENCODING = Encoding(BOOSTING_FEATURES, {})
 
 
 def scale_target(treated: DataFrame, training: Column | None = None) -> DataFrame:
@@ -58,13 +60,24 @@ def forest_design(treated: DataFrame, training: Column | None = None) -> DataFra
 
     A tree splits on one column at a time, so plain calendar fields serve it better than sine and cosine pairs.
     """
-    return scale_target(treated, training).withColumns(
-        {
-            "dayofyear_scaled": scaling.range_scale(F.dayofyear(DATE)),
-            "month_label": month_label(),
-            "weekend": membership_flag("weekdays", WEEKEND),
-        }
-    )
+    return with_forest_calendar(scale_target(treated, training), scaling.range_scale(F.dayofyear(DATE)))
+
+
+def with_forest_calendar(days: DataFrame, dayofyear_scaled: Column) -> DataFrame:
+    """Add the calendar fields of :func:`forest_design`."""
+    weekend = membership_flag("weekdays", WEEKEND)
+    return days.withColumns({"dayofyear_scaled": dayofyear_scaled, "month_label": month_label(), "weekend": weekend})
+
+
+def forest_levels(design: DataFrame) -> DataFrame:
+    """The levels that the forest's categories take in the history."""
+    categories = design.where(in_history()).select(*(F.col(name).cast("int") for name in FOREST_CATEGORIES))
+    return learn_levels(categories, FOREST_CATEGORIES, {"n_history": F.lit(True)})
+
+
+def forest_encoding(levels: DataFrame) -> Encoding:
+    """The forest's features with a table of :func:`forest_levels`."""
+    return Encoding(FOREST_FEATURES, load_levels(levels))
 
 
 def boosting_design_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

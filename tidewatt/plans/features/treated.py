@@ -15,6 +15,7 @@ from tidewatt.sources.schemas import COVARIATES, DAY_FLAGS, LAGS, POLICY_INDICES
 from tidewatt.sources.workspace import Workspace, cached
 
 TREATED_TABLE = "treated"
+RAW_TABLES = ("demand_history", "demand_future", "policy_indices")
 
 # Cloud cover had another offset and gain in each of these years. The bounds are its usual range since, in percent.
 UNSTABLE_CLOUD_YEARS = range(2013, 2018)
@@ -48,13 +49,25 @@ def prepare_features(spark: SparkSession, input_dir: str, output_dir: str | None
     and ``treated``, in that order.
     """
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
-    inputs.check("demand_history", "demand_future", "policy_indices")
-    with cached(_days_by_series(inputs)) as days:
-        workspace.save("missing_values", count_nulls(days, ["is_future"], [TARGET, *COVARIATES]))
-        engineered = engineer(days)
+    inputs.check(*RAW_TABLES)
+    return prepare(_days_by_series(inputs), inputs.raw("policy_indices"), workspace, inputs.fingerprint(*RAW_TABLES))
+
+
+def prepare(days: DataFrame, signals: DataFrame, workspace: Workspace, basis: str | None = None) -> DataFrame:
+    """The work of :func:`prepare_features` on distinct raw days. The features are computed once."""
+    with cached(engineer(days.withColumn("raw_cloud_cover", F.struct(*CLOUD_BOUNDS)))) as engineered:
+        raw = engineered.drop(*CLOUD_BOUNDS).select("*", "raw_cloud_cover.*")
+        workspace.save("missing_values", count_nulls(raw, ["is_future"], [TARGET, *COVARIATES]))
         moments = scaling.fit_moments(engineered, SCALED_FAMILIES, in_history())
-        workspace.save("feature_scaling", scaling.moments_by_feature(moments, SCALED_FAMILIES))
-        return workspace.save(TREATED_TABLE, _scale_and_enrich(engineered, inputs, in_history()))
+        saved = workspace.save("feature_scaling", scaling.moments_by_feature(moments, SCALED_FAMILIES))
+        treated = scale_with_saved(engineered, saved, signals).select(*TREATED_COLUMNS)
+        return workspace.table(TREATED_TABLE).write(treated, basis)
+
+
+def scale_with_saved(engineered: DataFrame, feature_scaling: DataFrame, signals: DataFrame) -> DataFrame:
+    """Z-score engineered days with saved statistics, and attach the outside signals."""
+    with_moments = engineered.join(scaling.moments_by_series(feature_scaling, SCALED_FAMILIES), SERIES, "left")
+    return join_signals(scaling.standardize(with_moments, SCALED_FAMILIES), signals)
 
 
 def cloud_repair_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -87,8 +100,13 @@ def treat(inputs: Inputs, training: Column | None = None) -> DataFrame:
 
 
 def treated_table(inputs: Inputs, workspace: Workspace) -> DataFrame:
-    """The treated table of a workspace. It is built first if :func:`prepare_features` has not been run there."""
-    return workspace.read_or_build(TREATED_TABLE, lambda: treat(inputs))
+    """The treated table of a workspace. It is built first unless it was made from the inputs as they are now."""
+    return workspace.read_or_build(TREATED_TABLE, inputs.fingerprint(*RAW_TABLES), lambda: treat(inputs))
+
+
+def treated_basis(workspace: Workspace, *settings: object) -> str:
+    """The basis of a stage that follows from the current treated table and from these settings."""
+    return f"{workspace.table(TREATED_TABLE).current()} {settings}"
 
 
 def engineer(days: DataFrame) -> DataFrame:

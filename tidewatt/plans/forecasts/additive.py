@@ -23,13 +23,12 @@ from tidewatt.operators.columns import drop_incomplete
 from tidewatt.operators.folds import out_of_block_forecasts
 from tidewatt.operators.panel import join_days
 from tidewatt.operators.per_series import series_with_at_least, spread_series
-from tidewatt.plans.features.treated import TREND, WEATHER_FEATURES, treated_table
+from tidewatt.plans.features.treated import TREND, WEATHER_FEATURES, treated_basis, treated_table
 from tidewatt.sources.inputs import Inputs
 from tidewatt.sources.schemas import LAGS
 from tidewatt.sources.workspace import Workspace
 
 VALIDATION_LEVEL = 0.95
-BLOCK_RESIDUALS = "additive_block_residuals"
 # Numeric features that the base model leaves out.
 UNUSED_COVARIATES = [name for name in (*LAGS, TREND, *WEATHER_FEATURES) if name not in input_columns(BASE_MODEL)]
 
@@ -39,6 +38,14 @@ def model_rows(treated: DataFrame, terms: Sequence[Term]) -> DataFrame:
     return drop_incomplete(treated, input_columns(terms))
 
 
+def block_residuals(inputs: Inputs, workspace: Workspace) -> DataFrame:
+    """The base model's out-of-block residuals on the training days, kept as ``additive_block_residuals``."""
+    training = model_rows(treated_table(inputs, workspace), BASE_MODEL).where(F.isnotnull(TARGET) & in_training())
+    rows = spread_series(training.select(*DAY_KEY, TARGET, *input_columns(BASE_MODEL)))
+    residuals = out_of_block_forecasts(series_with_at_least(rows, MIN_TRAINING_ROWS), additive_fit_predict(BASE_MODEL))
+    return workspace.read_or_build("additive_block_residuals", treated_basis(workspace), lambda: residuals)
+
+
 def additive_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score each series' base model by ten-block cross-validation, and on the last history year.
 
@@ -49,7 +56,7 @@ def additive_validation(spark: SparkSession, input_dir: str, output_dir: str | N
     labelled = _base_rows(spark, input_dir, workspace).where(F.isnotnull(TARGET))
     training, last_year = labelled.where(in_training()), labelled.where(~in_training())
     cross_validated = (
-        workspace.save(BLOCK_RESIDUALS, _block_residuals(training))
+        block_residuals(Inputs(spark, input_dir), workspace)
         .groupBy(SERIES)
         .agg(
             F.count("*").alias("n_train"),
@@ -82,7 +89,7 @@ def additive_candidate_terms(spark: SparkSession, input_dir: str, output_dir: st
     """
     workspace = Workspace(spark, output_dir)
     training = _base_rows(spark, input_dir, workspace).where(F.isnotnull(TARGET) & in_training())
-    residuals = workspace.read_or_build(BLOCK_RESIDUALS, lambda: _block_residuals(training))
+    residuals = block_residuals(Inputs(spark, input_dir), workspace)
     return find_missed_effects(join_days(residuals, training), "residual", UNUSED_COVARIATES)
 
 
@@ -149,10 +156,5 @@ def _base_rows(spark: SparkSession, input_dir: str, workspace: Workspace) -> Dat
     return model_rows(treated_table(Inputs(spark, input_dir), workspace), BASE_MODEL)
 
 
-def _block_residuals(training: DataFrame) -> DataFrame:
-    rows = spread_series(training.select(*DAY_KEY, TARGET, *input_columns(BASE_MODEL)))
-    return out_of_block_forecasts(series_with_at_least(rows, MIN_TRAINING_ROWS), additive_fit_predict(BASE_MODEL))
-
-
 def _fit_base(rows: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.save("additive_models", fit_additive(rows, BASE_MODEL))

@@ -32,20 +32,24 @@ def kalman_smoother(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def kalman_quantile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn the static filter's future forecasts into 0.8 quantiles, and score them against the feed's readings.
+    """Turn the static filter's future forecasts into 0.8 quantiles, and score them against the feed's readings."""
+    inputs = Inputs(spark, input_dir)
+    filtered = kalman.filter_series(_all_days(inputs), FEATURES, keep=["is_future", TARGET])
+    return scored_quantiles(filtered, inputs).drop("forecast_sd")
+
+
+def scored_quantiles(filtered: DataFrame, inputs: Inputs) -> DataFrame:
+    """The 0.8 quantile of each future day of a static filter, with the feed's ``actual`` and the pinball ``loss``.
 
     The filter assumes unit noise, so its spread is scaled by the deviation of the series' history residuals.
     """
-    inputs = Inputs(spark, input_dir)
-    future = (
-        kalman.filter_series(_all_days(inputs), FEATURES, keep=["is_future", TARGET])
-        .withColumn("residual_sd", F.stddev_samp(residual(TARGET, "forecast")).over(whole_series()))
-        .where("is_future")
-    )
+    residual_sd = F.stddev_samp(residual(TARGET, "forecast")).over(whole_series())
+    future = filtered.withColumn("residual_sd", residual_sd).where("is_future")
     quantile = gaussian_quantile(SCORED_LEVEL, "forecast", F.col("forecast_sd") * F.col("residual_sd"))
     return join_days(future, current_actuals(inputs.raw("demand_feed")), how="left").select(
         *DAY_KEY,
         "forecast",
+        "forecast_sd",
         "residual_sd",
         quantile.alias("quantile_80"),
         "actual",

@@ -16,7 +16,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Pooled fits checkpoint their blocks again and again; Spark may drop the copies that are no longer in use.
+    # Iterative fits checkpoint their rows again and again; Spark may drop the copies that are no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -37,3 +37,8 @@ def side_by_side(spark: SparkSession, run: Callable, items: Iterable, at_once: i
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
     return [future.result() for future in started]
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run :func:`side_by_side`."""
+    return side_by_side(spark, lambda step: step(), steps, len(steps))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.conventions import DAY_KEY
+from tidewatt.functions.calendar import history_end, train_end
 from tidewatt.operators.columns import drop_incomplete, union_all
 from tidewatt.sources.schemas import LAYOUTS, ddl
 
@@ -71,6 +72,12 @@ class Inputs:
         # The file source accepts a single file only through a pattern; this one matches a file or a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes with the name, size or time of any file of these tables, and with the session's dates."""
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = union_all(*(self.raw(name).select(file.alias("file")) for name in names)).distinct()
+        return f"{files.agg(F.bit_xor('file')).first()[0]} {train_end()} {history_end()}"
+
     def check(self, *names: str) -> None:
         """Raise :class:`InputError` for absent or mistyped columns, and for nulls where there must be none."""
         problems = [problem for name in names for problem in self._type_problems(name)]

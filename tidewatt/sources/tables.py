@@ -5,6 +5,7 @@ Every write goes to a new numbered folder, ``<table>/v00001`` and so on, and cou
 disturbed, and a rerun replaces rows instead of doubling them. ``superseded`` lists what may be cleared away.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -60,10 +61,19 @@ class Versions:
         newest, in_use = _version_number(self.current()), self._in_use()
         return sorted(folder for folder in set(self.matching("v[0-9]*")) - in_use if _version_number(folder) < newest)
 
+    def next_folder(self) -> str:
+        """Where the next version goes."""
+        number = max(map(_version_number, self.matching("v[0-9]*")), default=0) + 1
+        return f"{self.path}/v{number:05d}"
+
+    def mark(self, folder: str, marker: str = "_SUCCESS") -> None:
+        """Leave an empty file in a version, by default the one that makes it count."""
+        system, path = file_system(self.spark, f"{folder}/{marker}")
+        system.createNewFile(path)
+
     def publish(self, writer: DataFrameWriter) -> str:
         """Run a configured writer into the next free version, and return that folder."""
-        number = max(map(_version_number, self.matching("v[0-9]*")), default=0) + 1
-        folder = f"{self.path}/v{number:05d}"
+        folder = self.next_folder()
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).mode("errorifexists").save(folder)
         log.info("wrote %s", folder)
         return folder
@@ -80,11 +90,17 @@ class Table(Versions):
         """The current rows."""
         return self.spark.read.parquet(self.current())
 
-    def write(self, rows: DataFrame) -> DataFrame:
-        """Replace the table, and return the rows as read back from it."""
+    def write(self, rows: DataFrame, basis: str | None = None) -> DataFrame:
+        """Replace the table, and return the rows as read back. ``basis`` names the inputs and settings behind them."""
         folder = self.publish(rows.write.format("parquet"))
+        if basis is not None:
+            self.mark(folder, _basis_marker(basis))
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def rests_on(self, basis: str) -> bool:
+        """Whether the table exists and its current rows were written with this basis."""
+        return self.exists() and bool(self.matching(f"{basename(self.current())}/{_basis_marker(basis)}"))
+
 
 @dataclass(frozen=True)
 class PartitionedTable(Versions):
@@ -138,5 +154,9 @@ def records_to_table(spark: SparkSession, records: Sequence[Mapping], schema: st
     return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(fields)), fields)
 
 
+def _basis_marker(basis: str) -> str:
+    return f"_basis-{hashlib.sha256(basis.encode()).hexdigest()[:32]}"
+
+
 def _version_number(folder: str) -> int:
     return int(basename(folder)[1:])

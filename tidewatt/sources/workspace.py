@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidewatt.sources.batch_log import BatchLog
 from tidewatt.sources.tables import PartitionedTable, Table, Versions, file_system
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,14 +51,18 @@ class Workspace:
         parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return PartitionedTable(self.spark, self.path(name), partition, parsed)
 
+    def log(self, name: str, schema: str, resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> BatchLog:
+        """A named table that a stream adds to batch by batch."""
+        return BatchLog(self.spark, self.path(name), schema, resolve)
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return the rows as read back from it."""
         return self.table(name).write(rows)
 
-    def read_or_build(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Read a table, after building it if no earlier run has finished it."""
+    def read_or_build(self, name: str, basis: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Read a table, after building it unless an earlier run has finished it on the same ``basis``."""
         table = self.table(name)
-        return table.read() if table.exists() else table.write(build())
+        return table.read() if table.rests_on(basis) else table.write(build(), basis)
 
 
 class Scratch:
