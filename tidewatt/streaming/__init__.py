@@ -5,9 +5,35 @@ caught up with its input and returns the result so far; run again with the same
 files that have landed since. To run without end, start the writer yourself with any other trigger.
 """
 
+import logging
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewatt.conventions import DATE, SERIES
+from tidewatt.sources.batch_log import BatchLog
+
+log = logging.getLogger(__name__)
+
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def quarantine(table: BatchLog, batch_no: int, rows: DataFrame) -> None:
+    """Set aside the rows that a batch cannot use, and warn of them."""
+    table.append(batch_no, rows)
+    if n_rows := rows.count():
+        log.warning("batch %d: %d rows went to %s", batch_no, n_rows, table.path)
+
+
+def by_date(panel: DataFrame) -> DataFrame:
+    """A panel laid out so that, once saved, a filter by :func:`on_days_of` skips the row groups of other days."""
+    return panel.sort(DATE, SERIES)
+
+
+def on_days_of(batch: DataFrame) -> Column:
+    """True on the dates that occur in a batch, whose number the calendar bounds."""
+    return F.col(DATE).isin([day for [day] in batch.select(DATE).distinct().collect()])

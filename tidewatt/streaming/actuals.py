@@ -1,36 +1,34 @@
 """Keeping each day's current reading, and the live accuracy of the published forecasts.
 
-No message is ever too late here, so there is no watermark, and the stored table takes the place of streaming state.
-A batch is merged in with minima and maxima only. Merging it twice after a stop therefore changes nothing.
+No message is ever too late here, so there is no watermark, and a stored log takes the place of streaming state. A batch
+adds only its own readings to the log. They resolve by minima and maxima, so their order does not matter.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewatt.conventions import AREA, DATE, DAY_KEY, TARGET
 from tidewatt.functions.calendar import in_history
-from tidewatt.functions.metrics import bias, pinball, residual, rmse
-from tidewatt.operators.columns import by_model
+from tidewatt.functions.metrics import pinball_loss, residual
+from tidewatt.operators.columns import by_model, union_all
 from tidewatt.operators.panel import join_days
 from tidewatt.operators.readings import MESSAGE_ORDER, is_usable, latest_by
 from tidewatt.plans.delivered import delivered
+from tidewatt.sources.batch_log import BatchLog
 from tidewatt.sources.inputs import Inputs
-from tidewatt.sources.schemas import LAYOUTS, MEASURES, ddl
-from tidewatt.sources.tables import PartitionedTable
+from tidewatt.sources.schemas import LAYOUTS, MEASURES, ddl, typed
 from tidewatt.sources.workspace import Workspace, cached
-from tidewatt.streaming import catch_up
+from tidewatt.streaming import by_date, catch_up, on_days_of, quarantine
 
-MONTH = "month_start"
 MONITORED_MODELS = {"additive": "additive", "boosted": "boosted", "quantile": "q0"}
+FEED_FIELDS = ddl(LAYOUTS["demand_feed"].columns)
 
-_FEED_FIELDS = ddl(LAYOUTS["demand_feed"].columns)
-_ACTUAL_FIELDS = f"{_FEED_FIELDS}, first_received_at timestamp_ntz, is_revised boolean, {MONTH} date"
-_SCORE_FIELDS = (
-    f"{AREA} bigint, {MONTH} date, model_name string, n_days bigint, pinball double, rmse double, bias double"
-)
+_MODELS = list(MONITORED_MODELS.values())
+_SCORE_KEY = {AREA: "bigint", "month_start": "date", "model_name": "string"}
+# Errors are summed as decimals, so that taking back a revised reading leaves no trace of it.
+_EXACT = "decimal(38, 18)"
+_SUMS = {"n_days": "bigint"} | typed(["losses", "squares", "errors"], _EXACT)
 
 
 def stream_daily_actuals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,75 +38,77 @@ def stream_daily_actuals(spark: SparkSession, input_dir: str, output_dir: str |
     """
     workspace = Workspace(spark, output_dir)
     catch_up(actuals_writer(Inputs(spark, input_dir).stream("demand_feed"), workspace))
-    stored = _actuals(workspace, "daily_actuals").read()
+    stored = daily_actuals(workspace).read()
     return stored.select(*DAY_KEY, "message_id", "received_at", "first_received_at", "is_revised", *MEASURES)
 
 
 def actuals_writer(feed: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Merge every batch into the months that it touches, and set its unusable messages aside."""
-    actuals = _actuals(workspace, "daily_actuals")
-    quarantine = workspace.partitioned("feed_quarantine", "batch_no", f"{_FEED_FIELDS}, batch_no bigint")
+    """Add every batch's readings to the actuals, and set its unusable messages aside."""
 
     def process(batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
-            quarantine.write(batch.where(~is_usable()).withColumn("batch_no", F.lit(batch_no).cast("bigint")))
-            _upsert(actuals, batch)
+            quarantine(workspace.log("feed_quarantine", FEED_FIELDS), batch_no, batch.where(~is_usable()))
+            first_reports = {"first_received_at": F.col("received_at"), "is_revised": F.lit(False)}
+            daily_actuals(workspace).append(batch_no, batch.where(is_usable()).withColumns(first_reports))
 
     checkpoint = workspace.path("daily_actuals_checkpoint")
     return feed.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
+def daily_actuals(workspace: Workspace) -> BatchLog:
+    """The table of current readings."""
+    summary = {
+        "first_received_at": F.min("first_received_at"),
+        "is_revised": F.max("is_revised") | (F.min("message_id") < F.max("message_id")),
+    }
+    schema = f"{FEED_FIELDS}, first_received_at timestamp_ntz, is_revised boolean"
+    return workspace.log("daily_actuals", schema, lambda rows: latest_by(rows, DAY_KEY, MESSAGE_ORDER, **summary))
+
+
 def stream_forecast_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep ``live_scores`` current: each model's accuracy by grid area and month, as readings arrive and change."""
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
     catch_up(scores_writer(inputs.stream("demand_feed"), inputs, workspace))
-    return _scores(workspace).read()
+    return live_scores(workspace)
 
 
 def scores_writer(feed: DataFrame, inputs: Inputs, workspace: Workspace) -> DataStreamWriter:
-    """After every batch, score afresh the months that it touches. A revision so replaces what it revises."""
+    """Score each batch's readings against the forecasts published by then, and take back the readings they revise."""
     forecasts = [delivered(inputs, family).where(~in_history()) for family in MONITORED_MODELS]
-    models = list(MONITORED_MODELS.values())
-    days = join_days(inputs.future(AREA), *forecasts, how="left")
-    by_month = days.select(*DAY_KEY, AREA, *models, F.trunc(DATE, "month").alias(MONTH))
-    published = workspace.partitioned("monitored_forecasts", MONTH, by_month.schema)
-    published.write(by_month)
-    actuals, error = _actuals(workspace, "monitored_actuals"), residual(TARGET, "forecast")
-
-    def process(batch: DataFrame, _batch_no: int) -> None:
-        with cached(batch):
-            months = _upsert(actuals, batch)
-        measured = join_days(published.read(months), actuals.read(months).select(*DAY_KEY, TARGET))
-        _scores(workspace).write(
-            by_model(measured, [AREA, MONTH, TARGET], models)
-            .where(error.isNotNull())
-            .groupBy(AREA, MONTH, "model_name")
-            .agg(
-                F.count("*").alias("n_days"),
-                pinball(error).alias("pinball"),
-                rmse(error).alias("rmse"),
-                bias(error).alias("bias"),
-            )
-        )
+    days = join_days(inputs.future(AREA), *forecasts, how="left").select(*DAY_KEY, AREA, *_MODELS)
+    basis = inputs.fingerprint("demand_future", *(f"preds_{family}" for family in MONITORED_MODELS))
+    published = workspace.read_or_build("monitored_forecasts", basis, lambda: by_date(days))
+    schema = f"{days.schema.toDDL()}, received_at timestamp_ntz, message_id bigint, batch_no int, {TARGET} double"
+    scored = workspace.log("scored_days", schema, lambda rows: latest_by(rows, DAY_KEY, [*MESSAGE_ORDER, "batch_no"]))
+
+    def process(batch: DataFrame, batch_no: int) -> None:
+        with cached(latest_by(batch.where(is_usable()), DAY_KEY, MESSAGE_ORDER)) as readings:
+            is_touched = on_days_of(readings)
+            earlier = scored.resolve(scored.before(batch_no).where(is_touched).join(readings, DAY_KEY, "left_semi"))
+            arrived = join_days(readings, published.where(is_touched)).withColumn("batch_no", F.lit(batch_no))
+            current = scored.resolve(union_all(earlier, arrived.select(*earlier.columns)))
+            _error_sums(workspace).append(batch_no, union_all(_errors(current, 1), _errors(earlier, -1)))
+            scored.append(batch_no, arrived)
 
     return feed.writeStream.foreachBatch(process).option("checkpointLocation", workspace.path("live_scores_checkpoint"))
 
 
-def _actuals(workspace: Workspace, name: str) -> PartitionedTable:
-    return workspace.partitioned(name, MONTH, _ACTUAL_FIELDS)
+def live_scores(workspace: Workspace) -> DataFrame:
+    """The scores as of the last batch."""
+    losses, squares, errors = (F.col(name).cast("double") / F.col("n_days") for name in ("losses", "squares", "errors"))
+    scores = losses.alias("pinball"), F.sqrt(squares).alias("rmse"), errors.alias("bias")
+    return _error_sums(workspace).read().where("n_days > 0").select(*_SCORE_KEY, "n_days", *scores)
 
 
-def _scores(workspace: Workspace) -> PartitionedTable:
-    return workspace.partitioned("live_scores", MONTH, _SCORE_FIELDS)
+def _error_sums(workspace: Workspace) -> BatchLog:
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    return workspace.log("live_scores", ddl(_SCORE_KEY | _SUMS), lambda rows: rows.groupBy(*_SCORE_KEY).agg(*sums))
 
 
-def _upsert(actuals: PartitionedTable, batch: DataFrame) -> list[date]:
-    """Merge a batch's usable messages into a table of actuals, and return the months that they fall in."""
-    summary = {
-        "first_received_at": F.min("first_received_at"),
-        "is_revised": F.max("is_revised") | (F.min("message_id") < F.max("message_id")),
-    }
-    readings = batch.where(is_usable()).withColumns(
-        {"first_received_at": F.col("received_at"), "is_revised": F.lit(False), MONTH: F.trunc(DATE, "month")}
-    )
-    return actuals.merge(readings, DAY_KEY, lambda rows: latest_by(rows, DAY_KEY, MESSAGE_ORDER, **summary))
+def _errors(days: DataFrame, sign: int) -> DataFrame:
+    """What each model's error on each day adds to the sums, or with a negative ``sign`` takes from them."""
+    error = residual(TARGET, "forecast")
+    terms = {"n_days": F.lit(1), "losses": pinball_loss(error), "squares": error * error, "errors": error}
+    signed = {name: (sign * term).cast(_SUMS[name]) for name, term in terms.items()}
+    rows = by_model(days, [AREA, DATE, TARGET], _MODELS).where(error.isNotNull())
+    return rows.withColumns(signed | {"month_start": F.trunc(DATE, "month")})

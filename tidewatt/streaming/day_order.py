@@ -1,12 +1,16 @@
 """Working through each series' days once and in date order, although messages come late, revised and repeated.
 
-Messages about a day count until 72 hours after it began. Until the watermark on the time of receipt passes that
+Messages about a day are *timely* until 72 hours after it began. Until the watermark on the time of receipt passes that
 deadline the day is *open*, and its best message waits in the series' state. Then it is *finished* and handed on.
 The state is a few open days and a fixed-size carry, and it is never dropped, however long a series stays idle.
+
+No timely message is lost. One that lands behind the watermark is still applied if its series has not finished that day
+or a later one. Otherwise it is handed on with a ``reason``, for the quarantine.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 from typing import Literal
 
@@ -14,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewatt.conventions import DATE, SERIES, TARGET
@@ -22,27 +25,33 @@ from tidewatt.operators.readings import is_usable
 from tidewatt.sources.workspace import Workspace
 
 DEADLINE_DAYS = 3
-# How far files may stray from the order of receipt. Within one micro-batch any order is fine.
-ALLOWED_DISORDER_MILLIS = 3_600_000
+# How far files may stray from the order of receipt before a message can come too late for its day. A longer tolerance
+# delays each day by as much. Within one micro-batch any order is fine.
+DISORDER = timedelta(hours=1)
+OUT_OF_ORDER = "landed after its series had finished the day"
+# A day's best message, and the number of timely messages that it stands for, itself included.
+READING_FIELDS = f"{SERIES} bigint, {DATE} date, message_id bigint, {TARGET} double, n_messages bigint, reason string"
 
 _MILLIS_PER_DAY = 86_400_000
-_MESSAGE_FIELDS = f"{SERIES} bigint, day int, received_micros bigint, message_id bigint, {TARGET} double"
-_OPEN_DAY = {"day": "int", "received_micros": "bigint", "message_id": "bigint", TARGET: "double"}
+_OPEN_DAY = {"day": "int", "received_micros": "bigint", "message_id": "bigint", TARGET: "double", "n_messages": "bigint"}
+
+Step = Callable[[np.ndarray, pd.DataFrame], tuple[np.ndarray, dict[str, np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class DayOrder:
-    """A computation over each series' finished days, and the name under which its output and state are kept.
+    """A pass over each series' finished days, and the name under which its state is kept.
 
-    ``step`` gets the carry and some days in order, with ``day`` counted from 1970. It returns the new carry and rows
-    of ``output_fields``. Of a day's messages, ``keep`` takes the one received first or last.
+    Of a day's messages, ``keep`` takes the one received first or last. ``step`` gets the series' carry, which starts
+    empty, and some days in order, with ``day`` counted from 1970. It returns the new carry and the ``derived`` numbers
+    of those days.
     """
 
     name: str
     keep: Literal["first", "last"]
-    step: Callable[[np.ndarray, pd.DataFrame], tuple[np.ndarray, pd.DataFrame]]
-    output_fields: str
-    covariates: tuple[str, ...] = ()
+    step: Step = lambda carry, days: (carry, {})
+    derived: tuple[str, ...] = ()
+    disorder: timedelta = DISORDER
 
     def messages(self, feed: DataFrame) -> DataFrame:
         """The usable messages that met their deadline, thinned before any shuffle to one per day and Arrow batch.
@@ -54,96 +63,79 @@ class DayOrder:
             {"day": F.unix_date(DATE), "received_micros": (since_1970 * 1_000_000).cast("bigint")}
         )
         on_time = timed.where(F.col("received_micros") < _deadline_millis(F.col("day").cast("bigint")) * 1000)
-        return on_time.select(SERIES, *_OPEN_DAY).mapInPandas(
-            lambda batches: (self._best(batch, [SERIES, "day"]) for batch in batches), _MESSAGE_FIELDS
+        counted = on_time.withColumn("n_messages", F.lit(1).cast("bigint")).select(SERIES, *_OPEN_DAY)
+        return counted.mapInPandas(lambda parts: (self._best(part, [SERIES, "day"]) for part in parts), counted.schema)
+
+    def finished(self, feed: DataFrame) -> DataFrame:
+        """The stream of finished days, and of the messages that came too late for theirs."""
+        # Spark drops rows that lie behind the watermark. So one copy of a message moves the watermark, and another,
+        # which has no event time, goes on.
+        times = F.explode(F.array(F.timestamp_micros("received_micros"), F.lit(None)))
+        clocked = self.messages(feed).withColumn("clock", times).withWatermark("clock", f"{self._slack} milliseconds")
+        arrays = ", ".join(f"{name} array<{sql_type}>" for name, sql_type in _OPEN_DAY.items())
+        state = f"carry array<double>, last_finished int, {arrays}"
+        by_series = clocked.where(F.isnull("clock")).groupBy(SERIES)
+        return by_series.applyInPandasWithState(
+            self._update, self.schema, state, "append", GroupStateTimeout.EventTimeTimeout
         )
 
-    def writer(self, messages: DataFrame, workspace: Workspace) -> DataStreamWriter:
-        """Append the output of finished days to a table, exactly once.
-
-        ``messages`` must have gained the ``covariates``, and the series' starting carry as ``first_carry``.
-        """
-        stamped = messages.withColumn("received", F.timestamp_micros("received_micros"))
-        arrays = ", ".join(f"{name} array<{sql_type}>" for name, sql_type in self._day_columns.items())
-        finished = (
-            stamped.withWatermark("received", f"{ALLOWED_DISORDER_MILLIS} milliseconds")
-            .groupBy(SERIES)
-            .applyInPandasWithState(
-                self._update,
-                self._schema,
-                f"carry array<double>, last_finished int, {arrays}",
-                "append",
-                GroupStateTimeout.EventTimeTimeout,
-            )
-        )
-        options = {"path": workspace.path(self.name), "checkpointLocation": workspace.path(self._checkpoint)}
-        return finished.writeStream.format("parquet").options(**options)
-
-    def result(self, workspace: Workspace) -> DataFrame:
-        """The output of the finished days, and that of the open days as it will be unless they are still revised.
-
-        Open days are read from the stopped stream's state and stay open there, so the stream can go on later.
-        """
-        spark = workspace.spark
-        if not workspace.files(self._checkpoint).matching("commits/[0-9]*"):
-            return spark.createDataFrame([], self._schema)
-        states = spark.read.format("statestore").load(workspace.path(self._checkpoint))
+    def still_open(self, workspace: Workspace) -> DataFrame:
+        """The open days of the stopped stream, as they will finish unless revised. They stay open in its state."""
+        if not workspace.files(f"{self.name}_checkpoint").matching("commits/[0-9]*"):
+            return workspace.spark.createDataFrame([], self.schema)
+        states = workspace.spark.read.format("statestore").load(self.checkpoint(workspace))
         waiting = states.select(f"key.{SERIES}", "value.groupState.*").where(F.size("day") > 0)
-        provisional = workspace.save(f"{self.name}_open", waiting.mapInPandas(self._preview, self._schema))
-        return spark.read.schema(self._schema).parquet(workspace.path(self.name)).unionByName(provisional)
+        return workspace.save(f"{self.name}_open", waiting.mapInPandas(self._preview, self.schema))
 
-    @property
-    def _schema(self) -> str:
-        return f"{SERIES} bigint, {self.output_fields}"
+    def checkpoint(self, workspace: Workspace) -> str:
+        """Where the stream must keep its progress and state."""
+        return workspace.path(f"{self.name}_checkpoint")
 
     @property
-    def _checkpoint(self) -> str:
-        return f"{self.name}_checkpoint"
+    def schema(self) -> str:
+        """The columns of finished and open days."""
+        return ", ".join([READING_FIELDS, *(f"{name} double" for name in self.derived)])
 
     @property
-    def _day_columns(self) -> dict[str, str]:
-        return _OPEN_DAY | dict.fromkeys(self.covariates, "double")
+    def _slack(self) -> int:
+        return self.disorder // timedelta(milliseconds=1)
 
     def _best(self, messages: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-        return messages.sort_values([*key, "received_micros", "message_id"]).drop_duplicates(key, keep=self.keep)
+        counted = messages.assign(n_messages=messages.groupby(key)["n_messages"].transform("sum"))
+        return counted.sort_values([*key, "received_micros", "message_id"]).drop_duplicates(key, keep=self.keep)
 
     def _absorb(self, days: pd.DataFrame, batch: pd.DataFrame) -> pd.DataFrame:
-        arrived = batch[list(self._day_columns)]
-        return self._best(arrived if days.empty else pd.concat([days, arrived]), ["day"])
+        arrived = batch[list(_OPEN_DAY)]
+        return self._best(arrived if days.empty else pd.concat([days, arrived], ignore_index=True), ["day"])
 
     def _update(self, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrivals = (batch for batch in batches if not batch.empty)
-        if state.exists:
-            carry, last_finished, *arrays = state.get
-            days = pd.DataFrame(dict(zip(self._day_columns, arrays, strict=True)))
-        else:
-            first = next(arrivals)
-            carry, last_finished, days = first["first_carry"].iloc[0], None, self._absorb(pd.DataFrame(), first)
-        days = reduce(self._absorb, arrivals, days)
-        if last_finished is not None:
-            days = days[days["day"] > last_finished]
+        carry, last_finished, *arrays = state.get if state.exists else ([], None)
+        days = reduce(self._absorb, filter(len, batches), pd.DataFrame(dict(zip(_OPEN_DAY, arrays))))
+        if last_finished is not None and (is_late := days["day"] <= last_finished).any():
+            yield _readings(key[0], days[is_late], OUT_OF_ORDER).assign(**dict.fromkeys(self.derived, np.nan))
+            days = days[~is_late]
 
         # The series' own messages show where the watermark is about to go, so a backlog never has to sit in the state.
-        own_clock = max(days["received_micros"], default=0) // 1000 - ALLOWED_DISORDER_MILLIS
+        own_clock = max(days["received_micros"], default=0) // 1000 - self._slack
         is_due = _deadline_millis(days["day"].astype(np.int64)) <= max(state.getCurrentWatermarkMs(), own_clock)
         if is_due.any():
-            carry, output = self.step(np.array(carry), days[is_due])
+            carry, derived = self.step(np.array(carry), days[is_due])
+            yield _readings(key[0], days[is_due]).assign(**derived)
             last_finished, days = int(days["day"][is_due].max()), days[~is_due]
-            yield output.assign(**{SERIES: key[0]})
-        state.update((np.array(carry).tolist(), last_finished, *(days[name].tolist() for name in self._day_columns)))
+        state.update((np.array(carry).tolist(), last_finished, *(days[name].tolist() for name in _OPEN_DAY)))
         if not days.empty:
             state.setTimeoutTimestamp(_deadline_millis(int(days["day"].min())))
 
     def _preview(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for state in batch.to_dict("records"):
-                days = pd.DataFrame({name: state[name] for name in self._day_columns})
-                yield self.step(np.array(state["carry"]), days)[1].assign(**{SERIES: state[SERIES]})
+                days = pd.DataFrame({name: state[name] for name in _OPEN_DAY})
+                yield _readings(state[SERIES], days).assign(**self.step(np.array(state["carry"]), days)[1])
 
 
-def as_dates(days: np.ndarray | pd.Series) -> np.ndarray:
-    """Day numbers as dates."""
-    return np.asarray(days).astype("datetime64[D]").astype(object)
+def _readings(series_id: int, days: pd.DataFrame, reason: str | None = None) -> pd.DataFrame:
+    dates = days["day"].to_numpy().astype("datetime64[D]").astype(object)
+    return days[["message_id", TARGET, "n_messages"]].assign(**{SERIES: series_id, DATE: dates}, reason=reason)
 
 
 def _deadline_millis(day: int | pd.Series | Column) -> int | pd.Series | Column:

@@ -6,17 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewatt.conventions import DATE, SERIES
 from tidewatt.operators.columns import union_all
+from tidewatt.sources.batch_log import BatchLog
 from tidewatt.sources.deliveries import bad_lines, parse_daily, parse_forecasts, reject_unknown
 from tidewatt.sources.inputs import Inputs
-from tidewatt.sources.tables import PartitionedTable
 from tidewatt.sources.workspace import Workspace, cached
-from tidewatt.streaming import catch_up
+from tidewatt.streaming import catch_up, quarantine
 
 _AUDIT_FIELDS = (
     f"file_id bigint, {SERIES} bigint, file_kind string, n_lines bigint, n_good bigint, n_bad bigint, "
-    "first_date date, last_date date, verdict string, batch_no bigint"
+    "first_date date, last_date date, verdict string"
 )
-_QUARANTINE_FIELDS = f"file_id bigint, {SERIES} bigint, line_no int, line_text string, reason string, batch_no bigint"
+_QUARANTINE_FIELDS = f"file_id bigint, {SERIES} bigint, line_no int, line_text string, reason string"
 
 
 def stream_inbox_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -26,26 +26,24 @@ def stream_inbox_audit(spark: SparkSession, input_dir: str, output_dir: str | No
     """
     workspace = Workspace(spark, output_dir)
     catch_up(audit_writer(Inputs(spark, input_dir).stream("inbox_files"), workspace))
-    return _audit_table(workspace).read().drop("batch_no")
+    return _audit_table(workspace).read()
 
 
 def audit_writer(files: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Write each batch as a partition of its own, so that a batch repeated after a stop replaces itself."""
-    quarantine = workspace.partitioned("inbox_quarantine", "batch_no", _QUARANTINE_FIELDS)
+    """Append each batch's audit rows and bad lines. A batch that is repeated after a stop replaces itself."""
 
     def process(batch: DataFrame, batch_no: int) -> None:
         parsed = union_all(parse_daily(batch), parse_forecasts(batch), reject_unknown(batch))
-        number = F.lit(batch_no).cast("bigint")
         with cached(parsed.select("file_id", SERIES, "line_no", "line_text", DATE, "reason")) as lines:
-            quarantine.write(bad_lines(lines).withColumn("batch_no", number))
-            _audit_table(workspace).write(_audit(batch, lines).withColumn("batch_no", number))
+            quarantine(workspace.log("inbox_quarantine", _QUARANTINE_FIELDS), batch_no, bad_lines(lines))
+            _audit_table(workspace).append(batch_no, _audit(batch, lines))
 
     checkpoint = workspace.path("inbox_audit_checkpoint")
     return files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
-def _audit_table(workspace: Workspace) -> PartitionedTable:
-    return workspace.partitioned("inbox_audit", "batch_no", _AUDIT_FIELDS)
+def _audit_table(workspace: Workspace) -> BatchLog:
+    return workspace.log("inbox_audit", _AUDIT_FIELDS)
 
 
 def _audit(files: DataFrame, lines: DataFrame) -> DataFrame:

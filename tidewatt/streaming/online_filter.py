@@ -1,62 +1,110 @@
 """Keeping every series' Kalman filter learning from the feed."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewatt.conventions import DATE, SERIES, TARGET
+from tidewatt.conventions import DATE, DAY_KEY, SERIES, TARGET
 from tidewatt.functions.transforms import z_score
 from tidewatt.models.kalman import belief_of
 from tidewatt.models.state_space import run_filter
+from tidewatt.operators.columns import union_all
+from tidewatt.operators.per_series import per_fitted_series
+from tidewatt.operators.readings import latest_by
 from tidewatt.plans.forecasts.filters import FILTER_INPUTS, trained_states
-from tidewatt.sources.inputs import Inputs
-from tidewatt.sources.workspace import Workspace
-from tidewatt.streaming import catch_up
-from tidewatt.streaming.day_order import DayOrder, as_dates
-
-
-def _learn(carry: np.ndarray, days: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
-    """The carry is the number of days applied so far, then the coefficients, then their covariance."""
-    x, y = np.column_stack([days[FILTER_INPUTS].to_numpy(float), np.ones(len(days))]), days[TARGET].to_numpy(float)
-    [applied], theta, covariance = np.split(carry, [1, 1 + x.shape[1]])
-    forecast, forecast_sd, belief = run_filter(x, y, belief_of(theta, covariance))
-    numbers = int(applied) + np.arange(1, len(days) + 1)
-    output = {DATE: as_dates(days["day"]), "update_no": numbers, "actual": y}
-    return (
-        np.concatenate([numbers[-1:], belief.theta, belief.covariance.ravel()]),
-        pd.DataFrame(output | {"forecast": forecast, "forecast_sd": forecast_sd}),
-    )
+from tidewatt.sources.inputs import InputError, Inputs
+from tidewatt.sources.workspace import Workspace, cached
+from tidewatt.streaming import by_date, catch_up, on_days_of, quarantine
+from tidewatt.streaming.day_order import DISORDER, READING_FIELDS, DayOrder
+
+NO_FILTER = "its series has no filter, or its day no inputs"
+
+_DAY_FIELDS = f"{DATE} date, update_no int, actual double, forecast double, forecast_sd double, n_messages bigint"
+_BELIEF_FIELDS = "theta array<double>, covariance array<double>"
+
+
+class FilterStream:
+    """The stream of an output folder. Each filter starts from its state after the history, which must not change.
+
+    It appends to ``filtered_days`` and ``filter_states``, and to ``filter_quarantine`` what it cannot apply.
+    """
+
+    def __init__(self, inputs: Inputs, workspace: Workspace, disorder: timedelta = DISORDER):
+        self.workspace, self.order = workspace, DayOrder("filtered_days", keep="last", disorder=disorder)
+        self.days = workspace.log("filtered_days", f"{SERIES} bigint, {_DAY_FIELDS}")
+        self.states = workspace.log("filter_states", f"{SERIES} bigint, update_no int, {_BELIEF_FIELDS}", _newest)
+        self.quarantine = workspace.log("filter_quarantine", READING_FIELDS)
+
+        history, saved = inputs.fingerprint("demand_history"), workspace.table("filter_start")
+        if workspace.files("filtered_days").matching("*") and not saved.rests_on(history):
+            raise InputError("the history has changed since these filters started: give the stream a new output folder")
+        start = workspace.read_or_build(
+            "filter_start", history, lambda: trained_states(inputs.history(TARGET, required=FILTER_INPUTS))
+        )
+        self.start = start.select(SERIES, F.lit(0).alias("update_no"), "theta", "covariance")
+        scores = [z_score(name, F.col("centers")[at], F.col("spreads")[at]) for at, name in enumerate(FILTER_INPUTS)]
+        future = inputs.future(required=FILTER_INPUTS).join(start, SERIES)
+        self.covariates = workspace.read_or_build(
+            "filter_covariates",
+            f"{history} {inputs.fingerprint('demand_future')}",
+            lambda: by_date(future.select(*DAY_KEY, F.array(*scores, F.lit(1.0)).alias("x"))),
+        )
+
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        """Update the filters with every finished day. A batch reads the inputs of its own days only."""
+
+        def process(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch), cached(self._with_inputs(batch)) as readings:
+                quarantine(self.quarantine, batch_no, readings.where(F.isnotnull("reason")))
+                with cached(self._filter(readings, self.states.before(batch_no))) as filtered:
+                    self.days.append(batch_no, filtered)
+                    self.states.append(batch_no, filtered.where(F.isnotnull("theta")))
+
+        writer = self.order.finished(feed).writeStream.foreachBatch(process)
+        return writer.option("checkpointLocation", self.order.checkpoint(self.workspace))
+
+    def result(self) -> DataFrame:
+        """The finished days, and the open days as they stand, each with its ``n_messages``."""
+        provisional = self._filter(self._with_inputs(self.order.still_open(self.workspace)), self.states.read())
+        return self.days.read().unionByName(provisional.drop("theta", "covariance"))
+
+    def _with_inputs(self, readings: DataFrame) -> DataFrame:
+        found = readings.join(self.covariates.where(on_days_of(readings)), DAY_KEY, "left")
+        return found.withColumn("reason", F.coalesce("reason", F.when(F.isnull("x"), NO_FILTER)))
+
+    def _filter(self, readings: DataFrame, states: DataFrame) -> DataFrame:
+        usable = readings.where(F.isnull("reason"))
+        own_states = union_all(self.start, states).join(usable.select(SERIES).distinct(), SERIES, "left_semi")
+        return per_fitted_series(usable, _newest(own_states), _learn, f"{_DAY_FIELDS}, {_BELIEF_FIELDS}")
+
+
+def stream_kalman(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, disorder: timedelta = DISORDER
+) -> DataFrame:
+    """Forecast and then learn each future day's latest timely reading, in day order. See :class:`FilterStream`."""
+    inputs = Inputs(spark, input_dir)
+    stream = FilterStream(inputs, Workspace(spark, output_dir), disorder)
+    catch_up(stream.writer(inputs.stream("demand_feed")))
+    return stream.result().drop("n_messages")
 
 
-ONLINE_FILTER = DayOrder(
-    name="filtered_days",
-    keep="last",
-    step=_learn,
-    output_fields=f"{DATE} date, update_no int, actual double, forecast double, forecast_sd double",
-    covariates=tuple(FILTER_INPUTS),
-)
+def _newest(states: DataFrame) -> DataFrame:
+    return latest_by(states, [SERIES], ["update_no"])
 
 
-def online_filter_writer(feed: DataFrame, inputs: Inputs, workspace: Workspace) -> DataStreamWriter:
-    """Start each filter from its state after the history, and update it with every finished future day."""
-    states = workspace.read_or_build(
-        "filter_start", lambda: trained_states(inputs.history(TARGET, required=FILTER_INPUTS))
+def _learn(days: pd.DataFrame, state: pd.Series) -> pd.DataFrame:
+    """Filter a series' days. The last of them carries the belief that follows."""
+    x, y, skipped = np.stack(days["x"]), days[TARGET].to_numpy(float), [None] * (len(days) - 1)
+    forecast, forecast_sd, belief = run_filter(x, y, belief_of(state["theta"], state["covariance"]))
+    return days[[DATE, "n_messages"]].assign(
+        update_no=state["update_no"] + np.arange(1, len(days) + 1),
+        actual=y,
+        forecast=forecast,
+        forecast_sd=forecast_sd,
+        theta=[*skipped, belief.theta],
+        covariance=[*skipped, belief.covariance.ravel()],
     )
-    scores = [
-        z_score(name, F.col("centers")[position], F.col("spreads")[position]).alias(name)
-        for position, name in enumerate(FILTER_INPUTS)
-    ]
-    future = inputs.future(required=FILTER_INPUTS).join(states, SERIES)
-    covariates = workspace.save("filter_covariates", future.select(SERIES, F.unix_date(DATE).alias("day"), *scores))
-    carries = states.select(SERIES, F.concat(F.lit([0.0]), "theta", "covariance").alias("first_carry"))
-    messages = ONLINE_FILTER.messages(feed).join(covariates, [SERIES, "day"]).join(carries, SERIES)
-    return ONLINE_FILTER.writer(messages, workspace)
-
-
-def stream_kalman(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast and then learn each future day's latest timely reading, in day order. Appends to ``filtered_days``."""
-    inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
-    catch_up(online_filter_writer(inputs.stream("demand_feed"), inputs, workspace))
-    return ONLINE_FILTER.result(workspace)

@@ -1,44 +1,68 @@
 """Deriving lag and trend features from the feed, as the readings were first reported."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewatt.conventions import TARGET
+from tidewatt.conventions import DATE, SERIES, TARGET
 from tidewatt.plans.features.treated import TREND, TREND_DAYS
 from tidewatt.sources.inputs import Inputs
-from tidewatt.sources.workspace import Workspace
-from tidewatt.streaming import catch_up
-from tidewatt.streaming.day_order import DayOrder, as_dates
+from tidewatt.sources.workspace import Workspace, cached
+from tidewatt.streaming import catch_up, quarantine
+from tidewatt.streaming.day_order import DISORDER, READING_FIELDS, DayOrder
+
+_FEATURE_FIELDS = f"{SERIES} bigint, feature_date date, net_demand_1 double, net_demand_7 double, {TREND} double"
 
 
-def _derive(carry: np.ndarray, days: pd.DataFrame) -> tuple[np.ndarray, pd.DataFrame]:
+def _derive(carry: np.ndarray, days: pd.DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The carry is the last week's readings, as pairs of day and demand."""
     readings = np.vstack([carry.reshape(-1, 2), days[["day", TARGET]].to_numpy(float)])
     by_day, tomorrow = pd.Series(readings[:, 1], readings[:, 0].astype(int)), days["day"].to_numpy() + 1
     week = np.column_stack([by_day.reindex(tomorrow - back) for back in range(1, TREND_DAYS + 1)])
-    features = {"net_demand_1": week[:, 0], "net_demand_7": week[:, 6], TREND: week.mean(axis=1)}
-    return readings[-TREND_DAYS:].ravel(), pd.DataFrame({"feature_date": as_dates(tomorrow)} | features)
+    return readings[-TREND_DAYS:].ravel(), {"net_demand_7": week[:, 6], TREND: week.mean(axis=1)}
+
+
+ONLINE_TREND = DayOrder("trend_features", keep="first", step=_derive, derived=("net_demand_7", TREND))
+
+
+class TrendStream:
+    """The stream of an output folder. It appends to ``trend_features``, and to ``trend_quarantine`` what came late."""
+
+    def __init__(self, workspace: Workspace, disorder: timedelta = DISORDER):
+        self.workspace, self.order = workspace, replace(ONLINE_TREND, disorder=disorder)
+        self.features = workspace.log("trend_features", f"{_FEATURE_FIELDS}, n_messages bigint")
+        self.quarantine = workspace.log("trend_quarantine", READING_FIELDS)
+
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        """Append the features of the day after each finished reading."""
+
+        def process(batch: DataFrame, batch_no: int) -> None:
+            with cached(batch):
+                quarantine(self.quarantine, batch_no, batch.where(F.isnotnull("reason")))
+                self.features.append(batch_no, _features(batch.where(F.isnull("reason"))))
 
+        writer = self.order.finished(feed).writeStream.foreachBatch(process)
+        return writer.option("checkpointLocation", self.order.checkpoint(self.workspace))
 
-ONLINE_TREND = DayOrder(
-    name="trend_features",
-    keep="first",
-    step=_derive,
-    output_fields=f"feature_date date, net_demand_1 double, net_demand_7 double, {TREND} double",
-)
+    def result(self) -> DataFrame:
+        """The features from finished days, and those from open days as they stand, each with its ``n_messages``."""
+        return self.features.read().unionByName(_features(self.order.still_open(self.workspace)))
 
 
-def trend_writer(feed: DataFrame, workspace: Workspace) -> DataStreamWriter:
-    """Append the features of the day after each finished reading."""
-    messages = ONLINE_TREND.messages(feed).withColumn("first_carry", F.array().cast("array<double>"))
-    return ONLINE_TREND.writer(messages, workspace)
+def stream_demand_trend(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, disorder: timedelta = DISORDER
+) -> DataFrame:
+    """Derive the next day's two lags and weekly trend from each first timely reading. See :class:`TrendStream`."""
+    stream = TrendStream(Workspace(spark, output_dir), disorder)
+    catch_up(stream.writer(Inputs(spark, input_dir).stream("demand_feed")))
+    return stream.result().drop("n_messages")
 
 
-def stream_demand_trend(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive the next day's two lags and weekly trend from each first timely reading. Appends to ``trend_features``."""
-    workspace = Workspace(spark, output_dir)
-    catch_up(trend_writer(Inputs(spark, input_dir).stream("demand_feed"), workspace))
-    return ONLINE_TREND.result(workspace)
+def _features(days: DataFrame) -> DataFrame:
+    tomorrow, reading = F.date_add(DATE, 1).alias("feature_date"), F.col(TARGET).alias("net_demand_1")
+    return days.select(SERIES, tomorrow, reading, *ONLINE_TREND.derived, "n_messages")
