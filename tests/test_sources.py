@@ -12,11 +12,11 @@ from tests import synthetic
 from tests.support import assert_same_table, frame, stated, table_of, write_table
 from tidewatt.__main__ import main
 from tidewatt.plans.data import exports, ingestion
-from tidewatt.plans.data.imports import import_series
+from tidewatt.plans.data.imports import prepare_csv_files
 from tidewatt.plans.ensemble.blends import align_forecasts
-from tidewatt.plans.features.treated import prepare_features
+from tidewatt.plans.features.treated import treated_table
 from tidewatt.sources.inputs import InputError, Inputs
-from tidewatt.sources.workspace import Workspace, shared_folder
+from tidewatt.sources.workspace import Scratch, Workspace, shared_folder
 
 
 def test_inputs_with_wrong_types_or_absent_columns_are_refused(spark, tmp_path):
@@ -125,11 +125,11 @@ def test_one_series_goes_from_plain_csv_files_to_treated_features(spark, generat
         if "series_id" in rows:
             rows = rows[rows.series_id == synthetic.STEADY].drop(columns=["series_id", "area_id"])
         files[name] = str(tmp_path / f"{name}.csv")
-        rows.rename(columns=headers).to_csv(files[name], index=False, na_rep="NA")
-    import_series(spark, files, str(tmp_path / "in"), series_id=synthetic.STEADY)
+        rows.convert_dtypes().rename(columns=headers).to_csv(files[name], index=False, na_rep="NA")
 
-    treated = frame(prepare_features(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+    treated = frame(prepare_csv_files(spark, *files.values(), str(tmp_path / "out")))
     among_others = stated(generated, "prepare_features").to_pandas().query(f"series_id == {synthetic.STEADY}")
+    among_others = among_others.assign(series_id=1)
     pd.testing.assert_frame_equal(treated, among_others.sort_values("obs_date", ignore_index=True), check_dtype=False)
 
     outputs = Workspace(spark, str(tmp_path / "out"))
@@ -141,6 +141,69 @@ def test_one_series_goes_from_plain_csv_files_to_treated_features(spark, generat
     assert missing.null_share[True, "net_demand"] == 1
 
 
+def test_files_may_be_split_reordered_spoiled_and_replaced(spark, generated, tmp_path):
+    tables = synthetic.tables()
+    paths = [tmp_path / name for name in ("demand_history", "demand_future", "policy_indices")]
+    for path in paths:
+        path.mkdir()
+        rows = tables[path.name].convert_dtypes().rename(columns={"obs_date": "Date"})
+        rows[::2].to_csv(path / "a.csv", index=False, na_rep="NA", encoding="utf-8-sig", lineterminator="\r\n")
+        rows.iloc[1::2, ::-1].rename(columns=str.upper).to_csv(path / "b.csv", index=False, quoting=1)
+    # Deliberately faulty lines.
+    faults = {"1,2020-02-30,1": "invalid date", "1.5,2020-01-01,1": "invalid number", "NA,2020-01-01,1": "missing id"}
+    (paths[0] / "c.csv").write_text("\n".join(["", "series_id,Date,Temp", *faults, "", "1,2"]))
+    outputs = Workspace(spark, str(tmp_path / "out"))
+
+    treated = prepare_csv_files(spark, *map(str, paths), outputs.folder)
+    assert_same_table(treated.toArrow(), stated(generated, "prepare_features"))
+    bad = outputs.table("csv_quarantine").read().where(F.col("file").endswith("c.csv")).drop("file")
+    assert dict(bad.collect()) == faults | {"1,2": "wrong number of fields"}
+
+    (paths[0] / "c.csv").write_text(f"series_id,Date,toy,Year,Month,WeekDays\n{2**63 - 1},2020-01-01,0,2020,1,2")
+    again = prepare_csv_files(spark, *map(str, paths), outputs.folder)
+    assert again.count() == treated.count() + 1 and outputs.table("csv_quarantine").read().isEmpty()
+    typed = Inputs(spark, outputs.files("inputs").current()).raw("demand_history")
+    assert typed.agg(F.max("series_id")).first()[0] == 2**63 - 1
+
+
+def test_a_stage_is_rebuilt_when_its_inputs_or_dates_change_and_only_then(spark, tmp_path):
+    tables, workspace = synthetic.tables(), Workspace(spark, str(tmp_path / "out"))
+    inputs = Inputs(spark, synthetic.write_inputs(tmp_path / "in", tables))
+
+    def rows_and_versions() -> tuple[int, int]:
+        return treated_table(inputs, workspace).count(), len(workspace.table("treated").finished())
+
+    n_rows, _ = rows_and_versions()
+    assert rows_and_versions() == (n_rows, 1)
+    synthetic.write_inputs(tmp_path / "in", {"demand_history": tables["demand_history"].drop_duplicates()[5:]})
+    assert rows_and_versions() == (n_rows - 5, 2)
+    spark.conf.set("spark.tidewatt.historyEnd", "2022-01-01")
+    try:
+        assert rows_and_versions() == (n_rows - 5, 3)
+    finally:
+        spark.conf.unset("spark.tidewatt.historyEnd")
+
+
+def test_scratch_tables_go_with_their_block(spark):
+    with Scratch(spark) as scratch:
+        [file] = scratch.store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).parents[1].exists() and Path(shared_folder(spark)).exists()
+
+
+def test_a_log_rewrites_little_and_lists_nothing_as_batches_add_up(spark, tmp_path, monkeypatch):
+    log = Workspace(spark, str(tmp_path)).log("numbers", "id bigint")
+    with monkeypatch.context() as patch:
+        patch.delattr(type(log), "_written")
+        for batch_no in [*range(8), 7, *range(8, 19)]:
+            log.append(batch_no, spark.range(batch_no, batch_no + 1, numPartitions=1))
+    assert sorted(log.read().toPandas().id) == list(range(19))
+    sizes = [len(pd.read_parquet(tmp_path / "numbers" / f"through-{end}" / "v00001")) for end in range(1, 20)]
+    assert sizes == [*[1] * 7, 8, *[1] * 7, 8, 1, 1, 1]
+    in_use = {Path(file).parents[1].name for file in log.read().inputFiles()}
+    assert len(in_use) == 5 and len({Path(folder).name for folder in log.superseded()} - in_use) == 14
+
+
 def test_the_command_line_saves_a_jobs_result(spark, generated, tmp_path, capsys):
     main(["naive_holdout", generated, str(tmp_path)])
     printed = capsys.readouterr().out.strip()

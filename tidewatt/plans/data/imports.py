@@ -1,37 +1,38 @@
-"""Making an input folder from the plain CSV files of a single series."""
+"""Starting from plain CSV files instead of an input folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.conventions import AREA, SERIES
-from tidewatt.operators.columns import sanitize_names
-from tidewatt.sources.csv_files import read_csv
-from tidewatt.sources.deliveries import HEADER_ALIASES
-from tidewatt.sources.inputs import InputError, Inputs
+from tidewatt.operators.columns import union_all
+from tidewatt.plans.features.treated import RAW_TABLES, prepare_features
+from tidewatt.sources.deliveries import parse_csv_files
+from tidewatt.sources.inputs import Inputs
 from tidewatt.sources.schemas import LAYOUTS
+from tidewatt.sources.workspace import Scratch, Workspace
 
-# Header names in files other than the daily extracts, once lower-cased, and our names for them.
-OTHER_ALIASES = {
-    "id": "line_no",
-    "usage": "usage_set",
-    "governmentresponseindex_average": "government_response_index",
-    "containmenthealthindex_average": "containment_health_index",
-}
+# The ids of files that name no series.
+SINGLE_SERIES = {SERIES: "1", AREA: "1"}
 
 
-def read_series_csv(spark: SparkSession, path: str, table: str, series_id: int = 1, area_id: int = 1) -> DataFrame:
-    """A headed CSV file in the layout of an input table. The file names no series, so it is given a constant key."""
-    rows = sanitize_names(read_csv(spark, path), HEADER_ALIASES | OTHER_ALIASES)
-    keyed = rows.withColumns({SERIES: F.lit(series_id), AREA: F.lit(area_id)})
-    columns = LAYOUTS[table].columns
-    if absent := [name for name in columns if name not in keyed.columns]:
-        raise InputError(f"{path} lacks the columns {', '.join(absent)}")
-    return keyed.select(*(F.col(name).cast(sql_type) for name, sql_type in columns.items()))
+def prepare_csv_files(
+    spark: SparkSession, train_path: str, test_path: str, policy_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn CSV files of labelled days, days to forecast and policy indices into the treated feature table.
 
-
-def import_series(
-    spark: SparkSession, files: dict[str, str], input_dir: str, series_id: int = 1, area_id: int = 1
-) -> None:
-    """Write each of ``files``, given as table name and CSV path, into a new input folder that all jobs can read."""
-    for table, path in files.items():
-        read_series_csv(spark, path, table, series_id, area_id).write.parquet(Inputs(spark, input_dir).path(table))
+    Each path is a file or a folder of files with a header each. Files without id columns are one series. Bad lines go
+    to ``csv_quarantine``. The good ones become a new version of ``inputs``, which other jobs take as their input
+    folder, and :func:`prepare_features` saves its tables from that.
+    """
+    workspace = Workspace(spark, output_dir)
+    versions = workspace.files("inputs")
+    inputs, bad_lines = Inputs(spark, versions.next_folder()), []
+    with Scratch(spark) as scratch:
+        for table, path in zip(RAW_TABLES, (train_path, test_path, policy_path), strict=True):
+            columns = LAYOUTS[table].columns
+            lines = scratch.store(parse_csv_files(path, columns, SINGLE_SERIES, scratch))
+            lines.where(F.isnull("reason")).select(*columns).write.parquet(inputs.path(table))
+            bad_lines.append(lines.where(F.isnotnull("reason")).select("file", "line_text", "reason"))
+        workspace.save("csv_quarantine", union_all(*bad_lines))
+    versions.mark(inputs.folder)
+    return prepare_features(spark, inputs.folder, workspace.folder)

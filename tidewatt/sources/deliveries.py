@@ -5,16 +5,27 @@ Spark's CSV reader offers neither, so the texts are split with column expression
 ``reason`` that is null if the line is good.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.conventions import DATE, QUANTILES, SERIES
 from tidewatt.functions.calendar import nth_future_day, parse_date
+from tidewatt.operators.groups import join_groups
 from tidewatt.sources.csv_files import MISSING
 from tidewatt.sources.schemas import DAILY_VALUES
+from tidewatt.sources.workspace import Scratch
 
 # Header names of daily extracts that differ from ours by more than case and dots.
 HEADER_ALIASES = {"date": DATE, "load": "load_mw", "temp": "temp_k", "year": "cal_year", "month": "cal_month"}
+# The same for the further columns of test and policy files.
+OTHER_ALIASES = {
+    "id": "line_no",
+    "usage": "usage_set",
+    "governmentresponseindex_average": "government_response_index",
+    "containmenthealthindex_average": "containment_health_index",
+}
 
 # The fields of each kind of forecast file, by position. Lines without a date field are dated by their number.
 IGNORED = "-"
@@ -37,11 +48,9 @@ def parse_daily(files: DataFrame) -> DataFrame:
 
     Columns are found by header name. Unknown ones are ignored and absent ones are null.
     """
-    aliases = F.create_map(*(F.lit(name) for pair in HEADER_ALIASES.items() for name in pair))
-    spelled = F.transform(_fields(F.get("lines", 0)), lambda name: F.translate(F.lower(name), ".", "_"))
     headed = (
         _split_lines(files.where(F.col("file_kind") == "daily"))
-        .withColumn("header", F.transform(spelled, lambda name: F.coalesce(F.try_element_at(aliases, name), name)))
+        .withColumn("header", _header_names(F.get("lines", 0), HEADER_ALIASES))
         .withColumns(
             {
                 "width": F.size("header"),
@@ -95,6 +104,38 @@ def parse_forecasts(files: DataFrame) -> DataFrame:
     return lines.select(*_LINE_COLUMNS, DATE, forecasts.alias("forecasts"), _line_fault().alias("reason"))
 
 
+def parse_csv_files(path: str, columns: Mapping[str, str], ids: Mapping[str, str], scratch: Scratch) -> DataFrame:
+    """The lines of headed files of any size, read by the rules of :func:`parse_daily` into ``columns`` of SQL types.
+
+    Returns ``file``, the columns, ``reason``, and for bad lines their ``line_text``. ``ids`` gives the value of id
+    columns for files that lack them. A line that repeats its file's header is skipped.
+    """
+    text = F.regexp_replace("value", rf"{_BYTE_ORDER_MARK}|\r\z", "").alias("line_text")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    raw = scratch.spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), text, place)
+    lines = raw.where(F.col("line_text") != "")
+    first_lines = lines.groupBy("file").agg(F.min_by("line_text", "place").alias("header_text"))
+    headers = first_lines.withColumn("header", _header_names(F.col("header_text"), HEADER_ALIASES | OTHER_ALIASES))
+    layouts = headers.select(
+        "file",
+        "header_text",
+        F.size("header").alias("width"),
+        (F.size(F.array_distinct("header")) < F.size("header")).alias("collides"),
+        F.transform(F.lit(list(columns)), lambda name: _place_in("header", name)).alias("places"),
+    )
+    data = join_groups(lines.drop("place"), scratch.store(layouts), ["file"]).where("line_text <> header_text")
+
+    absent = F.lit([ids.get(name) for name in columns]).cast("array<string>")
+    texts = F.zip_with("places", absent, lambda at, default: _unless_missing(F.coalesce(F.get("fields", at), default)))
+    values = F.struct(*(_typed(F.col("texts")[at], kind).alias(name) for at, (name, kind) in enumerate(columns.items())))
+    parsed = data.withColumn("fields", _fields(F.col("line_text"))).withColumn("texts", texts).withColumn("values", values)
+    numbers = F.array(*(F.when(F.col("values")[name].isNotNull(), True) for name in columns))
+    lacks_id = F.array_contains(F.array(F.lit(False), *(F.isnull(name) for name in ids if name in columns)), True)
+    reason = F.coalesce(F.when(F.col("collides"), "header names collide"), _line_fault(), F.when(lacks_id, "missing id"))
+    judged = parsed.select("*", "values.*", numbers.alias("numbers")).withColumn("reason", reason)
+    return judged.select("file", *columns, "reason", F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"))
+
+
 def reject_unknown(files: DataFrame) -> DataFrame:
     """The lines of files of any other kind, all of them bad."""
     unknown = files.where(~F.col("file_kind").isin("daily", *FORECAST_FIELDS))
@@ -126,6 +167,12 @@ def _fields(line: Column) -> Column:
     return F.transform(F.split(line, ","), lambda field: F.regexp_replace(F.trim(field), r'(?s)\A"(.*)"\z', "$1"))
 
 
+def _header_names(line: Column, aliases: Mapping[str, str]) -> Column:
+    renamed = F.create_map(*(F.lit(name) for pair in aliases.items() for name in pair))
+    spelled = F.transform(_fields(line), lambda name: F.translate(F.lower(name), ".", "_"))
+    return F.transform(spelled, lambda name: F.coalesce(F.try_element_at(renamed, name), name))
+
+
 def _place_in(names: str, name: Column) -> Column:
     """Position from 0, or -1 for a name that is not there."""
     return (F.array_position(names, name) - 1).cast("int")
@@ -144,6 +191,12 @@ def _whole(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE), text.try_cast("int").cast("double"))
 
 
+def _typed(text: Column, sql_type: str) -> Column:
+    if sql_type in ("int", "bigint"):
+        return F.when(text.rlike(_WHOLE), text.try_cast(sql_type))
+    return {"date": parse_date, "double": _decimal, "string": lambda same: same}[sql_type](text)
+
+
 def _line_fault() -> Column:
     unreadable = F.size(F.array_compact("numbers")) < F.size(F.array_compact("texts"))
     return (
