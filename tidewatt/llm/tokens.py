@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tidewatt.llm.batches import cut_bytes, flat_bytes, text_portions
 
@@ -18,7 +20,7 @@ from tidewatt.llm.batches import cut_bytes, flat_bytes, text_portions
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 650_000, 40
-_ENCODED_AT_ONCE = 4096
+_PORTION_BYTES, _JOINED_WORDS = 1 << 22, 128
 # The first bytes of the white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -43,7 +45,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
         # A worker keeps its copy of a broadcast value from task to task, and so the encoder that is put there.
         if "encoder" not in shared.value:
             shared.value["encoder"] = WordEncoder(shared.value["definition"])
-        for rows in text_portions(batches):
+        for rows in text_portions(batches, _PORTION_BYTES):
             ids, bounds = shared.value["encoder"].encode(rows["text"])
             totals = np.diff(bounds) + 1
             n_pieces = -(-totals // capacity)
@@ -80,15 +82,22 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.remembered: dict[bytes, bytes] = {}
         parts = json.loads(definition)
-        splitter, added = parts["pre_tokenizer"] or {}, parts["added_tokens"]
+        splitter, added, model = parts["pre_tokenizer"] or {}, parts["added_tokens"], parts["model"]
+        vocabulary = self.tokenizer.get_vocab()
         self.cuts_words = (
             parts["normalizer"] is None
             and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
             and splitter.get("use_regex", True)
-            and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,") for token in added)
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and vocabulary.keys() >= set(ByteLevel.alphabet())
+            and not any(token["lstrip"] or token["rstrip"] for token in added)
+            and not any(re.search("[^!-~]|[.,]", token["content"]) for token in added)
         )
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.opens_word = np.arange(256) > ord(" ")
         self.opens_word[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
+        self.openings = {b" %c" % byte for byte in np.flatnonzero(self.opens_word) if self.cuts_words}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
@@ -108,11 +117,34 @@ class WordEncoder:
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         encoded = list(map(self.remembered.get, words))
-        unknown = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(unknown, _ENCODED_AT_ONCE)):
-            spelled = [words[place].decode(errors="replace") for place in places]
-            for place, found in zip(places, self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)):
-                encoded[place] = np.array(found.ids, ID_TYPE).tobytes()
-                if len(self.remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self.remembered[words[place]] = encoded[place]
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
+        unknown.sort(key=lambda place: self._can_follow(words[place]))
+        for places in batched(unknown, _JOINED_WORDS):
+            new = [words[place] for place in places]
+            found = self._encode_joined(new) if self._can_follow(new[0]) else self._encode_each(new)
+            for place, ids in zip(places, found, strict=True):
+                encoded[place] = ids
+            short = (entry for entry in zip(new, found, strict=True) if len(entry[0]) <= _LONGEST_REMEMBERED)
+            self.remembered.update(islice(short, _REMEMBERED_WORDS - len(self.remembered)))
         return encoded
+
+    def _can_follow(self, word: bytes) -> bool:
+        """Whether a word keeps its ids when it is put after any other."""
+        return word[:2] in self.openings
+
+    def _encode_joined(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as one text, which costs half as much as one by one, and part the ids by their bytes."""
+        ids = self._ids(b"".join(words))
+        ends, word_ends = self.token_bytes[ids].cumsum(), np.cumsum(list(map(len, words)))
+        if ends[-1] != word_ends[-1]:
+            # Invalid UTF-8 was replaced, which has moved the bytes.
+            return self._encode_each(words)
+        data, cuts = ids.tobytes(), np.searchsorted(ends, word_ends, side="right") * ID_TYPE.itemsize
+        return [data[low:high] for low, high in pairwise([0, *cuts.tolist()])]
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        return [self._ids(word).tobytes() for word in words]
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        [encoding] = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
