@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewatt.llm.components import connected_components, with_component
 from tidewatt.llm.expressions import below
-from tidewatt.llm.rows import one_per_id, per_key, stepwise, texts_by_id
+from tidewatt.llm.rows import one_per_id, per_key, stepwise, texts_by_id, to_the_texts
 from tidewatt.llm.signatures import SKETCH_SCHEMA, MinHashSettings, link_tiles, sketch, text_to_shingles
 from tidewatt.sources.workspace import Scratch, materialize
 
@@ -62,8 +62,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings | None = None) -> DataFrame:
     """The first document of each of the :func:`near_duplicate_groups`, with all its columns."""
-    kept = near_duplicate_groups(documents, settings).where("kept").select("doc_id")
-    return one_per_id(documents, "doc_id", "text").join(kept, "doc_id", "left_semi")
+    copies = near_duplicate_groups(documents, settings).where("NOT kept").select("doc_id")
+    return one_per_id(documents, "doc_id", "text").join(to_the_texts(copies), "doc_id", "left_anti")
 
 
 def _with_original(sketches: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewatt.llm.expressions import below, whole_quotient, words
 from tidewatt.llm.hypergeometric import split_quotas
-from tidewatt.llm.rows import hash_slab, one_per_id, stepwise, with_offset
+from tidewatt.llm.rows import hash_slab, one_per_id, stepwise, to_the_texts, with_offset
 from tidewatt.sources.workspace import Scratch, materialize
 
 # The weight of a source, given its name and its number from 0 in the order of names, null last.
@@ -94,11 +94,13 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings | Non
 def mix_sources(documents: DataFrame, weights: Weights, settings: MixSettings | None = None) -> DataFrame:
     """The mix of :func:`plan_mix` itself: a row with all of a document's columns for each copy of it.
 
-    Each shard lies in one partition, in its shuffled order, and is written that way.
+    Each shard is one partition, in its shuffled order, and is written that way.
     """
     places = plan_mix(documents, weights, settings).select("doc_id", F.inline("places"))
     rows = one_per_id(documents, "doc_id", "text", "source").select("doc_id", F.struct("*").alias("row"))
-    return rows.join(places, "doc_id").repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+    n_shards = (places.agg(F.max("shard")).first()[0] or 0) + 1
+    shards = rows.join(to_the_texts(places), "doc_id").repartitionById(n_shards, F.col("shard").cast("int"))
+    return shards.sortWithinPartitions("position").select("row.*")
 
 
 def _weighed_sources(sizes: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.llm.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
-from tidewatt.llm.rows import one_per_id, stepwise
+from tidewatt.llm.rows import one_per_id, stepwise, to_the_texts
 from tidewatt.llm.text_measures import measure_text
 from tidewatt.sources.workspace import materialize
 
@@ -98,5 +98,5 @@ def learn_accuracies(voted: DataFrame) -> LabelModel:
 
 def drop_low_quality(documents: DataFrame, rules: Sequence[Rule] = RULES, least_probability: float = 0.5) -> DataFrame:
     """The documents that :func:`judge_quality` keeps, with all their columns."""
-    kept = judge_quality(documents, rules, least_probability).where("kept").select("doc_id")
-    return one_per_id(documents, "doc_id", "text").join(kept, "doc_id", "left_semi")
+    rejected = judge_quality(documents, rules, least_probability).where("NOT kept").select("doc_id")
+    return one_per_id(documents, "doc_id", "text").join(to_the_texts(rejected), "doc_id", "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatt.llm.expressions import let
-from tidewatt.llm.rows import one_per_id, per_key, stepwise, texts_by_id
+from tidewatt.llm.rows import one_per_id, per_key, stepwise, texts_by_id, to_the_texts
 from tidewatt.llm.suffix_sort import FINDING_SCHEMA, RUN_SCHEMA, anchored_runs, sort_buckets
 from tidewatt.sources.workspace import Scratch, materialize
 
@@ -57,7 +57,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_BYTES) -> DataFram
     A character of which a span covers only a part goes as a whole. A text may end up empty; a null one stays null.
     """
     rows = one_per_id(documents, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
-    marked = rows.join(repeated_spans(documents, window), "doc_id", "left")
+    marked = rows.join(to_the_texts(repeated_spans(documents, window), F.size("spans")), "doc_id", "left")
     remaining = let(F.col("row.text").cast("binary"), lambda data: outside(data, _widened(data, F.col("spans"))))
     return marked.select(F.col("row").withField("text", remaining.cast("string")).alias("row")).select("row.*")
 

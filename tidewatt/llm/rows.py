@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tidewatt.sources.workspace import Scratch
 
+# Decisions about documents are a few numbers each, so this many make a broadcast of some 50 MB.
+BROADCAST_DECISIONS = 1_000_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -45,6 +47,16 @@ def texts_by_id(documents: DataFrame, *more: Column | str) -> DataFrame:
     return one_per_id(documents.select(F.col("doc_id").cast("bigint"), text, *more), "doc_id", "text")
 
 
+def to_the_texts(decisions: DataFrame, n_entries: Column | int = 1) -> DataFrame:
+    """A stored table of decisions, to be joined to documents: by a broadcast if it is small enough, else by a shuffle.
+
+    ``n_entries`` is the number of decisions in a row. Spark's own limit takes no account of how much more it costs to
+    move the texts.
+    """
+    total = decisions.agg(F.sum(F.lit(n_entries))).first()[0] or 0
+    return F.broadcast(decisions) if total <= BROADCAST_DECISIONS else decisions
+
+
 def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregates by ``key``, made to be joined back to rows among which one key may be very frequent.
 
