@@ -83,7 +83,8 @@ def test_sequences_give_back_every_row_as_often_as_it_occurs(spark, tokenizer):
     pieces = packed.collect()
     assert fill_of(pieces, 64) > 0.99
 
-    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assemble_sequences(packed, 64, 7).collect()}
+    assembled = assemble_sequences(packed, 64, 7).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, ID_TYPE) for row in assembled}
     found = Counter(
         (piece.doc_id, piece.start, piece.doc_tokens, *sequences[piece.sequence_id][piece.offset :][: piece.length])
         for piece in pieces
@@ -104,7 +105,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
 
 
 def test_equal_short_pieces_fill_their_sequences_and_keep_their_columns(spark):
-    pieces = with_clashes(spark.range(1000)).drop("start", "length").selectExpr("*", "id doc_id", "0 start", "10 length")
+    numbers = with_clashes(spark.range(1000)).drop("start", "length")
+    pieces = numbers.selectExpr("*", "id doc_id", "0 start", "10 length")
     packed = pack_pieces(pieces, 100).collect()
     assert fill_of(packed, 100) == 1 and {row.rank for row in packed} == {"mine"}
     with pytest.raises(ValueError, match="1000 pieces"):

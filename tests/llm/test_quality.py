@@ -56,7 +56,8 @@ def test_a_corpus_without_junk_loses_nothing(spark):
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, data_dir):
     folder = data_dir / "sf0.1"
     judged = by_id(quality_verdicts(spark, str(folder)))
-    labels = [row for row in pq.read_table(folder / "labels.parquet").to_pylist() if not judged[row["doc_id"]].base_failed]
+    labelled = pq.read_table(folder / "labels.parquet").to_pylist()
+    labels = [row for row in labelled if not judged[row["doc_id"]].base_failed]
     for quality, least in ((1, 0.995), (0, 0.95)):
         assert np.mean([judged[row["doc_id"]].kept == quality for row in labels if row["quality"] == quality]) > least
 
