@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import synthetic
 from tests.support import assert_same_table, frame, stated, table_of, write_table
 from tidewatt.__main__ import main
-from tidewatt.plans.data import exports, ingestion
+from tidewatt.plans.data import exports, imports, ingestion
 from tidewatt.plans.data.imports import prepare_csv_files
 from tidewatt.plans.ensemble.blends import align_forecasts
 from tidewatt.plans.features.treated import treated_table
@@ -141,7 +141,7 @@ def test_one_series_goes_from_plain_csv_files_to_treated_features(spark, generat
     assert missing.null_share[True, "net_demand"] == 1
 
 
-def test_files_may_be_split_reordered_spoiled_and_replaced(spark, generated, tmp_path):
+def test_files_may_be_split_reordered_spoiled_and_replaced(spark, generated, tmp_path, capsys):
     tables = synthetic.tables()
     paths = [tmp_path / name for name in ("demand_history", "demand_future", "policy_indices")]
     for path in paths:
@@ -160,9 +160,10 @@ def test_files_may_be_split_reordered_spoiled_and_replaced(spark, generated, tmp
     assert dict(bad.collect()) == faults | {"1,2": "wrong number of fields"}
 
     (paths[0] / "c.csv").write_text(f"series_id,Date,toy,Year,Month,WeekDays\n{2**63 - 1},2020-01-01,0,2020,1,2")
-    again = prepare_csv_files(spark, *map(str, paths), outputs.folder)
+    imports.main([*map(str, paths), outputs.folder])
+    again = outputs.table("treated").read()
     assert again.count() == treated.count() + 1 and outputs.table("csv_quarantine").read().isEmpty()
-    typed = Inputs(spark, outputs.files("inputs").current()).raw("demand_history")
+    typed = Inputs(spark, capsys.readouterr().out.strip()).raw("demand_history")
     assert typed.agg(F.max("series_id")).first()[0] == 2**63 - 1
 
 

@@ -1,4 +1,6 @@
-"""Starting from plain CSV files instead of an input folder."""
+"""Starting from plain CSV files instead of an input folder. Run as a module, this takes the four paths."""
+
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewatt.conventions import AREA, SERIES
 from tidewatt.operators.columns import union_all
 from tidewatt.plans.features.treated import RAW_TABLES, prepare_features
+from tidewatt.session import build_session
 from tidewatt.sources.deliveries import parse_csv_files
 from tidewatt.sources.inputs import Inputs
 from tidewatt.sources.schemas import LAYOUTS
@@ -36,3 +39,17 @@ def prepare_csv_files(
         workspace.save("csv_quarantine", union_all(*bad_lines))
     versions.mark(inputs.folder)
     return prepare_features(spark, inputs.folder, workspace.folder)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Prepare the files, and print the input folder that they have become."""
+    parser = argparse.ArgumentParser(description=prepare_csv_files.__doc__.splitlines()[0])
+    for name in ("train_path", "test_path", "policy_path", "output_dir"):
+        parser.add_argument(name)
+    options, spark = parser.parse_args(arguments), build_session()
+    prepare_csv_files(spark, **vars(options))
+    print(Workspace(spark, options.output_dir).files("inputs").current())
+
+
+if __name__ == "__main__":
+    main()

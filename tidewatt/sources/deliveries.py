@@ -38,6 +38,7 @@ FORECAST_FIELDS = {
 
 FILE_COLUMNS = ["file_id", SERIES, "file_kind", "received_at"]
 _LINE_COLUMNS = [*FILE_COLUMNS, "line_no", "line_text"]
+_COLLISION = "header names collide"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _DECIMAL = r"\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
 _WHOLE = r"\A[+-]?\d++\z"
@@ -74,7 +75,7 @@ def parse_daily(files: DataFrame) -> DataFrame:
         F.col("numbers")[position].cast(sql_type).alias(name)
         for position, (name, sql_type) in enumerate(DAILY_VALUES.items())
     ]
-    reason = F.when(F.col("collides"), "header names collide").otherwise(_line_fault())
+    reason = F.when(F.col("collides"), _COLLISION).otherwise(_line_fault())
     return lines.select(*_LINE_COLUMNS, DATE, *values, reason.alias("reason"))
 
 
@@ -110,30 +111,19 @@ def parse_csv_files(path: str, columns: Mapping[str, str], ids: Mapping[str, str
     Returns ``file``, the columns, ``reason``, and for bad lines their ``line_text``. ``ids`` gives the value of id
     columns for files that lack them. A line that repeats its file's header is skipped.
     """
-    text = F.regexp_replace("value", rf"{_BYTE_ORDER_MARK}|\r\z", "").alias("line_text")
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    raw = scratch.spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), text, place)
-    lines = raw.where(F.col("line_text") != "")
-    first_lines = lines.groupBy("file").agg(F.min_by("line_text", "place").alias("header_text"))
-    headers = first_lines.withColumn("header", _header_names(F.col("header_text"), HEADER_ALIASES | OTHER_ALIASES))
-    layouts = headers.select(
-        "file",
-        "header_text",
-        F.size("header").alias("width"),
-        (F.size(F.array_distinct("header")) < F.size("header")).alias("collides"),
-        F.transform(F.lit(list(columns)), lambda name: _place_in("header", name)).alias("places"),
-    )
-    data = join_groups(lines.drop("place"), scratch.store(layouts), ["file"]).where("line_text <> header_text")
-
     absent = F.lit([ids.get(name) for name in columns]).cast("array<string>")
     texts = F.zip_with("places", absent, lambda at, default: _unless_missing(F.coalesce(F.get("fields", at), default)))
-    values = F.struct(*(_typed(F.col("texts")[at], kind).alias(name) for at, (name, kind) in enumerate(columns.items())))
-    parsed = data.withColumn("fields", _fields(F.col("line_text"))).withColumn("texts", texts).withColumn("values", values)
-    numbers = F.array(*(F.when(F.col("values")[name].isNotNull(), True) for name in columns))
-    lacks_id = F.array_contains(F.array(F.lit(False), *(F.isnull(name) for name in ids if name in columns)), True)
-    reason = F.coalesce(F.when(F.col("collides"), "header names collide"), _line_fault(), F.when(lacks_id, "missing id"))
-    judged = parsed.select("*", "values.*", numbers.alias("numbers")).withColumn("reason", reason)
-    return judged.select("file", *columns, "reason", F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"))
+    values = {name: _typed(F.col("texts")[at], sql_type) for at, (name, sql_type) in enumerate(columns.items())}
+    missing_ids = [F.when(F.isnull(name), "missing id") for name in ids if name in columns]
+    return (
+        _lines_with_layout(path, list(columns), scratch)
+        .withColumn("fields", _fields(F.col("line_text")))
+        .withColumn("texts", texts)
+        .withColumns(values)
+        .withColumn("numbers", F.array(*(F.when(F.isnotnull(name), True) for name in columns)))
+        .withColumn("reason", F.coalesce(F.when(F.col("collides"), _COLLISION), _line_fault(), *missing_ids))
+        .select("file", *columns, "reason", F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"))
+    )
 
 
 def reject_unknown(files: DataFrame) -> DataFrame:
@@ -152,6 +142,24 @@ def bad_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("reason")).select("file_id", SERIES, "line_no", "line_text", "reason")
 
 
+def _lines_with_layout(path: str, columns: list[str], scratch: Scratch) -> DataFrame:
+    """The lines below each file's header, with its ``width`` and the ``places`` of the columns in it."""
+    text = F.regexp_replace("value", rf"{_BYTE_ORDER_MARK}|\r\z", "").alias("line_text")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    raw = scratch.spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), text, place)
+    lines = raw.where(F.col("line_text") != "")
+    first_lines = lines.groupBy("file").agg(F.min_by("line_text", "place").alias("header_text"))
+    headers = first_lines.withColumn("header", _header_names(F.col("header_text"), HEADER_ALIASES | OTHER_ALIASES))
+    layouts = headers.select(
+        "file",
+        "header_text",
+        F.size("header").alias("width"),
+        (F.size(F.array_distinct("header")) < F.size("header")).alias("collides"),
+        F.transform(F.lit(columns), lambda name: _place_in("header", name)).alias("places"),
+    )
+    return join_groups(lines.drop("place"), scratch.store(layouts), ["file"]).where("line_text <> header_text")
+
+
 def _split_lines(files: DataFrame) -> DataFrame:
     text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
     return files.select(*FILE_COLUMNS, F.array_remove(F.split(text, r"\r?\n"), "").alias("lines"))

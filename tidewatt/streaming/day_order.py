@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidewatt.conventions import DATE, SERIES, TARGET
 from tidewatt.operators.readings import is_usable
+from tidewatt.sources.schemas import typed
 from tidewatt.sources.workspace import Workspace
 
 DEADLINE_DAYS = 3
@@ -33,7 +34,7 @@ OUT_OF_ORDER = "landed after its series had finished the day"
 READING_FIELDS = f"{SERIES} bigint, {DATE} date, message_id bigint, {TARGET} double, n_messages bigint, reason string"
 
 _MILLIS_PER_DAY = 86_400_000
-_OPEN_DAY = {"day": "int", "received_micros": "bigint", "message_id": "bigint", TARGET: "double", "n_messages": "bigint"}
+_OPEN_DAY = {"day": "int", TARGET: "double"} | typed(["received_micros", "message_id", "n_messages"], "bigint")
 
 Step = Callable[[np.ndarray, pd.DataFrame], tuple[np.ndarray, dict[str, np.ndarray]]]
 
