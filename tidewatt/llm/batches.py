@@ -13,8 +13,10 @@ def text_portions(batches: Iterable[pa.RecordBatch], n_bytes: int = 1 << 21) ->
     """The rows in portions that hold at most ``n_bytes`` of ``text``, plus one row."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy()
-        for low, high in equal_runs(np.cumsum(lengths, dtype=np.int64) // n_bytes):
+        for low, high in equal_runs((np.cumsum(lengths, dtype=np.int64) - lengths) // n_bytes):
             yield batch.slice(low, high - low)
+    # The worker lives on, and its next task may need memory of another kind.
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.llm.expressions import whole_quotient
-from tidewatt.llm.rows import hash_slab, with_offset
+from tidewatt.llm.rows import hash_slab, stepwise, with_offset
 from tidewatt.llm.tokens import ID_TYPE
 from tidewatt.sources.tables import records_to_table
 from tidewatt.sources.workspace import materialize
@@ -59,7 +59,9 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     does not lie between 1 and ``capacity`` raises a ``ValueError``. An empty table gives an empty result.
     """
     lottery = F.xxhash64("doc_id", "start").alias("lottery")
-    rows = materialize(pieces.drop("sequence_id", "offset").select("length", lottery, F.struct("*").alias("piece")))
+    wrapped = pieces.drop("sequence_id", "offset").select("length", lottery, F.struct("*").alias("piece"))
+    with stepwise(pieces.sparkSession):
+        rows = materialize(wrapped)
     checked = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(rows.groupBy(checked).count().collect())
     if None in histogram:
@@ -79,7 +81,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: the ``doc_ids`` and ``lengths`` of its pieces, and its ``ids``.
+    """One row per ``sequence_id``: the ``doc_ids`` and ``lengths`` of its pieces, and its ``ids``.
 
     A sequence is padded to ``capacity``, unless its length is a power of two already.
     """

@@ -10,22 +10,26 @@ from tidewatt.sources.workspace import Scratch
 
 # Decisions about documents are a few numbers each, so this many make a broadcast of some 50 MB.
 BROADCAST_DECISIONS = 1_000_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # No step needs an earlier one's shuffle files.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A Python worker holds two batches at a time, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for an operator whose steps each end in a written table.
-
-    No step needs an earlier one's shuffle files, so Spark is told to free them as soon as their query ends.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Scratch space for an operator whose steps each end in a written table, and the settings that suit such steps."""
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
+        for name, value in _STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         with Scratch(spark) as scratch:
             yield scratch
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def one_per_id(rows: DataFrame, key: str, *deciding: str) -> DataFrame:

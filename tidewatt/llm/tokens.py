@@ -19,8 +19,8 @@ from tidewatt.llm.batches import cut_bytes, flat_bytes, text_portions
 # Token ids are stored as unsigned little-endian numbers of four bytes.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 650_000, 40
-_PORTION_BYTES, _JOINED_WORDS = 1 << 22, 128
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 340_000, 40
+_JOINED_WORDS = 128
 # The first bytes of the white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -45,7 +45,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
         # A worker keeps its copy of a broadcast value from task to task, and so the encoder that is put there.
         if "encoder" not in shared.value:
             shared.value["encoder"] = WordEncoder(shared.value["definition"])
-        for rows in text_portions(batches, _PORTION_BYTES):
+        for rows in text_portions(batches):
             ids, bounds = shared.value["encoder"].encode(rows["text"])
             totals = np.diff(bounds) + 1
             n_pieces = -(-totals // capacity)
