@@ -17,7 +17,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 # What is assumed of the share of good rows and of a rule's accuracy on good and on bad rows, and how many rows that
 # assumption is worth. It names the two classes, and decides alone where there are few rows.
 _ASSUMED_SHARE, _ASSUMED_ON_GOOD, _ASSUMED_ON_BAD, _ASSUMED_ROWS = 0.8, 0.98, 0.4, 20
-_TOLERANCE, _MAX_ROUNDS = 1e-8, 2000
+_TOLERANCE, _MAX_STEPS = 1e-8, 2000
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> La
         return (hits + assumed * _ASSUMED_ROWS) / (trials + _ASSUMED_ROWS)
 
     share, on_good, on_bad = _ASSUMED_SHARE, np.full(n_rules, _ASSUMED_ON_GOOD), np.full(n_rules, _ASSUMED_ON_BAD)
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_STEPS):
         before = np.hstack([share, on_good, on_bad])
         evidence = approves @ np.log(on_good / (1 - on_bad)) + objects @ np.log((1 - on_good) / on_bad)
         good = counts * np.exp(-np.logaddexp(0, -evidence - math.log(share / (1 - share))))
