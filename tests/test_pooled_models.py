@@ -105,7 +105,8 @@ def test_quantile_boosting_is_calibrated_for_extreme_features_and_targets(rows):
     np.testing.assert_allclose((days.net_demand <= days.prediction).groupby(days.a).mean(), 0.8, atol=0.02)
 
 
-def test_averaged_partitions_learn_calibrated_quantiles(rows):
+def test_averaged_partitions_learn_calibrated_quantiles(rows, monkeypatch):
+    monkeypatch.setattr(training_rows, "PARTITION_BYTES", 200_000)
     samples = rows.withColumn("y", 2 * F.col("a") + F.randn(3) / 4)
     settings = network.NetworkSettings(16, 0.01, 0.0, batch_size=50, max_passes=30, seed=1, levels=(0.1, 0.9))
     trial = network.Trial(network.Network.initial(["a"], 1, settings), settings)
