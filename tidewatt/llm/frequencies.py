@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatt.llm.batches import text_portions
+from tidewatt.llm.batches import run_heads, text_portions
 from tidewatt.sources.workspace import Scratch
 
 Splitter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -21,32 +21,28 @@ Splitter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 # At most this many tokens are broadcast with their values, at 8 bytes for each number.
 BROADCAST_TOKENS = 1 << 20
 _COUNTS_HELD = 1 << 20
+_PORTION_BYTES = 1 << 19
 
 
 def count_tokens(texts: DataFrame, split: Splitter) -> DataFrame:
     """Every distinct ``token``, with its count ``n_all`` in all texts and ``n_train`` in those not ``held_out``."""
 
-    def merged(tables: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(tables).group_by("token", use_threads=False)
-        sums = grouped.aggregate([("n_all", "sum"), ("n_train", "sum")])
-        return pa.table({"token": sums["token"], "n_all": sums["n_all_sum"], "n_train": sums["n_train_sum"]})
-
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for rows in text_portions(batches):
+        for rows in text_portions(batches, _PORTION_BYTES):
             tokens, lengths = split(rows["text"])
             coded = pa.array(tokens).dictionary_encode()
             codes = coded.indices.to_numpy()
             n_all = np.bincount(codes)
             unseen = codes[np.repeat(rows["held_out"].to_numpy(zero_copy_only=False), lengths)]
             n_train = n_all - np.bincount(unseen, minlength=len(n_all))
-            held.append(pa.table({"token": coded.dictionary, "n_all": n_all, "n_train": n_train}))
+            held.append(pa.record_batch({"token": coded.dictionary, "n_all": n_all, "n_train": n_train}))
             if sum(map(len, held)) > _COUNTS_HELD:
-                held = [merged(held)]
+                held = [_merged(held)]
                 if len(held[0]) > _COUNTS_HELD // 2:
-                    yield from held.pop().to_batches()
+                    yield held.pop()
         if held:
-            yield from merged(held).to_batches()
+            yield _merged(held)
 
     partial = texts.select("text", "held_out").mapInArrow(count, "token bigint, n_all bigint, n_train bigint")
     return partial.groupBy("token").agg(F.sum("n_all").alias("n_all"), F.sum("n_train").alias("n_train"))
@@ -68,7 +64,7 @@ def sum_over_tokens(
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, known = frequent.value
-        for rows in text_portions(batches):
+        for rows in text_portions(batches, _PORTION_BYTES):
             tokens, lengths = split(rows["text"])
             places, bounds = index.get_indexer(tokens), np.append(0, np.cumsum(lengths))
             sums = {name: np.add.reduceat(column[places], bounds[:-1]) for name, column in known.items()}
@@ -84,6 +80,17 @@ def sum_over_tokens(
     return parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in ["n_tokens", *values]))
 
 
+def _merged(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def column(name: str) -> np.ndarray:
+        return np.concatenate([part[name].to_numpy() for part in counts])
+
+    order = np.argsort(column("token"))
+    tokens = column("token")[order]
+    firsts = np.flatnonzero(run_heads(tokens))
+    sums = {name: np.add.reduceat(column(name)[order], firsts) for name in ("n_all", "n_train")}
+    return pa.record_batch({"token": tokens[firsts], **sums})
+
+
 def _least_broadcast_count(table: DataFrame, n_broadcast: int) -> int:
     """The smallest power of two that no more than ``n_broadcast`` tokens reach with their count."""
     n_tokens = 0
