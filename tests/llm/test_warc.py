@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
 import pytest
 
@@ -98,6 +99,19 @@ def test_records_survive_files(spark, sources, tmp_path):
         assert sorted(row.record for row in read_warc(spark, str(tmp_path / column)).collect()) == expected
 
 
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, sources, tmp_path):
+    records = [sources[0], response(7, bytes(1 << 24)), None, sources[2]]
+    write_warc(table_of(spark, list(enumerate(records)), RECORDS).coalesce(1), "record", str(tmp_path / "out"))
+    [file] = (tmp_path / "out").glob("part-*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        reader = zlib.decompressobj(wbits=31)
+        members.append(reader.decompress(rest))
+        assert reader.eof
+        rest = reader.unused_data
+    assert list(filter(None, members)) == list(filter(None, records))
+
+
 @pytest.mark.parametrize("opening", ["<", "<a ", "<!--", "<script>", '<a b="', "<a b='\"", "&#9", "<a b= "])
 def test_markup_that_is_never_closed_takes_linear_time(opening):
     started = time.process_time()

@@ -13,10 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatt.llm.batches import text_portions
+from tidewatt.sources.tables import file_system
+
 RECORD_END = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 1 << 23
+_GZIP_LEVEL, _MEMBER_END = 6, b"\0"
 
 
 class Message(NamedTuple):
@@ -88,7 +92,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for files in batches:
             for name, content in zip(files["path"].to_pylist(), files["content"], strict=True):
                 rows, n_bytes = [], 0
-                for number, record in enumerate(_records_of(content.as_py())):
+                for number, record in enumerate(_records_of(content.as_buffer())):
                     rows.append({"file": name, "record_no": number, "record": record})
                     n_bytes += len(record or b"")
                     if n_bytes > _BATCH_BYTES:
@@ -101,14 +105,37 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(rows: DataFrame, column: str, folder: str) -> None:
-    """Write the non-null records of a column to a new folder, as one gzipped WARC file per partition."""
-    record = F.col(column)
-    unended = record.substr(F.lit(1), F.length(record) - len(RECORD_END)).cast("string")
-    rows.where(record.isNotNull()).select(unended).write.text(folder, compression="gzip", lineSep=RECORD_END.decode())
+    """Write the non-null records of a column to a new folder, as one ``.warc.gz`` file per partition.
+
+    Each record is a gzip member of its own, as archive tools expect, so it can be read alone from its offset.
+    """
+
+    def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in text_portions(batches):
+            yield pa.record_batch({"member": pa.array(map(_unended_member, portion["text"].to_pylist()), pa.binary())})
+
+    records = rows.select(F.col(column).alias("text")).dropna()
+    members = records.mapInArrow(compress, "member binary")
+    members.select(F.col("member").cast("string")).write.text(folder, lineSep=_MEMBER_END.decode())
+    system, written = file_system(rows.sparkSession, folder)
+    for path in (status.getPath() for status in system.listStatus(written)):
+        _, renamed = file_system(rows.sparkSession, re.sub(r"\.txt$", ".warc.gz", path.toString()))
+        if path.getName().endswith(".txt") and not system.rename(path, renamed):
+            raise OSError(f"could not rename {path}")
+
+
+def _unended_member(record: bytes) -> bytes:
+    """A gzipped record without its last byte, which Spark's text writer puts back as the line separator.
+
+    That byte is the highest of the record's size, and so zero below 16 MB. Otherwise an empty member is added.
+    """
+    member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+    return (member if member.endswith(_MEMBER_END) else member + gzip.compress(b"", mtime=0))[:-1]
 
 
-def _records_of(content: bytes) -> Iterator[bytes | None]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+def _records_of(content: pa.Buffer) -> Iterator[bytes | None]:
+    stored = io.BufferedReader(pa.BufferReader(content))
+    stream = gzip.GzipFile(fileobj=stored) if stored.peek().startswith(b"\x1f\x8b") else stored
     try:
         while head := _next_head(stream):
             length = Message.parse(head).declared_length()
