@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import by_id, smallest_reachable, with_clashes
 from tests.support import table_of
 from tidewatt.llm.embeddings import embedding_groups
-from tidewatt.llm.quantised import Tile
+from tidewatt.llm.quantised import VECTOR_OVERHEAD, Tile
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
@@ -38,7 +38,7 @@ def test_groups_are_exact_across_tiles_and_at_the_threshold(spark):
     extreme = [(2**40, [1e300] * 3), (2**40, [-1.0] * 3), (2**41, [1e-300] * 3), (None, [1.0] * 3)]
     expected |= {2**40: (2**40, 1, 2**40, True), 2**41: (2**41, 1, 2**40, False)}
     rows = [*enumerate(vectors.tolist()), *odd, *extreme, extreme[0]]
-    found = embedding_groups(with_clashes(table_of(spark, rows, VECTORS)), tile_vectors=50)
+    found = embedding_groups(with_clashes(table_of(spark, rows, VECTORS)), tile_bytes=50 * (24 + VECTOR_OVERHEAD))
     assert by_id(found, "vec_id") == expected
 
 
@@ -53,5 +53,16 @@ def test_the_bound_misses_no_pair_and_rules_out_most(dimension):
     assert possible[cosines >= 0.95].all() and not possible[cosines < 0.7].any()
 
 
+def test_pairs_are_found_in_every_patch_of_a_large_tile():
+    vectors = np.random.default_rng(2).normal(size=(5000, 64))
+    patches = Tile.of(vectors).possible_pairs(Tile.of(vectors[::-1]), 0.95)
+    assert sorted(pair for patch in patches for pair in zip(*patch)) == [(at, 4999 - at) for at in range(5000)]
+
+
+def test_tiles_that_stay_empty_add_no_links(spark):
+    close = table_of(spark, [(at, [1.0, at / 1000]) for at in range(12)], VECTORS)
+    assert by_id(embedding_groups(close, tile_bytes=1), "vec_id") == {at: (at, 11, 0, at == 0) for at in range(12)}
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert embedding_groups(table_of(spark, [], VECTORS)).isEmpty()

@@ -6,21 +6,24 @@ its error bound leaves a link possible. No link is missed, at the price of produ
 number of distinct vectors.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.llm.components import connected_components, with_component
-from tidewatt.llm.quantised import TILE_SCHEMA, link_suspects, pack_tiles, screen_tiles
+from tidewatt.llm.quantised import TILE_SCHEMA, VECTOR_OVERHEAD, link_suspects, pack_tiles, screen_tiles
 from tidewatt.llm.rows import one_per_id, per_key, stepwise, with_offset
 from tidewatt.sources.workspace import Scratch, materialize
 
-TILE_VECTORS = 2048
-_MEETINGS_PER_TASK = 64
+# A tile travels once for every other tile, so the bytes shuffled fall as tiles grow. A task holds two of them, and at
+# worst their vectors in double precision.
+TILE_BYTES = 1 << 21
+_MEETINGS_PER_TASK = 16
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, tile_vectors: int = TILE_VECTORS) -> DataFrame:
+def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors are linked if their cosine in double precision is at least ``threshold``. ``n_links`` counts a vector's
@@ -31,17 +34,17 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, tile_vector
     Rows without an id are left out, and rows that share one count once, with the greatest vector. Other columns are
     ignored. An empty table gives an empty result.
     """
-    if not -1 <= threshold <= 1 or tile_vectors < 1:
-        raise ValueError("the threshold must be a cosine, and a tile must hold a vector")
+    if not -1 <= threshold <= 1 or tile_bytes < 1:
+        raise ValueError("the threshold must be a cosine, and a tile needs a positive size")
     vectors = one_per_id(embeddings.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id", "embedding")
     with stepwise(embeddings.sparkSession) as scratch:
         copies = scratch.store(_with_original(vectors, scratch))
         originals = copies.where("vec_id = original AND n_copies IS NOT NULL").select("vec_id", "n_copies")
-        tiled = scratch.store(_with_tile(vectors.join(originals, "vec_id"), tile_vectors, scratch))
-        suspects = _meetings(tiled, scratch).mapInArrow(
-            partial(screen_tiles, threshold=threshold), "meeting bigint, vec_id bigint"
-        )
-        gathered = suspects.join(tiled, "vec_id").repartition("meeting").sortWithinPartitions("meeting", "vec_id")
+        tiled = scratch.store(_with_tile(vectors.join(originals, "vec_id"), tile_bytes, scratch))
+        screen = partial(screen_tiles, threshold=threshold)
+        suspects = _meetings(tiled).mapInArrow(screen, "meeting bigint, vec_id bigint")
+        in_full = suspects.join(tiled.drop("first_tile", "last_tile"), "vec_id")
+        gathered = in_full.repartition("meeting").sortWithinPartitions("meeting", "vec_id")
         link = partial(link_suspects, threshold=threshold)
         found = scratch.store(gathered.mapInArrow(link, "vec_id bigint, n_links bigint, root bigint"))
 
@@ -71,26 +74,35 @@ def _with_original(vectors: DataFrame, scratch: Scratch) -> DataFrame:
     return found.select("vec_id", F.coalesce("first", "vec_id").alias("original"), "n_copies")
 
 
-def _with_tile(vectors: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
-    """Add each vector's ``tile``. The tiles of one dimension are numbered consecutively from its ``first_tile``."""
+def _with_tile(vectors: DataFrame, tile_bytes: int, scratch: Scratch) -> DataFrame:
+    """Add each vector's ``tile``. Those of one dimension are numbered from its ``first_tile`` to its ``last_tile``.
+
+    There are as few tiles as their size allows, but enough to give every core a meeting or two.
+    """
+    n_vectors, dimension = F.count("*"), F.col("dimension")
+    for_size = F.ceil(n_vectors * (dimension + VECTOR_OVERHEAD) / tile_bytes)
+    for_cores = F.lit(math.isqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism))
     sized = vectors.withColumn("dimension", F.size("embedding"))
-    counts = sized.groupBy("dimension").agg(F.ceil(F.count("*") / tile_vectors).alias("n_tiles"))
-    numbered = with_offset(counts, "first_tile", F.col("n_tiles"), [], F.col("dimension"), ["dimension"])
-    tile = F.col("first_tile") + F.pmod(F.xxhash64("vec_id"), "n_tiles")
-    placed = sized.join(scratch.store(numbered), "dimension")
-    return placed.select("vec_id", "embedding", "n_copies", "first_tile", tile.alias("tile"))
-
-
-def _meetings(tiled: DataFrame, scratch: Scratch) -> DataFrame:
-    """A numbered row for every two quantised tiles of one dimension, and for each tile with itself."""
-    members = tiled.select("tile", "vec_id", "embedding").repartition("tile").sortWithinPartitions("tile", "vec_id")
-    packed = members.mapInArrow(pack_tiles, TILE_SCHEMA).select("tile", F.struct("*").alias("packed"))
-    tiles = scratch.store(packed.join(tiled.select("tile", "first_tile").distinct(), "tile"))
-    last, n_meetings = tiles.agg(F.max("tile"), F.sum(F.col("tile") - F.col("first_tile") + 1)).first()
-    n_tasks = max(tiled.sparkSession.sparkContext.defaultParallelism, (n_meetings or 0) // _MEETINGS_PER_TASK)
-
-    pairs = tiles.selectExpr("tile AS right_tile", "explode(sequence(first_tile, tile)) AS left_tile")
-    for side in ("left", "right"):
-        pairs = pairs.join(tiles.selectExpr(f"tile AS {side}_tile", f"packed AS {side}"), f"{side}_tile")
-    meeting = F.col("left_tile") * ((last or 0) + 1) + F.col("right_tile")
-    return pairs.select(meeting.alias("meeting"), "left", "right").repartition(n_tasks, "meeting")
+    counts = sized.groupBy("dimension").agg(F.least(F.greatest(for_size, for_cores), n_vectors).alias("n_tiles"))
+    numbered = with_offset(counts, "first_tile", F.col("n_tiles"), [], dimension, ["dimension"])
+    return sized.join(scratch.store(numbered), "dimension").selectExpr(
+        "vec_id",
+        "embedding",
+        "n_copies",
+        "first_tile",
+        "first_tile + n_tiles - 1 AS last_tile",
+        "first_tile + pmod(xxhash64(vec_id), n_tiles) AS tile",
+    )
+
+
+def _meetings(tiled: DataFrame) -> DataFrame:
+    """Every quantised tile, once for its ``meeting`` with each ``partner`` of its dimension, sorted by meeting."""
+    bounds = tiled.select("tile", "first_tile", "last_tile").distinct()
+    n_tiles, n_meetings = bounds.selectExpr("nvl(max(last_tile), 0) + 1", "nvl(sum(tile - first_tile + 1), 0)").first()
+    n_tasks = max(tiled.sparkSession.sparkContext.defaultParallelism, n_meetings // _MEETINGS_PER_TASK)
+
+    members = tiled.drop("n_copies").repartitionById(n_tiles, F.col("tile").cast("int"))
+    tiles = members.sortWithinPartitions("tile", "vec_id").mapInArrow(pack_tiles, TILE_SCHEMA)
+    copies = tiles.select("tile", "packed", F.explode(F.sequence("first_tile", "last_tile")).alias("partner"))
+    meeting = F.least("tile", "partner") * n_tiles + F.greatest("tile", "partner")
+    return copies.withColumn("meeting", meeting).repartition(n_tasks, "meeting").sortWithinPartitions("meeting")

@@ -5,6 +5,7 @@ inequality ``u·v <= û·v̂ + error_u + error_v + error_u * error_v``, so no pa
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +14,19 @@ import pyarrow as pa
 from tidewatt.llm.batches import each_group
 from tidewatt.llm.components import unite
 
-TILE_SCHEMA = "tile bigint, vec_ids binary, codes binary, scales binary, errors binary"
+TILE_SCHEMA = (
+    "tile bigint, first_tile bigint, last_tile bigint, "
+    "packed struct<vec_ids: binary, codes: binary, scales: binary, errors: binary>"
+)
+# The bytes that a vector takes in a tile beside its codes: its id, scale and error.
+VECTOR_OVERHEAD = 16
 
 # Added to each error, to cover the rounding of the bound itself in single precision.
 _ROUNDING = 1e-5
 # Sums of int8 products are exact in single precision up to this many dimensions.
 _EXACT_DIMENSIONS = 2**24 // 127**2
-_STRIP_ROWS = 128
+# Products are taken in patches that stay in a core's cache.
+_PATCH_ROWS, _PATCH_COLUMNS = 128, 2048
 _GATHERED_NUMBERS = 1 << 20
 
 
@@ -40,40 +47,45 @@ class Tile(NamedTuple):
         return cls(codes.astype(np.int8), scales, errors.astype(np.float32))
 
     def possible_pairs(self, other: "Tile", threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The rows here and in the other tile whose cosine may reach the threshold, a strip at a time."""
+        """The rows here and in the other tile whose cosine may reach the threshold, a patch at a time."""
         exact = np.float32 if self.codes.shape[1] <= _EXACT_DIMENSIONS else np.float64
-        columns = other.codes.astype(exact).T
-        for low in range(0, len(self.codes), _STRIP_ROWS):
-            strip = slice(low, low + _STRIP_ROWS)
-            estimates = self.codes[strip].astype(exact) @ columns
-            estimates *= other.scales
-            scales, errors = self.scales[strip], self.errors[strip]
-            widest = errors + (1 + errors) * other.errors.max()
+        codes, other_codes = self.codes.astype(exact), other.codes.astype(exact)
+        for left, top in product(range(0, len(other_codes), _PATCH_COLUMNS), range(0, len(codes), _PATCH_ROWS)):
+            down, across = slice(top, top + _PATCH_ROWS), slice(left, left + _PATCH_COLUMNS)
+            estimates = codes[down] @ other_codes[across].T
+            estimates *= other.scales[across]
+            scales, errors, other_errors = self.scales[down], self.errors[down], other.errors[across]
+            widest = errors + (1 + errors) * other_errors.max()
             rows = np.flatnonzero(estimates.max(axis=1) * scales + widest >= threshold)
-            slack = errors[rows, None] + (1 + errors[rows, None]) * other.errors
+            slack = errors[rows, None] + (1 + errors[rows, None]) * other_errors
             here, there = np.nonzero(estimates[rows] * scales[rows, None] + slack >= threshold)
-            yield low + rows[here], there
+            yield top + rows[here], left + there
 
 
 def pack_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Quantise the vectors of each ``tile`` into one row."""
     for rows in each_group(batches, "tile"):
         arrays = {"vec_ids": rows["vec_id"].to_numpy(), **Tile.of(_matrix(rows))._asdict()}
-        yield pa.record_batch({"tile": rows["tile"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
+        packed = pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()}).to_struct_array()
+        yield rows.select(["tile", "first_tile", "last_tile"])[:1].append_column("packed", packed)
 
 
 def screen_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each ``meeting`` of a ``left`` and a ``right`` tile, the vectors that may have a link in it."""
-    for rows in batches:
-        for meeting, *sides in zip(rows["meeting"].to_pylist(), rows["left"], rows["right"], strict=True):
-            (left_ids, left), (right_ids, right) = (_unpack(side.as_py()) for side in sides)
-            on_left, on_right = np.zeros(len(left_ids), bool), np.zeros(len(right_ids), bool)
-            for here, there in left.possible_pairs(right, threshold):
-                differ = left_ids[here] != right_ids[there]
-                on_left[here[differ]] = on_right[there[differ]] = True
-            ids = np.union1d(left_ids[on_left], right_ids[on_right])
-            if len(ids):
-                yield pa.record_batch({"meeting": np.full(len(ids), meeting), "vec_id": ids})
+    """For each ``meeting`` of a ``tile`` and its ``partner``, the vectors that may have a link in it."""
+    for rows in each_group(batches, "meeting"):
+        sides = {side["tile"]: side["packed"] for side in rows.to_pylist()}
+        meeting, tile, partner = (rows[name][0].as_py() for name in ("meeting", "tile", "partner"))
+        # A tile to which no vector was dealt does not turn up.
+        if partner not in sides:
+            continue
+        (left_ids, left), (right_ids, right) = _unpack(sides[tile]), _unpack(sides[partner])
+        on_left, on_right = np.zeros(len(left_ids), bool), np.zeros(len(right_ids), bool)
+        for here, there in left.possible_pairs(right, threshold):
+            differ = left_ids[here] != right_ids[there]
+            on_left[here[differ]] = on_right[there[differ]] = True
+        ids = np.union1d(left_ids[on_left], right_ids[on_right])
+        if len(ids):
+            yield pa.record_batch({"meeting": np.full(len(ids), meeting), "vec_id": ids})
 
 
 def link_suspects(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
