@@ -18,7 +18,7 @@ from tidewatt.operators.per_series import series_with_at_least
 from tidewatt.operators.selection import mark_best
 from tidewatt.plans.delivered import additive_residuals
 from tidewatt.sources.inputs import Inputs
-from tidewatt.sources.workspace import Workspace, materialize
+from tidewatt.sources.workspace import Scratch, Workspace
 
 WEEKDAY_LEVELS = {"weekdays": range(7)}
 LINEAR_INPUTS = ["net_demand_1", "net_demand_7", "temp_k", "wind"]
@@ -72,11 +72,12 @@ def area_weekday_smooth(spark: SparkSession, input_dir: str, output_dir: str | N
     """
     inputs, by, lag = Inputs(spark, input_dir), [AREA, "weekdays"], "net_demand_1"
     names = [f"b{number}" for number in range(10)]
-    training = materialize(inputs.history(*by, required=[TARGET, lag]).drop(*DAY_KEY))
-    knots = materialize(learn_knots(training, by, lag, len(names), MIN_DISTINCT_VALUES))
-    fits = fit_least_squares(expand(join_groups(training, knots, by), lag, names), by, names).drop("n_rows")
-    sizes = training.groupBy(*by).agg(F.count("*").alias("n_train"))
-    curves = Workspace(spark, output_dir).save("area_weekday_curves", sizes.join(knots.join(fits, by), by, "left"))
+    with Scratch(spark) as scratch:
+        training = scratch.store(inputs.history(*by, required=[TARGET, lag]).drop(*DAY_KEY))
+        knots = scratch.store(learn_knots(training, by, lag, len(names), MIN_DISTINCT_VALUES))
+        fits = fit_least_squares(expand(join_groups(training, knots, by), lag, names), by, names).drop("n_rows")
+        sizes = training.groupBy(*by).agg(F.count("*").alias("n_train"))
+        curves = Workspace(spark, output_dir).save("area_weekday_curves", sizes.join(knots.join(fits, by), by, "left"))
 
     future = expand(join_groups(inputs.future(*by, lag), curves, by, "left"), lag, names)
     return future.select(
