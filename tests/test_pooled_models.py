@@ -54,6 +54,20 @@ def test_no_task_receives_all_training_rows(rows, monkeypatch, partition_bytes,
     assert max(sizes) < 1.2 * N_ROWS / n_partitions
 
 
+@pytest.mark.parametrize(("partition_bytes", "n_partitions"), [(1 << 40, 2), (50_000, 3)])
+def test_a_forest_grows_on_fewer_partitions_but_never_on_one(rows, monkeypatch, partition_bytes, n_partitions):
+    fit, sizes = RandomForestRegressor.fit, []
+
+    def watched(learner, sample):
+        sizes.extend(count for _, count in sample.groupBy(F.spark_partition_id()).count().collect())
+        return fit(learner, sample)
+
+    monkeypatch.setattr(training_rows, "PARTITION_BYTES", partition_bytes)
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    fit_forest(TrainingSet.of(rows, ENCODING), ForestSettings(n_trees=1, features_per_split=3, max_depth=2))
+    assert len(sizes) == n_partitions and max(sizes) < 1.2 * sum(sizes) / n_partitions
+
+
 def test_saved_trees_predict_what_mllib_predicts(spark, rows, monkeypatch):
     monkeypatch.setattr(ensembles, "GROVE_NODES", 100)
     training = TrainingSet.of(rows, ENCODING)

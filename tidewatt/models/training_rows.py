@@ -24,5 +24,9 @@ def deal_rows(panel: DataFrame, columns: Sequence[Column | str], row_bytes: int)
     """
     with cached(panel.select(F.xxhash64(*DAY_KEY).alias(ROW_HASH), *columns)) as rows:
         n_rows = rows.count()
-        n_partitions = max(2, math.ceil(n_rows * max(row_bytes, _LEAST_ROW_BYTES) / PARTITION_BYTES))
-        return checkpointed(rows.repartition(n_partitions, ROW_HASH).sortWithinPartitions(ROW_HASH)), n_rows
+        return checkpointed(by_hash(rows, n_rows * max(row_bytes, _LEAST_ROW_BYTES) / PARTITION_BYTES)), n_rows
+
+
+def by_hash(rows: DataFrame, n_partitions: float) -> DataFrame:
+    """The rows in the order of their ``row_hash``, in that many partitions rounded up, and in two at least."""
+    return rows.repartition(max(2, math.ceil(n_partitions)), ROW_HASH).sortWithinPartitions(ROW_HASH)
