@@ -1,37 +1,14 @@
 """Run one job: ``python -m tidewatt JOB INPUT_DIR OUTPUT_DIR``, or the same file under ``spark-submit``."""
 
-import argparse
-import inspect
-import logging
 from collections.abc import Sequence
 
-from tidewatt.jobs import all_jobs, saves_outputs
-from tidewatt.session import build_session
-from tidewatt.sources.workspace import Workspace
+from tidewatt.command_line import run_named_job
+from tidewatt.jobs import all_jobs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job, save what it returns as ``results/<job>`` in the output folder, and print where that is."""
-    jobs = all_jobs()
-    summaries = [f"  {name:<28} {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs.items())]
-    parser = argparse.ArgumentParser(
-        prog="tidewatt", epilog="\n".join(["jobs:", *summaries]), formatter_class=argparse.RawDescriptionHelpFormatter
-    )
-    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
-    parser.add_argument("input_dir", help="folder with the input tables")
-    parser.add_argument("output_dir", help="folder for the result, and for the tables and models that the job saves")
-    parser.add_argument("--skip-result", action="store_true", help="keep only the tables that the job saves itself")
-    options = parser.parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("tidewatt").setLevel(logging.INFO)
-
-    spark, job = build_session(), jobs[options.job]
-    folders = [options.input_dir, options.output_dir] if saves_outputs(job) else [options.input_dir]
-    rows = job(spark, *folders)
-    if not options.skip_result:
-        result = Workspace(spark, options.output_dir).table(f"results/{options.job}")
-        result.write(rows)
-        print(result.current())
+    """Run the forecasting job that the arguments name."""
+    run_named_job("tidewatt", all_jobs(), arguments)
 
 
 if __name__ == "__main__":
