@@ -10,6 +10,7 @@ import pytest
 
 from tests.llm.corpus import by_id, prose, with_clashes
 from tests.support import table_of
+from tidewatt.llm.__main__ import main
 from tidewatt.llm.derivatives import build_derivatives
 from tidewatt.llm.warc import Message, build_record, digest_matches, parse_record, read_warc, sha1_digest, write_warc
 from tidewatt.llm.web_pages import parse_html, read_page
@@ -99,6 +100,21 @@ def test_records_survive_files(spark, sources, tmp_path):
         assert sorted(row.record for row in read_warc(spark, str(tmp_path / column)).collect()) == expected
 
 
+def test_the_command_line_turns_a_crawl_into_linked_archives(spark, sources, tmp_path, capsys):
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "a.warc").write_bytes(sources[0] + response(1, b"", kind="request"))
+    (tmp_path / "crawl" / "torn.warc.gz").write_bytes(gzip.compress(sources[0])[:-60])
+    main(["derive_archives", str(tmp_path / "crawl"), str(tmp_path)])
+    index = spark.read.parquet(capsys.readouterr().out.strip()).orderBy("file", "record_no").collect()
+    assert [row.status for row in index] == ["converted", "not_response", "malformed"]
+
+    archives = (read_warc(spark, str(tmp_path / name)).collect() for name in ("metadata", "text"))
+    metadata, text = (parse_record(row.record) for [row] in archives)
+    assert [made.get("WARC-Record-ID") for made in (metadata, text)] == [index[0].metadata_id, index[0].conversion_id]
+    assert metadata.get("WARC-Refers-To") == text.get("WARC-Refers-To") == "<urn:test:0>"
+    assert text.body.decode() == TEXT
+
+
 def test_each_written_record_is_a_gzip_member_of_its_own(spark, sources, tmp_path):
     records = [sources[0], response(7, bytes(1 << 24)), None, sources[2]]
     write_warc(table_of(spark, list(enumerate(records)), RECORDS).coalesce(1), "record", str(tmp_path / "out"))
