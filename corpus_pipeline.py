@@ -8,6 +8,7 @@ documents become tokens. An empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatt.command_line import run_named_job
 from tidewatt.llm.minhash import drop_near_duplicates
 from tidewatt.llm.mixing import mix_sources
 from tidewatt.llm.packing import pack_pieces
@@ -57,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = workspace.save(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_named_job("corpus_pipeline.py", {"run": run})
