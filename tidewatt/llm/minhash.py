@@ -43,6 +43,7 @@ def near_duplicate_groups(
     texts = texts_by_id(documents)
     with stepwise(documents.sparkSession) as scratch:
         sketches = scratch.store(texts.mapInArrow(partial(sketch, settings=settings), SKETCH_SCHEMA))
+        scratch.size_like(sketches)
         copies = scratch.store(_with_original(sketches))
         originals = sketches.join(copies.where("doc_id = original AND n_shingles > 0"), "doc_id", "left_semi")
         members = scratch.store(_shared_buckets(originals))
@@ -57,7 +58,8 @@ def near_duplicate_groups(
         if not further.isEmpty():
             components = connected_components(further.union(components), scratch)
         grouped = with_component(copies, "original", components).withColumnRenamed("component", "component_id")
-        return materialize(grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept"))
+        groups = grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
+        return materialize(scratch.in_few_files(groups))
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHashSettings | None = None) -> DataFrame:

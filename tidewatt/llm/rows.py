@@ -18,14 +18,32 @@ _STEP_SETTINGS = {
 }
 
 
+class Steps(Scratch):
+    """Scratch space that can keep narrow tables from being written as one tiny file per shuffle partition."""
+
+    _max_files: int | None = None
+
+    def size_like(self, table: DataFrame) -> None:
+        """Write no more files at a time than a stored table has, which grows with the data, or than there are cores."""
+        self._max_files = max(len(table.inputFiles()), self.spark.sparkContext.defaultParallelism)
+
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written. A task takes its shuffle partitions in turn, so it needs no more memory."""
+        return rows.coalesce(self._max_files) if self._max_files else rows
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Cut the lineage by writing the rows :meth:`in_few_files`."""
+        return super().store(self.in_few_files(rows))
+
+
 @contextmanager
-def stepwise(spark: SparkSession) -> Iterator[Scratch]:
+def stepwise(spark: SparkSession) -> Iterator[Steps]:
     """Scratch space for an operator whose steps each end in a written table, and the settings that suit such steps."""
     before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     try:
         for name, value in _STEP_SETTINGS.items():
             spark.conf.set(name, value)
-        with Scratch(spark) as scratch:
+        with Steps(spark) as scratch:
             yield scratch
     finally:
         for name, value in before.items():
