@@ -17,6 +17,9 @@ JOBS = (
     queries.embedding_duplicate_groups,
     queries.source_mix_report,
     queries.packing_report,
+    queries.hard_negative_triples,
+    queries.toxicity_scores,
+    queries.filter_interactions,
 )
 
 

@@ -1,9 +1,12 @@
-"""The corpus operators as jobs over a folder with the tables ``documents``, ``pages`` and ``embeddings``."""
+"""The corpus operators as jobs over a folder with ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.llm.embeddings import embedding_groups
+from tidewatt.llm.expressions import words
+from tidewatt.llm.filter_audit import audit_filters
+from tidewatt.llm.hard_negatives import mine_hard_negatives
 from tidewatt.llm.licences import scan_licences
 from tidewatt.llm.minhash import near_duplicate_groups
 from tidewatt.llm.mixing import plan_mix, repeating_weights
@@ -14,6 +17,7 @@ from tidewatt.llm.rows import texts_by_id
 from tidewatt.llm.scoring import context_tree_scores, unigram_scores
 from tidewatt.llm.signatures import MinHashSettings
 from tidewatt.llm.tokens import token_pieces, tokenizer_path
+from tidewatt.llm.toxicity import fit_toxicity, score_toxicity
 from tidewatt.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 
 URL_RULES = (
@@ -97,3 +101,37 @@ def checked_pieces(documents: DataFrame) -> DataFrame:
 def embedding_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the embeddings whose cosine is 0.95 or more."""
     return embedding_groups(read_table(spark, input_dir, "embeddings"))
+
+
+def hard_negative_triples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every hundredth embedding its five best positives, and each of those five negatives that score nearly so."""
+    return mine_every_hundredth(read_table(spark, input_dir, "embeddings"))
+
+
+def mine_every_hundredth(embeddings: DataFrame) -> DataFrame:
+    """The hard negatives, among all rows, of the anchors whose id is divisible by 100."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Score every document by its abusive clauses, with a grammar tuned on the labels of four fifths of them."""
+    documents, held_out = read_table(spark, input_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(documents, fit_toxicity(documents, read_table(spark, input_dir, "labels").where(~held_out)))
+    n_matched = F.size("clauses").alias("n_matched_clauses")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", n_matched)
+
+
+def filter_interactions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count by language what five filters remove in each of their orders, and how many good or toxic documents go.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with stray symbols, and E later copies.
+    """
+    text = F.col("text")
+    filters = {
+        "A": F.size(words(text)) < 200,
+        "B": 2 * F.size(F.array_distinct(words(text))) < F.size(words(text)),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("bigint") > 3 * F.length(text).cast("bigint"),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    marks = read_table(spark, input_dir, "labels").selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return audit_filters(read_table(spark, input_dir, "documents"), filters, "lang", copy_filter="E", marks=marks)
