@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,19 @@ def deal_rows(panel: DataFrame, columns: Sequence[Column | str], row_bytes: int)
     """
     with cached(panel.select(F.xxhash64(*DAY_KEY).alias(ROW_HASH), *columns)) as rows:
         n_rows = rows.count()
-        return checkpointed(by_hash(rows, n_rows * max(row_bytes, _LEAST_ROW_BYTES) / PARTITION_BYTES)), n_rows
+        return checkpointed(by_hash(rows, partition_count(n_rows, row_bytes))), n_rows
 
 
-def by_hash(rows: DataFrame, n_partitions: float) -> DataFrame:
-    """The rows in the order of their ``row_hash``, in that many partitions rounded up, and in two at least."""
-    return rows.repartition(max(2, math.ceil(n_partitions)), ROW_HASH).sortWithinPartitions(ROW_HASH)
+def partition_count(n_rows: float, row_bytes: int) -> int:
+    """How many partitions that many rows take: two at least."""
+    return max(2, math.ceil(n_rows * max(row_bytes, _LEAST_ROW_BYTES) / PARTITION_BYTES))
+
+
+def by_hash(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """The rows in the order of their ``row_hash``. The same rows always end up in the same places."""
+    return rows.repartition(n_partitions, ROW_HASH).sortWithinPartitions(ROW_HASH)
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of equal length as the lines of a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)

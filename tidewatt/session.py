@@ -1,7 +1,8 @@
 """A Spark session with the settings the jobs are tuned for. The jobs also run in any other session."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Searches give each candidate a pool of its own, so that none waits for all of another's tasks.
+    "spark.scheduler.mode": "FAIR",
     # The plans are wide: keep their generated code, and split methods that the JVM would refuse to compile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -42,3 +45,15 @@ def side_by_side(spark: SparkSession, run: Callable, items: Iterable, at_once: i
 def all_at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, run :func:`side_by_side`."""
     return side_by_side(spark, lambda step: step(), steps, len(steps))
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run this thread's jobs, and those it starts :func:`side_by_side`, in a pool of the fair scheduler."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)

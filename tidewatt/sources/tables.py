@@ -13,6 +13,8 @@ from posixpath import basename, dirname
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
+from pyspark.ml import PipelineModel
+from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -54,6 +56,10 @@ class Versions:
             raise FileNotFoundError(f"nothing has been written completely to {self.path}")
         return finished[-1]
 
+    def rests_on(self, basis: str) -> bool:
+        """Whether the output exists and its current version was written with this basis."""
+        return self.exists() and bool(self.matching(f"{basename(self.current())}/{_basis_marker(basis)}"))
+
     def superseded(self) -> list[str]:
         """The folders that no new reader will use. Age is no guide: an old one may hold a partition's current rows."""
         if not self.exists():
@@ -97,9 +103,22 @@ class Table(Versions):
             self.mark(folder, _basis_marker(basis))
         return self.spark.read.schema(rows.schema).parquet(folder)
 
-    def rests_on(self, basis: str) -> bool:
-        """Whether the table exists and its current rows were written with this basis."""
-        return self.exists() and bool(self.matching(f"{basename(self.current())}/{_basis_marker(basis)}"))
+
+@dataclass(frozen=True)
+class SavedModel(Versions):
+    """An MLlib model or pipeline that each write replaces as a whole."""
+
+    def read(self, kind: type[MLReadable] = PipelineModel) -> MLReadable:
+        """The current model."""
+        return kind.load(self.current())
+
+    def write(self, model: MLWritable, basis: str | None = None) -> None:
+        """Replace the model. ``basis`` names the inputs and settings behind it."""
+        folder = self.next_folder()
+        model.save(folder)
+        if basis is not None:
+            self.mark(folder, _basis_marker(basis))
+        self.mark(folder)
 
 
 @dataclass(frozen=True)

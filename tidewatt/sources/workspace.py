@@ -5,14 +5,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewatt.sources.batch_log import BatchLog
-from tidewatt.sources.tables import PartitionedTable, Table, Versions, file_system
+from tidewatt.sources.tables import PartitionedTable, SavedModel, Table, Versions, file_system
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PASSING_RESULTS: ContextVar["Scratch | None"] = ContextVar("passing_results", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +48,10 @@ class Workspace:
         """A named table."""
         return Table(self.spark, self.path(name))
 
+    def model(self, name: str) -> SavedModel:
+        """A named MLlib model."""
+        return SavedModel(self.spark, self.path(name))
+
     def partitioned(self, name: str, partition: str, schema: StructType | str) -> PartitionedTable:
         """A named table that is updated partition by partition."""
         parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -93,7 +99,19 @@ class Scratch:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage by writing the rows to the shared folder, where they outlive any executor."""
-    return Workspace(rows.sparkSession).save("rows", rows)
+    scratch = _PASSING_RESULTS.get()
+    return Workspace(rows.sparkSession, scratch and scratch.path()).save("rows", rows)
+
+
+@contextmanager
+def passing_results(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what this thread materializes in it. Whatever is to last must be saved by then."""
+    with Scratch(spark) as scratch:
+        outer = _PASSING_RESULTS.set(scratch)
+        try:
+            yield
+        finally:
+            _PASSING_RESULTS.reset(outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -108,6 +126,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for several actions. The lineage stays, so lost parts are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
