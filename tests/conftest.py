@@ -5,10 +5,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import synthetic
 from tidewatt.session import build_session
+from tidewatt.sources.workspace import materialize
 
 pytest.register_assert_rewrite("tests.acceptance")
 
@@ -39,3 +40,19 @@ def data_dir() -> Path:
 def generated(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An input folder with the tables of :mod:`tests.synthetic`."""
     return synthetic.write_inputs(tmp_path_factory.mktemp("generated"), synthetic.tables())
+
+
+@pytest.fixture(scope="session")
+def rows(spark: SparkSession) -> DataFrame:
+    """A panel of 3,000 rows whose target depends on ``a``, ``b`` and ``kind``."""
+    panel = spark.range(3000).selectExpr(
+        "id % 7 AS series_id",
+        "date_add(DATE '2015-01-01', int(id / 7)) AS obs_date",
+        "sin(id) AS a",
+        "cos(id * 0.37) AS b",
+        "double(id % 5) AS kind",
+        "sin(id * id) AS noise",
+        "int(id / 1000) AS fold_no",
+        "sin(id) + abs(cos(id * 0.37)) - int(id % 5 IN (1, 3)) + hash(id) / 1e10 AS net_demand",
+    )
+    return materialize(panel)

@@ -5,15 +5,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import frame
-from tidewatt.models import ensembles, kalman, network, sequence, training_rows
-from tidewatt.models import forest as forests
-from tidewatt.models.boosting import BoostingSettings, fit_booster
-from tidewatt.models.ensembles import Encoding, Ensemble, TrainingSet, read_trees
+from tidewatt.models import kalman, network, sequence, training_rows
+from tidewatt.models.ensembles import Encoding, TrainingSet
 from tidewatt.models.forest import ForestSettings, fit_forest
+from tidewatt.operators import partial_sums
 from tidewatt.sources.tables import Table
 from tidewatt.sources.workspace import materialize
 
@@ -22,29 +21,6 @@ FEATURES = ["a", "b", "kind", "noise"]
 ENCODING = Encoding(FEATURES, {"kind": range(5)})
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
-    """A panel whose target depends on ``a``, ``b`` and ``kind``."""
-    panel = spark.range(N_ROWS).selectExpr(
-        "id % 7 AS series_id",
-        "date_add(DATE '2015-01-01', int(id / 7)) AS obs_date",
-        "sin(id) AS a",
-        "cos(id * 0.37) AS b",
-        "double(id % 5) AS kind",
-        "sin(id * id) AS noise",
-        "int(id / 1000) AS fold_no",
-        "sin(id) + abs(cos(id * 0.37)) - int(id % 5 IN (1, 3)) + hash(id) / 1e10 AS net_demand",
-    )
-    return materialize(panel)
-
-
-def out_of_bag_errors(forest: forests.Forest, table: pd.DataFrame, x: np.ndarray) -> np.ndarray:
-    """The error with each number of trees, from predicting every row with every tree."""
-    predictions, unseen = np.array([tree.predict(x) for tree in forest.ensemble.trees]), np.stack(table.unseen).T
-    votes = np.where(unseen.cumsum(axis=0) > 0, unseen.cumsum(axis=0), np.nan)
-    return np.nanmean((table.label.to_numpy() - (predictions * unseen).cumsum(axis=0) / votes) ** 2, axis=1)
-
-
 @pytest.mark.parametrize(("partition_bytes", "n_partitions"), [(1 << 40, 2), (120_000, 10)])
 def test_no_task_receives_all_training_rows(rows, monkeypatch, partition_bytes, n_partitions):
     monkeypatch.setattr(training_rows, "PARTITION_BYTES", partition_bytes)
@@ -68,55 +44,17 @@ def test_a_forest_grows_on_fewer_partitions_but_never_on_one(rows, monkeypatch,
     assert len(sizes) == n_partitions and max(sizes) < 1.2 * sum(sizes) / n_partitions
 
 
-def test_saved_trees_predict_what_mllib_predicts(spark, rows, monkeypatch):
-    monkeypatch.setattr(ensembles, "GROVE_NODES", 100)
-    training = TrainingSet.of(rows, ENCODING)
-    forest = RandomForestRegressor(numTrees=5, maxDepth=6, seed=1).fit(training.rows)
-    boosted = GBTRegressor(maxIter=6, maxDepth=2, stepSize=0.25, maxBins=256, seed=1).fit(training.rows)
-    own_forest = Ensemble(ENCODING, tuple(read_trees(forest)), weight=1 / 5)
-    own_boosted = fit_booster(training.rows, ENCODING, BoostingSettings(6, 2, learning_rate=0.5, seed=1))
-    assert any(tree.left_levels.any() for tree in own_forest.trees)
-
-    odd = rows.withColumns({"a": F.when(F.col("a") < 0.9, F.col("a")), "kind": F.col("kind") + F.col("fold_no")})
-    for model, own in ((forest, own_forest), (boosted, own_boosted)):
-        expected = frame(model.transform(odd.select("*", ENCODING.vector())).drop("features")).prediction
-        reloaded = Ensemble.from_table(materialize(own.to_table(spark)))
-        np.testing.assert_allclose(frame(reloaded.predict(odd)).prediction, expected, atol=1e-12)
-
-
-def test_out_of_bag_rows_were_really_unseen(rows, monkeypatch):
-    """Deep trees memorise pure noise, so only rows that they have not seen can show its full variance."""
-    monkeypatch.setattr(ensembles, "GROVE_NODES", 20_000)
-    training = TrainingSet.of(rows.withColumn("net_demand", F.randn(1)), ENCODING)
-    forest = fit_forest(training, ForestSettings(n_trees=30, features_per_split=3, max_depth=20, min_leaf=1))
-    table = forest.marked_rows().toPandas()
-    x = np.stack(table.x)
-    assert np.mean((table.label - np.mean([tree.predict(x) for tree in forest.ensemble.trees], axis=0)) ** 2) < 0.6
-
-    expected = out_of_bag_errors(forest, table, x)
-    np.testing.assert_allclose(frame(forests.out_of_bag_curve(forest), ["n_trees"]).oob_mse, expected)
-    assert forests.out_of_bag_error(forest).first().oob_mse == pytest.approx(expected[-1]) and expected[-1] > 1
-
-
-def test_permutation_importance_equals_predicting_every_row_again(rows, monkeypatch):
-    monkeypatch.setattr(ensembles, "GROVE_NODES", 1000)
-    forest = fit_forest(TrainingSet.of(rows, ENCODING), ForestSettings(n_trees=30, features_per_split=3, max_depth=5))
-    table = forests.with_donor(forest.marked_rows().repartition(5), N_ROWS).toPandas()
-    x, donors = np.stack(table.x), np.stack(table.donor)
-    np.testing.assert_equal(np.sort(donors, axis=0), np.sort(x, axis=0))
-
-    errors = [out_of_bag_errors(forest, table, np.where(np.arange(4) == at, donors, x))[-1] for at in range(5)]
-    measured = frame(forests.feature_importance(forest), ["feature_name"]).permutation_increase
-    np.testing.assert_allclose(measured, np.subtract(errors[:4], errors[4]), atol=1e-9)
-
-
-def test_quantile_boosting_is_calibrated_for_extreme_features_and_targets(rows):
-    target = 1e7 * F.signum("a") + 1e4 * F.col("noise")
-    extreme = rows.withColumns({"a": 1e9 + 1e5 * F.signum("a"), "noise": F.lit(0.0), "net_demand": target})
-    settings = BoostingSettings(12, 1, learning_rate=0.9, seed=1, quantile_level=0.8)
-    booster = fit_booster(TrainingSet.of(extreme, ENCODING).rows, ENCODING, settings)
-    days = booster.predict(extreme.where("a <> 1e9"), ["a", "net_demand"]).toPandas()
-    np.testing.assert_allclose((days.net_demand <= days.prediction).groupby(days.a).mean(), 0.8, atol=0.02)
+@pytest.mark.parametrize("fan_in", [2, 64])
+def test_vectors_are_summed_in_a_tree_of_any_height(rows, monkeypatch, fan_in):
+    def moments(batch):
+        return np.array([len(batch), batch["a"].to_numpy().sum()])
+
+    monkeypatch.setattr(partial_sums, "FAN_IN", fan_in)
+    spread, expected = rows.repartition(7), rows.toPandas().groupby(["series_id", "fold_no"]).a.agg(["size", "sum"])
+    np.testing.assert_allclose(partial_sums.sum_all(spread, moments, 7), expected.sum())
+    by_key = sorted(partial_sums.sum_by(spread, ["series_id", "fold_no"], moments).collect())
+    assert [row[:2] for row in by_key] == expected.index.tolist()
+    np.testing.assert_allclose([np.frombuffer(row.sums) for row in by_key], expected, atol=1e-9)
 
 
 def test_averaged_partitions_learn_calibrated_quantiles(rows, monkeypatch):

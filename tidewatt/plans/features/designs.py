@@ -50,6 +50,11 @@ def scale_target(treated: DataFrame, training: Column | None = None) -> DataFram
     return scaling.standardize(scaling.with_moments(treated, [TARGET], training), TARGET_FAMILY)
 
 
+def scale_target_with(treated: DataFrame, moments: DataFrame) -> DataFrame:
+    """:func:`scale_target` with saved statistics. Series that have none are left out."""
+    return scaling.standardize(treated.join(moments, SERIES), TARGET_FAMILY)
+
+
 def boosting_design(treated: DataFrame, training: Column | None = None) -> DataFrame:
     """The treated table with a scaled target and all of ``BOOSTING_FEATURES``."""
     return one_hot(scale_target(treated.withColumn("time_idx", time_index()), training), INDICATOR_LEVELS)

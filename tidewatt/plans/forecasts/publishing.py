@@ -27,9 +27,9 @@ def in_megawatts(predictions: DataFrame, name: str = "forecast") -> DataFrame:
     return predictions.select(*DAY_KEY, is_future(), restore("prediction", TARGET).alias(name))
 
 
-def save_target_scaling(workspace: Workspace, model: str, treated: DataFrame) -> None:
-    """Save beside a model, as ``<model>_scaling``, the statistics that turn its output into MW."""
-    workspace.save(f"{model}_scaling", fit_moments(treated, [TARGET]))
+def save_target_scaling(workspace: Workspace, model: str, treated: DataFrame) -> DataFrame:
+    """Save beside a model, as ``<model>_scaling``, the statistics that turn its output into MW, and read them back."""
+    return workspace.save(f"{model}_scaling", fit_moments(treated, [TARGET]))
 
 
 def training_scores(forecasts: DataFrame, treated: DataFrame, name: str = "forecast") -> DataFrame:
