@@ -9,11 +9,13 @@ import numpy as np
 import pandas as pd
 
 from tests.support import KEY, run_sql, stated
-from tidewatt.conventions import TRAIN_END
+from tidewatt.conventions import HISTORY_END, TRAIN_END
 
 INPUTS = ["net_demand_1", "net_demand_7", "temp_k", "wind"]
 TERMS = [*INPUTS, "intercept"]
 DRIFT = 2.0**-10
+AREA_KNOTS = dict.fromkeys(["temp_k", "temp_s99", "load_1", "load_7", "wind", "lag_z"], 10)
+AREA_KNOTS |= {"nebulosity": 7, "toy": 30}
 
 
 def days_of(folder: str, statement: str = "distinct_days") -> pd.DataFrame:
@@ -104,6 +106,81 @@ def area_weekday_smooth(folder: str) -> pd.DataFrame:
     return pd.concat(parts)
 
 
+def area_additive_forecast(folder: str) -> pd.DataFrame:
+    parts = []
+    for _, days in _area_days(folder).groupby("area_id"):
+        known = days.z.notna().to_numpy()
+        if chosen := _area_fit(days, known):
+            x, _, log_lambda, coefficients, edf = chosen
+            fit = {"is_future": days.obs_date > HISTORY_END, "n_train": known.sum(), "log_lambda": log_lambda, "edf": edf}
+            forecast = x @ coefficients * days.spread + days.center
+            parts.append(days[[*KEY, "area_id"]].assign(**fit, forecast=forecast))
+    return pd.concat(parts)
+
+
+def area_blocked_cv(folder: str) -> pd.DataFrame:
+    rows = []
+    for area_id, days in _area_days(folder).dropna(subset="z").query("obs_date <= @TRAIN_END").groupby("area_id"):
+        dates, chosen = np.unique(days.obs_date), _area_fit(days, np.ones(len(days), bool))
+        if not chosen or len(dates) <= 10:
+            continue
+        x, root, log_lambda, *_ = chosen
+        blocks = np.searchsorted(dates[np.arange(10) * (len(dates) - 1) // 10], days.obs_date, side="right") - 1
+        fits = [_penalised(x[blocks != block], days.z[blocks != block], root, log_lambda) for block in range(10)]
+        if not all(fits):
+            continue
+        forecast = np.choose(blocks, [x @ fit[0] for fit in fits]) * days.spread + days.center
+        for block, own in days.assign(r=days.net_demand - forecast).groupby(blocks):
+            span = {"first_date": own.obs_date.min(), "last_date": own.obs_date.max(), "n_rows": len(own)}
+            errors = {"log_lambda": log_lambda, "rmse": root_mean_square(own.r), "bias": own.r.mean()}
+            errors["naive_rmse"] = root_mean_square(own.net_demand - own.net_demand_1)
+            errors["cv_rmse"] = root_mean_square(days.net_demand - forecast)
+            rows.append({"area_id": area_id, "block_no": block} | span | errors)
+    return pd.DataFrame(rows)
+
+
+def _area_days(folder: str) -> pd.DataFrame:
+    days = days_of(folder, "prepare_features")
+    targets = days.groupby("series_id").net_demand
+    center, spread = targets.transform("mean"), targets.transform("std").where(targets.transform("nunique") > 1)
+    scores = {"z": (days.net_demand - center) / spread, "lag_z": (days.net_demand_1 - center) / spread}
+    return days.assign(center=center, spread=spread, **scores).dropna(subset=["bh", *AREA_KNOTS])
+
+
+def _area_fit(days: pd.DataFrame, known: np.ndarray) -> tuple | None:
+    """The design with all basis functions, the root of its penalty by quadrature, and the best fit by GCV."""
+    if known.sum() < 730 or days.loc[known, ["bh", "weekdays", *AREA_KNOTS]].nunique().min() < 2:
+        return None
+    columns, roots = [np.eye(7)[days.weekdays], days[["bh"]].to_numpy(float)], []
+    for name, count in AREA_KNOTS.items():
+        knots, width = np.linspace(0, 1, count), 1 / (count - 1)
+        expand, values = periodic_basis, days[name]
+        if name != "toy":
+            expand, values = natural_basis, (values - values[known].min()) / np.ptp(values[known])
+        nodes, step = (knots[:-1, None] + width * (0.5 + np.array([-1, 1]) / 12**0.5)).ravel(), width / 5
+        bends = (expand(nodes - step, knots) - 2 * expand(nodes, knots) + expand(nodes + step, knots)) / step**2
+        roots.append((sum(part.shape[1] for part in columns), bends * (width / 2) ** 0.5))
+        columns.append(expand(values, knots))
+    x = np.hstack(columns)
+    root = np.vstack([np.pad(own, [(0, 0), (start, x.shape[1] - start - own.shape[1])]) for start, own in roots])
+    fits = {log_lambda: _penalised(x[known], days.z[known], root, log_lambda) for log_lambda in range(1, -7, -1)}
+    if not all(fits.values()):
+        return None
+    best = min(fits, key=lambda log_lambda: fits[log_lambda][2])
+    return x, root, best, *fits[best][:2]
+
+
+def _penalised(x: np.ndarray, y: pd.Series, root: np.ndarray, log_lambda: int) -> tuple | None:
+    """Coefficients, edf and GCV score. Each spline shares the constant with the weekdays; nothing else may be free."""
+    u, sizes, v = np.linalg.svd(np.vstack([x, 10 ** (log_lambda / 2) * root]), full_matrices=False)
+    rank = x.shape[1] - len(AREA_KNOTS)
+    if sizes[rank - 1] < 1e-7:
+        return None
+    u, y = u[: len(x), :rank], y.to_numpy()
+    edf, rss = (u**2).sum(), ((y - u @ (y @ u)) ** 2).sum()
+    return (y @ u / sizes[:rank]) @ v[:rank], edf, len(x) * rss / (len(x) - edf) ** 2
+
+
 def gcv_smoothing_search(folder: str) -> pd.DataFrame:
     rows = []
     for series_id, days in days_of(folder).dropna(subset=["net_demand", "temp_k"]).groupby("series_id"):
