@@ -160,7 +160,8 @@ def _test_term(fit: PenalizedFit, gram: np.ndarray, span: slice) -> dict:
     summary = {"edf": edf, "effect_sd": float(np.sqrt(effect @ effect / fit.n_rows))}
 
     spare = fit.n_rows - fit.edf
-    variances, directions = np.linalg.eigh(root @ fit.inverse[span, span] @ root.T * fit.rss / spare)
+    noise = fit.rss / spare if spare >= 1 else 0.0
+    variances, directions = np.linalg.eigh(root @ fit.inverse[span, span] @ root.T * noise)
     rank = min(max(round(edf), 1), np.count_nonzero(variances > 0))
     if not rank:
         return summary | {"f_statistic": None, "p_value": None}
