@@ -228,6 +228,17 @@ def daily_forecast_run(result: pd.DataFrame, folder: str) -> None:
         assert error_ratio(joined(own, expected.query("is_future"))) < 1
 
 
+def daily_stacked_submission(result: pd.DataFrame, folder: str) -> None:
+    history = truth(folder).query("not is_future").assign(stamp=lambda days: pd.to_datetime(days.obs_date))
+    kept = history[(history.stamp - history.groupby("series_id").stamp.transform("min")).dt.days >= 366]
+    scalable = kept.groupby("series_id").net_demand.nunique().loc[lambda counts: counts > 1].index
+    days = additive_days(folder, ADAPTIVE_INPUTS).query("varies and position >= 366")
+    days = days[days.series_id.isin(scalable)]
+    ratio = _submission_error(result, days[days.is_future], folder)
+    assert ratio < 1 or days.net_demand.count() < 5000
+    assert (result.q0 < result.additive).mean() > 0.8
+
+
 def sequence_softplus_backtest(result: pd.DataFrame, folder: str) -> None:
     history = truth(folder).query("not is_future")
     labels = history.net_demand.where((history.net_demand > 0) & (history.obs_date <= TRAIN_END))
