@@ -112,9 +112,9 @@ def area_additive_forecast(folder: str) -> pd.DataFrame:
         known = days.z.notna().to_numpy()
         if chosen := _area_fit(days, known):
             x, _, log_lambda, coefficients, edf = chosen
-            fit = {"is_future": days.obs_date > HISTORY_END, "n_train": known.sum(), "log_lambda": log_lambda, "edf": edf}
+            fit = {"is_future": days.obs_date > HISTORY_END, "n_train": known.sum(), "log_lambda": log_lambda}
             forecast = x @ coefficients * days.spread + days.center
-            parts.append(days[[*KEY, "area_id"]].assign(**fit, forecast=forecast))
+            parts.append(days[[*KEY, "area_id"]].assign(**fit, edf=edf, forecast=forecast))
     return pd.concat(parts)
 
 
