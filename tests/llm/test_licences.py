@@ -1,18 +1,29 @@
 """A licence is recognised in any layout, and not once its wording changes."""
 
 import hashlib
+import re
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents_of, prose
 from tidewatt.llm import licences
-from tidewatt.llm.licence_texts import known_texts
-from tidewatt.llm.licences import canonical_text, read_catalogue, scan_licences
+from tidewatt.llm.licence_texts import NOTICE_OPENINGS, known_names, known_texts
+from tidewatt.llm.licences import EQUIVALENT_SPELLINGS, canonical_text, read_catalogue, scan_licences
+from tidewatt.llm.queries import licence_report
 
 WORDINGS = dict(reversed(list(known_texts())))
 MIT, BSD = WORDINGS["MIT"], WORDINGS["BSD-3-Clause"]
+RESERVED = "LicenseRef-All-Rights-Reserved"
+# Where Debian and its descendants keep licence texts, and what each file there is.
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
+SYSTEM_LICENCES = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")}
+SYSTEM_LICENCES |= {name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+SYSTEM_LICENCES |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+SYSTEM_LICENCES |= {"Artistic": "Artistic-1.0-Perl", "BSD": "BSD-3-Clause"}
 
 # Texts with made-up copyright holders, the licence that each is, and all that it states.
 CASES = [
@@ -27,6 +38,14 @@ CASES = [
     (f"{prose(2, 90)}\n\n{textwrap.fill(WORDINGS['MPL-2.0'], 40)}\n \n{prose(3, 9)}", None, ["MPL-2.0"]),
     ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0-only", ["GPL-3.0-only"]),
     ("It was never released under the MIT License.", None, []),
+    (f"Copyright (c) 2020 Ann. Commercial use and model training are forbidden.\n{MIT}", None, []),
+    (f"Copyright (c) 2020 Ann. Ask first.\n\n{MIT}", None, []),
+    (f"COPYRIGHT 2020 ANN INC., FOR RESEARCH ONLY\n\n{MIT}", None, []),
+    (f"Copyright (c) 2020 Ann {' '.join(MIT.split())}", "MIT", ["MIT"]),
+    (f"Copyright 2019-2020, A. B. Example, Inc. <a@example.test>. All rights reserved.\n{MIT}", "MIT", ["MIT"]),
+    ("Copyright 2020 Ann. All rights reserved.", None, [RESERVED]),
+    (f"{prose(4, 30)}\nAll rights reserved.", None, [RESERVED]),
+    (textwrap.indent(f"Copyright 2020 Ann\n{BSD}", " " * 41), "BSD-3-Clause", ["BSD-3-Clause"]),
 ]
 
 
@@ -50,6 +69,32 @@ def test_a_catalogue_too_large_to_broadcast_is_read_from_files(spark, tmp_path,
     assert not found[2].has_license and not found[3].has_license
 
 
+@pytest.mark.skipif(not SYSTEM_TEXTS.exists(), reason="needs the system's licence texts")
+def test_long_licences_are_known_as_entire_texts(spark):
+    rows, expected = [], []
+    for name, licence in SYSTEM_LICENCES.items():
+        text = (SYSTEM_TEXTS / name).read_text()
+        commented = textwrap.indent(text.upper().replace("LICENSE", "LICENCE"), "// ").replace("\n", "\r\n")
+        rows += [text, f"Copyright 2031 Ann Example\n\n{commented}", text.replace(" not ", " ", 1) + "Except Ann."]
+        expected += [licence, licence, None]
+    found = by_id(scan_licences(documents_of(spark, [(at, text, "a") for at, text in enumerate(rows)])))
+    assert [found[at].license_id for at in range(len(rows))] == expected
+
+
+def test_the_job_equals_comparing_each_line_with_each_known_text(spark, data_dir):
+    def form(text: str) -> str:
+        plain = " ".join(re.findall(r"[^\W_]+", text.lower()))
+        return re.sub("|".join(EQUIVALENT_SPELLINGS), lambda found: EQUIVALENT_SPELLINGS[found[0]], plain)
+
+    notices = [(licence, f"{opening} {name}") for licence, name in known_names() for opening in NOTICE_OPENINGS]
+    known, expected = {form(text): licence for licence, text in [*known_texts(), *notices]}, {}
+    for doc_id, text, _ in corpus.sample_rows(data_dir / "sf0.01"):
+        stated = sorted({known[line] for line in map(form, text.split("\n")) if line in known})
+        expected[doc_id] = stated or [RESERVED] * bool(re.search("(?im)^copyright .*all rights reserved", text))
+    found = by_id(licence_report(spark, str(data_dir / "sf0.01")))
+    assert {doc_id: row.licenses for doc_id, row in found.items()} == expected and any(expected.values())
+
+
 def test_the_canonical_form(spark):
     text = "# Copyright 2031 X\n# (a) The “Licence”,\n# copyright notice & HTTPS://x.test — whilst"
     [[form]] = spark.range(1).select(canonical_text(F.lit(text))).collect()

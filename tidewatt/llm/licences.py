@@ -1,8 +1,8 @@
 """Recognising licences by the digest of their canonical form.
 
 The form follows the SPDX matching guidelines. It ignores case, punctuation, white space, comment marks, list numbers,
-copyright lines and the difference between equivalent spellings. Any other change of wording gives another digest, so a
-match means the licence itself and not something like it.
+copyright notices and the difference between equivalent spellings. Any other change of wording gives another digest, so
+a match means the licence itself and not something like it.
 """
 
 from collections.abc import Iterable
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatt.llm.expressions import let
+from tidewatt.llm.licence_digests import FULL_TEXT_DIGESTS
 from tidewatt.llm.licence_texts import NOTICE_OPENINGS, known_names, known_texts
 from tidewatt.llm.rows import one_per_id
 from tidewatt.sources.workspace import materialize
@@ -48,23 +49,32 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# These patterns read lower-case text in which every line follows a line feed. A copyright line needs a sign or a year,
-# so that a wrapped sentence that happens to start a line with the word stays.
-_MARGIN = r"\n[^\p{L}\p{N}\n]{0,40}?"
-_COPYRIGHT_LINE = (
-    rf"{_MARGIN}(?:copyright:? *(?:\(c\)|©|\d{{4}}|[<\[]y)|©|\(c\) *\d{{4}})[^\n]*"
-    rf"(?:{_MARGIN}all rights reserved[^\p{{L}}\n]*(?![^\n]))?"
-)
+# Words that belong to terms of use and not to a holder's name, and abbreviations whose full stop ends no sentence.
+_TERMS_OF_USE = (
+    "all are cannot commercial confidential distributed except forbidden is licence licenced license licensed may must "
+    "never no non noncommercial not only permission permitted prohibited proprietary redistribution released requires "
+    "restricted shall subject this under unless use without"
+).split()
+_ABBREVIATIONS = ["al", "co", "corp", "dr", "inc", "jr", "llc", "ltd", r"\p{L}"]
+
+# These patterns read lower-case text in which every line follows a line feed. A copyright notice needs a sign or a
+# year, so that a wrapped sentence that happens to start a line with the word stays. It ends with its sentence or where
+# terms of use begin, and the rest of its line stays too.
+_MARGIN = r"\n[^\p{L}\p{N}\n]*?"
+_NOTICE_END = rf"\n|\z|[;!]|\.(?<!\b(?:{'|'.join(_ABBREVIATIONS)})\.)\s|\b(?:{'|'.join(_TERMS_OF_USE)})\b"
+_NOTICE = rf"{_MARGIN}(?:copyright:? *(?:\(c\)|©|\d{{4}}|[<\[{{]y)|©|\(c\) *\d{{4}})(?>[^\n]*?(?={_NOTICE_END}))"
+_RESERVED = "all rights reserved"
+_RESERVATION = rf"[^\p{{L}}\p{{N}}]*+{_RESERVED}"
 _LIST_NUMBER = rf"{_MARGIN}(?:\d{{1,2}}[.)]|(?:[a-z]|[ivx]{{2,4}})\))[ \t]"
 
 
 def canonical_text(text: Column) -> Column:
     """The canonical form of a text: its words, with single spaces. That of null is empty."""
-    return _respell(_one_line(_plain_lines(text)))
+    return _respell(_one_line(_plain_lines(_lower_lines(text))))
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """The ``license_id`` and ``text`` of common short licences, standard headers and one-line notices."""
+    """The ``text`` of common short licences, standard headers and one-line notices, and the ``digest`` of long ones."""
 
     def table(pairs: Iterable[tuple[str, str]]) -> DataFrame:
         licences, texts = zip(*pairs, strict=True)
@@ -72,7 +82,8 @@ def builtin_catalogue(spark: SparkSession) -> DataFrame:
         return spark.range(1, numPartitions=1).select(F.inline(both))
 
     notices = F.transform(F.lit(NOTICE_OPENINGS), lambda opening: F.concat_ws(" ", opening, "text"))
-    return table(known_texts()).union(table(known_names()).select("license_id", F.explode(notices)))
+    texts = table(known_texts()).union(table(known_names()).select("license_id", F.explode(notices)))
+    return texts.unionByName(table(FULL_TEXT_DIGESTS).toDF("license_id", "digest"), allowMissingColumns=True)
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,33 +98,41 @@ def scan_licences(documents: DataFrame, catalogue: DataFrame | None = None) -> D
 
     ``license_id`` names the licence that the entire text is, the first by name if the catalogue has several with that
     wording, and is otherwise null. ``licenses`` lists in order all that the text, or any whole paragraph or line of
-    it, equals. Null and empty texts have the digest of the empty string and no licence.
+    it, equals. "All rights reserved" straight after a copyright notice is customary even above a licence, and is listed
+    only where nothing else is. Texts are read whole, however long; null and empty ones have the digest of the empty
+    string and no licence. A row of the ``catalogue`` has a ``license_id``, and a ``text`` or else its ``digest``.
 
     Rows without an id are left out, and rows that share one count once, with the greatest text. Other columns are
     ignored. An empty table gives an empty result.
     """
     entries = builtin_catalogue(documents.sparkSession) if catalogue is None else catalogue
-    forms = entries.select("license_id", canonical_text(F.col("text")).alias("form")).where("form <> ''")
-    known = materialize(forms.select("license_id", F.sha2("form", 256).alias("digest")).distinct())
+    form = canonical_text(F.col("text") if "text" in entries.columns else F.lit(""))
+    digest = F.coalesce(F.sha2(F.nullif(form, F.lit("")), 256), *({"digest"} & set(entries.columns)))
+    known = materialize(entries.select("license_id", digest.alias("digest")).distinct()).dropna()
     if known.count() <= BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
     texts = one_per_id(documents.select("doc_id", "text"), "doc_id", "text")
-    units = texts.select("doc_id", F.posexplode(let(_plain_lines(F.col("text")), _units)).alias("unit_no", "form"))
-    digests = units.select("doc_id", (F.col("unit_no") == 0).alias("is_entire"), F.sha2("form", 256).alias("digest"))
-    matches = digests.join(known, "digest", "left").where("is_entire OR license_id IS NOT NULL")
+    units = texts.select("doc_id", F.posexplode(let(_lower_lines(F.col("text")), _units)).alias("unit_no", "form"))
+    digests = units.select("doc_id", "unit_no", F.sha2("form", 256).alias("digest"))
+    is_entire, is_reservation = F.col("unit_no") == 1, F.col("unit_no") == 0
+    stated = F.sort_array(F.collect_set(F.when(~is_reservation, F.col("license_id"))))
+    matches = digests.join(known, "digest", "left").where(is_entire | F.isnotnull("license_id"))
     return matches.groupBy("doc_id").agg(
-        F.min(F.when(F.col("is_entire"), F.col("digest"))).alias("digest"),
-        F.min(F.when(F.col("is_entire"), F.col("license_id"))).alias("license_id"),
-        F.sort_array(F.collect_set("license_id")).alias("licenses"),
+        F.min(F.when(is_entire, F.col("digest"))).alias("digest"),
+        F.min(F.when(is_entire, F.col("license_id"))).alias("license_id"),
+        F.when(F.size(stated) > 0, stated).otherwise(F.sort_array(F.collect_set("license_id"))).alias("licenses"),
         (F.count("license_id") > 0).alias("has_license"),
     )
 
 
-def _plain_lines(text: Column) -> Column:
-    """The text in lower case and still in lines, without copyright lines, list numbers and punctuation."""
-    lower = F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
-    wording = F.regexp_replace(F.regexp_replace(lower, _COPYRIGHT_LINE, ""), _LIST_NUMBER, "\n")
+def _lower_lines(text: Column) -> Column:
+    return F.concat(F.lit("\n"), F.lower(F.coalesce(text, F.lit(""))))
+
+
+def _plain_lines(lower: Column) -> Column:
+    """The text still in lines, without copyright notices, list numbers and punctuation."""
+    wording = F.regexp_replace(F.regexp_replace(lower, f"{_NOTICE}(?:{_RESERVATION})?", "\n"), _LIST_NUMBER, "\n")
     return F.regexp_replace(F.replace(wording, F.lit(" & "), F.lit(" and ")), r"[^\p{L}\p{N}\n ]+", " ")
 
 
@@ -127,12 +146,14 @@ def _respell(form: Column) -> Column:
     return form
 
 
-def _units(plain: Column) -> Column:
-    """The canonical forms of the entire text, which comes first, and of its paragraphs and lines."""
+def _units(lower: Column) -> Column:
+    """The canonical forms of a notice's reservation of rights or else nothing, of the entire text, and of its parts."""
 
     def gather(lines: Column) -> Column:
         paragraphs = F.transform(F.split(F.array_join(lines, "\n"), "\n\n+"), _one_line)
         entire = F.array_join(F.array_remove(lines, ""), " ")
         return F.array_union(F.array(entire), F.array_remove(F.concat(paragraphs, lines), ""))
 
-    return F.transform(let(F.transform(F.split(plain, "\n"), _one_line), gather), _respell)
+    reservation = F.when(lower.contains(_RESERVED) & lower.rlike(_NOTICE + _RESERVATION), _RESERVED).otherwise("")
+    parts = let(F.transform(F.split(_plain_lines(lower), "\n"), _one_line), gather)
+    return F.concat(F.array(reservation), F.transform(parts, _respell))
