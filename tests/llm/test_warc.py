@@ -1,17 +1,23 @@
 """Derived records stay tied to their source, and survive a round trip through files. All records are made up."""
 
+import base64
 import gzip
 import hashlib
 import json
 import time
 import zlib
+from email.parser import BytesHeaderParser
+from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import by_id, prose, with_clashes
 from tests.support import table_of
+from tidewatt.llm import warc
 from tidewatt.llm.__main__ import main
 from tidewatt.llm.derivatives import build_derivatives
+from tidewatt.llm.queries import archive_derivatives, read_table
 from tidewatt.llm.warc import Message, build_record, digest_matches, parse_record, read_warc, sha1_digest, write_warc
 from tidewatt.llm.web_pages import parse_html, read_page
 
@@ -138,3 +144,70 @@ def test_markup_that_is_never_closed_takes_linear_time(opening):
 @pytest.mark.parametrize("charset", ["no-such-set", "hex", "idna", "utf-8"])
 def test_an_unusable_character_set_falls_back(charset):
     assert read_page(Message("", [("Content-Type", f"text/html; charset={charset}")], b"a\xffb")).text == "a\ufffdb"
+
+
+@pytest.mark.parametrize("length", [b"9", b"99999", b"400", b"many"])
+@pytest.mark.parametrize("layout", ["plain", "members", "one member", "blocks"])
+def test_one_wrong_length_costs_one_record(monkeypatch, layout, length):
+    monkeypatch.setattr(warc, "_READ_BYTES", 97)
+    records = [response(number, HTML.encode()) for number in range(100)]
+    spoiled = records.copy()
+    spoiled[2] = records[2].replace(b"Content-Length: ", b"Content-Length: %s\r\nTrue-Length: " % length)
+    whole = b"".join(spoiled)
+    blocks = [whole[start : start + 1000] for start in range(0, len(whole), 1000)]
+    members = {"members": spoiled, "one member": [whole], "blocks": blocks}.get(layout)
+    found = list(warc.split_records(b"".join(map(gzip.compress, members)) if members else whole))
+    assert parse_record(found.pop(2)) is None and found == records[:2] + records[3:]
+
+
+@pytest.mark.parametrize(("number", "place"), [(0, 0), (2, 1), (2, 40), (2, -6), (99, 200)])
+def test_one_corrupt_member_costs_one_record(number, place):
+    records = [response(at, HTML.encode()) for at in range(100)]
+    members = [bytearray(gzip.compress(record)) for record in records]
+    members[number][place] ^= 0xFF
+    assert list(warc.split_records(b"".join(members) + bytes(9))) == [*records[:number], None, *records[number + 1 :]]
+
+
+def test_every_encoding_is_read_or_has_a_status_of_its_own(spark):
+    page = HTML.encode()
+    bodies = [
+        ("br", pa.compress(page, "brotli", asbytes=True), "converted"),
+        ("zstd", pa.compress(page, "zstd", asbytes=True), "converted"),
+        ("deflate", zlib.compress(page, wbits=-15), "converted"),
+        ("deflate, gzip", gzip.compress(zlib.compress(page)), "converted"),
+        ("gzip", gzip.compress(page + b" "), "too_large"),
+        ("br", b"\xff" * 20, "undecodable"),
+        ("compress", page, "undecodable"),
+    ]
+    rows = [(at, response(at, body, f"Content-Encoding: {name}")) for at, (name, body, _) in enumerate(bodies)]
+    made = sorted(build_derivatives(table_of(spark, rows, RECORDS), max_inflated_bytes=len(page)).collect())
+    assert [row.status for row in made] == [status for *_, status in bodies]
+    assert all(row.metadata_record for row in made)
+    assert {parse_record(row.conversion_record).body.decode() for row in made[:4]} == {TEXT}
+
+
+def test_huge_bodies_and_late_character_sets_are_read():
+    fields = [("Content-Type", "text/plain"), ("Content-Encoding", "gzip")]
+    assert len(read_page(Message("", fields, gzip.compress(b"a" * (2**28 + 1), 1))).text) == 2**28 + 1
+    late = f"<head><!--{' ' * 5000}--><meta charset=latin-1></head>café".encode("latin-1")
+    assert read_page(Message("", [], late)).text == "café"
+
+
+def test_the_job_agrees_with_the_standard_parsers(spark, data_dir, tmp_path):
+    class VisibleText(HTMLParser):
+        text = ""
+
+        def handle_data(self, data: str) -> None:
+            self.text += "" if self.cdata_elem in ("script", "style") else data
+
+    pages = dict(read_table(spark, str(data_dir / "sf0.01"), "pages").select("page_id", "html").collect())
+    rows = [(number, response(number, source.encode())) for number, source in pages.items()]
+    table_of(spark, rows, RECORDS).write.parquet(str(tmp_path / "warc_records.parquet"))
+    made = by_id(archive_derivatives(spark, str(tmp_path)), "number")
+    for number, source in pages.items():
+        head, _, rest = bytes(made[number].conversion_record).partition(b"\r\n\r\n")
+        fields, block, parser = BytesHeaderParser().parsebytes(head.partition(b"\n")[2]), rest[:-4], VisibleText()
+        parser.feed(source)
+        assert (fields["WARC-Refers-To"], fields["Content-Length"]) == (f"<urn:test:{number}>", str(len(block)))
+        assert base64.b32decode(fields["WARC-Block-Digest"].removeprefix("sha1:")) == hashlib.sha1(block).digest()
+        assert "".join(block.decode().split()) == "".join(parser.text.split())

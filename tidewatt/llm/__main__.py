@@ -8,6 +8,7 @@ from tidewatt.llm.archives import derive_archives
 
 JOBS = (
     derive_archives,
+    queries.archive_derivatives,
     queries.url_verdicts,
     queries.quality_verdicts,
     queries.language_model_scores,

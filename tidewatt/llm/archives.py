@@ -10,7 +10,9 @@ from tidewatt.sources.workspace import Workspace
 ARCHIVE_COLUMNS = {"metadata": "metadata_record", "text": "conversion_record"}
 
 
-def derive_archives(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def derive_archives(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, max_inflated_bytes: int | None = None
+) -> DataFrame:
     """Turn a folder of WARC files into linked archives of metadata and of plain text.
 
     The archives go to the folders ``metadata`` and ``text``, which must not exist yet. ``archive_index`` is saved last,
@@ -20,7 +22,7 @@ def derive_archives(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     workspace = Workspace(spark, output_dir)
     with stepwise(spark) as scratch:
-        derived = scratch.store(build_derivatives(read_warc(spark, input_dir)))
+        derived = scratch.store(build_derivatives(read_warc(spark, input_dir), max_inflated_bytes))
         for name, column in ARCHIVE_COLUMNS.items():
             write_warc(derived, column, workspace.path(name))
         return workspace.save("archive_index", derived.drop(*ARCHIVE_COLUMNS.values()))

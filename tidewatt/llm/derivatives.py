@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tidewatt.llm.batches import text_portions
 from tidewatt.llm.warc import Message, build_record, digest_matches, parse_record, sha1_digest
-from tidewatt.llm.web_pages import Page, read_page, without_chunks
+from tidewatt.llm.web_pages import OversizedBody, Page, UndecodableBody, read_page, without_chunks
 
 DERIVED_FIELDS = (
     "status string, refers_to string, target_uri string, payload_digest string, digests_valid boolean, "
@@ -22,7 +22,7 @@ DERIVED_FIELDS = (
 )
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, max_inflated_bytes: int | None = None) -> DataFrame:
     """For each row, the WARC ``metadata_record`` and ``conversion_record`` of its response ``record``.
 
     Both refer to the response's id (``refers_to``) and keep its target and date. The conversion record holds the text
@@ -33,19 +33,21 @@ def build_derivatives(records: DataFrame) -> DataFrame:
 
     - ``converted``: both records were made, also for an empty page
     - ``no_text``: the payload is no HTML or plain text, so there is only a metadata record
+    - ``undecodable``: likewise, because its content encoding is corrupt, or not gzip, deflate, Brotli or Zstandard
+    - ``too_large``: likewise, because it inflates beyond ``max_inflated_bytes``, a guard against decompression bombs
     - ``not_response``: a record of another type, from which nothing is derived
     - ``malformed``: null, or not a whole WARC record
 
     Every row gives one row, repeated ones too, without a shuffle. Other columns are kept unless they have one of the
-    new names. An empty table gives an empty result.
+    new names. Without that guard, a page of any length is converted whole. An empty table gives an empty result.
     """
     derived = StructType.fromDDL(DERIVED_FIELDS)
     fields = to_arrow_schema(derived)
 
     def derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_portions(batches):
-            made = pa.RecordBatch.from_pylist([_derive(record) for record in rows["text"].to_pylist()], fields)
-            yield made.append_column("others", rows["others"])
+            made = [_derive(record, max_inflated_bytes) for record in rows["text"].to_pylist()]
+            yield pa.RecordBatch.from_pylist(made, fields).append_column("others", rows["others"])
 
     others = F.struct("*").withField("record", F.lit(0)).alias("others")
     sources = records.drop(*derived.names).select(F.coalesce("record", F.lit(b"")).alias("text"), others)
@@ -53,7 +55,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     return made.select("others.*", *derived.names).drop("record")
 
 
-def _derive(data: bytes) -> dict:
+def _derive(data: bytes, max_inflated_bytes: int | None) -> dict:
     source = parse_record(data)
     if source is None:
         return {"status": "malformed"}
@@ -64,7 +66,7 @@ def _derive(data: bytes) -> dict:
 
     is_http = source.body.startswith(b"HTTP/")
     response = Message.parse(source.body) if is_http else Message("", [], source.body)
-    page = read_page(response) if is_http else None
+    page, status = _convert(response, max_inflated_bytes) if is_http else (None, "no_text")
     payload_digest = source.get("WARC-Payload-Digest") or sha1_digest(without_chunks(response))
     metadata_id, conversion_id = _record_id(source_id, "metadata"), page and _record_id(source_id, "conversion")
 
@@ -82,7 +84,7 @@ def _derive(data: bytes) -> dict:
     linked = [("WARC-Concurrent-To", conversion_id), ("Content-Type", "application/json")]
     plain = [("Content-Type", "text/plain; charset=utf-8")]
     return {
-        "status": "converted" if page else "no_text",
+        "status": status,
         "refers_to": source_id,
         "target_uri": target,
         "payload_digest": payload_digest,
@@ -94,6 +96,16 @@ def _derive(data: bytes) -> dict:
     }
 
 
+def _convert(response: Message, max_inflated_bytes: int | None) -> tuple[Page | None, str]:
+    try:
+        page = read_page(response, max_inflated_bytes)
+    except UndecodableBody:
+        return None, "undecodable"
+    except OversizedBody:
+        return None, "too_large"
+    return page, "converted" if page else "no_text"
+
+
 def _record_id(source_id: str, kind: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id}#{kind}').urn}>"
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatt.llm.derivatives import build_derivatives
 from tidewatt.llm.embeddings import embedding_groups
 from tidewatt.llm.expressions import words
 from tidewatt.llm.filter_audit import audit_filters
@@ -68,6 +69,11 @@ def licence_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return scan_licences(read_table(spark, input_dir, "documents"))
 
 
+def archive_derivatives(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Derive the linked metadata and plain-text records of every WARC ``record`` in the table ``warc_records``."""
+    return build_derivatives(read_table(spark, input_dir, "warc_records"))
+
+
 def repeated_passage_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tell for every document how much of it lies in repeated strings of 200 bytes, and the digest of the rest."""
     documents = read_table(spark, input_dir, "documents")

@@ -3,11 +3,12 @@
 import base64
 import gzip
 import hashlib
-import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from typing import BinaryIO, NamedTuple
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from tidewatt.sources.tables import file_system
 RECORD_END = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_BATCH_BYTES = 1 << 23
+_RECORD_START = re.compile(rb"WARC/[01]\.\d\d?\r?\n")
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08")
+_NOT_SPACE, _PADDING = re.compile(rb"\S"), re.compile(rb"\0*")
+_BATCH_BYTES, _READ_BYTES = 1 << 23, 1 << 14
 _GZIP_LEVEL, _MEMBER_END = 6, b"\0"
 
 
@@ -84,7 +88,8 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of plain or gzipped WARC files of up to 2 GB each: ``file``, ``record_no`` and ``record``.
 
-    Where a file is damaged, a null or incomplete record follows its last whole one.
+    Each damaged stretch of a file gives one null or incomplete record. Reading goes on at the next gzip member, or at
+    the next line that opens a record.
     """
     schema = pa.schema({"file": pa.string(), "record_no": pa.int64(), "record": pa.binary()})
 
@@ -92,7 +97,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for files in batches:
             for name, content in zip(files["path"].to_pylist(), files["content"], strict=True):
                 rows, n_bytes = [], 0
-                for number, record in enumerate(_records_of(content.as_buffer())):
+                for number, record in enumerate(split_records(memoryview(content.as_buffer()).cast("B"))):
                     rows.append({"file": name, "record_no": number, "record": record})
                     n_bytes += len(record or b"")
                     if n_bytes > _BATCH_BYTES:
@@ -133,26 +138,82 @@ def _unended_member(record: bytes) -> bytes:
     return (member if member.endswith(_MEMBER_END) else member + gzip.compress(b"", mtime=0))[:-1]
 
 
-def _records_of(content: pa.Buffer) -> Iterator[bytes | None]:
-    stored = io.BufferedReader(pa.BufferReader(content))
-    stream = gzip.GzipFile(fileobj=stored) if stored.peek().startswith(b"\x1f\x8b") else stored
-    try:
-        while head := _next_head(stream):
-            length = Message.parse(head).declared_length()
-            block = stream.read(min(length or 0, 2**31))
-            if len(block) != length:
-                yield head + block
-                return
-            yield head + block + RECORD_END
-    except (OSError, EOFError, zlib.error):
-        yield None
-
-
-def _next_head(stream: BinaryIO) -> bytes:
-    lines = []
-    for line in stream:
-        if line.strip():
-            lines.append(line)
-        elif lines:
-            return b"".join([*lines, line])
-    return b"".join(lines)
+def split_records(content: memoryview | bytes) -> Iterator[bytes | None]:
+    """Within a task: the records of one file, as :func:`read_warc` gives them."""
+    member = _MEMBER_START.search(content) if not _RECORD_START.match(content) else None
+    if member and not _RECORD_START.search(content, 0, member.start()):
+        stretches = (map(itemgetter(1), own) for _, own in groupby(_inflated(content), itemgetter(0)))
+    else:
+        stretches = [(content[start : start + _READ_BYTES] for start in range(0, len(content), _READ_BYTES))]
+    for chunks in stretches:
+        yield from _RecordCutter(chunks)
+
+
+def _inflated(content: memoryview | bytes) -> Iterator[tuple[int, bytes | None]]:
+    """A gzipped file's chunks by stretch. A stretch ends in damage, given as None, or where a member opens a record."""
+    stretch, start, is_lost = 0, 0, False
+    while (start := _PADDING.match(content, start).end()) < len(content):
+        inflater, place, is_first = zlib.decompressobj(16 + zlib.MAX_WBITS), start, True
+        try:
+            while not inflater.eof:
+                if place >= len(content):
+                    raise zlib.error("the file ends within a member")
+                chunk = inflater.decompress(content[place : (place := min(place + _READ_BYTES, len(content)))])
+                if chunk:
+                    stretch += is_first and (is_lost or chunk.startswith(b"WARC/"))
+                    is_first = is_lost = False
+                    yield stretch, chunk
+            start = place - len(inflater.unused_data)
+        except zlib.error:
+            if not is_lost:
+                yield stretch, None
+            following = _MEMBER_START.search(content, start + 1)
+            start, is_lost = following.start() if following else len(content), True
+
+
+class _RecordCutter:
+    """Cuts a stretch of bytes into records. A length is believed only if a record does end there."""
+
+    def __init__(self, chunks: Iterator[bytes | None]):
+        self.chunks, self.held, self.is_damaged = chunks, bytearray(), False
+
+    def __iter__(self) -> Iterator[bytes | None]:
+        while first := self._find(_NOT_SPACE, 0):
+            del self.held[: first.start()]
+            if end := self._block_end():
+                yield bytes(self.held[:end]) + RECORD_END
+            else:
+                following = self._find(_RECORD_START, 1)
+                end = following.start() if following else len(self.held)
+                if following or not self.is_damaged:
+                    yield None if parse_record(broken := bytes(self.held[:end])) else broken
+            del self.held[:end]
+        if self.is_damaged:
+            yield None
+
+    def _block_end(self) -> int | None:
+        blank = self._find(_BLANK_LINE, 0)
+        length = Message.parse(bytes(self.held[: blank.end()])).declared_length() if blank else None
+        if length is None or not self.held.startswith(b"WARC/"):
+            return None
+        following = self._find(_NOT_SPACE, end := blank.end() + length)
+        if not following:
+            return end if end <= len(self.held) else None
+        if len(self.held) < following.start() + len(b"WARC/"):
+            self._read_on()
+        is_closed = self.held.startswith(RECORD_END, end) or self.held.startswith(b"WARC/", following.start())
+        return end if is_closed else None
+
+    def _find(self, pattern: re.Pattern, start: int) -> re.Match | None:
+        """The first match of a short pattern, reading on as far as that takes."""
+        while not (found := pattern.search(self.held, start)):
+            start = max(start, len(self.held) - 16)
+            if not self._read_on():
+                break
+        return found
+
+    def _read_on(self) -> bool:
+        chunk = next(self.chunks, b"")
+        self.held += chunk or b""
+        self.is_damaged |= chunk is None
+        return bool(chunk)

@@ -4,12 +4,12 @@ import contextlib
 import html
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from tidewatt.llm.warc import Message
+import pyarrow as pa
 
-# A body that inflates beyond this is taken for a decompression bomb.
-MAX_INFLATED_BYTES = 1 << 28
+from tidewatt.llm.warc import Message
 
 # The elements that start a new line of text.
 _BLOCKS = (
@@ -26,6 +26,9 @@ _MARKUP = re.compile(
 _LINE_BREAKERS = frozenset([*_BLOCKS, *(f"/{name}" for name in _BLOCKS)])
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
+_PAGE_CHARSET = re.compile(rf"<meta\b[^<>]*?{_CHARSET.pattern}", re.IGNORECASE)
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_INFLATED_AT_ONCE = 1 << 22
 _CHUNK_HEAD = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,12})(?:[ ;][^\n]*)?\r?\n")
 
 
@@ -38,13 +41,21 @@ class Page(NamedTuple):
     links: list[dict[str, str]]
 
 
-def read_page(response: Message) -> Page | None:
-    """The page of an HTML or plain-text response, and ``None`` for any other or for one that cannot be unpacked."""
+class UndecodableBody(ValueError):
+    """A body's content encoding is unknown, or its data is corrupt."""
+
+
+class OversizedBody(ValueError):
+    """A body inflates beyond the caller's limit."""
+
+
+def read_page(response: Message, max_inflated_bytes: int | None = None) -> Page | None:
+    """The page of an HTML or plain-text response, and ``None`` for any other."""
     content_type = response.get("Content-Type") or "text/html"
     media_type = content_type.partition(";")[0].strip().lower()
-    if media_type not in ("text/html", "application/xhtml+xml", "text/plain") or (body := _unpacked(response)) is None:
+    if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         return None
-    source = _decoded(body, content_type)
+    source = _decoded(_unpacked(response, max_inflated_bytes), content_type)
     return Page(source, None, [], []) if media_type == "text/plain" else parse_html(source)
 
 
@@ -79,22 +90,39 @@ def without_chunks(response: Message) -> bytes:
     return b"".join(chunks)
 
 
-def _unpacked(response: Message) -> bytes | None:
-    body, encoding = without_chunks(response), (response.get("Content-Encoding") or "identity").lower()
-    if encoding == "identity":
-        return body
-    if encoding in ("gzip", "x-gzip", "deflate"):
-        # First with a gzip or zlib header, and then without any.
-        for window_bits in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-            with contextlib.suppress(zlib.error):
-                inflated = zlib.decompressobj(window_bits).decompress(body, MAX_INFLATED_BYTES)
-                return inflated if len(inflated) < MAX_INFLATED_BYTES else None
-    return None
+def _unpacked(response: Message, max_bytes: int | None) -> bytes:
+    body, encodings = without_chunks(response), re.findall(r"[^\s,]+", (response.get("Content-Encoding") or "").lower())
+    for encoding in reversed([encoding for encoding in encodings if encoding != "identity"]):
+        packed, body = body, bytearray()
+        try:
+            for chunk in _inflated(packed, encoding):
+                body += chunk
+                if max_bytes is not None and len(body) > max_bytes:
+                    raise OversizedBody(f"more than {max_bytes} bytes")
+        except (zlib.error, OSError) as error:
+            raise UndecodableBody(encoding) from error
+    return body
+
+
+def _inflated(packed: bytes, encoding: str) -> Iterator[bytes]:
+    if encoding in _ARROW_CODECS:
+        stream = pa.CompressedInputStream(pa.BufferReader(packed), _ARROW_CODECS[encoding])
+        yield from iter(lambda: stream.read(_INFLATED_AT_ONCE), b"")
+    elif encoding in ("gzip", "x-gzip", "deflate"):
+        # Servers send deflated data with a gzip header, a zlib header or none, whatever they call it.
+        opening = int.from_bytes(packed[:2])
+        has_header = opening == 0x1F8B or (opening & 0x0F00 == 0x0800 and opening % 31 == 0)
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS if has_header else -zlib.MAX_WBITS)
+        while not inflater.eof and (chunk := inflater.decompress(packed, _INFLATED_AT_ONCE)):
+            packed = inflater.unconsumed_tail
+            yield chunk
+    else:
+        raise UndecodableBody(encoding)
 
 
 def _decoded(body: bytes, content_type: str) -> str:
     """The body in the character set that the response or else the page declares, or else in UTF-8."""
-    declared = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
+    declared = _CHARSET.search(content_type) or _PAGE_CHARSET.search(body.decode("latin-1"))
     if declared and declared[1].lower() != "utf-8":
         with contextlib.suppress(LookupError, UnicodeError):
             body = body.decode(declared[1], errors="replace").encode(errors="replace")
