@@ -4,6 +4,7 @@ MLlib fits the trees to a bounded sample of the labelled URLs. They are then wri
 each, so judging a URL takes nothing but built-in functions.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidewatt.llm.expressions import below, occurrences
 from tidewatt.llm.rows import stepwise
 from tidewatt.llm.url_features import lexical_features, suffixes, url_parts
 from tidewatt.sources.workspace import Scratch, materialize
@@ -19,6 +21,8 @@ from tidewatt.sources.workspace import Scratch, materialize
 ALLOW, BLOCK = "allow", "block"
 # A suffix's share of blocked URLs is drawn towards one half, as if this many more of its URLs were labelled.
 _SMOOTHING = 10
+# Rules are broadcast up to this size. Beyond it they are joined by a shuffle, whose large partitions Spark splits.
+BROADCAST_RULE_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -38,10 +42,6 @@ class UrlRule:
         """The rule as it is reported."""
         return self.host + self.path
 
-    def fits(self, host: Column, path: Column) -> Column:
-        """Whether the rule applies."""
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
 
 @dataclass(frozen=True)
 class UrlModelSettings:
@@ -56,29 +56,31 @@ class UrlModelSettings:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Sequence[UrlRule] | DataFrame,
     is_bad: Column | None = None,
     settings: UrlModelSettings | None = None,
 ) -> DataFrame:
     """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the trees' ``block_probability``.
 
-    Of the rules that fit, the longest wins, and among equally long ones a block. Without any, the verdict is to block
-    if the probability exceeds one half. The trees learn from the rows for which ``is_bad`` is not null, and from the
-    verdicts of the rules on the others. Without any label, the probability is one half.
+    The rules may be a table of any size with the fields of :class:`UrlRule`. Of those that fit, the longest wins, and
+    among equally long ones a block, then the first by name. Without any, the verdict is to block if the probability
+    exceeds one half. The trees learn from the rows for which ``is_bad`` is not null, and from the verdicts of the rules
+    on the others. Without any label, the probability is one half.
 
     A null URL is empty, and one without ``://`` has an empty host and path. Every row is judged, also with a null or
-    repeated id. Other columns are ignored. An empty table gives an empty result.
+    repeated id, and a very long URL is read whole. Other columns are ignored. An empty table gives an empty result.
     """
     label = F.lit(None) if is_bad is None else is_bad
     urls = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), label.cast("int").alias("label"))
-    ruled = urls.withColumns(url_parts(F.col("url"))).withColumn("ruling", _ruling(rules, F.col("host"), F.col("path")))
-    labelled = ruled.withColumn("label", F.coalesce("label", (F.col("ruling.verdict") == BLOCK).cast("int")))
     lexical = lexical_features(*map(F.col, ["url", "host", "path", "query"]))
     endings = suffixes(F.col("host"), F.col("path"))
     features = [*lexical, *(f"{ending}_{figure}" for ending in endings for figure in ("count", "blocked"))]
     with stepwise(pages.sparkSession) as scratch:
-        described = scratch.store(labelled.withColumns(lexical | endings))
-        counted = scratch.store(_with_suffix_statistics(described, list(endings), scratch))
+        numbered = urls.withColumns(url_parts(F.col("url")) | {"row_no": F.monotonically_increasing_id()})
+        described = scratch.store(numbered.withColumns(lexical | endings))
+        ruled = described.join(scratch.store(_rulings(described, rules, scratch)), "row_no", "left")
+        labelled = ruled.withColumn("label", F.coalesce("label", (F.col("ruling.verdict") == BLOCK).cast("int")))
+        counted = scratch.store(_with_suffix_statistics(scratch.store(labelled), list(endings), scratch))
         log_odds = _fit_log_odds(counted, features, settings or UrlModelSettings(), scratch)
         scored = counted.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
         verdict = F.coalesce("ruling.verdict", F.when(F.col("block_probability") > 0.5, BLOCK).otherwise(ALLOW))
@@ -86,13 +88,38 @@ def judge_urls(
         return materialize(judged)
 
 
-def _ruling(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
-    """The winning ``rule`` and its ``verdict``, or null."""
-    outcomes = [
-        F.when(rule.fits(host, path), F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")))
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK, rule.name))
-    ]
-    return F.coalesce(*outcomes, F.lit(None).cast("struct<rule: string, verdict: string>"))
+def _rulings(urls: DataFrame, rules: Sequence[UrlRule] | DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``row_no`` that any rule fits, the ``ruling``: the winning ``rule`` and its ``verdict``.
+
+    Each ending of the host looks up the lengths of its rules' paths, and each such beginning of the path its rule. So a
+    URL costs a few lookups, however many rules there are, even for its own host.
+    """
+    if not isinstance(rules, DataFrame):
+        listed = F.lit(json.dumps(list(map(vars, rules))))
+        parsed = F.from_json(listed, "array<struct<verdict: string, host: string, path: string>>")
+        rules = scratch.spark.range(1, numPartitions=1).select(F.inline(parsed))
+    is_valid = F.col("verdict").isin(ALLOW, BLOCK) & F.isnotnull("host") & F.isnotnull("path")
+    n_invalid, most_dots, n_bytes = rules.agg(
+        F.count("*") - F.count_if(is_valid),
+        F.zeroifnull(F.max(occurrences(F.col("host"), "."))),
+        F.zeroifnull(F.sum(F.octet_length(F.concat("host", "path")) + 64)),
+    ).first()
+    if n_invalid:
+        raise ValueError(f"{n_invalid} rules lack a host, a path, or the verdict {ALLOW!r} or {BLOCK!r}")
+
+    distinct = rules.groupBy(F.col("host").alias("ending"), F.col("path").alias("beginning"))
+    verdicts = scratch.store(distinct.agg(F.bool_and(F.col("verdict") == ALLOW).alias("allows")))
+    lengths = scratch.store(verdicts.select("ending", F.length("beginning").alias("n_chars")).distinct())
+    if n_bytes <= BROADCAST_RULE_BYTES:
+        verdicts, lengths = F.broadcast(verdicts), F.broadcast(lengths)
+
+    n_endings = F.least(occurrences(F.col("host"), "."), F.lit(most_dots)) + 1
+    dotted = urls.select("row_no", "host", "path", F.explode(below(n_endings)).alias("n_dots"))
+    reached = dotted.withColumn("ending", F.expr("substring_index(host, '.', -n_dots - 1)")).join(lengths, "ending")
+    fitting = reached.withColumn("beginning", F.left("path", "n_chars")).join(verdicts, ["ending", "beginning"])
+    rule, verdict = F.concat("ending", "beginning"), F.when(F.col("allows"), ALLOW).otherwise(BLOCK)
+    ranked = F.struct((-F.length(rule)).alias("brevity"), "allows", rule.alias("rule"), verdict.alias("verdict"))
+    return fitting.groupBy("row_no").agg(F.min(ranked).alias("ruling"))
 
 
 def _with_suffix_statistics(urls: DataFrame, endings: Sequence[str], scratch: Scratch) -> DataFrame:
