@@ -1,5 +1,7 @@
 """Embedding groups equal those of computing every cosine in double precision."""
 
+import logging
+
 import numpy as np
 import pytest
 
@@ -42,6 +44,27 @@ def test_groups_are_exact_across_tiles_and_at_the_threshold(spark):
     assert by_id(found, "vec_id") == expected
 
 
+def test_distant_clusters_are_skipped_and_no_link_between_near_ones_is_lost(spark, caplog):
+    draw = np.random.default_rng(3)
+    centres = list(draw.normal(size=(12, 24)))
+    centres += [at_cosine(draw, centre, 0.96) for centre in centres[:4]]
+    clustered = [at_cosine(draw, centre, cosine) for centre in centres for cosine in draw.uniform(0.95, 1, 60)]
+    vectors = draw.permutation([*clustered, *draw.normal(size=(3, 24))])
+    linked = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    roots = smallest_reachable(range(len(vectors)), zip(*np.nonzero(linked)))
+    with caplog.at_level(logging.INFO, "tidewatt.llm.embeddings"):
+        table = table_of(spark, list(enumerate(vectors.tolist())), VECTORS)
+        found = by_id(embedding_groups(table, tile_bytes=40 * (24 + VECTOR_OVERHEAD)), "vec_id")
+    assert found == {at: (at, linked[at].sum(), root, root == at) for at, root in roots.items()}
+    [(percent_skipped, _)] = [record.args for record in caplog.records if record.name == "tidewatt.llm.embeddings"]
+    assert percent_skipped > 70
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    pair = table_of(spark, [(1, [1.0, 0.0, 0.0, 0.0, 0.0]), (2, [19.0, 5.0, 3.0, 2.0, 1.0])], VECTORS)
+    assert by_id(embedding_groups(pair, 19 / 20), "vec_id") == {1: (1, 1, 1, True), 2: (2, 1, 1, False)}
+
+
 @pytest.mark.parametrize("dimension", [2, 64, 1500])
 def test_the_bound_misses_no_pair_and_rules_out_most(dimension):
     draw = np.random.default_rng(dimension)

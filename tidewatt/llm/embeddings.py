@@ -1,11 +1,13 @@
 """Groups of nearly equal embeddings, found exactly from products of int8 tiles.
 
-Equal vectors are represented by the first of them. The others are dealt into tiles of bounded size, and every two
-tiles of one dimension meet once, as int8 codes only. A vector travels in full precision just to the meetings in which
-its error bound leaves a link possible. No link is missed, at the price of products that grow with the square of the
-number of distinct vectors.
+Equal vectors are represented by the first of them. The others are grouped by direction into *cells*: narrow cones, and
+for each dimension the loose rest. A cell is cut into tiles of bounded size. Two tiles meet once, as int8 codes only,
+unless their cones are provably too far apart. A vector travels in full precision just to the meetings in which its
+error bound leaves a link possible. No link is missed, at the price that where the vectors form no clusters, the
+products grow with the square of their number.
 """
 
+import logging
 import math
 from functools import partial
 
@@ -13,10 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.llm.components import connected_components, with_component
+from tidewatt.llm.cones import MAX_CONES, choose_centres, touching_cones, with_cone
 from tidewatt.llm.quantised import TILE_SCHEMA, VECTOR_OVERHEAD, link_suspects, pack_tiles, screen_tiles
 from tidewatt.llm.rows import one_per_id, per_key, stepwise, with_offset
+from tidewatt.sources.tables import records_to_table
 from tidewatt.sources.workspace import Scratch, materialize
 
+log = logging.getLogger(__name__)
+
 # A tile travels once for every other tile, so the bytes shuffled fall as tiles grow. A task holds two of them, and at
 # worst their vectors in double precision.
 TILE_BYTES = 1 << 21
@@ -32,7 +38,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, tile_bytes:
     are vectors of different dimensions.
 
     Rows without an id are left out, and rows that share one count once, with the greatest vector. Other columns are
-    ignored. An empty table gives an empty result.
+    ignored. An empty table gives an empty result. The share of the pairs of tiles that is skipped is logged.
     """
     if not -1 <= threshold <= 1 or tile_bytes < 1:
         raise ValueError("the threshold must be a cosine, and a tile needs a positive size")
@@ -40,10 +46,13 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, tile_bytes:
     with stepwise(embeddings.sparkSession) as scratch:
         copies = scratch.store(_with_original(vectors, scratch))
         originals = copies.where("vec_id = original AND n_copies IS NOT NULL").select("vec_id", "n_copies")
-        tiled = scratch.store(_with_tile(vectors.join(originals, "vec_id"), tile_bytes, scratch))
+        in_cells, neighbours = _in_cells(vectors.join(originals, "vec_id"), threshold, tile_bytes, scratch)
+        cells = scratch.store(_with_tile_ranges(in_cells, tile_bytes))
+        tile = F.expr("first_tile + pmod(xxhash64(vec_id), n_tiles)").alias("tile")
+        tiled = in_cells.join(cells, "cell").select("vec_id", "embedding", "n_copies", tile)
         screen = partial(screen_tiles, threshold=threshold)
-        suspects = _meetings(tiled).mapInArrow(screen, "meeting bigint, vec_id bigint")
-        in_full = suspects.join(tiled.drop("first_tile", "last_tile"), "vec_id")
+        suspects = _meetings(tiled, cells, neighbours).mapInArrow(screen, "meeting bigint, vec_id bigint")
+        in_full = suspects.join(tiled, "vec_id")
         gathered = in_full.repartition("meeting").sortWithinPartitions("meeting", "vec_id")
         link = partial(link_suspects, threshold=threshold)
         found = scratch.store(gathered.mapInArrow(link, "vec_id bigint, n_links bigint, root bigint"))
@@ -74,35 +83,55 @@ def _with_original(vectors: DataFrame, scratch: Scratch) -> DataFrame:
     return found.select("vec_id", F.coalesce("first", "vec_id").alias("original"), "n_copies")
 
 
-def _with_tile(vectors: DataFrame, tile_bytes: int, scratch: Scratch) -> DataFrame:
-    """Add each vector's ``tile``. Those of one dimension are numbered from its ``first_tile`` to its ``last_tile``.
+def _in_cells(vectors: DataFrame, threshold: float, tile_bytes: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The vectors with their ``cell``, and the pairs of a ``cell`` and an ``other`` that must meet.
+
+    A cell is a cone that fills at least an eighth of a tile. The loose rest has minus the dimension as its number.
+    """
+    n_bytes, dimension = F.sum(F.size("embedding") + VECTOR_OVERHEAD), F.size("embedding").cast("bigint")
+    total, widest = vectors.agg(F.zeroifnull(n_bytes), F.zeroifnull(F.max(dimension))).first()
+    centres = choose_centres(vectors, min(2 * total // tile_bytes, MAX_CONES), widest) if total > tile_bytes else {}
+    placed = scratch.store(with_cone(vectors, centres))
+    cones = placed.where("cone >= 0").groupBy("cone").agg(F.max(dimension), F.max("angle"), n_bytes.alias("n_bytes"))
+    kept = cones.where(8 * F.col("n_bytes") >= tile_bytes).collect()
+
+    radii = {cone: radius for cone, _, radius, _ in kept}
+    pairs = [pair for own in centres.values() for pair in touching_cones(own, radii, threshold)]
+    pairs += [pair for cone, size, *_ in kept for pair in ((cone, -size), (-size, cone))]
+    records = [{"cell": cell, "other": other} for cell, other in pairs]
+    cell = F.when(F.col("cone").isin(list(radii)), F.col("cone")).otherwise(-dimension)
+    return placed.withColumn("cell", cell), records_to_table(scratch.spark, records, "cell bigint, other bigint")
+
+
+def _with_tile_ranges(vectors: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each ``cell`` with its ``dimension``, and its ``n_tiles`` from its ``first_tile`` on.
 
-    There are as few tiles as their size allows, but enough to give every core a meeting or two.
+    There are as few tiles as their size allows, but enough loose ones to give every core a meeting or two.
     """
-    n_vectors, dimension = F.count("*"), F.col("dimension")
-    for_size = F.ceil(n_vectors * (dimension + VECTOR_OVERHEAD) / tile_bytes)
-    for_cores = F.lit(math.isqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism))
-    sized = vectors.withColumn("dimension", F.size("embedding"))
-    counts = sized.groupBy("dimension").agg(F.least(F.greatest(for_size, for_cores), n_vectors).alias("n_tiles"))
-    numbered = with_offset(counts, "first_tile", F.col("n_tiles"), [], dimension, ["dimension"])
-    return sized.join(scratch.store(numbered), "dimension").selectExpr(
-        "vec_id",
-        "embedding",
-        "n_copies",
-        "first_tile",
-        "first_tile + n_tiles - 1 AS last_tile",
-        "first_tile + pmod(xxhash64(vec_id), n_tiles) AS tile",
-    )
-
-
-def _meetings(tiled: DataFrame) -> DataFrame:
-    """Every quantised tile, once for its ``meeting`` with each ``partner`` of its dimension, sorted by meeting."""
-    bounds = tiled.select("tile", "first_tile", "last_tile").distinct()
-    n_tiles, n_meetings = bounds.selectExpr("nvl(max(last_tile), 0) + 1", "nvl(sum(tile - first_tile + 1), 0)").first()
+    n_vectors, dimension = F.count("*"), F.size("embedding")
+    for_size = F.ceil(F.sum(dimension + VECTOR_OVERHEAD) / tile_bytes)
+    for_cores = F.when(F.col("cell") < 0, math.isqrt(4 * vectors.sparkSession.sparkContext.defaultParallelism))
+    n_tiles = F.least(F.greatest(for_size, for_cores), n_vectors).alias("n_tiles")
+    counts = vectors.groupBy("cell").agg(n_tiles, F.max(dimension).alias("dimension"))
+    return with_offset(counts, "first_tile", F.col("n_tiles"), [], F.col("cell"), ["cell"])
+
+
+def _meetings(tiled: DataFrame, cells: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Every quantised tile, once for its ``meeting`` with each ``partner``, sorted by meeting."""
+    own_tiles = F.explode(F.expr("sequence(first_tile, first_tile + n_tiles - 1)"))
+    others = cells.selectExpr("cell AS other", "struct(first_tile, n_tiles) AS tiles")
+    touched = neighbours.union(cells.select("cell", "cell")).join(others, "other")
+    reach = cells.join(touched.groupBy("cell").agg(F.collect_list("tiles").alias("partners")), "cell")
+    n_partners = F.expr("aggregate(partners, 0L, (total, one) -> total + one.n_tiles)")
+    by_dimension = reach.groupBy("dimension").agg(F.sum("n_tiles"), F.sum(F.col("n_tiles") * (n_partners + 1)))
+    totals = by_dimension.toDF("dimension", "n", "met").selectExpr("sum(n)", "sum(met) div 2", "sum(n * (n + 1)) div 2")
+    n_tiles, n_meetings, n_pairs = totals.fillna(1).first()
+    log.info("skipped %.1f%% of %d pairs of tiles", 100 * (1 - n_meetings / n_pairs), n_pairs)
     n_tasks = max(tiled.sparkSession.sparkContext.defaultParallelism, n_meetings // _MEETINGS_PER_TASK)
 
     members = tiled.drop("n_copies").repartitionById(n_tiles, F.col("tile").cast("int"))
     tiles = members.sortWithinPartitions("tile", "vec_id").mapInArrow(pack_tiles, TILE_SCHEMA)
-    copies = tiles.select("tile", "packed", F.explode(F.sequence("first_tile", "last_tile")).alias("partner"))
+    ranges = tiles.join(reach.select(own_tiles.alias("tile"), "partners"), "tile", "left")
+    copies = ranges.select("tile", "packed", F.inline("partners")).select("tile", "packed", own_tiles.alias("partner"))
     meeting = F.least("tile", "partner") * n_tiles + F.greatest("tile", "partner")
     return copies.withColumn("meeting", meeting).repartition(n_tasks, "meeting").sortWithinPartitions("meeting")

@@ -14,10 +14,7 @@ import pyarrow as pa
 from tidewatt.llm.batches import each_group
 from tidewatt.llm.components import unite
 
-TILE_SCHEMA = (
-    "tile bigint, first_tile bigint, last_tile bigint, "
-    "packed struct<vec_ids: binary, codes: binary, scales: binary, errors: binary>"
-)
+TILE_SCHEMA = "tile bigint, packed struct<vec_ids: binary, codes: binary, scales: binary, errors: binary>"
 # The bytes that a vector takes in a tile beside its codes: its id, scale and error.
 VECTOR_OVERHEAD = 16
 
@@ -67,7 +64,7 @@ def pack_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in each_group(batches, "tile"):
         arrays = {"vec_ids": rows["vec_id"].to_numpy(), **Tile.of(_matrix(rows))._asdict()}
         packed = pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()}).to_struct_array()
-        yield rows.select(["tile", "first_tile", "last_tile"])[:1].append_column("packed", packed)
+        yield rows.select(["tile"])[:1].append_column("packed", packed)
 
 
 def screen_tiles(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -113,6 +110,12 @@ def link_suspects(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterat
         yield pa.record_batch({"vec_id": ids[found], "n_links": n_links[found], "root": ids[roots[found]]})
 
 
+def unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
+    """The directions of the non-zero ``embedding`` of rows of one dimension."""
+    vectors = _matrix(rows)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(rows: pa.RecordBatch) -> np.ndarray:
     """The vectors as doubles, each scaled by a power of two so that squares neither overflow nor vanish."""
     vectors = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
