@@ -71,7 +71,9 @@ def test_the_mix_repeats_whole_rows_and_no_more_than_the_limit_allows(spark):
     assert Counter(mixed.collect()) == dict.fromkeys(documents.where("doc_id < 3").collect(), 3)
 
 
-@pytest.mark.parametrize(("quotas", "n_shards"), [([5_000_000, 70, 0, 1, 333_333], 77), ([1] * 1030, 3)])
+@pytest.mark.parametrize(
+    ("quotas", "n_shards"), [([5_000_000, 70, 0, 1, 333_333], 77), ([1] * 1030, 3), ([1] * 2050, 3)]
+)
 def test_the_tree_shares_out_every_draw_once(spark, quotas, n_shards):
     ranges = split_quotas(table_of(spark, list(enumerate(quotas)), "source_no bigint, quota bigint"), n_shards, 1)
     reached, totals = Counter(), Counter()
@@ -82,7 +84,13 @@ def test_the_tree_shares_out_every_draw_once(spark, quotas, n_shards):
         assert abs(count - quotas[source_no] / n_shards) <= 1 + 6 * math.sqrt(quotas[source_no] / n_shards)
     assert [reached[source_no] for source_no in range(len(quotas))] == quotas
     assert sorted(totals) == list(range(n_shards))
-    assert max(totals.values()) - min(totals.values()) <= math.ceil(len(quotas) / 1024)
+    assert max(totals.values()) - min(totals.values()) <= 1
+
+
+def test_families_of_sources_vary_as_in_one_draw(spark):
+    quotas = spark.range(400).selectExpr("id * 1024 AS source_no", "100L AS quota")
+    counts = [row["count"] for row in split_quotas(quotas, 2, 1).where("shard = 0").collect()]
+    assert sum(counts) == 20_000 and np.var(counts) == pytest.approx(25, rel=0.25)
 
 
 @pytest.mark.parametrize(("marked", "total", "draws"), [(7, 20, 15), (300, 1000, 400), (5, 5, 2), (3, 9, 0)])

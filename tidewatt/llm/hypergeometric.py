@@ -3,6 +3,8 @@
 The shards get what dealing out a full shuffle of all blocks would give them, but only counts are ever handled.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +12,47 @@ from tidewatt.llm.expressions import let, whole_quotient
 
 # Less than 1e-20 of the probability lies further from the mean than this many times the root of the number of draws.
 _TAIL_WIDTH = 5
-# Sources are split in families of this many, each by a tree of its own, which bounds the size of a node's row.
+# A node's row holds a family of at most this many sources. The families' totals are drawn first, and then within each.
 _FAMILY_SOURCES = 1024
 _LEVELS_PER_SHUFFLE = 6
 
 
-def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
-    """Share each ``source_no``'s ``quota`` of draws among the shards.
+def split_quotas(
+    quotas: DataFrame, n_shards: int, seed: int, store: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Share each ``source_no``'s ``quota`` of draws among the shards. ``store`` keeps a table that is read twice.
 
     Returns ``shard``, ``source_no``, and the range of that source's draws which the shard gets: ``count`` of them from
-    ``first``. A source's ranges cover its quota exactly, and the totals of two shards differ by at most one per family.
+    ``first``. A source's ranges cover its quota exactly, and the totals of two shards differ by at most one.
     """
+    return _levels(quotas.where("quota > 0"), n_shards, seed, store, tier=0)[-1].select("shard", F.inline("ranges"))
+
+
+def _levels(
+    quotas: DataFrame, n_shards: int, seed: int, store: Callable[[DataFrame], DataFrame], tier: int
+) -> list[DataFrame]:
+    """The tree's nodes, level by level. Several families are themselves the sources of a tree in the next tier."""
+    families = quotas.groupBy(whole_quotient(F.col("source_no"), _FAMILY_SOURCES).alias("family"))
+    of_families = None
+    if not quotas.where(F.col("source_no") >= _FAMILY_SOURCES).isEmpty():
+        of_families = _levels(families.sum("quota").toDF("source_no", "quota"), n_shards, seed, store, tier + 1)
+
     held = F.struct("source_no", F.lit(0).cast("bigint").alias("first"), F.col("quota").alias("count"))
-    families = quotas.where("quota > 0").groupBy(whole_quotient(F.col("source_no"), _FAMILY_SOURCES).alias("family"))
-    nodes = families.agg(F.sort_array(F.collect_list(held)).alias("ranges"))
-    nodes = nodes.withColumns({"shard": F.lit(0).cast("bigint"), "n_shards": F.lit(n_shards).cast("bigint")})
-    children = F.inline(_children(F.col("ranges"), F.col("shard"), F.col("n_shards"), seed))
+    roots = families.agg(F.sort_array(F.collect_list(held)).alias("ranges"))
+    levels = [roots.withColumns({"shard": F.lit(0).cast("bigint"), "n_shards": F.lit(n_shards).cast("bigint")})]
+    children = F.inline(_children(*map(F.col, ["ranges", "shard", "n_shards", "draws"]), F.lit(f"{seed} {tier}")))
     for level in range(1, (n_shards - 1).bit_length() + 1):
+        nodes = levels[-1].withColumn("draws", F.lit(None).cast("bigint"))
+        if of_families:
+            drawn = of_families[level].select("shard", "n_shards", F.inline("ranges"))
+            lefts = drawn.selectExpr("source_no AS family", "shard", "n_shards AS n_left", "count")
+            halved = nodes.withColumn("n_left", F.expr("n_shards div 2"))
+            nodes = halved.join(lefts, ["family", "shard", "n_left"], "left").withColumn("draws", F.zeroifnull("count"))
         nodes = nodes.select("family", children)
         if level % _LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition("family", "shard")
-    return nodes.select("shard", F.inline("ranges"))
+        levels.append(store(nodes) if tier else nodes)
+    return levels
 
 
 def hypergeometric(marked: Column, total: Column, draws: Column, uniform: Column) -> Column:
@@ -56,12 +78,12 @@ def hypergeometric(marked: Column, total: Column, draws: Column, uniform: Column
     return let(low, invert)
 
 
-def _children(ranges: Column, shard: Column, n_shards: Column, seed: int) -> Column:
-    """The two halves of a node. The left one draws its share of the blocks, source after source."""
+def _children(ranges: Column, shard: Column, n_shards: Column, given: Column, seed: Column) -> Column:
+    """The two halves of a node. The left one draws the ``given`` number of blocks or its share, source after source."""
     n_left = whole_quotient(n_shards, 2)
 
     def draw(urn: Column, held: Column) -> Column:
-        hashed = F.xxhash64(F.lit(seed), shard, n_shards, held["source_no"])
+        hashed = F.xxhash64(seed, shard, n_shards, held["source_no"])
         drawn = hypergeometric(held["count"], urn["total"], urn["draws"], F.shiftrightunsigned(hashed, 11) / 2**53)
         return let(
             drawn,
@@ -71,7 +93,8 @@ def _children(ranges: Column, shard: Column, n_shards: Column, seed: int) -> Col
         )
 
     def counts(total: Column) -> Column:
-        draws = whole_quotient(total, n_shards) * n_left + whole_quotient(total % n_shards * n_left, n_shards)
+        share = whole_quotient(total, n_shards) * n_left + whole_quotient(total % n_shards * n_left, n_shards)
+        draws = F.coalesce(given, share)
         return F.aggregate(ranges, _named(total=total, draws=draws, got=F.array().cast("array<bigint>")), draw)["got"]
 
     def halves(got: Column) -> Column:

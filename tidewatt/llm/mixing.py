@@ -65,7 +65,7 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings | Non
 
     Null is a source like any other. Sources without a positive weight and documents without words are not taken. Rows
     without an id are left out, and rows that share one count once, with the greatest text and then source. Other
-    columns are ignored. An empty table gives an empty result.
+    columns are ignored. A very long text is counted and taken whole. An empty table gives an empty result.
     """
     settings, spark = settings or MixSettings(), documents.sparkSession
     unique = one_per_id(documents.select("doc_id", "source", "text"), "doc_id", "text", "source")
@@ -78,7 +78,7 @@ def plan_mix(documents: DataFrame, weights: Weights, settings: MixSettings | Non
 
         n_words = sources.agg(F.sum(F.ceil("target"))).first()[0] or 0
         n_shards = max(1, math.ceil(n_words / settings.shard_words))
-        ranges = scratch.store(split_quotas(sources, n_shards, settings.seed))
+        ranges = scratch.store(split_quotas(sources, n_shards, settings.seed, scratch.store))
         draws = ranges.selectExpr("shard", "source_no", "explode(sequence(first, first + count - 1)) AS draw")
         dealt = _copies(sized, settings).join(draws, ["source_no", "draw"])
 
@@ -105,8 +105,8 @@ def mix_sources(documents: DataFrame, weights: Weights, settings: MixSettings |
 
 def _weighed_sources(sizes: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
     totals = scratch.store(sizes.groupBy("name", "source").agg(F.sum("size").alias("source_size")))
-    initials = F.struct("name.is_null", F.left("name.text", F.lit(2)))
-    numbered = with_offset(totals, "source_no", F.lit(1), [], initials, ["name"])
+    in_ranges = scratch.store(totals.repartitionByRange("name").withColumn("range_no", F.spark_partition_id()))
+    numbered = with_offset(in_ranges, "source_no", F.lit(1), [], F.col("range_no"), ["name"])
     weight = F.greatest(weights(F.col("source"), F.col("source_no")).cast("double"), F.lit(0.0))
     return scratch.store(numbered.select("name", "source_no", "source_size", weight.alias("weight")))
 
