@@ -67,6 +67,33 @@ def test_patterns_hold_the_histogram_exactly(histogram):
     assert placed == histogram and len(patterns) <= 2 * len(histogram)
 
 
+def placed_one_by_one(lengths: list[int], capacity: int) -> list[int]:
+    """How full the packs are when each piece goes to the emptiest, or else fills new packs with its equals."""
+    packs, left = [], Counter(lengths)
+    for length in sorted(left, reverse=True):
+        while left[length]:
+            fits = packs and min(packs) + length <= capacity
+            count = 1 if fits else min(left[length], capacity // length)
+            packs.append((packs.pop(packs.index(min(packs))) if fits else 0) + count * length)
+            left[length] -= count
+    return sorted(packs)
+
+
+@given(st.lists(st.integers(1, 20), max_size=80))
+def test_patterns_equal_placing_piece_after_piece(lengths):
+    fills = [pattern.filled for pattern in plan_patterns(Counter(lengths), 20) for _ in range(pattern.count)]
+    assert sorted(fills) == placed_one_by_one(lengths, 20)
+
+
+def test_copies_are_placed_as_planned_and_no_closer_than_chance(spark):
+    pieces = spark.range(6000).selectExpr("id div 3 AS doc_id", "0 AS start", "1 + pmod(hash(id div 3), 16) AS length")
+    packed = pack_pieces(pieces, 16, by_position=True).toPandas()
+    sequences = packed.groupby("sequence_id").length
+    assert sorted(sequences.sum()) == placed_one_by_one(packed.length.tolist(), 16)
+    assert packed.groupby("doc_id").sequence_id.agg(np.ptp).mean() == pytest.approx(sequences.ngroups / 2, rel=0.05)
+    assert abs(np.corrcoef(sequences.max(), range(sequences.ngroups))[0, 1]) < 0.05
+
+
 def test_a_length_goes_to_the_shortest_pack_first():
     patterns = plan_patterns({8: 1, 6: 2, 2: 1}, 10)
     assert {(pattern.runs, pattern.count) for pattern in patterns} == {

@@ -5,11 +5,13 @@ one length are interchangeable, so each finds its slot in the plan by its rank a
 """
 
 import heapq
+import itertools
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatt.llm.expressions import whole_quotient
@@ -51,14 +53,18 @@ def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     return sorted(packs, reverse=True)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, by_position: bool = False) -> DataFrame:
     """Give each piece (``doc_id``, ``start``, ``length``) a ``sequence_id`` from 0 and its ``offset`` there.
 
     A sequence is filled without gaps from offset 0. All columns are kept, except earlier ones of these two names.
     Repeated rows are packed as often as they occur, and a null id is an id like any other. A length that is null or
     does not lie between 1 and ``capacity`` raises a ``ValueError``. An empty table gives an empty result.
+
+    Pieces draw their slots by a hash, and the sequences of all patterns are interleaved. With ``by_position`` the hash
+    also covers the row's place in its partition: repeats then draw apart, and the result depends on the partitioning.
     """
-    lottery = F.xxhash64("doc_id", "start").alias("lottery")
+    place = [F.monotonically_increasing_id()] if by_position else []
+    lottery = F.xxhash64("doc_id", "start", *place).alias("lottery")
     wrapped = pieces.drop("sequence_id", "offset").select("length", lottery, F.struct("*").alias("piece"))
     with stepwise(pieces.sparkSession):
         rows = materialize(wrapped)
@@ -68,14 +74,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
     schema = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, n_pieces bigint, base bigint"
-    slots = records_to_table(pieces.sparkSession, list(_slots(plan_patterns(histogram, capacity))), schema)
+    patterns = plan_patterns(histogram, capacity)
+    slots = records_to_table(pieces.sparkSession, list(_slots(patterns)), schema)
     slab, order = hash_slab(pieces.sparkSession, F.col("lottery")), ["lottery", "piece.doc_id", "piece.start"]
     ranked = with_offset(rows, "rank", F.lit(1), ["length"], slab, order)
     placed = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
     turn = F.col("rank") - F.col("first_rank")
+    sequence = F.col("first_sequence") + whole_quotient(turn, F.col("n_pieces"))
     return placed.select(
         "piece.*",
-        (F.col("first_sequence") + whole_quotient(turn, F.col("n_pieces"))).alias("sequence_id"),
+        _interleaved(sequence, sum(pattern.count for pattern in patterns) or 1).alias("sequence_id"),
         (F.col("base") + turn % F.col("n_pieces") * F.col("length")).alias("offset"),
     )
 
@@ -97,6 +105,12 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def _interleaved(number: Column, count: int) -> Column:
+    """A permutation of the numbers below ``count``. Steps of the golden ratio spread any run of them evenly."""
+    stride = next(step for step in itertools.count(int(count * (5**0.5 - 1) / 2)) if math.gcd(step, count) == 1)
+    return (number.cast("decimal(18, 0)") * stride % count).cast("bigint")
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[dict[str, int]]:
     """For each run of each pattern, the ranks of the pieces that fill it, and where it lies."""
     ranks, first_sequence = Counter(), 0

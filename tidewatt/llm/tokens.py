@@ -35,7 +35,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the ``ids`` as bytes of :data:`ID_TYPE`. The file is a
     JSON file of the ``tokenizers`` library on the submitting machine, and adds no special tokens. A null or empty text
-    is the end id alone. Every row is a document, also with a null or repeated id. Other columns are ignored.
+    is the end id alone. A text of any length is encoded whole. Every row is a document, also with a null or repeated
+    id. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
