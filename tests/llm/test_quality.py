@@ -6,12 +6,14 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import by_id, documents_of, prose
 from tidewatt.llm.label_model import fit_label_model
 from tidewatt.llm.quality import judge_quality
 from tidewatt.llm.queries import quality_verdicts
+from tidewatt.llm.text_measures import measure_text
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -48,6 +50,11 @@ def test_junk_goes_and_one_doubtful_sign_is_outvoted(spark, native):
     assert not any(row.kept for row in judged.values() if row.base_failed)
 
 
+def test_a_line_is_closed_however_much_space_follows_its_stop(spark):
+    lines = ["One." + " " * 9, 'Two!")' + "\t" * 5000, "Three. four", "Five"]
+    assert spark.range(1).select(measure_text(F.lit("\n".join(lines)))).first()[0].n_closed_lines == 2
+
+
 def test_a_corpus_without_junk_loses_nothing(spark):
     rows = [(doc_id, prose(doc_id, 10 + doc_id % 300), "a") for doc_id in range(1500)]
     assert judge_quality(documents_of(spark, rows)).where("NOT kept").isEmpty()

@@ -8,7 +8,8 @@ from tidewatt.llm.expressions import WORD, below, let, words
 REPEAT_WINDOW = 5
 # The marks that end a sentence in Latin, East Asian, Indic and Arabic scripts.
 _STOPS = ".!?…。！？।؟"
-_CLOSED = rf"[{_STOPS}][\p{{Pe}}\p{{Pf}}\"'\s]*$"
+# The end of a closed line, read backwards: any brackets, quotes and spaces, and then a stop.
+_CLOSED = rf"^[\p{{Pe}}\p{{Pf}}\"'\s]*+[{_STOPS}]"
 
 
 def measure_text(text: Column) -> Column:
@@ -35,7 +36,7 @@ def measure_text(text: Column) -> Column:
             "n_letterless_words": F.regexp_count(F.concat(F.lit(" "), whole), F.lit(r"\s[^\s\p{L}]++(?!\S)")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_closed_lines": F.size(F.filter(lines, lambda line: F.right(line, F.lit(8)).rlike(_CLOSED))),
+            "n_closed_lines": F.size(F.filter(lines, lambda line: F.reverse(line).rlike(_CLOSED))),
             "n_repeat_words": let(_windows(found), _words_in_repeats),
         }
         return F.struct(*(figure.cast("bigint").alias(name) for name, figure in figures.items()))
