@@ -61,8 +61,7 @@ def word_count_scores(texts: dict[int, str], training: set[int]) -> dict[int, tu
 
 @pytest.mark.parametrize(("depth", "n_broadcast"), [(0, 0), (4, 300)])
 def test_counts_give_what_sequential_weighting_gives(spark, depth, n_broadcast):
-    short = [row for row in corpus.odd_rows() if len(row[1] or "") < 5000]
-    rows = [(doc_id, prose(doc_id, 40), "a") for doc_id in range(12)] + short
+    rows = [(doc_id, prose(doc_id, 40), "a") for doc_id in range(12)] + corpus.odd_rows()
     texts, trees = corpus.texts_of(rows), SequentialTrees(depth)
     for doc_id, text in texts.items():
         trees.read(text, learn=doc_id % 3 != 0)

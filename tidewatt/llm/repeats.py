@@ -31,7 +31,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_BYTES, bucket_byte
     A byte of the UTF-8 text is in a span if it lies in ``window`` bytes that also start at another place, in the same
     document or another. Occurrences may overlap, and all count, the first included. Null texts and texts shorter than
     the window have no spans. Rows without an id are left out, and rows that share one count once, with the greatest
-    text. Other columns are ignored. An empty table gives an empty result.
+    text. A text of any length is searched whole. Other columns are ignored. An empty table gives an empty result.
     """
     if window < 1 or bucket_bytes < 8 * window:
         raise ValueError("the window must be positive, and a bucket must hold at least eight windows")

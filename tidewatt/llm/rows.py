@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ _STEP_SETTINGS = {
     # A Python worker holds two batches at a time, outside the memory that Spark manages.
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
+_SETTINGS_LOCK = Lock()
+# For each operator at work in a session, the settings that the session had before the first of them.
+_AT_WORK: dict[SparkSession, list[dict[str, str]]] = {}
 
 
 class Steps(Scratch):
@@ -38,16 +42,25 @@ class Steps(Scratch):
 
 @contextmanager
 def stepwise(spark: SparkSession) -> Iterator[Steps]:
-    """Scratch space for an operator whose steps each end in a written table, and the settings that suit such steps."""
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    try:
+    """Scratch space for an operator whose steps each end in a written table, and the settings that suit such steps.
+
+    They belong to the session, so of operators that run side by side, the last to end restores them.
+    """
+    with _SETTINGS_LOCK:
+        at_work = _AT_WORK.setdefault(spark, [])
+        at_work.append(at_work[0] if at_work else {name: spark.conf.get(name) for name in _STEP_SETTINGS})
         for name, value in _STEP_SETTINGS.items():
             spark.conf.set(name, value)
+    try:
         with Steps(spark) as scratch:
             yield scratch
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _SETTINGS_LOCK:
+            before = at_work.pop()
+            if not at_work:
+                del _AT_WORK[spark]
+                for name, value in before.items():
+                    spark.conf.set(name, value)
 
 
 def one_per_id(rows: DataFrame, key: str, *deciding: str) -> DataFrame:
