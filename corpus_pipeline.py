@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Rows without an id go at the
 first stage, as do null and empty texts, and rows that share an id count once. Further columns travel along until the
-documents become tokens. An empty table passes through every stage.
+documents become tokens. Every stage reads whole texts, however long, and an empty table passes through them all.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tidewatt.llm.packing import pack_pieces
 from tidewatt.llm.quality import drop_low_quality
 from tidewatt.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, checked_pieces, read_table
 from tidewatt.llm.repeats import remove_repeats
-from tidewatt.sources.workspace import Workspace
+from tidewatt.sources.workspace import Workspace, passing_results
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ``ids`` and their place in a sequence."""
-    return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS)
+    """Tokenize every row, and return its pieces with their ``ids`` and their place in a sequence.
+
+    A row's place in the mix enters its draw, so that the copies of a document stay apart.
+    """
+    return pack_pieces(checked_pieces(docs), SEQUENCE_TOKENS, by_position=True)
 
 
 STAGES = [
@@ -53,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is saved under its stage's name, and read back."""
+    """Apply the stages to the folder's ``documents``. Each result is saved under its stage's name, and read back.
+
+    Nothing else of a stage is left behind.
+    """
     workspace, docs = Workspace(spark, output_dir), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = workspace.save(name, stage(spark, docs, sf_dir))
+        with passing_results(spark):
+            docs = workspace.save(name, stage(spark, docs, sf_dir))
     return docs
 
 
