@@ -304,6 +304,11 @@ def boosted_random_search(result: pd.DataFrame, folder: str) -> None:
     assert 0 < ranked.mean_loss.iloc[0] < pinball(rows.net_demand - rows.net_demand_1).mean()
 
 
+def boosted_length_search(result: pd.DataFrame, folder: str) -> None:
+    boosted_random_search(result, folder)
+    assert result.sort_values("n_trees").loss_rank.iloc[0] == len(result)
+
+
 def forest_oob_curve(result: pd.DataFrame, folder: str) -> None:
     n_rows, naive_mse = _scaled_naive_error(folder)
     curve = result.sort_values("n_trees")

@@ -75,10 +75,8 @@ def write_table(path: Path, name: str, rows: pd.DataFrame | Sequence[Mapping]) -
 def run_sql(folder: str | Path, text: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in LAYOUTS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(text))
 
 
