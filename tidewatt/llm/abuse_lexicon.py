@@ -2,7 +2,7 @@
 
 A *term* is a word, or a stem followed by ``*``. It is taken up if its spread over toxic and clean documents is too
 one-sided for chance, in a vocabulary of that size. Copies of one toxic document would make all its words look so;
-a term therefore counts only as often as it has different documents and different neighbours on either side.
+a term therefore counts only as often as it has different neighbours on either side.
 """
 
 import math
@@ -22,6 +22,8 @@ STEM_LENGTHS = range(3, 10)
 _EXPECTED_TERMS, _ODDS_RATIO = 10, 50
 # A term is an insult if it goes this far from the toxic share of all words towards certainty, and else a slight.
 _INSULT_LIFT = 0.8
+# The words of a stem come in bursts. Its first document counts once, and each further one for this many at most.
+_USES_PER_DOCUMENT = 4
 
 
 def learn_terms(labelled: DataFrame, scratch: Scratch) -> DataFrame:
@@ -83,8 +85,9 @@ def _stems(vocabulary: DataFrame) -> DataFrame:
 
 
 def _with_support(toxic_texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each candidate's ``support``: the least of its numbers of documents, left neighbours and right neighbours."""
+    """Each candidate's ``support``: its uses in toxic documents that are neither copies nor bursts."""
     before, after = F.array_prepend("words", F.lit("")), F.slice(F.array_append("words", ""), 2, F.size("words"))
     uses = toxic_texts.select("doc_id", F.inline(F.arrays_zip(before, "words", after)).alias("left", "word", "right"))
-    varieties = [F.count_distinct(name) for name in ("doc_id", "left", "right")]
+    spread = 1 + _USES_PER_DOCUMENT * (F.count_distinct("doc_id") - 1)
+    varieties = [F.count_distinct("doc_id", "word"), F.count_distinct("left"), F.count_distinct("right"), spread]
     return uses.join(candidates, "word").groupBy("term", "n_clean").agg(F.least(*varieties).alias("support"))
