@@ -8,7 +8,7 @@ import logging
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import lru_cache
+from itertools import repeat
 
 import pyarrow as pa
 import regex
@@ -39,7 +39,7 @@ _CLAUSES = (
 # Each built-in weight counts as much as this many labelled attacks.
 _PRIOR_ATTACKS = 5
 _SCALING_ROUNDS = 20
-_REMEMBERED_WORDS = 1 << 17
+_ATTACKING = {grammar.INSULT, grammar.SLIGHT, grammar.HARM}
 
 
 @dataclass(frozen=True)
@@ -104,25 +104,28 @@ def toxic_clauses(documents: DataFrame, model: ToxicityModel = ToxicityModel())
     arrow_schema, arcs, terms = to_arrow_schema(schema), grammar.abuse_grammar(model.weights), dict(model.terms)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_of, tokenizer = _classifier(terms), regex.compile(_TOKEN)
+        classes_of, tokenizer = _classifier(terms), regex.compile(_TOKEN)
         for rows in text_portions(batches):
             n_tokens, clauses = [], []
             for raw in rows["text"].to_pylist():
-                text = raw.decode(errors="replace").replace("’", "'")
-                symbols = list(map(class_of, tokenizer.findall(text)))
-                n_tokens.append(len(symbols))
-                if {grammar.INSULT, grammar.SLIGHT, grammar.HARM}.isdisjoint(symbols):
+                # No other letter than this dotted I changes its length with its case, so places stay as they are.
+                text = raw.decode(errors="replace").replace("’", "'").replace("İ", "I").lower()
+                tokens = tokenizer.findall(text, concurrent=False)
+                classes = classes_of(set(tokens))
+                n_tokens.append(len(tokens))
+                if _ATTACKING.isdisjoint(classes.values()):
                     clauses.append([])
                 else:
-                    places = (token.start() for token in tokenizer.finditer(f"{text}\n"))
-                    clauses.append(list(_matched_clauses([*symbols, grammar.BREAK], places, arcs)))
+                    symbols = [*map(classes.get, tokens, repeat(grammar.WORD)), grammar.BREAK]
+                    places = map(regex.Match.start, tokenizer.finditer(f"{text}\n", concurrent=False))
+                    clauses.append(list(_matched_clauses(symbols, places, arcs)))
             yield pa.record_batch([rows["doc_id"], n_tokens, clauses], arrow_schema)
 
     return texts_by_id(documents).mapInArrow(scan, schema)
 
 
-def _classifier(terms: Mapping[str, str]) -> Callable[[str], str]:
-    """A token's class: that of the learned word, else the built-in one, else that of its longest learned stem.
+def _classifier(terms: Mapping[str, str]) -> Callable[[set[str]], dict[str, str]]:
+    """The tokens that have a class: that of the learned word, else the built-in one, else that of the longest stem.
 
     The words that carry the grammar keep their class, even though "you" may well be typical of toxic documents.
     """
@@ -130,15 +133,15 @@ def _classifier(terms: Mapping[str, str]) -> Callable[[str], str]:
     classes = _BUILT_IN | terms | structure | {"\n": grammar.BREAK}
     openings = {term[: STEM_LENGTHS[0]] for term in terms if term.endswith("*")}
 
-    @lru_cache(_REMEMBERED_WORDS)
-    def class_of(token: str) -> str:
-        word = token.lower()
-        if word in classes or word[: STEM_LENGTHS[0]] not in openings:
-            return classes.get(word, grammar.WORD)
+    def by_stem(word: str) -> str:
         stems = (f"{word[:length]}*" for length in reversed(STEM_LENGTHS) if length < len(word))
         return next((classes[stem] for stem in stems if stem in classes), grammar.WORD)
 
-    return class_of
+    def classes_of(tokens: set[str], shortest: int = STEM_LENGTHS[0]) -> dict[str, str]:
+        stemmed = {word: by_stem(word) for word in tokens if word[:shortest] in openings}
+        return stemmed | {token: classes[token] for token in classes.keys() & tokens}
+
+    return classes_of
 
 
 def _matched_clauses(symbols: Iterable[str], places: Iterable[int], arcs: ArcTable) -> Iterator[tuple]:
