@@ -120,19 +120,22 @@ def test_an_additive_model_recovers_curves_despite_degenerate_and_overlapping_te
     assert brute_force.root_mean_square(forecast - truth[1200:]) < 0.03
 
 
-@pytest.mark.parametrize("levels", [(), (0.1, 0.8)])
-def test_network_gradient_equals_finite_differences(levels):
-    random = np.random.default_rng(2)
-    training = NetworkSettings(4, 0.01, l2_penalty=0.0, batch_size=8, max_passes=1, seed=0, levels=levels)
-    x, y = random.normal(size=(8, 2)), np.where(random.random((8, 2)) < 0.2, np.nan, random.normal(size=(8, 2)))
-    weights = random.normal(size=len(Network.initial(["a", "b"], 2, training).weights))
+@pytest.mark.parametrize("l2_penalty", [0.0, 0.3])
+@pytest.mark.parametrize("n_targets", [1, 2])
+@pytest.mark.parametrize("levels", [(), (0.8,), (0.1, 0.8)])
+def test_network_gradient_equals_finite_differences(levels, n_targets, l2_penalty):
+    random, shape = np.random.default_rng(2), (8, n_targets)
+    training = NetworkSettings(4, 0.01, l2_penalty, batch_size=8, max_passes=1, seed=0, levels=levels)
+    x, y = random.normal(size=(8, 2)), np.where(random.random(shape) < 0.2, np.nan, random.normal(size=shape))
+    weights = random.normal(size=len(Network.initial(["a", "b"], n_targets, training).weights))
 
     def network(at: np.ndarray) -> Network:
         return Network(("a", "b"), 4, at, moments=None)
 
     def loss(at: np.ndarray) -> float:
-        error = y[:, :, None] - network(at).activate(x)[1].reshape(8, 2, -1)
-        return np.nansum(brute_force.pinball(error, np.array(levels)) if levels else error**2 / 2) / 8
+        error = y[:, :, None] - network(at).activate(x)[1].reshape(8, n_targets, -1)
+        penalty = l2_penalty / 2 * sum((layer[:-1] ** 2).sum() for layer in network(at).layers(at))
+        return (np.nansum(brute_force.pinball(error, np.array(levels)) if levels else error**2 / 2) + penalty) / 8
 
     slopes = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(weights))]
     np.testing.assert_allclose(network(weights).gradient(x, y, training), slopes, atol=1e-6)
