@@ -77,6 +77,20 @@ def test_a_watched_network_keeps_its_best_pass(rows):
     assert [one.passes for one in trained] == [12, 1]
 
 
+def test_trials_learn_the_same_however_many_cores_share_them(rows, monkeypatch):
+    samples, _ = network.deal_samples(rows.withColumn("part", F.col("fold_no")), ["a", "b"], ["net_demand"])
+    choices = [network.NetworkSettings(4 * n, 0.01, 0.1, batch_size=20, max_passes=n, seed=n) for n in (1, 3, 2)]
+    trials = [network.Trial(network.Network.initial(["a", "b"], 1, own), own, (0, 1), (2,)) for own in choices]
+
+    def trained_with(n_cores: int) -> list[dict]:
+        monkeypatch.setattr(network, "_cores_per_partition", lambda _: n_cores)
+        return list(map(vars, network.train(samples, trials)))
+
+    alone = trained_with(0)
+    np.testing.assert_equal(trained_with(2), alone)
+    np.testing.assert_equal(trained_with(50), alone)
+
+
 def test_stopped_training_resumes_to_the_same_network(spark, rows, tmp_path, monkeypatch):
     samples = rows.selectExpr("series_id", "obs_date", "a AS in_a", "net_demand AS move_1", "double(NULL) AS move_2")
     whole, stopped = (Table(spark, str(tmp_path / name)) for name in ("whole", "stopped"))
