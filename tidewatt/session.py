@@ -47,6 +47,19 @@ def all_at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return side_by_side(spark, lambda step: step(), steps, len(steps))
 
 
+@contextmanager
+def meanwhile(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives ``start(step, *arguments)``, for steps that the block need not wait for. They run in turn beside it.
+
+    All have ended when the block does, even if it fails. If it does not, the first of their errors is raised.
+    """
+    started = []
+    with ThreadPoolExecutor(1) as pool:
+        yield lambda step, *arguments: started.append(pool.submit(inheritable_thread_target(spark)(step), *arguments))
+    for future in started:
+        future.result()
+
+
 @contextmanager
 def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
     """Run this thread's jobs, and those it starts :func:`side_by_side`, in a pool of the fair scheduler."""
