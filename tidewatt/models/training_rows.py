@@ -16,17 +16,22 @@ ROW_HASH = "row_hash"
 PARTITION_BYTES = 16 << 20
 # Learning from a narrow row takes about as long as from one of this size.
 _LEAST_ROW_BYTES = 400
+_SPREAD_PARTITIONS, _SPREAD_ROWS = 8, 4096
 
 
-def deal_rows(panel: DataFrame, columns: Sequence[Column | str], row_bytes: int) -> tuple[DataFrame, int]:
+def deal_rows(
+    panel: DataFrame, columns: Sequence[Column | str], row_bytes: int, spread: bool = False
+) -> tuple[DataFrame, int]:
     """The ``row_hash`` and ``columns`` of a panel, checkpointed in random order, and the number of rows.
 
     Rows are dealt by their hash, so partitions stay within ``PARTITION_BYTES`` whatever the skew between series or
-    areas, and their number grows with the data. No task ever has all rows.
+    areas, and their number grows with the data. No task ever has all rows. With ``spread``, there are at least
+    :func:`spread_count` partitions.
     """
     with cached(panel.select(F.xxhash64(*DAY_KEY).alias(ROW_HASH), *columns)) as rows:
         n_rows = rows.count()
-        return checkpointed(by_hash(rows, partition_count(n_rows, row_bytes))), n_rows
+        n_partitions = max(partition_count(n_rows, row_bytes), spread_count(n_rows) if spread else 0)
+        return checkpointed(by_hash(rows, n_partitions)), n_rows
 
 
 def partition_count(n_rows: float, row_bytes: int) -> int:
@@ -34,6 +39,11 @@ def partition_count(n_rows: float, row_bytes: int) -> int:
     return max(2, math.ceil(n_rows * max(row_bytes, _LEAST_ROW_BYTES) / PARTITION_BYTES))
 
 
+def spread_count(n_rows: int, least_rows: int = _SPREAD_ROWS) -> int:
+    """How many partitions keep one machine's cores busy with a small panel. No result depends on the real cores."""
+    return min(_SPREAD_PARTITIONS, n_rows // least_rows)
+
+
 def by_hash(rows: DataFrame, n_partitions: int) -> DataFrame:
     """The rows in the order of their ``row_hash``. The same rows always end up in the same places."""
     return rows.repartition(n_partitions, ROW_HASH).sortWithinPartitions(ROW_HASH)
