@@ -11,6 +11,7 @@ from tests.llm.corpus import by_id, documents_of, odd_rows, prose, texts_of
 from tests.support import table_of
 from tidewatt.llm import abuse_grammar as grammar
 from tidewatt.llm import queries
+from tidewatt.llm.abuse_words import LANGUAGES, classifier
 from tidewatt.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tidewatt.llm.transducers import EPSILON
 
@@ -34,6 +35,18 @@ CASES = [
     ("Will it rain? They beat the record.", [["violence"]], 0),
     ("Thank you. Idiots abound.", [["insult unaimed"]], 0),
     ("A pigment of classic scumble.", [], 0),
+    ("You should die.", [["threat"]], 1),
+    ("Die Frau will die Zeitung und die Post.", [], 0),
+    ("Das ist die Post von der Bank und ich will die Quittung. I will kill you.", [["threat"]], 1),
+    ("Du bist ein Vollidiot!", [["insult"]], 1),
+    ("Du bist kein Idiot.", [["insult denied"]], 0),
+    ("Ich werde dich töten.", [["threat"]], 1),
+    ("Eres un maldito imbécil.", [["tirade"]], 1),
+    ("Te voy a matar.", [["threat"]], 1),
+    ("El testigo dijo: eres un idiota.", [["insult reported"]], 0),
+    ("Tu es un crétin.", [["insult"]], 1),
+    ("Je ne vais pas te frapper.", [["threat denied"]], 0),
+    ("Le prix du porc est en baisse.", [["slight unaimed"]], 0),
 ]
 
 
@@ -71,6 +84,21 @@ def test_contexts_decide_what_a_word_means(spark):
     assert scored[2].score == pytest.approx(WEIGHTS.insult * WEIGHTS.denied)
 
 
+def test_a_caller_may_add_a_language(spark):
+    dutch = {grammar.WORD: "bent een", grammar.INSULT: "sukkel", "target": "jij", "negation": "geen"}
+    documents = documents_of(spark, [(1, "Jij bent een sukkel", None), (2, "Jij bent geen sukkel", None)])
+    model = fit_toxicity(documents, table_of(spark, [], LABELS), languages=[*LANGUAGES, dutch])
+    assert {at: row.predicted for at, row in by_id(score_toxicity(documents, model)).items()} == {1: 1, 2: 0}
+    with pytest.raises(ValueError, match="negations"):
+        ToxicityModel(languages=[{"negations": "geen"}])
+
+
+def test_learned_words_replace_plain_ones_but_not_those_of_the_grammar():
+    classes_of = classifier(LANGUAGES, dict.fromkeys(["con", "clown", "you", "nic*"], grammar.INSULT))
+    abusive = dict.fromkeys(["con", "clown", "nickel"], grammar.INSULT)
+    assert classes_of({*abusive, "you", "nicht", "tree"}) == abusive | {"you": "target", "nicht": "negation"}
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     rows = [*odd_rows(), (1, prose(1, 100_000) + " You moron", "a"), (2, "idiot " * 50_000, None)]
     labels = table_of(spark, [(None, 1), (1, None), (2, 0), (2, 1), (-5, 0), (-8, 0), (77, 1)], LABELS)

@@ -11,22 +11,8 @@ from tidewatt.llm.transducers import EPSILON, ArcTable, Transducer, Written, com
 WORD, INSULT, SLIGHT, HARM, PAUSE, STOP, BREAK = "word", "insult", "slight", "harm", "pause", "stop", "break"
 CLAUSE_ENDS = (PAUSE, STOP, BREAK)
 
-# English words and punctuation by class. A slight is a word that also has harmless uses.
-WORD_CLASSES = {
-    INSULT: "asshole bastard bitch cretin dumbass idiot idiotic idiots imbecile jackass moron moronic morons scumbag",
-    SLIGHT: "clown coward creep disgusting dumb fool freak garbage jerk liar loser losers pathetic pig scum stupid "
-    "trash ugly useless vermin worthless",
-    "intensifier": "absolute bloody complete damn fucking such total utter",
-    "intent": "deserve deserves going gonna hope i'll shall should we'll will",
-    HARM: "beat burn choke destroy die hang hurt kill murder punch shoot stab strangle",
-    "target": "he he's her him she she's them they they're u ur you you're your yourself yourselves",
-    "negation": "ain't aren't can't cannot didn't doesn't don't isn't never no nobody not wasn't won't wouldn't",
-    "report": "according alleged called claimed claims quoted reported said says shouted told tweeted wrote",
-    "quote": '" “ ” „ « »',
-    PAUSE: ", : although but however yet",
-    STOP: ". ; ! ? 。 ！ ？",
-}
-ALPHABET = (WORD, BREAK, *WORD_CLASSES)
+CONTEXTS = ("intensifier", "intent", "target", "negation", "report", "quote")
+ALPHABET = (WORD, INSULT, SLIGHT, HARM, *CONTEXTS, *CLAUSE_ENDS)
 # How many words may lie between an attack and the intent, negation or target before it, or the target after it.
 _REACH_BEFORE, _REACH_AFTER = 3, 1
 

@@ -6,7 +6,7 @@ and how the scores of a document's clauses add up to a probability. Scoring is o
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import repeat
 
@@ -22,16 +22,15 @@ from pyspark.sql.types import StructType
 
 from tidewatt.llm import abuse_grammar as grammar
 from tidewatt.llm.abuse_grammar import GrammarWeights
-from tidewatt.llm.abuse_lexicon import LETTERS, STEM_LENGTHS, learn_terms
+from tidewatt.llm.abuse_lexicon import LETTERS, learn_terms
+from tidewatt.llm.abuse_words import LANGUAGES, PUNCTUATION, Language, classifier
 from tidewatt.llm.batches import text_portions
 from tidewatt.llm.rows import stepwise, texts_by_id, to_the_texts
 from tidewatt.llm.transducers import EPSILON, ArcTable
 
 log = logging.getLogger(__name__)
 
-_BUILT_IN = {token: name for name, tokens in grammar.WORD_CLASSES.items() for token in tokens.split()}
-_SIGNS = "".join(token for token in _BUILT_IN if not token[0].isalpha())
-_TOKEN = rf"{LETTERS}|[\n{_SIGNS}]"
+_TOKEN = f"{LETTERS}|[{''.join(PUNCTUATION.values())}]"
 _CLAUSES = (
     "doc_id bigint, n_tokens bigint, "
     "clauses array<struct<start: int, end: int, patterns: array<string>, score: double>>"
@@ -46,16 +45,25 @@ _ATTACKING = {grammar.INSULT, grammar.SLIGHT, grammar.HARM}
 class ToxicityModel:
     """The classes of learned ``terms``, the grammar's ``weights``, and the intercept and slopes of a ``calibration``.
 
-    As it stands it is the English grammar alone, by which a document scores what its worst clause does.
+    As it stands it knows the words of its ``languages`` alone, and a document scores what its worst clause does.
     """
 
     terms: Mapping[str, str] = field(default_factory=dict)
     weights: GrammarWeights = GrammarWeights()
     calibration: tuple[float, ...] = ()
+    languages: Sequence[Language] = LANGUAGES
+
+    def __post_init__(self):
+        if unknown := set(self.terms.values()).union(*self.languages).difference(grammar.ALPHABET):
+            raise ValueError(f"the grammar has no word classes {sorted(unknown)}")
 
 
 def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = 200_000, max_terms: int = 100_000
+    documents: DataFrame,
+    labels: DataFrame,
+    max_labelled: int = 200_000,
+    max_terms: int = 100_000,
+    languages: Sequence[Language] = LANGUAGES,
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 1 or 0 in ``labels``; of several, the greatest.
 
@@ -71,9 +79,9 @@ def fit_toxicity(
         toxic_share = labelled.selectExpr("nvl(avg(int(toxic)), 0)").first()[0]
         if not 0 < toxic_share < 1:
             log.warning("the labels do not show both toxic and clean documents, so the plain grammar is used")
-            return ToxicityModel()
+            return ToxicityModel(languages=languages)
         terms = learn_terms(labelled, scratch).orderBy(F.desc("evidence"), "term").limit(max_terms)
-        model = ToxicityModel(dict(terms.select("term", "word_class").collect()))
+        model = ToxicityModel(dict(terms.select("term", "word_class").collect()), languages=languages)
         model = replace(model, weights=_fit_weights(toxic_clauses(labelled, model).join(chosen, "doc_id"), toxic_share))
         matched = toxic_clauses(labelled, model).join(chosen, "doc_id")
         return replace(model, calibration=_calibrate(scratch.store(matched.select("toxic", _summary().alias("x")))))
@@ -82,7 +90,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Each ``doc_id`` with its ``score`` from 0 to 1, ``predicted`` (1 from 0.5 on) and its :func:`toxic_clauses`.
 
-    Only the text enters a score. Null and empty texts score like any other in which no clause matches.
+    Only the text enters a score, and tells its own language. Null and empty texts score like any other in which no
+    clause matches.
     """
     matched = toxic_clauses(documents, model).withColumn("x", _summary())
     score = F.col("x")[0]
@@ -101,10 +110,11 @@ def toxic_clauses(documents: DataFrame, model: ToxicityModel = ToxicityModel())
     an empty result.
     """
     schema = StructType.fromDDL(_CLAUSES)
-    arrow_schema, arcs, terms = to_arrow_schema(schema), grammar.abuse_grammar(model.weights), dict(model.terms)
+    arrow_schema, arcs = to_arrow_schema(schema), grammar.abuse_grammar(model.weights)
+    classes_of = classifier(model.languages, dict(model.terms))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes_of, tokenizer = _classifier(terms), regex.compile(_TOKEN)
+        tokenizer = regex.compile(_TOKEN)
         for rows in text_portions(batches):
             n_tokens, clauses = [], []
             for raw in rows["text"].to_pylist():
@@ -124,26 +134,6 @@ def toxic_clauses(documents: DataFrame, model: ToxicityModel = ToxicityModel())
     return texts_by_id(documents).mapInArrow(scan, schema)
 
 
-def _classifier(terms: Mapping[str, str]) -> Callable[[set[str]], dict[str, str]]:
-    """The tokens that have a class: that of the learned word, else the built-in one, else that of the longest stem.
-
-    The words that carry the grammar keep their class, even though "you" may well be typical of toxic documents.
-    """
-    structure = {token: name for token, name in _BUILT_IN.items() if name not in (grammar.INSULT, grammar.SLIGHT)}
-    classes = _BUILT_IN | terms | structure | {"\n": grammar.BREAK}
-    openings = {term[: STEM_LENGTHS[0]] for term in terms if term.endswith("*")}
-
-    def by_stem(word: str) -> str:
-        stems = (f"{word[:length]}*" for length in reversed(STEM_LENGTHS) if length < len(word))
-        return next((classes[stem] for stem in stems if stem in classes), grammar.WORD)
-
-    def classes_of(tokens: set[str], shortest: int = STEM_LENGTHS[0]) -> dict[str, str]:
-        stemmed = {word: by_stem(word) for word in tokens if word[:shortest] in openings}
-        return stemmed | {token: classes[token] for token in classes.keys() & tokens}
-
-    return classes_of
-
-
 def _matched_clauses(symbols: Iterable[str], places: Iterable[int], arcs: ArcTable) -> Iterator[tuple]:
     state, start, attacks, weight = 0, None, [], 1.0
     for symbol, place in zip(symbols, places, strict=True):
