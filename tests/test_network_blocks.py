@@ -1,8 +1,9 @@
 """A network's samples are stored once, and a pass over many blocks takes few tasks."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tidewatt.models import network
+from tidewatt.models import network, training_rows
 
 
 def test_samples_are_stored_once_at_four_bytes_a_number(rows, monkeypatch):
@@ -10,3 +11,18 @@ def test_samples_are_stored_once_at_four_bytes_a_number(rows, monkeypatch):
     samples, parts = network.deal_samples(rows.withColumn("part", F.col("fold_no")), ["a", "b"], ["net_demand"])
     sizes = [len(row.block) for row in samples.collect()]
     assert parts == {0: 1000, 1: 1000, 2: 1000} and len(sizes) == 2 and sum(sizes) == 3000 * 4 * 4
+
+
+def test_blocks_that_share_a_task_teach_the_same(spark, rows, monkeypatch):
+    cores, add_up, n_tasks = spark.sparkContext.defaultParallelism, network.sum_all, []
+    monkeypatch.setattr(training_rows, "PARTITION_BYTES", 400_000 // cores + 1)
+    monkeypatch.setattr(network, "sum_all", lambda *arguments: n_tasks.append(arguments[-1]) or add_up(*arguments))
+    samples, _ = network.deal_samples(rows, ["a", "b"], ["net_demand"])
+    settings = network.NetworkSettings(8, 0.01, 0.1, batch_size=20, max_passes=1, seed=1)
+    trial = network.Trial(network.Network.initial(["b"], 1, settings), settings)
+
+    [together] = network.train(samples, [trial])
+    monkeypatch.setattr(network, "_BLOCKS_PER_TASK", 1)
+    [apart] = network.train(samples, [trial])
+    np.testing.assert_equal(together.weights, apart.weights)
+    assert n_tasks == [cores, 3 * cores]
