@@ -144,7 +144,10 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def _lines_with_layout(path: str, columns: list[str], scratch: Scratch) -> DataFrame:
     """The lines below each file's header, with its ``width`` and the ``places`` of the columns in it."""
-    text = F.regexp_replace("value", rf"{_BYTE_ORDER_MARK}|\r\z", "").alias("line_text")
+    value = F.col("value")
+    unmarked = F.when(value.startswith("\ufeff"), F.substr(value, F.lit(2))).otherwise(value)
+    bare = F.when(value.endswith("\r"), F.left(unmarked, F.length(unmarked) - 1)).otherwise(unmarked)
+    text = bare.alias("line_text")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
     raw = scratch.spark.read.text(path, lineSep="\n").select(F.col("_metadata.file_path").alias("file"), text, place)
     lines = raw.where(F.col("line_text") != "")
@@ -172,7 +175,9 @@ def _data_lines(files: DataFrame, *carried: str) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.split(line, ","), lambda field: F.regexp_replace(F.trim(field), r'(?s)\A"(.*)"\z', "$1"))
+    fields = F.split(line, ",")
+    bare = F.transform(fields, lambda field: F.regexp_replace(F.trim(field), r'(?s)\A"(.*)"\z', "$1"))
+    return F.when(line.contains('"') | line.contains(" "), bare).otherwise(fields)
 
 
 def _header_names(line: Column, aliases: Mapping[str, str]) -> Column:
