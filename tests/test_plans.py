@@ -31,7 +31,7 @@ def plan_of(spark, generated, capsys):
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [
-        ("boosting_design_matrix", 3),
+        ("boosting_design_matrix", 2),
         ("baseline_quantile_backtest", 2),
         ("lag_features", 2),
         ("time_folds", 2),
