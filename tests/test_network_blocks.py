@@ -1,6 +1,9 @@
 """A network's samples are stored once, and a pass over many blocks takes few tasks."""
 
+from dataclasses import replace
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatt.models import network, training_rows
@@ -26,3 +29,22 @@ def test_blocks_that_share_a_task_teach_the_same(spark, rows, monkeypatch):
     [apart] = network.train(samples, [trial])
     np.testing.assert_equal(together.weights, apart.weights)
     assert n_tasks == [cores, 3 * cores]
+
+
+@pytest.mark.parametrize("levels", [(), (0.2, 0.8)])
+@pytest.mark.parametrize(("sizes", "n_calls"), [((400, 403, 421), 40 + 1 + 3), ((0, 35), 4)])
+def test_blocks_share_their_calls_and_learn_as_if_alone(monkeypatch, levels, sizes, n_calls):
+    random, settings = np.random.default_rng(0), network.NetworkSettings(8, 0.01, 0.1, 10, 2, seed=1, levels=levels)
+    blocks = [network._Block(np.float32(random.normal(size=(size, 4)) * [1, 1, 0, 1]), ["a", "b"]) for size in sizes]
+    trial = network.Trial(replace(network.Network.initial(["b", "a"], 1, settings), passes=1), settings)
+    alone = sum(network._one_pass([block], trial) for block in blocks)
+
+    prepare, calls = network.Network.gradient_function, []
+
+    def counted(*arguments):
+        gradient_at = prepare(*arguments)
+        return lambda x, y: calls.append(len(x)) or gradient_at(x, y)
+
+    monkeypatch.setattr(network.Network, "gradient_function", counted)
+    np.testing.assert_equal(network._one_pass(blocks, trial), alone)
+    assert len(calls) == n_calls and sum(calls) == sum(-(-size // 10) for size in sizes)
