@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import day, write_table
+from tidewatt.plans.forecasts import arrivals
 from tidewatt.sources import inputs
 
 
@@ -24,3 +25,13 @@ def test_copies_are_dropped_before_the_shuffle_only_in_a_flood(
     placed = dealt.select("*", F.spark_partition_id().alias("task")).collect()
     assert len(placed) == len(days) and {row[:-1] for row in placed} == set(source.days("wind").collect())
     assert len({row.task for row in placed}) > len(days) / 200
+
+
+def test_daily_training_shuffles_the_history_once_and_reads_no_future(spark, generated, monkeypatch, capsys):
+    monkeypatch.setattr(arrivals, "prepare", lambda days, *_: days)
+    source = inputs.Inputs(spark, generated)
+    days = arrivals.treat_history(source, store=None).drop("is_future")
+    days.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert all("demand_history" in path for path in days.inputFiles())
+    assert sorted(days.collect()) == sorted(source.history().select(*days.columns).collect())
