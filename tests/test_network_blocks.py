@@ -48,3 +48,12 @@ def test_blocks_share_their_calls_and_learn_as_if_alone(monkeypatch, levels, siz
     monkeypatch.setattr(network.Network, "gradient_function", counted)
     np.testing.assert_equal(network._one_pass(blocks, trial), alone)
     assert len(calls) == n_calls and sum(calls) == sum(-(-size // 10) for size in sizes)
+
+
+def test_a_task_takes_as_many_blocks_as_their_size_allows(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    samples = spark.range(0, 12 * cores, 1, 12 * cores).select(F.lit(bytes(100)).alias("block"))
+    assert network._in_tasks(samples).rdd.getNumPartitions() == cores
+    assert network._in_tasks(samples.limit(0)).isEmpty()
+    monkeypatch.setattr(network, "_TASK_BYTES", 400)
+    assert network._in_tasks(samples).rdd.getNumPartitions() == 3 * cores
