@@ -28,13 +28,17 @@ def fitted_table_export(spark: SparkSession, input_dir: str, output_dir: str | N
     return export_fitted(inputs.history(), Workspace(spark, output_dir), delivered(inputs, "additive"), "additive")
 
 
-def treated_table_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def treated_table_export(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, gzip: bool = True
+) -> DataFrame:
     """Write the treated features as ``treated_csv`` for models that run elsewhere, and read them back.
 
-    Each series lies in one file in date order, because such tools take a row's position for its time.
+    Each series lies in one file in date order, because such tools take a row's position for its time. As plain text the
+    z-scores take six times the table's space, so the files are compressed unless ``gzip`` is false.
     """
     workspace = Workspace(spark, output_dir)
-    return write_csv(sort_by_time(treated_table(Inputs(spark, input_dir), workspace)), workspace.files("treated_csv"))
+    ordered = sort_by_time(treated_table(Inputs(spark, input_dir), workspace), stored=True)
+    return write_csv(ordered, workspace.files("treated_csv"), gzip)
 
 
 def export_submission(
