@@ -36,7 +36,9 @@ READING_FIELDS = f"{SERIES} bigint, {DATE} date, message_id bigint, {TARGET} dou
 _MILLIS_PER_DAY = 86_400_000
 _OPEN_DAY = {"day": "int", TARGET: "double"} | typed(["received_micros", "message_id", "n_messages"], "bigint")
 
-Step = Callable[[np.ndarray, pd.DataFrame], tuple[np.ndarray, dict[str, np.ndarray]]]
+# A series has few days in a batch, and each pandas operation on them would cost more than all the work.
+Columns = dict[str, np.ndarray]
+Step = Callable[[np.ndarray, pd.DataFrame], tuple[np.ndarray, Columns]]
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class DayOrder:
         )
         on_time = timed.where(F.col("received_micros") < _deadline_millis(F.col("day").cast("bigint")) * 1000)
         counted = on_time.withColumn("n_messages", F.lit(1).cast("bigint")).select(SERIES, *_OPEN_DAY)
-        return counted.mapInPandas(lambda parts: (self._best(part, [SERIES, "day"]) for part in parts), counted.schema)
+        return counted.mapInPandas(self._thin, counted.schema)
 
     def finished(self, feed: DataFrame) -> DataFrame:
         """The stream of finished days, and of the messages that came too late for theirs."""
@@ -101,42 +103,61 @@ class DayOrder:
     def _slack(self) -> int:
         return self.disorder // timedelta(milliseconds=1)
 
-    def _best(self, messages: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-        counted = messages.assign(n_messages=messages.groupby(key)["n_messages"].transform("sum"))
-        return counted.sort_values([*key, "received_micros", "message_id"]).drop_duplicates(key, keep=self.keep)
+    def _best(self, messages: Columns, key: list[str]) -> Columns:
+        order = np.lexsort([messages[name] for name in reversed([*key, "received_micros", "message_id"])])
+        changes = np.flatnonzero(np.any([np.diff(messages[name][order]) for name in key], axis=0))
+        firsts, lasts = np.append(0, changes + 1), np.append(changes, len(order) - 1)
+        best = _pick(messages, order[firsts if self.keep == "first" else lasts])
+        return best | {"n_messages": np.add.reduceat(messages["n_messages"][order], firsts)}
 
-    def _absorb(self, days: pd.DataFrame, batch: pd.DataFrame) -> pd.DataFrame:
-        arrived = batch[list(_OPEN_DAY)]
-        return self._best(arrived if days.empty else pd.concat([days, arrived], ignore_index=True), ["day"])
+    def _thin(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            yield pd.DataFrame(self._best({name: own.to_numpy() for name, own in batch.items()}, [SERIES, "day"]))
+
+    def _absorb(self, days: Columns, batch: pd.DataFrame) -> Columns:
+        messages = {name: batch[name].to_numpy() for name in _OPEN_DAY}
+        if len(days.get("day", ())):
+            messages = {name: np.concatenate([days[name], own]) for name, own in messages.items()}
+        return self._best(messages, ["day"])
 
     def _update(self, key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         carry, last_finished, *arrays = state.get if state.exists else ([], None)
-        days = reduce(self._absorb, filter(len, batches), pd.DataFrame(dict(zip(_OPEN_DAY, arrays))))
+        waiting = {name: np.array(own, float if None in own else None) for name, own in zip(_OPEN_DAY, arrays)}
+        days = reduce(self._absorb, filter(len, batches), waiting)
         if last_finished is not None and (is_late := days["day"] <= last_finished).any():
-            yield _readings(key[0], days[is_late], OUT_OF_ORDER).assign(**dict.fromkeys(self.derived, np.nan))
-            days = days[~is_late]
+            yield _readings(key[0], _pick(days, is_late), dict.fromkeys(self.derived, np.nan), OUT_OF_ORDER)
+            days = _pick(days, ~is_late)
 
         # The series' own messages show where the watermark is about to go, so a backlog never has to sit in the state.
-        own_clock = max(days["received_micros"], default=0) // 1000 - self._slack
+        own_clock = max(days["received_micros"].tolist(), default=0) // 1000 - self._slack
         is_due = _deadline_millis(days["day"].astype(np.int64)) <= max(state.getCurrentWatermarkMs(), own_clock)
         if is_due.any():
-            carry, derived = self.step(np.array(carry), days[is_due])
-            yield _readings(key[0], days[is_due]).assign(**derived)
-            last_finished, days = int(days["day"][is_due].max()), days[~is_due]
+            due, days = _pick(days, is_due), _pick(days, ~is_due)
+            carry, derived = self.step(np.array(carry), pd.DataFrame(due))
+            yield _readings(key[0], due, derived)
+            last_finished = int(due["day"].max())
         state.update((np.array(carry).tolist(), last_finished, *(days[name].tolist() for name in _OPEN_DAY)))
-        if not days.empty:
+        if len(days["day"]):
             state.setTimeoutTimestamp(_deadline_millis(int(days["day"].min())))
 
     def _preview(self, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for state in batch.to_dict("records"):
-                days = pd.DataFrame({name: state[name] for name in _OPEN_DAY})
-                yield _readings(state[SERIES], days).assign(**self.step(np.array(state["carry"]), days)[1])
+        def derive(state: dict) -> Columns:
+            return self.step(np.array(state["carry"]), pd.DataFrame({name: state[name] for name in _OPEN_DAY}))[1]
+
+        for batch in filter(len, batches):
+            by_series = [derive(state) for state in batch.to_dict("records")]
+            derived = {name: np.concatenate([own[name] for own in by_series]) for name in self.derived}
+            days = {name: np.concatenate(batch[name].tolist()) for name in _OPEN_DAY}
+            yield _readings(batch[SERIES].to_numpy().repeat(batch["day"].map(len)), days, derived)
+
+
+def _pick(columns: Columns, rows: np.ndarray) -> Columns:
+    return {name: own[rows] for name, own in columns.items()}
 
 
-def _readings(series_id: int, days: pd.DataFrame, reason: str | None = None) -> pd.DataFrame:
-    dates = days["day"].to_numpy().astype("datetime64[D]").astype(object)
-    return days[["message_id", TARGET, "n_messages"]].assign(**{SERIES: series_id, DATE: dates}, reason=reason)
+def _readings(series: int | np.ndarray, days: Columns, derived: dict, reason: str | None = None) -> pd.DataFrame:
+    labels = {SERIES: series, DATE: days["day"].astype("datetime64[D]").astype(object), "reason": reason}
+    return pd.DataFrame(labels | {name: days[name] for name in ("message_id", TARGET, "n_messages")} | derived)
 
 
 def _deadline_millis(day: int | pd.Series | Column) -> int | pd.Series | Column:

@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,8 +12,9 @@ from tidewatt.conventions import DATE, DAY_KEY, SERIES, TARGET
 from tidewatt.functions.transforms import z_score
 from tidewatt.models.kalman import belief_of
 from tidewatt.models.state_space import run_filter
+from tidewatt.models.training_rows import as_matrix
 from tidewatt.operators.columns import union_all
-from tidewatt.operators.per_series import per_fitted_series
+from tidewatt.operators.per_series import per_fitted_series_in_arrow
 from tidewatt.operators.readings import latest_by
 from tidewatt.plans.forecasts.filters import FILTER_INPUTS, trained_states
 from tidewatt.sources.inputs import InputError, Inputs
@@ -79,7 +80,7 @@ class FilterStream:
     def _filter(self, readings: DataFrame, states: DataFrame) -> DataFrame:
         usable = readings.where(F.isnull("reason"))
         own_states = union_all(self.start, states).join(usable.select(SERIES).distinct(), SERIES, "left_semi")
-        return per_fitted_series(usable, _newest(own_states), _learn, f"{_DAY_FIELDS}, {_BELIEF_FIELDS}")
+        return per_fitted_series_in_arrow(usable, _newest(own_states), _learn, f"{_DAY_FIELDS}, {_BELIEF_FIELDS}")
 
 
 def stream_kalman(
@@ -96,15 +97,15 @@ def _newest(states: DataFrame) -> DataFrame:
     return latest_by(states, [SERIES], ["update_no"])
 
 
-def _learn(days: pd.DataFrame, state: pd.Series) -> pd.DataFrame:
+def _learn(days: pa.Table, state: dict) -> dict:
     """Filter a series' days. The last of them carries the belief that follows."""
-    x, y, skipped = np.stack(days["x"]), days[TARGET].to_numpy(float), [None] * (len(days) - 1)
+    x, y, skipped = as_matrix(days["x"].combine_chunks()), days[TARGET].to_numpy(), [None] * (len(days) - 1)
     forecast, forecast_sd, belief = run_filter(x, y, belief_of(state["theta"], state["covariance"]))
-    return days[[DATE, "n_messages"]].assign(
-        update_no=state["update_no"] + np.arange(1, len(days) + 1),
-        actual=y,
-        forecast=forecast,
-        forecast_sd=forecast_sd,
-        theta=[*skipped, belief.theta],
-        covariance=[*skipped, belief.covariance.ravel()],
-    )
+    return {name: days[name].combine_chunks() for name in (DATE, "n_messages")} | {
+        "update_no": state["update_no"] + np.arange(1, len(days) + 1),
+        "actual": y,
+        "forecast": forecast,
+        "forecast_sd": forecast_sd,
+        "theta": [*skipped, belief.theta],
+        "covariance": [*skipped, belief.covariance.ravel()],
+    }
