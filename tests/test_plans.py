@@ -72,4 +72,4 @@ def test_only_needed_columns_and_days_are_read(plan_of):
 def test_terms_are_explained_scaled_and_filtered_in_one_step(spark, generated, capsys):
     run_static_reweighting(Inputs(spark, generated), Workspace(spark)).explain()
     plan = capsys.readouterr().out
-    assert (plan.count("InPandas"), plan.count("Exchange hashpartitioning"), plan.count("Window")) == (1, 2, 0)
+    assert (plan.count("InPandas"), plan.count("Exchange hashpartitioning"), plan.count("Window")) == (1, 1, 0)

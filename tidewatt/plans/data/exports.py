@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatt.conventions import DAY_KEY, SERIES, TARGET
+from tidewatt.conventions import SERIES, TARGET
 from tidewatt.operators.alignment import fill_template
-from tidewatt.operators.panel import sort_by_time
+from tidewatt.operators.panel import sort_by_time, with_daily_value
 from tidewatt.plans.delivered import delivered
 from tidewatt.plans.features.treated import treated_table
 from tidewatt.sources.csv_files import write_csv, write_submission
@@ -53,8 +53,13 @@ def export_submission(
 
 
 def export_fitted(
-    history: DataFrame, workspace: Workspace, forecasts: DataFrame, column: str, name: str = "fitted"
+    history: DataFrame,
+    workspace: Workspace,
+    forecasts: DataFrame,
+    column: str,
+    name: str = "fitted",
+    gzip: bool = False,
 ) -> DataFrame:
     """Write a panel as ``<name>_csv`` with its target replaced by the forecast, or by null where there is none."""
-    fitted = history.drop(TARGET).join(forecasts.select(*DAY_KEY, F.col(column).alias(TARGET)), DAY_KEY, "left")
-    return write_csv(fitted.select(*history.columns), workspace.files(f"{name}_csv"))
+    fitted = with_daily_value(history.drop(TARGET), forecasts.withColumn(TARGET, F.col(column)), TARGET)
+    return write_csv(fitted.select(*history.columns), workspace.files(f"{name}_csv"), gzip)
