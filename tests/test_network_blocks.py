@@ -1,5 +1,6 @@
 """A network's samples are stored once, and a pass over many blocks takes few tasks."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -57,3 +58,20 @@ def test_a_task_takes_as_many_blocks_as_their_size_allows(spark, monkeypatch):
     assert network._in_tasks(samples.limit(0)).isEmpty()
     monkeypatch.setattr(network, "_TASK_BYTES", 400)
     assert network._in_tasks(samples).rdd.getNumPartitions() == 3 * cores
+
+
+@pytest.mark.parametrize("levels", [(), (0.2, 0.8)])
+def test_a_stack_of_batches_holds_few_hidden_units_and_gets_each_batch_its_own_gradient(levels):
+    random, settings = np.random.default_rng(0), network.NetworkSettings(395, 0.01, 0.1, 128, 1, seed=1, levels=levels)
+    single = network.Network.initial(["a", "b"], 1, settings)
+    weights = np.float32(random.normal(size=(15, single.weights.size)))
+    x, y = np.float32(random.normal(size=(15, 128, 3))), np.float32(random.normal(size=(15, 128, 1)))
+    x[..., -1], y[:, 0] = 1, np.nan
+
+    tracemalloc.start()
+    stacked = replace(single, weights=weights).gradient_function(settings, 128)(x, network._by_output(y, levels))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    alone = [replace(single, weights=own).gradient(x[at, :, :-1], y[at], settings) for at, own in enumerate(weights)]
+    np.testing.assert_equal(stacked, alone)
+    assert peak < 15 * 128 * 395 * 4 / 2
