@@ -75,3 +75,22 @@ def test_a_stack_of_batches_holds_few_hidden_units_and_gets_each_batch_its_own_g
     alone = [replace(single, weights=own).gradient(x[at, :, :-1], y[at], settings) for at, own in enumerate(weights)]
     np.testing.assert_equal(stacked, alone)
     assert peak < 15 * 128 * 395 * 4 / 2
+
+
+def test_batches_of_wide_rows_are_gathered_in_order_into_one_small_buffer():
+    random, settings = np.random.default_rng(0), network.NetworkSettings(8, 0.01, 0.1, 128, 1, seed=1)
+    names = [f"in_{at}" for at in range(100)]
+    numbers = np.float32(random.normal(size=(2, 5000, 102)))
+    numbers.setflags(write=False)
+    orders = [random.permutation(5000) for _ in numbers]
+    expected = np.array([own[order] for own, order in zip(numbers, orders)])
+    expected[..., 100] = 1
+    trial, n_seen = network.Trial(network.Network.initial(names, 1, settings), settings), 0
+
+    tracemalloc.start()
+    for x, y in network._stacked_batches([network._Block(own, names) for own in numbers], orders, trial):
+        assert np.array_equal(np.concatenate([x, y], axis=-1), expected[:, n_seen : n_seen + 128])
+        n_seen += x.shape[1]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_seen == 5000 and peak < numbers.nbytes / 4
