@@ -5,9 +5,11 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tidewatt.models import network, training_rows
+from tidewatt.operators import partial_sums
 
 
 def test_samples_are_stored_once_at_four_bytes_a_number(rows, monkeypatch):
@@ -94,3 +96,23 @@ def test_batches_of_wide_rows_are_gathered_in_order_into_one_small_buffer():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert n_seen == 5000 and peak < numbers.nbytes / 4
+
+
+def test_all_passes_read_one_cache_of_plain_bytes_which_is_then_released(rows, monkeypatch):
+    samples, _ = network.deal_samples(rows, ["a", "b"], ["net_demand"])
+    settings, read = network.NetworkSettings(8, 0.01, 0.1, batch_size=20, max_passes=2, seed=1), []
+
+    def add_up(blocks, *others):
+        assert isinstance(blocks, RDD) and blocks.is_cached
+        read.append(blocks)
+        return partial_sums.sum_all(blocks, *others)
+
+    monkeypatch.setattr(network, "sum_all", add_up)
+    network.train(samples, [network.Trial(network.Network.initial(["b"], 1, settings), settings)])
+    assert len(read) == 2 and read[0] is read[1] and not read[0].is_cached
+
+
+def test_the_partitions_of_an_rdd_are_summed_in_a_tree(spark, monkeypatch):
+    monkeypatch.setattr(partial_sums, "FAN_IN", 2)
+    items = spark.sparkContext.parallelize([1, 20, 300], 5)
+    assert partial_sums.sum_all(items, lambda own: [len(own), sum(own)], 5).tolist() == [3, 321]
